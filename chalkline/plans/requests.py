@@ -1,0 +1,120 @@
+"""Reports that users ask for by a player's name and a range of days, all served in one run."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chalkline.functions.dates import parse_day
+from chalkline.functions.pitch import PITCH_KEY
+from chalkline.operators.pruning import prune_to
+from chalkline.operators.skew import HotKeys, find_hot_keys, salted_join
+from chalkline.plans.feed import SCAN_COLUMNS, distinct_pitches
+from chalkline.plans.matchups import PAIR, summarize_strikeouts, tally_events, with_event_rates
+from chalkline.plans.players import match_names
+from chalkline.plans.register import scan_register
+from chalkline.session import local_table, materialize
+from chalkline.sources.readers import read_pitches, read_table
+from chalkline.sources.schemas import schema_of
+from chalkline.sources.warehouse import Warehouse
+
+RANGE = ["first_day", "last_day"]
+
+
+def resolve_requests(
+    store: Warehouse, requests: DataFrame, register: DataFrame, role: str
+) -> DataFrame:
+    """The requests for ``role`` as ``request_id``, player and range, one row per namesake.
+
+    Those that cannot be served are stored with the reason, as ``rejected_<role>_requests``.
+    """
+    days = {"first_day": parse_day("start_dt"), "last_day": parse_day("end_dt")}
+    asked = requests.where(F.col("player_role") == role).withColumns(days)
+    problem = (
+        F.when(F.isnull(role), "unknown_name")
+        .when(F.isnull("first_day") | F.isnull("last_day"), "invalid_date")
+        .when(F.col("first_day") > F.col("last_day"), "reversed_range")
+    )
+    checked = materialize(match_names(asked, register, role).withColumn("problem", problem))
+    rejected = checked.dropna(subset=["problem"]).select(*requests.columns, "problem").distinct()
+    store.keyed_table(f"rejected_{role}_requests", ["request_id"]).replace(rejected)
+    return checked.where(F.isnull("problem")).select("request_id", role, *RANGE)
+
+
+def _join_ranges(rows: DataFrame, ranges: DataFrame, role: str, hot: HotKeys) -> DataFrame:
+    """Pair dated rows with their player's ranges that contain them."""
+    joined = salted_join(rows, ranges, [role], hot=hot)
+    return joined.where(F.col("game_date").between(F.col("first_day"), F.col("last_day")))
+
+
+def report_matchups(requests: DataFrame, pitches: DataFrame) -> DataFrame:
+    """The matchup report for resolved requests.
+
+    Pitches are tallied per day before they meet any range, and a range that several requests share
+    is worked out once.
+    """
+    pitches = prune_to(pitches, requests, "pitcher")
+    hot = find_hot_keys(pitches, ["pitcher"])
+    span = ["pitcher", *RANGE]
+    daily = tally_events(pitches, "game_date")
+    tallies = (
+        _join_ranges(daily, requests.select(*span).distinct(), "pitcher", hot)
+        .groupBy(*PAIR, *RANGE, "events")
+        .agg(F.sum("event_count").alias("event_count"))
+    )
+    rates = materialize(with_event_rates(tallies, *RANGE))
+    totals = requests.join(summarize_strikeouts(rates, *RANGE), span)
+    return salted_join(rates.dropna(subset=["events"]), totals, span, hot=hot).select(
+        "request_id",
+        *PAIR,
+        "events",
+        "event_count",
+        "total_abs",
+        "pct",
+        "strikeouts",
+        "k_rate",
+        "k_rate_legacy",
+    )
+
+
+def pitcher_matchup_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    name_last: str | None = None,
+    name_first: str | None = None,
+    first_day: str | None = None,
+    last_day: str | None = None,
+) -> DataFrame:
+    """Report a pitcher's outcome rates against each batter, and strikeout rate, in a range of days.
+
+    Give a name and a range for one report, or none of them to serve all of ``player_requests``.
+    """
+    single = [name_last, name_first, first_day, last_day]
+    if all(single):
+        requests = local_table(spark, [(0, "pitcher", *single)], schema_of("player_requests"))
+    elif any(single):
+        raise ValueError("One report needs name_last, name_first, first_day and last_day.")
+    else:
+        requests = read_table(spark, data_dir, "player_requests")
+    pitches, register = read_pitches(spark, data_dir), scan_register(spark, data_dir)
+    served = resolve_requests(Warehouse(spark, warehouse), requests, register, "pitcher")
+    return report_matchups(served, pitches)
+
+
+def _fetch_requested(spark: SparkSession, data_dir: str, store: Warehouse, role: str) -> DataFrame:
+    requests = read_table(spark, data_dir, "player_requests")
+    served = resolve_requests(store, requests, scan_register(spark, data_dir), role)
+    pitches = prune_to(read_pitches(spark, data_dir), served, role)
+    hot = find_hot_keys(pitches, [role])
+    fetched = _join_ranges(distinct_pitches(pitches, *SCAN_COLUMNS), served, role, hot)
+    return fetched.select("request_id", *PITCH_KEY, *SCAN_COLUMNS)
+
+
+def scan_pitcher(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
+    """Fetch, for every request about a pitcher, the pitches they threw in its range of days."""
+    return _fetch_requested(spark, data_dir, Warehouse(spark, warehouse), "pitcher")
+
+
+def scan_batter(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
+    """Fetch, for every request about a batter, the pitches they saw in its range of days."""
+    return _fetch_requested(spark, data_dir, Warehouse(spark, warehouse), "batter")
