@@ -1,6 +1,6 @@
 """The command line: ``python -m chalkline JOB --data FOLDER [options]``.
 
-A job's options are the keyword arguments of its function, and its help is that function's docstring.
+A job's options are the keyword arguments of its function, and its help is the docstring.
 """
 
 import argparse

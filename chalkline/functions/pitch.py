@@ -21,6 +21,11 @@ NOT_AT_BAT_PREFIXES = ["sac_", "caught_stealing", "pickoff"]
 _PITCH_NUMBER_BITS = 32
 
 
+def pitch_id() -> Column:
+    """The pitch's key as one value to count by; null on a row that stands for no pitch."""
+    return F.when(F.isnotnull("pitch_number"), F.struct(*PITCH_KEY))
+
+
 def batting_side() -> Column:
     """``away`` in the top of an inning, ``home`` in the bottom."""
     return F.when(F.col("inning_topbot") == "Top", "away").otherwise("home")

@@ -1,4 +1,4 @@
-"""What a batted ball is worth, judged by its exit velocity and launch angle alone.
+"""What a batted ball is worth, going by its exit velocity and launch angle alone.
 
 The answer is a surface with several peaks: soft flares drop in, medium flies are caught and hard
 ones leave the park. It is learned on a grid of fixed size, so any number of balls comes down to one

@@ -13,7 +13,7 @@ SMALLEST_CHANCE = 1e-4
 
 
 def hold_out_latest_season(df: DataFrame, season: Column) -> tuple[DataFrame, DataFrame]:
-    """Split into earlier seasons and the latest. A random split would let a model see the future."""
+    """Split into earlier seasons and the latest. A random split would leak the future."""
     latest = F.lit(df.agg(F.max(season)).first()[0])
     return df.where(season < latest), df.where(season == latest)
 

@@ -33,7 +33,7 @@ TYPE_SCHEMA = """
 
 
 def pitch_traits(pitches: DataFrame) -> DataFrame:
-    """Distinct pitches with their traits. A left-hander's ``run`` is mirrored to a right-hander's."""
+    """Distinct pitches with their traits. Left-handers' ``run`` is mirrored to the right."""
     run = F.when(F.col("p_throws") == "L", -F.col("pfx_x")).otherwise(F.col("pfx_x"))
     return distinct_pitches(
         pitches,

@@ -18,7 +18,9 @@ from chalkline.sources.readers import read_pitches
 SELECTION_SCHEMA = "step int, feature string, r_squared double"
 
 
-def forward_selection(correlations: np.ndarray, names: Sequence[str]) -> Iterator[tuple[str, float]]:
+def forward_selection(
+    correlations: np.ndarray, names: Sequence[str]
+) -> Iterator[tuple[str, float]]:
     """Yield the candidates in the order in which they raise R squared most, with its new value.
 
     The matrix covers ``names`` and, last, the target. Each choice is regressed out of all columns,

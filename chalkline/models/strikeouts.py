@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.pitch import PITCH_KEY, ROLES, is_strikeout
+from chalkline.functions.pitch import ROLES, is_strikeout
 from chalkline.models.evaluation import (
     chance_from_log_odds,
     hold_out_latest_season,

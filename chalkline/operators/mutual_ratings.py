@@ -47,7 +47,10 @@ def mutual_ratings(
     ``pairs`` has one row per pair that met, and is read several times. ``rate`` is an aggregate
     over one member's pairs, in which the column ``rating`` is the opponent's current rating.
     """
-    with _rater(pairs, right, left, rate) as rate_left, _rater(pairs, left, right, rate) as rate_right:
+    with (
+        _rater(pairs, right, left, rate) as rate_left,
+        _rater(pairs, left, right, rate) as rate_right,
+    ):
         history = _History(pairs.select(*right).distinct(), right)
         while history.last_change > tolerance and history.sweeps < max_sweeps:
             history.record(rate_right(rate_left(history.best_guess())))

@@ -14,12 +14,13 @@ def prune_to(df: DataFrame, wanted: DataFrame, column: str, season: str | None =
     With too many wanted values to list, ``df`` comes back whole, so the caller's join must do the
     exact selection. For a date, ``season`` names a year column by which ``df`` may be partitioned.
     """
-    values = [row[0] for row in wanted.select(column).dropna().distinct().take(MAX_PUSHED_VALUES + 1)]
+    listed = wanted.select(column).dropna().distinct().orderBy(column).take(MAX_PUSHED_VALUES + 1)
+    values = [row[0] for row in listed]
     if len(values) > MAX_PUSHED_VALUES:
         return df
     if not values:
         return df.where(F.lit(False))
     if season:
         df = df.where(F.col(season).isin({day.year for day in values}))
-    literals = [f"DATE '{v}'" if isinstance(v, date) else f"{v:d}" for v in sorted(values)]
+    literals = [f"DATE '{v}'" if isinstance(v, date) else f"{v:d}" for v in values]
     return df.where(f"`{column}` IN ({', '.join(literals)})")

@@ -60,7 +60,7 @@ class Median:
 
 
 def holds_middle() -> Column:
-    """Whether the ``_weight`` places that end at ``_through`` include a middle one of ``_total``."""
+    """Whether the ``_weight`` places ending at ``_through`` include a middle one of ``_total``."""
     through, total = F.col("_through"), F.col("_total")
     return (2 * through >= total) & (2 * (through - F.col("_weight")) <= total)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.dates import lookback_bounds
-from chalkline.functions.pitch import PITCH_KEY, SIDES, XBA, pitching_side, team_on
+from chalkline.functions.pitch import PITCH_KEY, SIDES, XBA, pitch_id, pitching_side, team_on
 from chalkline.operators.pruning import prune_to
 from chalkline.operators.skew import find_hot_keys, salted_join
 from chalkline.operators.trailing import LOOKBACK, trailing_distinct, trailing_summary
@@ -104,7 +104,7 @@ def pitcher_form(
 ) -> DataFrame:
     """Give both starters of every game their recent workload and median xBA allowed."""
     pitches = with_xba(read_pitches(spark, data_dir))
-    counts = {"history_pitches": F.struct(*PITCH_KEY)}
+    counts = {"history_pitches": pitch_id()}
     starters = find_starters(pitches)
     form = attach_form(starters, pitches, ["pitcher"], lookback_days, counts, all_played=True)
     first_day, last_day = lookback_bounds("game_date", lookback_days)
@@ -163,7 +163,7 @@ def bullpen_form(
     )
     relief, team_day = materialize(relief_pitches(pitches)), ["team", "game_date"]
     relievers = trailing_distinct(relief, ["team"], "pitcher", lookback_days, sides, "relievers")
-    counts = {"relief_pitches": F.struct(*PITCH_KEY)}
+    counts = {"relief_pitches": pitch_id()}
     history = relief.unionByName(sides.select(*team_day), allowMissingColumns=True)
     hot = find_hot_keys(relief, ["team"])
     form = trailing_summary(history, ["team"], MEDIAN_XBA, [lookback_days], counts, hot=hot)

@@ -66,7 +66,7 @@ def screen_register(store: Warehouse, register: DataFrame) -> DataFrame:
 
 
 def screen_releases(store: Warehouse, updates: DataFrame) -> list[Release]:
-    """Judge every release by itself, in one pass, and return them oldest first."""
+    """Screen every release by itself, in one pass, and return them oldest first."""
     quarantine = store.keyed_table("release_quarantine", [*KEY, "released_on"])
     valid = _screen(updates, quarantine)
     accepted, rejected = (

@@ -7,7 +7,9 @@ lines AS (
     SELECT season, idfg, er, 3 * floor(ip) + round(10 * (ip - floor(ip))) AS outs
     FROM {season_pitching} WHERE er IS NOT NULL AND ip IS NOT NULL
 ),
-league AS (SELECT season, 27 * sum(er) / nullif(sum(outs), 0) AS league_era FROM lines GROUP BY ALL),
+league AS (
+    SELECT season, 27 * sum(er) / nullif(sum(outs), 0) AS league_era FROM lines GROUP BY ALL
+),
 rated AS (
     SELECT a.*, league_era,
         league_era * pow(xwoba, 2) * sum(batters_faced) OVER whole_season

@@ -1,7 +1,8 @@
 WITH features AS (
     SELECT unnest(
         ['homep_xba_4weeks', 'awayp_xba_4weeks']
-            || ['home' || slot FOR slot IN range(1, 19)] || ['away' || slot FOR slot IN range(1, 19)]
+            || ['home' || slot FOR slot IN range(1, 19)]
+            || ['away' || slot FOR slot IN range(1, 19)]
     ) AS feature
 ),
 wanted AS (SELECT feature, unnest(['total_runs', 'margin']) AS target FROM features),

@@ -2,8 +2,9 @@ WITH entries AS (
     SELECT odds_id,
         try_cast(regexp_extract(source_file, '(\d\d\d\d)\.[^.]*$', 1) AS INT) AS season,
         game_pk, game_date, home_team, away_team,
-        coalesce(nullif(openou, 'NaN'), nullif(open_ou, 'NaN')) AS open_ou,
-        coalesce(nullif(closeou, 'NaN'), nullif(close_ou, 'NaN')) AS close_ou,
+        coalesce(if(isnan(openou), NULL, openou), if(isnan(open_ou), NULL, open_ou)) AS open_ou,
+        coalesce(if(isnan(closeou), NULL, closeou), if(isnan(close_ou), NULL, close_ou))
+            AS close_ou,
         over_price, under_price
     FROM odds
 )

@@ -1,6 +1,7 @@
 WITH history AS (
     SELECT b.game_pk, b.side, s.pitcher AS starter, count(DISTINCT h.batter) AS batters_faced,
-        count(DISTINCT (h.batter, h.game_date, h.at_bat_number)) FILTER (h.batter IS NOT NULL) AS pa,
+        count(DISTINCT (h.batter, h.game_date, h.at_bat_number))
+            FILTER (h.batter IS NOT NULL) AS pa,
         count(*) FILTER (events = 'strikeout') AS strikeouts, avg(xba) AS mean_xba
     FROM {game_batters} b
     JOIN {starting_pitchers} s ON s.game_pk = b.game_pk AND s.side <> b.side

@@ -5,8 +5,10 @@ WITH deciding AS (
     ) = 1
 )
 SELECT game_pk, at_bat_number, pitch_number, game_date, batter, pitcher, pitch_type, events,
-    nullif(estimated_ba_using_speedangle, 'NaN') AS estimated_ba_using_speedangle, revision_id
+    if(isnan(estimated_ba_using_speedangle), NULL, estimated_ba_using_speedangle)
+        AS estimated_ba_using_speedangle, revision_id
 FROM deciding WHERE NOT withdrawn
 UNION ALL
-SELECT game_pk, at_bat_number, pitch_number, game_date, batter, pitcher, pitch_type, events, xba, NULL
+SELECT game_pk, at_bat_number, pitch_number, game_date, batter, pitcher, pitch_type, events,
+    xba, NULL
 FROM {distinct_pitches} ANTI JOIN deciding USING (game_pk, at_bat_number, pitch_number)

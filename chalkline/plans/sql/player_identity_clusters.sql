@@ -1,4 +1,5 @@
-WITH RECURSIVE records AS MATERIALIZED (SELECT row_number() OVER () AS record, * FROM player_register),
+WITH RECURSIVE
+records AS MATERIALIZED (SELECT row_number() OVER () AS record, * FROM player_register),
 ids AS (
     SELECT record, unnest([
         'mlbam ' || nullif(key_mlbam, -1), 'retro ' || nullif(key_retro, ''),

@@ -4,7 +4,8 @@ WITH batters AS (
 ),
 linked AS (
     SELECT *,
-        (SELECT count(*) FROM batting_stints WHERE playerid = key_bbref AND yearid = season) AS stints
+        (SELECT count(*) FROM batting_stints WHERE playerid = key_bbref AND yearid = season)
+            AS stints
     FROM batters LEFT JOIN {clean_register} ON batter = key_mlbam
 )
 SELECT season, batter, pa,

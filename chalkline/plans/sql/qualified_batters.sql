@@ -1 +1 @@
-SELECT * REPLACE (nullif(war, 'NaN') AS war) FROM season_batting WHERE pa >= 250
+SELECT * REPLACE (if(isnan(war), NULL, war) AS war) FROM season_batting WHERE pa >= 250

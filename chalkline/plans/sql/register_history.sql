@@ -3,8 +3,8 @@ SELECT *, NULL::DATE AS released_on FROM {clean_register}
 UNION ALL
 SELECT * FROM (
     SELECT DISTINCT * REPLACE (
-        nullif(mlb_played_first, 'NaN') AS mlb_played_first,
-        nullif(mlb_played_last, 'NaN') AS mlb_played_last
+        if(isnan(mlb_played_first), NULL, mlb_played_first) AS mlb_played_first,
+        if(isnan(mlb_played_last), NULL, mlb_played_last) AS mlb_played_last
     )
     FROM register_updates
 )

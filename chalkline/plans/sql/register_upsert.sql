@@ -1,6 +1,7 @@
 WITH records AS (
     SELECT *, struct_pack(
-        name_last, name_first, key_retro, key_bbref, key_fangraphs, mlb_played_first, mlb_played_last
+        name_last, name_first, key_retro, key_bbref, key_fangraphs,
+        mlb_played_first, mlb_played_last
     ) AS record
     FROM {register_history}
 ),

@@ -1,5 +1,5 @@
 SELECT * REPLACE (
-    nullif(mlb_played_first, 'NaN') AS mlb_played_first,
-    nullif(mlb_played_last, 'NaN') AS mlb_played_last
+    if(isnan(mlb_played_first), NULL, mlb_played_first) AS mlb_played_first,
+    if(isnan(mlb_played_last), NULL, mlb_played_last) AS mlb_played_last
 )
 FROM player_register

@@ -1 +1 @@
-SELECT * REPLACE (nullif(ip, 'NaN') AS ip) FROM season_pitching
+SELECT * REPLACE (if(isnan(ip), NULL, ip) AS ip) FROM season_pitching

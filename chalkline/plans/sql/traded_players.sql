@@ -8,7 +8,8 @@ ids AS (
 )
 SELECT playerid, yearid, traded.teams, key_mlbam, team AS leaderboard_team, pa AS leaderboard_pa,
     (
-        SELECT count(DISTINCT game_date) FROM pitches WHERE batter = key_mlbam AND game_year = yearid
+        SELECT count(DISTINCT game_date) FROM pitches
+        WHERE batter = key_mlbam AND game_year = yearid
     ) AS batter_days
 FROM traded
 LEFT JOIN ids ON playerid = key_bbref

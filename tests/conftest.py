@@ -8,7 +8,7 @@ from chalkline.operators.skew import HOT_KEY_SETTING
 from chalkline.session import build_session
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session in a time zone far from UTC, and off the full hour, which no job may notice."""
     session = build_session(
