@@ -30,6 +30,7 @@ from chalkline.plans import (
     rosters,
     teams,
 )
+from chalkline.sources import warehouse
 from chalkline.streaming import lineups, reactions
 from chalkline.streaming import pitches as live_pitches
 from chalkline.streaming import quotes as live_quotes
@@ -37,7 +38,7 @@ from chalkline.streaming import quotes as live_quotes
 Job = Callable[..., DataFrame]
 
 JOBS_BY_SUBJECT: dict[str, list[Job]] = {
-    "The whole build": [build.build_all_tables],
+    "The warehouse": [build.build_all_tables, warehouse.export_table],
     "The pitch feed": [
         feed.scan_pitches,
         feed.scan_team_game,

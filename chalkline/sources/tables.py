@@ -17,7 +17,7 @@ from chalkline.operators.pruning import prune_to
 from chalkline.sources import files
 
 SEASON_PARTITION = "game_season"
-SCHEMA_FILE = "_schema.json"
+DESCRIPTION_FILE = "_table.json"
 MERGES_PER_SNAPSHOT = 30
 
 
@@ -78,15 +78,19 @@ class _Table:
         )
 
     def _schema_in(self, folder: str) -> StructType:
-        text = files.read_text(self.spark, f"{folder}/{SCHEMA_FILE}")
-        return StructType.fromJson(json.loads(text))
+        return StructType.fromDDL(_description(self.spark, folder)["columns"])
+
+    def _describe(self, folder: str, rows: DataFrame) -> None:
+        columns = rows.schema.toNullable().toDDL()
+        description = {"key": self.key, "cluster_by": self.cluster_by, "columns": columns}
+        files.write_text(self.spark, f"{folder}/{DESCRIPTION_FILE}", json.dumps(description))
 
 
 class AppendTable(_Table):
     """A plain Parquet folder whose rows never change and whose keys are stored once."""
 
     def exists(self) -> bool:
-        return files.exists(self.spark, f"{self.path}/{SCHEMA_FILE}")
+        return files.exists(self.spark, f"{self.path}/{DESCRIPTION_FILE}")
 
     def append_new(self, rows: DataFrame, among: DataFrame | None = None) -> None:
         """Append those of ``rows``, one per key, whose key is not stored yet.
@@ -98,8 +102,7 @@ class AppendTable(_Table):
             stored = self.near(rows if among is None else among)
             rows = rows.join(stored, self.key, "left_anti").select(*stored.columns)
         else:
-            schema = self._with_season(rows).schema
-            files.write_text(self.spark, f"{self.path}/{SCHEMA_FILE}", schema.json())
+            self._describe(self.path, self._with_season(rows))
         self._writer(self._with_season(rows)).mode("append").parquet(self.path)
 
     def _scan(self) -> DataFrame:
@@ -110,7 +113,7 @@ class KeyedTable(_Table):
     """A table whose rows can be replaced and deleted, each write taking effect whole or not at all.
 
     Every write makes a numbered folder, either a ``snapshot`` of the whole table or the ``changes``
-    since. A folder counts once its schema file is there, which is written last. So correcting a few
+    since. A folder counts once its description is there, which is written last. So correcting a few
     rows writes a few rows, however large the table is.
     """
 
@@ -119,13 +122,7 @@ class KeyedTable(_Table):
 
     def live_folders(self) -> list[str]:
         """The newest snapshot and the changes after it. Any other folder is safe to expire."""
-        live = []
-        for name in reversed(self._folder_names()):
-            if files.exists(self.spark, f"{self.path}/{name}/{SCHEMA_FILE}"):
-                live.insert(0, f"{self.path}/{name}")
-                if name.endswith("snapshot"):
-                    break
-        return live
+        return _live_folders(self.spark, self.path)
 
     def replace(
         self, rows: DataFrame, check: Callable[[DataFrame], object] | None = None
@@ -140,7 +137,7 @@ class KeyedTable(_Table):
         written = self.spark.read.schema(rows.schema).parquet(folder).drop(SEASON_PARTITION)
         if check:
             check(written)
-        files.write_text(self.spark, f"{folder}/{SCHEMA_FILE}", rows.schema.json())
+        self._describe(folder, rows)
         return written
 
     def merge(self, rows: DataFrame) -> None:
@@ -173,7 +170,7 @@ class KeyedTable(_Table):
         changes = changes.to(self._changes_schema(snapshot))
         folder = f"{self.path}/{version:08d}-changes"
         self._writer(changes, partitioned=False).parquet(folder)
-        files.write_text(self.spark, f"{folder}/{SCHEMA_FILE}", changes.schema.json())
+        self._describe(folder, changes)
         if len(earlier_changes) + 1 >= MERGES_PER_SNAPSHOT:
             self.replace(self.read())
 
@@ -195,8 +192,34 @@ class KeyedTable(_Table):
         schema = self._schema_in(snapshot).toNullable()
         return schema.add("_deleted", "boolean").add("_version", "integer")
 
-    def _folder_names(self) -> list[str]:
-        return [name for name in files.list_names(self.spark, self.path) if name[0].isdigit()]
-
     def _next_version(self) -> int:
-        return 1 + max((int(name.split("-")[0]) for name in self._folder_names()), default=0)
+        names = _numbered_folders(self.spark, self.path)
+        return int(names[-1].split("-")[0]) + 1 if names else 1
+
+
+def open_table(spark: SparkSession, path: str) -> AppendTable | KeyedTable:
+    """A stored table of either kind, by the description that was written with it."""
+    folders = _live_folders(spark, path)
+    kind, folder = (KeyedTable, folders[0]) if folders else (AppendTable, path)
+    description = _description(spark, folder)
+    return kind(spark, path, description["key"], description["cluster_by"])
+
+
+def _description(spark: SparkSession, folder: str) -> dict:
+    if not files.exists(spark, f"{folder}/{DESCRIPTION_FILE}"):
+        raise FileNotFoundError(f"No table has been stored at {folder}")
+    return json.loads(files.read_text(spark, f"{folder}/{DESCRIPTION_FILE}"))
+
+
+def _numbered_folders(spark: SparkSession, path: str) -> list[str]:
+    return [name for name in files.list_names(spark, path) if name[0].isdigit()]
+
+
+def _live_folders(spark: SparkSession, path: str) -> list[str]:
+    live = []
+    for name in reversed(_numbered_folders(spark, path)):
+        if files.exists(spark, f"{path}/{name}/{DESCRIPTION_FILE}"):
+            live.insert(0, f"{path}/{name}")
+            if name.endswith("snapshot"):
+                break
+    return live

@@ -4,12 +4,12 @@ import hashlib
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chalkline.sources import files
 from chalkline.sources.catalog import CatalogTable
-from chalkline.sources.tables import AppendTable, KeyedTable
+from chalkline.sources.tables import AppendTable, KeyedTable, open_table
 
 
 class Warehouse:
@@ -25,6 +25,10 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a table that a job stored here."""
+        return open_table(self.spark, self.path(name)).read()
+
     def keyed_table(
         self, name: str, key: Sequence[str], cluster_by: str | None = None
     ) -> KeyedTable:
@@ -60,3 +64,8 @@ class Warehouse:
     def _document_versions(self, name: str) -> list[str]:
         names = files.list_names(self.spark, self.path(name))
         return [version for version in names if version.endswith(".json")]
+
+
+def export_table(spark: SparkSession, warehouse: str, *, table: str) -> DataFrame:
+    """Give the current rows of a stored table; the data folder of this job is the warehouse."""
+    return Warehouse(spark, warehouse).read(table)

@@ -1,6 +1,7 @@
 """Compare Spark results with DuckDB's and with each other."""
 
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -26,7 +27,12 @@ def query(data_dir: str, sql: str) -> list[tuple]:
 
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
-    return sorted(map(tuple, df.select(*(columns or df.columns)).collect()), key=_sort_key)
+    return in_order(map(tuple, df.select(*(columns or df.columns)).collect()))
+
+
+def in_order(values: Iterable[tuple]) -> list[tuple]:
+    """Rows sorted so that neither nulls nor floating-point noise disturb the order."""
+    return sorted(values, key=_sort_key)
 
 
 def _sort_key(row: tuple) -> list:
@@ -49,9 +55,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
     assert layout(actual) == layout(expected)
     assert actual.num_rows == expected.num_rows
-    found, wanted = (
-        sorted(zip(*table.to_pydict().values()), key=_sort_key) for table in (actual, expected)
-    )
+    found, wanted = (in_order(zip(*table.to_pydict().values())) for table in (actual, expected))
     for one, other in zip(found, wanted):
         assert one == other or all(map(_same, one, other)), f"{one} is not {other}"
 

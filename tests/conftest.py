@@ -1,11 +1,15 @@
+import logging
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
 from chalkline.operators.skew import HOT_KEY_SETTING
 from chalkline.session import build_session
+from tests.made_up import deliver
+from tests.odd_league import odd_league
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -15,7 +19,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
@@ -30,6 +34,16 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    return deliver(tmp_path_factory.mktemp("odd_league"), **odd_league())
+
+
+@pytest.fixture
+def inbox(tmp_path) -> str:
+    return str(tmp_path / "inbox")
+
+
 @pytest.fixture
 def warehouse(tmp_path) -> str:
     return str(tmp_path / "warehouse")
@@ -40,3 +54,37 @@ def hot_above(spark):
     """Lowers the size from which a key is hot, so that small tables take the paths for hot keys."""
     yield lambda rows: spark.conf.set(HOT_KEY_SETTING, rows)
     spark.conf.unset(HOT_KEY_SETTING)
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Keeps small shuffles spread over several tasks, as large ones are."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def job_log(caplog):
+    caplog.set_level(logging.INFO, "chalkline")
+    return caplog
+
+
+@pytest.fixture
+def stopped_at(monkeypatch):
+    """A block that must die in ``owner.name``, on the first call whose arguments meet ``when``."""
+
+    @contextmanager
+    def block(owner, name, when=lambda *arguments: True):
+        original = getattr(owner, name)
+
+        def interrupted(*arguments, **options):
+            if when(*arguments):
+                raise RuntimeError("stopped by the test")
+            return original(*arguments, **options)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(owner, name, interrupted)
+            yield
+
+    return block

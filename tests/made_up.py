@@ -53,5 +53,7 @@ def deliver(folder: Path | str, **tables: Iterable[dict]) -> str:
         table = Path(folder) / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
         content = pa.Table.from_pylist(list(rows), to_arrow_schema(schema_of(name)))
-        pq.write_table(content, table / f"part-{len(list(table.iterdir())):03d}.parquet")
+        # Written under a hidden name first, so that a running stream never sees half a file.
+        pq.write_table(content, table / ".arriving")
+        (table / ".arriving").rename(table / f"part-{len(list(table.iterdir())):03d}.parquet")
     return str(folder)

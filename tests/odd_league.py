@@ -204,7 +204,7 @@ def _season_tables(random: Random) -> dict[str, list[dict]]:
 
 
 def _odds(random: Random, games: list[dict]) -> list[dict]:
-    sheets = ["a/odds_2019.csv", "b.2020.x/odds", "odds_12021.csv", "2019", "o_2019.csv.gz", "2018."]
+    sheets = ["a/odds_2019.csv", "b.2020.x/odds", "odds_12021.csv", "2019", "2019.csv.gz", "2018."]
     return [
         {
             "odds_id": odds_id,
@@ -257,7 +257,7 @@ def _cards(random: Random, game: dict) -> list[dict]:
 
 
 def _requests(random: Random) -> list[dict]:
-    miswritten = ["2019-02-30", "2019-1", "2019-01-01 ", "2019-01-01\n", "19-1-1", "today", "", None]
+    miswritten = ["2019-2-30", "2019-1", "2019-1-1 ", "2019-01-01\n", "19-1-1", "today", "", None]
     return [
         {
             "request_id": request_id,
