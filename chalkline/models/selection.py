@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from chalkline.functions.numbers import TOLERANCE
 from chalkline.models.evaluation import hold_out_latest_season
 from chalkline.models.linear import as_vector, profile_columns
-from chalkline.plans.features import build_features, feature_names
-from chalkline.plans.games import total_runs_by_game
+from chalkline.plans.features import build_scored_features, feature_names
 from chalkline.session import local_table, materialize
 from chalkline.sources.readers import read_pitches
 
@@ -63,5 +62,5 @@ def select_game_features(spark: SparkSession, data_dir: str, *, steps: int = 5)
     pitches = read_pitches(spark, data_dir)
     # Features look only backwards, so the held-out season need not be read at all.
     earlier, _ = hold_out_latest_season(pitches, F.col("game_year"))
-    games = materialize(build_features(earlier).join(total_runs_by_game(earlier), "game_pk"))
+    games = materialize(build_scored_features(earlier))
     return select_features(games, feature_names(), "total_runs", steps)

@@ -10,7 +10,6 @@ from chalkline.models.linear import LinearModel, fit_linear
 from chalkline.plans.backtest import grade_bets
 from chalkline.plans.features import feature_names
 from chalkline.plans.labels import read_labelled_games
-from chalkline.plans.odds import read_lines
 from chalkline.session import local_table, materialize
 from chalkline.sources.warehouse import Warehouse
 
@@ -101,9 +100,8 @@ def walk_forward_backtest(
     in ``walk_forward_returns``. A later run skips a stored season unless it, or the seasons that it
     was trained on, have gained or lost games.
     """
-    prices = read_lines(spark, data_dir).select("game_pk", "over_price", "under_price")
-    games = read_labelled_games(spark, data_dir).join(prices, "game_pk", "left")
-    games = materialize(games.withColumn("season", F.year("game_date")))
+    games = materialize(read_labelled_games(spark, data_dir))
+    games = games.withColumn("season", F.year("game_date"))
     store = Warehouse(spark, warehouse)
     table = store.keyed_table("walk_forward_bets", ["game_pk"], "season")
     finished = set()

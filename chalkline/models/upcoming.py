@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chalkline.models.linear import LinearModel, fit_linear
 from chalkline.plans.features import feature_names
-from chalkline.plans.games import total_runs_by_game
+from chalkline.plans.games import scores_by_game
 from chalkline.plans.pregame import BATTING_SLOTS, build_pregame_features
 from chalkline.plans.quotes import closing_line_consensus
 from chalkline.session import local_table, materialize
@@ -22,7 +22,7 @@ PREDICTION_SCHEMA = """
 def _announced_games(spark: SparkSession, data_dir: str, *, only_upcoming: bool) -> DataFrame:
     """Pregame features with ``market_line``, and ``total_runs`` for games that were played."""
     pitches, cards = read_pitches(spark, data_dir), read_table(spark, data_dir, "lineup_cards")
-    played = total_runs_by_game(pitches)
+    played = scores_by_game(pitches)
     if only_upcoming:
         cards = cards.join(played, "game_pk", "left_anti")
     market = closing_line_consensus(spark, data_dir).select(

@@ -123,11 +123,11 @@ class _History:
         self.sweeps += 1
 
         size = min(self.sweeps, SWEEPS_REMEMBERED)
-        sums = [f"sum(changes[0] * changes[{age}])" for age in range(size)]
+        sums = [f"sum(changes[0] * get(changes, {age}))" for age in range(SWEEPS_REMEMBERED)]
         figures = self._state.selectExpr("max(abs(changes[0]))", *sums).first()
         self.last_change, *newest_products = (figure or 0.0 for figure in figures)
         self._products = np.pad(self._products, (1, 0))[:size, :size]
-        self._products[0, :] = self._products[:, 0] = newest_products
+        self._products[0, :] = self._products[:, 0] = newest_products[:size]
         weights = ", ".join(f"{weight!r}D" for weight in _mixing_weights(self._products))
         terms = f"zip_with(results, array({weights}), (result, weight) -> result * weight)"
         self._guess = F.expr(f"aggregate({terms}, 0D, (total, term) -> total + term)")

@@ -71,16 +71,17 @@ def batter_table(
     """Store each batter's daily plate appearances and median xBA with their clubs of that season.
 
     A traded batter's day appears under every stint, and a batter who cannot be linked to a club is
-    left out; see ``player_link_audit`` and ``batter_game_table``. A run replaces the dates on which
-    it finds pitches and keeps all others.
+    left out; see ``player_link_audit`` and ``batter_game_table``. A run replaces its range of days
+    or, without one, the dates on which it finds pitches. All other dates are kept.
     """
     store = Warehouse(spark, warehouse)
     pitches = read_pitches(spark, data_dir, first_day, last_day)
     stints = scan_batting_stints(spark, data_dir)
     register = store_register(store, scan_register(spark, data_dir))
-    table, covered = stored_batter_table(store), pitches.select("game_date").distinct()
+    table, in_range = stored_batter_table(store), between_days(first_day, last_day)
+    covered = in_range if first_day or last_day else pitches.select("game_date").distinct()
     table.replace_part(build_batter_table(pitches, stints, register), covered)
-    return table.read().where(between_days(first_day, last_day))
+    return table.read().where(in_range)
 
 
 def batter_game_table(

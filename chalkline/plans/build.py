@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.plans.batters import build_batter_table, stored_batter_table
 from chalkline.plans.features import build_features, feature_table
-from chalkline.plans.labels import label_features, label_table, store_labels
+from chalkline.plans.games import scores_by_game
+from chalkline.plans.labels import label_table, settle, store_labels
 from chalkline.plans.odds import lines_by_game, odds_table, store_odds
-from chalkline.plans.pitch_store import pitch_table, store_pitches
+from chalkline.plans.pitch_store import pitch_table
 from chalkline.plans.register import register_table, store_register
 from chalkline.session import local_table
 from chalkline.sources import files
@@ -43,12 +44,12 @@ def build_steps(store: Warehouse, inputs: dict[str, DataFrame]) -> list[Step]:
         batters.replace(build_batter_table(pitches.read(), stints, register.read()))
 
     def store_labelled_games() -> None:
-        played, lines = pitches.read(), lines_by_game(odds.read())
-        store_labels(store, label_features(features.read(), played, lines), played)
+        scored = features.read().join(scores_by_game(pitches.read()), "game_pk")
+        store_labels(store, settle(scored, lines_by_game(odds.read())), pitches.read())
 
     return [
         Step("register_load", register, lambda: store_register(store, inputs["player_register"])),
-        Step("pitch_store_load", pitches, lambda: store_pitches(store, inputs["pitches"])),
+        Step("pitch_store_load", pitches, lambda: pitches.append_new(inputs["pitches"])),
         Step("ingest_odds", odds, lambda: store_odds(store, inputs["odds"])),
         Step("batter_table", batters, store_batters),
         Step("game_features", features, lambda: features.replace(build_features(pitches.read()))),

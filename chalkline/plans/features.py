@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from chalkline.functions.dates import Day, between_days
 from chalkline.functions.filters import optional_match
 from chalkline.functions.numbers import has_moved
-from chalkline.functions.pitch import SIDES, is_late
-from chalkline.operators.skew import find_hot_keys, salted_join
-from chalkline.plans.feed import as_role, by_role, with_xba
+from chalkline.functions.pitch import SIDES, batting_side, is_late, pitching_side, playing_order
+from chalkline.operators.skew import salted_join
+from chalkline.plans.feed import by_role, with_xba
 from chalkline.plans.form import (
     LOOKBACK_DAYS,
     PLAYER,
@@ -22,7 +22,7 @@ from chalkline.plans.form import (
     plate_appearances,
     player_history,
 )
-from chalkline.plans.games import find_batters, find_starters, list_games
+from chalkline.plans.games import GAME_HEADER, SCORES, final_score, find_batters
 from chalkline.session import materialize
 from chalkline.sources.readers import read_pitches
 from chalkline.sources.tables import KeyedTable
@@ -41,9 +41,20 @@ def feature_names(slots: int = LINEUP_SLOTS) -> list[str]:
 
 
 def list_participants(pitches: DataFrame) -> DataFrame:
-    """The starters and batters of every game, as ``role`` and ``player``."""
-    starters = as_role(find_starters(pitches), "pitcher")
-    return starters.unionByName(as_role(find_batters(pitches), "batter"))
+    """Every game's batters and first-inning pitchers, as ``role`` and ``player``.
+
+    Each row carries the game's header and the highest scores that its player saw, so a game's whole
+    row can be assembled from these without another pass over the feed.
+    """
+    bats, scores = F.col("role") == "batter", ["post_home_score", "post_away_score"]
+    situation = ["inning", "inning_topbot", "at_bat_number", "pitch_number", *scores]
+    side = F.when(bats, batting_side()).otherwise(pitching_side()).alias("side")
+    return (
+        by_role(pitches, [*GAME_HEADER, *situation])
+        .where(bats | (F.col("inning") == 1))
+        .groupBy(*GAME_HEADER, side, *PLAYER)
+        .agg(F.min(playing_order()).alias("first_pitch"), *[F.max(c).alias(c) for c in scores])
+    )
 
 
 def mark_top_batters(form: DataFrame, *lineup: str) -> DataFrame:
@@ -58,8 +69,8 @@ def mark_top_batters(form: DataFrame, *lineup: str) -> DataFrame:
     return form.withColumn("pa_rank", pa_rank).withColumn("is_top", is_top)
 
 
-def spread_features(games: DataFrame, form: DataFrame, slots: int) -> DataFrame:
-    """Add the feature columns to ``games``, from a starter and up to ``slots`` batters per side.
+def spread_features(form: DataFrame, game: list[str], slots: int, *aggregates: Column) -> DataFrame:
+    """One row per ``game`` from the form of a starter and up to ``slots`` batters on each side.
 
     Batters fill the slots from the best form down. One without form takes no slot.
     """
@@ -71,38 +82,50 @@ def spread_features(games: DataFrame, form: DataFrame, slots: int) -> DataFrame:
         return F.sort_array(F.collect_list(xba_of(side, "batter")), asc=False).alias(side)
 
     starters = [F.max(xba_of(side, "pitcher")).alias(f"{side}p_xba_4weeks") for side in SIDES]
-    per_game = form.groupBy("game_pk").agg(*starters, *map(best_first, SIDES))
+    games = form.groupBy(*game).agg(*aggregates, *starters, *map(best_first, SIDES))
     batters = [f"get({side}, {i}) AS {side}{i + 1}" for side in SIDES for i in range(slots)]
-    return games.join(per_game, "game_pk", "left").selectExpr("*", *batters).drop(*SIDES)
+    return games.selectExpr("*", *batters).drop(*SIDES)
+
+
+def _history(pitches: DataFrame) -> DataFrame:
+    """Of a pitcher's rows, only batted balls and the first inning, which dates a start, matter."""
+    matters = (F.col("role") == "batter") | F.isnotnull("xba") | (F.col("inning") == 1)
+    return player_history(pitches, "inning").where(matters)
+
+
+def _assemble(participants: DataFrame, history: DataFrame, lookback_days: int) -> DataFrame:
+    counts, lineup = plate_appearances(), ["game_pk", "side", "role"]
+    form = attach_form(participants, history, PLAYER, lookback_days, counts, all_played=True)
+    starts = F.col("first_pitch") == F.min("first_pitch").over(Window.partitionBy(*lineup))
+    is_chosen = F.when(F.col("role") == "pitcher", starts).otherwise(F.col("is_top"))
+    # The others lose their form but keep their rows, which the header and the score come from.
+    chosen = mark_top_batters(form, *lineup).withColumn("xba", F.when(is_chosen, F.col("xba")))
+    games = spread_features(chosen, GAME_HEADER, LINEUP_SLOTS, *final_score())
+    return games.selectExpr(*GAME_HEADER, *feature_names(), *SCORES)
+
+
+def build_scored_features(pitches: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Every game's header and features, followed by its final score."""
+    return _assemble(list_participants(pitches), _history(pitches), lookback_days)
 
 
-def build_features(
-    pitches: DataFrame, games: DataFrame | None = None, lookback_days: int = LOOKBACK_DAYS
+def build_features(pitches: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Every game's header and features."""
+    return build_scored_features(pitches, lookback_days).drop(*SCORES)
+
+
+def build_features_of(
+    participants: DataFrame, pitches: DataFrame, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """The feature rows of all games in ``pitches``, or only of ``games``.
+    """The rows of :func:`build_features` for some games only, given all of their participants.
 
-    ``games`` holds game headers. It narrows the work to their players and the weeks before them,
-    and never changes a row's values.
+    Only those players' pitches, and only those of the weeks before the games, are worked on.
     """
-    if games is not None:
-        pitches = pitches_in_reach(pitches, games, lookback_days)
-    participants = list_participants(pitches)
-    # Of a pitcher's rows, only batted balls and the first inning, which dates a start, matter.
-    matters = (F.col("role") == "batter") | F.isnotnull("xba") | (F.col("inning") == 1)
-    history = player_history(pitches, "inning").where(matters)
-    if games is None:
-        games = list_games(pitches)
-    else:
-        participants = materialize(participants.join(games, "game_pk", "left_semi"))
-        players = materialize(participants.select(*PLAYER).distinct())
-        history = history.join(players, PLAYER, "left_semi")
-
-    form = attach_form(
-        participants, history, PLAYER, lookback_days, plate_appearances(), all_played=True
-    )
-    ranked = mark_top_batters(form, "game_pk", "side", "role")
-    chosen = ranked.where((F.col("role") == "pitcher") | F.col("is_top"))
-    return spread_features(games, chosen, LINEUP_SLOTS)
+    participants = materialize(participants)
+    history = _history(pitches_in_reach(pitches, participants, lookback_days))
+    players = materialize(participants.select(*PLAYER).distinct())
+    history = history.join(players, PLAYER, "left_semi")
+    return _assemble(participants, history, lookback_days).drop(*SCORES)
 
 
 def feature_table(store: Warehouse, lookback_days: int = LOOKBACK_DAYS) -> KeyedTable:
@@ -128,12 +151,12 @@ def game_features(
     pitches = read_pitches(spark, data_dir)
     table = feature_table(Warehouse(spark, warehouse), lookback_days)
     if team is None and game_day is None:
-        return table.replace(build_features(pitches, lookback_days=lookback_days))
+        return table.replace(build_features(pitches, lookback_days))
 
     plays = optional_match(team, "home_team", "away_team")
-    games = list_games(pitches.where(plays & between_days(game_day, game_day, "game_year")))
+    games = pitches.where(plays & between_days(game_day, game_day, "game_year"))
     chosen = plays & between_days(game_day, game_day)
-    table.replace_part(build_features(pitches, materialize(games), lookback_days), chosen)
+    table.replace_part(build_features_of(list_participants(games), pitches, lookback_days), chosen)
     return table.read().where(chosen)
 
 
@@ -166,26 +189,21 @@ def top_batters(
     return ranked.where("is_top").select("game_pk", "side", "batter", "window_pa", "pa_rank")
 
 
-def games_in_reach(pitches: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The games that newly arrived pitches can change: their own, and their players' next ones."""
-    player_days = by_role(arrivals, ["game_date"]).distinct()
-    # A player's list has at most one entry per calendar day.
-    arrived = player_days.groupBy(*PLAYER).agg(F.collect_list("game_date").alias("days"))
-    arrived = materialize(arrived)
-
-    days = arrived.select(F.explode("days").alias("day"))
-    last_reached = days.select(F.date_add("day", LOOKBACK_DAYS).alias("game_date"))
-    nearby = pitches_in_reach(pitches, last_reached, LOOKBACK_DAYS)
-    follows = F.exists("days", lambda day: F.datediff("game_date", day).between(1, LOOKBACK_DAYS))
-    hot = find_hot_keys(by_role(nearby, []), PLAYER)
-    later = salted_join(list_participants(nearby), arrived, PLAYER, hot=hot).where(follows)
-    reached = later.select("game_pk").union(arrivals.select("game_pk")).distinct()
-    return list_games(nearby).join(reached, "game_pk", "left_semi")
+def refresh_features(table: KeyedTable, pitches: DataFrame, arrivals: DataFrame) -> None:
+    """Rebuild the stored games that newly arrived pitches can change; ``pitches`` includes them.
 
+    Those are the pitches' own games, and their players' games of the following weeks.
+    """
+    arrived = materialize(by_role(arrivals, ["game_pk", "game_date"]).distinct())
+    last_reached = arrived.select(F.date_add("game_date", LOOKBACK_DAYS).alias("game_date"))
+    nearby = materialize(list_participants(pitches_in_reach(pitches, last_reached, LOOKBACK_DAYS)))
 
-def refresh_features(table: KeyedTable, pitches: DataFrame, arrivals: DataFrame) -> None:
-    """Rebuild the stored games that ``arrivals`` can change. ``pitches`` includes the arrivals."""
-    table.merge(build_features(pitches, materialize(games_in_reach(pitches, arrivals))))
+    # A player's set has at most one entry per calendar day.
+    days = arrived.groupBy(*PLAYER).agg(F.collect_set("game_date").alias("days"))
+    follows = F.exists("days", lambda day: F.datediff("game_date", day).between(1, LOOKBACK_DAYS))
+    later = salted_join(nearby, days, PLAYER).where(follows)
+    reached = later.select("game_pk").union(arrived.select("game_pk")).distinct()
+    table.merge(build_features_of(nearby.join(reached, "game_pk", "left_semi"), pitches))
 
 
 def game_features_refresh(

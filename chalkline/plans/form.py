@@ -10,12 +10,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.dates import lookback_bounds
-from chalkline.functions.pitch import PITCH_KEY, SIDES, XBA, pitch_id, pitching_side, team_on
+from chalkline.functions.pitch import (
+    PITCH_KEY,
+    SIDES,
+    XBA,
+    pitch_id,
+    pitching_side,
+    playing_order,
+    team_on,
+)
 from chalkline.operators.pruning import prune_to
 from chalkline.operators.skew import find_hot_keys, salted_join
+from chalkline.operators.summaries import GATHERING_HEADROOM
 from chalkline.operators.trailing import LOOKBACK, trailing_distinct, trailing_summary
 from chalkline.plans.feed import MEDIAN_XBA, by_role, distinct_pitches, with_xba
-from chalkline.plans.games import find_starters, list_games
+from chalkline.plans.games import GAME_HEADER, find_starters
 from chalkline.session import materialize
 from chalkline.sources.readers import read_pitches
 
@@ -54,7 +63,7 @@ def attach_form(
     ``all_played`` promises that ``history`` has a row for each of those keys on that very day,
     which saves adding placeholders for idle days.
     """
-    hot = find_hot_keys(history, keys)
+    hot = find_hot_keys(history, keys, GATHERING_HEADROOM)
     if not all_played:
         history = history.unionByName(rows.select(*keys, "game_date"), allowMissingColumns=True)
     form = trailing_summary(history, keys, MEDIAN_XBA, [lookback_days], counts, hot=hot)
@@ -140,32 +149,35 @@ def form_lookback_sweep(
     return form.select("role", "player", "game_date", LOOKBACK, "xba_count", "xba")
 
 
-def relief_pitches(pitches: DataFrame) -> DataFrame:
-    """The pitches of anyone but a side's starter, by team. A side without a starter has none."""
-    starters = find_starters(pitches).select("game_pk", "side", F.col("pitcher").alias("starter"))
-    side = pitching_side()
-    thrown = with_xba(pitches).select(
-        *PITCH_KEY, "game_date", "pitcher", "xba", side.alias("side"), team_on(side).alias("team")
+def _pitching_sides(pitches: DataFrame) -> DataFrame:
+    """Both sides of every game with their team and their ``starter``, if they have one."""
+    opening = F.when(F.col("inning") == 1, playing_order())
+    starters = [F.min_by("pitcher", F.when(pitching_side() == s, opening)).alias(s) for s in SIDES]
+    return (
+        pitches.groupBy(*GAME_HEADER)
+        .agg(*starters)
+        .unpivot(GAME_HEADER, SIDES, "side", "starter")
+        .select("game_pk", "side", team_on(F.col("side")).alias("team"), "game_date", "starter")
     )
-    relief = thrown.join(starters, ["game_pk", "side"]).where(F.col("pitcher") != F.col("starter"))
-    return relief.drop("side", "starter")
 
 
 def bullpen_form(
     spark: SparkSession, data_dir: str, *, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """Give both sides of every game their relievers' recent workload and median xBA allowed."""
-    pitches = read_pitches(spark, data_dir)
-    sides = (
-        list_games(pitches)
-        .withColumn("side", F.explode(F.lit(SIDES)))
-        .select("game_pk", "side", team_on(F.col("side")).alias("team"), "game_date")
+    """Give both sides of every game their relievers' recent workload and median xBA allowed.
+
+    A reliever is anyone but the side's starter, so a side without a known starter has none.
+    """
+    pitches = with_xba(read_pitches(spark, data_dir))
+    sides, team_day = materialize(_pitching_sides(pitches)), ["team", "game_date"]
+    relief = materialize(
+        pitches.select(*PITCH_KEY, "pitcher", "xba", pitching_side().alias("side"))
+        .join(sides, ["game_pk", "side"])
+        .where(F.col("pitcher") != F.col("starter"))
+        .drop("side", "starter")
     )
-    relief, team_day = materialize(relief_pitches(pitches)), ["team", "game_date"]
     relievers = trailing_distinct(relief, ["team"], "pitcher", lookback_days, sides, "relievers")
     counts = {"relief_pitches": pitch_id()}
-    history = relief.unionByName(sides.select(*team_day), allowMissingColumns=True)
-    hot = find_hot_keys(relief, ["team"])
-    form = trailing_summary(history, ["team"], MEDIAN_XBA, [lookback_days], counts, hot=hot)
-    joined = salted_join(sides, form.join(relievers, team_day), team_day, hot=hot)
-    return joined.select(*sides.columns, *counts, "relievers", "xba")
+    form = attach_form(sides, relief, ["team"], lookback_days, counts)
+    joined = salted_join(form, relievers, team_day, hot=find_hot_keys(sides, team_day))
+    return joined.select("game_pk", "side", *team_day, *counts, "relievers", "xba")

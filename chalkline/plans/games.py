@@ -1,6 +1,6 @@
 """Games as the pitches reveal them: who played, who started and how it ended."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.pitch import (
@@ -15,6 +15,7 @@ from chalkline.plans.feed import season
 from chalkline.sources.readers import read_pitches
 
 GAME_HEADER = ["game_pk", "game_date", "home_team", "away_team"]
+SCORES = ["home_score", "away_score", "total_runs"]
 
 
 def list_games(pitches: DataFrame) -> DataFrame:
@@ -22,21 +23,21 @@ def list_games(pitches: DataFrame) -> DataFrame:
     return pitches.select(*GAME_HEADER).distinct()
 
 
+def final_score() -> list[Column]:
+    """Aggregates for a game's ``SCORES``. Taking maxima makes repeats and gaps harmless."""
+    home, away = F.max("post_home_score"), F.max("post_away_score")
+    return [score.alias(name) for score, name in zip([home, away, home + away], SCORES)]
+
+
 def score_games(pitches: DataFrame) -> DataFrame:
-    """One row per game with its final score. Taking maxima makes repeats and gaps harmless."""
-    home_score, away_score = F.max("post_home_score"), F.max("post_away_score")
-    return pitches.groupBy(*GAME_HEADER, season(), "game_type").agg(
-        home_score.alias("home_score"),
-        away_score.alias("away_score"),
-        (home_score + away_score).alias("total_runs"),
-        F.max("inning").alias("innings"),
-    )
+    """One row per game with its header, season, type, final score and length."""
+    games = pitches.groupBy(*GAME_HEADER, season(), "game_type")
+    return games.agg(*final_score(), F.max("inning").alias("innings"))
 
 
-def total_runs_by_game(pitches: DataFrame) -> DataFrame:
-    """Only ``game_pk`` and ``total_runs``, which takes three columns of the feed."""
-    total = F.max("post_home_score") + F.max("post_away_score")
-    return pitches.groupBy("game_pk").agg(total.alias("total_runs"))
+def scores_by_game(pitches: DataFrame) -> DataFrame:
+    """Only ``game_pk`` and the final score, which takes just three columns of the feed."""
+    return pitches.groupBy("game_pk").agg(*final_score())
 
 
 def regular_season(pitches: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.betting import label_counts, total_label
 from chalkline.functions.numbers import TOLERANCE
-from chalkline.plans.features import build_features, feature_names
-from chalkline.plans.games import score_games
+from chalkline.plans.features import build_scored_features, feature_names
+from chalkline.plans.games import GAME_HEADER, score_games
 from chalkline.plans.odds import read_lines
 from chalkline.session import local_table
 from chalkline.sources.readers import read_pitches
@@ -17,30 +17,22 @@ from chalkline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-LABEL_COLUMNS = ["home_score", "away_score", "total_runs", "open_ou", "close_ou", "label"]
 
-
-def settle_games(pitches: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every played game with its score and, where it has them, its lines, prices and ``label``."""
-    games = score_games(pitches).join(lines, "game_pk", "left")
+def settle(scored_games: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add lines, prices and ``label`` to games with ``total_runs``; null without odds."""
+    games = scored_games.join(lines, "game_pk", "left")
     return games.withColumn("label", total_label("total_runs", "close_ou"))
 
 
 def read_settled_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`settle_games` on the inputs, for jobs that need no features."""
-    return settle_games(read_pitches(spark, data_dir), read_lines(spark, data_dir))
-
-
-def label_features(features: DataFrame, pitches: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add each game's score, lines and label to its features."""
-    outcomes = settle_games(pitches, lines).select("game_pk", *LABEL_COLUMNS)
-    return features.join(outcomes, "game_pk", "left")
+    """Every played game, settled against its line, for jobs that need no features."""
+    return settle(score_games(read_pitches(spark, data_dir)), read_lines(spark, data_dir))
 
 
 def read_labelled_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of ``label_totals``, computed from the inputs and not stored."""
-    pitches = read_pitches(spark, data_dir)
-    return label_features(build_features(pitches), pitches, read_lines(spark, data_dir))
+    """The rows of ``label_totals`` and their prices, computed from the inputs and not stored."""
+    lines = read_lines(spark, data_dir)
+    return settle(build_scored_features(read_pitches(spark, data_dir)), lines)
 
 
 def label_table(store: Warehouse) -> KeyedTable:
@@ -55,19 +47,22 @@ def store_labels(store: Warehouse, labelled: DataFrame, pitches: DataFrame) -> D
         played = pitches.select("game_pk").distinct().count()
         if stored != played:
             raise KeyViolation(f"{played} games were played but {stored} were labelled")
-        unlined = written.where(F.isnull("close_ou")).count()
-        log.info("Labelled %d games; %d have no closing line and a null label", stored, unlined)
 
-    return label_table(store).replace(labelled, check)
+    published = label_table(store).replace(labelled.drop("over_price", "under_price"), check)
+    unlined = published.where(F.isnull("close_ou")).select(*GAME_HEADER)
+    listed = store.keyed_table("games_without_line", ["game_pk"]).replace(unlined)
+    log.info("%d games have no closing line; see games_without_line", listed.count())
+    return published
 
 
 def label_totals(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Store every game's features with its score, its lines and whether it went over or under.
 
-    This is the table that models learn from. Games without odds or without form are kept.
+    This is the table that models learn from. Games without form or without a closing line are
+    kept, and the latter are also listed in ``games_without_line``.
     """
-    pitches = read_pitches(spark, data_dir)
-    labelled = label_features(build_features(pitches), pitches, read_lines(spark, data_dir))
+    pitches, lines = read_pitches(spark, data_dir), read_lines(spark, data_dir)
+    labelled = settle(build_scored_features(pitches), lines)
     return store_labels(Warehouse(spark, warehouse), labelled, pitches)
 
 

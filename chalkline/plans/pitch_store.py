@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.dates import Day, between_days
@@ -25,15 +25,6 @@ def pitch_table(store: Warehouse) -> AppendTable:
     return store.append_table("pitches", PITCH_KEY, "game_date")
 
 
-def store_pitches(store: Warehouse, pitches: DataFrame) -> None:
-    """Add the pitches that the store does not have yet, one copy of each."""
-    # On rows this wide, picking a copy by key is several times faster than a distinct over all
-    # columns. Spark picks within each map task first, so a flood of copies is never shuffled.
-    copy = F.row_number().over(Window.partitionBy(*PITCH_KEY).orderBy("published_at"))
-    single = pitches.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")
-    pitch_table(store).append_new(single, among=pitches)
-
-
 def deciding_revisions(revisions: DataFrame) -> DataFrame:
     """The revision that counts for each pitch: the latest, and of those the highest id."""
     return latest_per_key(revisions, PITCH_KEY, REVISION_ORDER)
@@ -82,9 +73,9 @@ def pitch_store_load(
     last_day: Day | None = None,
 ) -> DataFrame:
     """Store each pitch of the feed once, without deprecated columns, and read the range back."""
-    store = Warehouse(spark, warehouse)
-    store_pitches(store, read_pitches(spark, data_dir, first_day, last_day))
-    return pitch_table(store).read().where(between_days(first_day, last_day))
+    table = pitch_table(Warehouse(spark, warehouse))
+    table.append_new(read_pitches(spark, data_dir, first_day, last_day))
+    return table.read().where(between_days(first_day, last_day))
 
 
 def pitch_store_upsert(

@@ -47,7 +47,8 @@ def build_pregame_features(cards: DataFrame, pitches: DataFrame) -> DataFrame:
     """One feature row per game that has a card. A postponed game takes its latest date."""
     games = cards.groupBy("game_pk").agg(F.max("game_date").alias("game_date"))
     dated = current_cards(cards).drop("game_date").join(games, "game_pk")
-    return spread_features(games, announced_form(dated, pitches), BATTING_SLOTS)
+    features = spread_features(announced_form(dated, pitches), ["game_pk"], BATTING_SLOTS)
+    return games.join(features, "game_pk", "left")
 
 
 def pregame_features(

@@ -7,7 +7,7 @@ from chalkline.functions.betting import total_label
 from chalkline.functions.pitch import playing_order, runs_on_board
 from chalkline.operators.ordering import running
 from chalkline.operators.skew import find_hot_keys, salted_join
-from chalkline.plans.games import total_runs_by_game
+from chalkline.plans.games import scores_by_game
 from chalkline.sources.readers import read_pitches, read_table
 
 QUOTE_ORDER = ["quoted_at", "quote_id"]
@@ -65,7 +65,7 @@ def live_quote_context(spark: SparkSession, data_dir: str) -> DataFrame:
     order = ["at", F.asc_nulls_first("quote_id"), "known"]
     carried = running(timeline.distinct(), ["game_pk"], order, ["known"], F.max, hot=hot)
     context = carried.dropna(subset=["quote_id"])
-    return salted_join(context, total_runs_by_game(pitches), ["game_pk"], "left", hot).select(
+    return salted_join(context, scores_by_game(pitches), ["game_pk"], "left", hot).select(
         "quote_id",
         "game_pk",
         F.col("at").alias("quoted_at"),

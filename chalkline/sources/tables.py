@@ -49,6 +49,7 @@ class _Table:
         self.key = list(key)
         self.cluster_by = cluster_by or self.key[0]
         self._season = SEASON_PARTITION if self.cluster_by == "game_date" else None
+        self._partitions = [self._season] if self._season else []
 
     def read(self) -> DataFrame:
         """The table as it is now."""
@@ -69,13 +70,9 @@ class _Table:
     def _with_season(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self._season, F.year("game_date")) if self._season else rows
 
-    def _writer(self, rows: DataFrame, partitioned: bool = True) -> DataFrameWriter:
-        """A writer for evenly sized, sorted files. Rebalancing splits a value that is too large."""
-        partitions = [self._season] if self._season and partitioned else []
-        balanced = rows.hint("rebalance", self.cluster_by)
-        return balanced.sortWithinPartitions(*partitions, self.cluster_by).write.partitionBy(
-            partitions
-        )
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        ordered = rows.sortWithinPartitions(*self._partitions, self.cluster_by)
+        return ordered.write.partitionBy(self._partitions)
 
     def _schema_in(self, folder: str) -> StructType:
         return StructType.fromDDL(_description(self.spark, folder)["columns"])
@@ -92,18 +89,33 @@ class AppendTable(_Table):
     def exists(self) -> bool:
         return files.exists(self.spark, f"{self.path}/{DESCRIPTION_FILE}")
 
-    def append_new(self, rows: DataFrame, among: DataFrame | None = None) -> None:
-        """Append those of ``rows``, one per key, whose key is not stored yet.
+    def append_new(self, rows: DataFrame) -> None:
+        """Append one copy of each row whose key is not stored yet. Rows with one key are copies.
 
-        After a stop, the same call adds exactly the rows that did not make it. ``among`` is a table
-        that is cheaper to read than ``rows`` and has all of their ``cluster_by`` values.
+        After a stop, the same call adds exactly the rows that did not make it.
         """
         if self.exists():
-            stored = self.near(rows if among is None else among)
-            rows = rows.join(stored, self.key, "left_anti").select(*stored.columns)
+            stored = self.near(rows)
+            rows = rows.select(*stored.columns)
+            new = self._one_copy(rows).join(self._with_season(stored), self._identity, "left_anti")
         else:
             self._describe(self.path, self._with_season(rows))
-        self._writer(self._with_season(rows)).mode("append").parquet(self.path)
+            new = self._one_copy(rows)
+        self._writer(new.selectExpr(*rows.columns, *self._partitions)).parquet(self.path, "append")
+
+    @property
+    def _identity(self) -> list[str]:
+        return list(dict.fromkeys([*self._partitions, self.cluster_by, *self.key]))
+
+    def _one_copy(self, rows: DataFrame) -> DataFrame:
+        """Drop repeats in a way that leaves the rows in the order in which they are written.
+
+        The values travel as one struct. On rows as wide as the feed's, that is several times faster
+        than a distinct over all columns.
+        """
+        values = F.expr(f"struct({', '.join(rows.drop(*self._identity).columns)})")
+        picked = self._with_season(rows).groupBy(*self._identity).agg(F.first(values).alias("_row"))
+        return picked.select(*self._identity, "_row.*")
 
     def _scan(self) -> DataFrame:
         return self.spark.read.schema(self._schema_in(self.path)).parquet(self.path)
@@ -133,7 +145,7 @@ class KeyedTable(_Table):
         """
         rows = self._with_season(rows)
         folder = f"{self.path}/{self._next_version():08d}-snapshot"
-        self._writer(rows).parquet(folder)
+        self._writer(rows.hint("rebalance", self.cluster_by)).parquet(folder)
         written = self.spark.read.schema(rows.schema).parquet(folder).drop(SEASON_PARTITION)
         if check:
             check(written)
@@ -169,7 +181,7 @@ class KeyedTable(_Table):
         changes = self._with_season(changes).withColumn("_version", F.lit(version))
         changes = changes.to(self._changes_schema(snapshot))
         folder = f"{self.path}/{version:08d}-changes"
-        self._writer(changes, partitioned=False).parquet(folder)
+        changes.sortWithinPartitions(self.cluster_by).write.parquet(folder)
         self._describe(folder, changes)
         if len(earlier_changes) + 1 >= MERGES_PER_SNAPSHOT:
             self.replace(self.read())

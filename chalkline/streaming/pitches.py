@@ -13,11 +13,11 @@ from chalkline.functions.pitch import (
 )
 from chalkline.plans.batters import BATTER_DAY, summarize_batter_days
 from chalkline.plans.odds import read_lines
-from chalkline.plans.pitch_store import pitch_table, store_pitches
+from chalkline.plans.pitch_store import pitch_table
 from chalkline.session import materialize
 from chalkline.sources.readers import read_stream
 from chalkline.sources.warehouse import Warehouse
-from chalkline.streaming.runner import maintain
+from chalkline.streaming.runner import log_and_recall, maintain
 
 
 def stream_pitch_ingest(
@@ -32,11 +32,9 @@ def stream_pitch_ingest(
 
     All columns in use are stored. The result shows the main ones, and whether the pitch was late.
     """
-    store = Warehouse(spark, warehouse)
+    table = pitch_table(Warehouse(spark, warehouse))
     pitches = read_stream(spark, data_dir, "pitches", files_per_batch)
-    stored = maintain(
-        pitch_table(store), pitches, lambda batch: store_pitches(store, batch), poll_seconds
-    )
+    stored = maintain(table, pitches, table.append_new, poll_seconds)
     shown = ["game_date", "batter", "pitcher", "events", XBA, "published_at"]
     return stored.select(*PITCH_KEY, *shown, is_late().alias("is_late"))
 
@@ -59,10 +57,7 @@ def stream_batter_days(
     log = store.append_table("live_batter_days_log", [*PITCH_KEY, "batter"], "game_date")
 
     def apply_batch(batch: DataFrame) -> None:
-        arrived = materialize(batch.distinct())
-        log.append_new(arrived)
-        touched = log.matching(arrived.select(*BATTER_DAY).distinct())
-        table.merge(summarize_batter_days(touched))
+        table.merge(summarize_batter_days(log_and_recall(log, batch, BATTER_DAY)))
 
     # A pitch without an xBA only shows that its plate appearance took place, so all those of one
     # plate appearance are logged as a single pitch 0.

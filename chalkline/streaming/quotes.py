@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from chalkline.functions.dates import utc_hour
 from chalkline.operators.ordering import latest_per_key, running
 from chalkline.plans.quotes import QUOTE_ORDER, priced_quotes
-from chalkline.session import materialize
 from chalkline.sources.readers import read_stream
 from chalkline.sources.warehouse import Warehouse
-from chalkline.streaming.runner import maintain
+from chalkline.streaming.runner import log_and_recall, maintain
 
 MARKET = ["game_pk", "bookmaker"]
 GAME_HOUR = ["game_pk", "window_start"]
@@ -67,10 +66,8 @@ def stream_line_moves(
     log = store.append_table("live_line_moves_log", ["quote_id"], "game_pk")
 
     def apply_batch(batch: DataFrame) -> None:
-        arrived = materialize(batch.distinct())
-        log.append_new(arrived)
-        touched = arrived.select(*MARKET).distinct()
-        table.replace_part(find_line_moves(log.matching(touched)), touched)
+        history = log_and_recall(log, batch, MARKET)
+        table.replace_part(find_line_moves(history), history.select(*MARKET).distinct())
 
     quotes = priced_quotes(read_stream(spark, data_dir, "odds_quotes", files_per_batch))
     quotes = quotes.select(*MARKET, *QUOTE_ORDER, "total_line", "in_play")
@@ -107,9 +104,7 @@ def stream_odds_windows(
     log = store.append_table("live_odds_hours_log", ["quote_id"], "game_pk")
 
     def apply_batch(batch: DataFrame) -> None:
-        arrived = materialize(batch.distinct())
-        log.append_new(arrived)
-        table.merge(summarize_hours(log.matching(arrived.select(*GAME_HOUR).distinct())))
+        table.merge(summarize_hours(log_and_recall(log, batch, GAME_HOUR)))
 
     quotes = priced_quotes(read_stream(spark, data_dir, "odds_quotes", files_per_batch))
     hour = utc_hour("quoted_at").alias("window_start")

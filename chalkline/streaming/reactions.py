@@ -63,8 +63,8 @@ def stream_score_reactions(
         score_log.append_new(new_scores)
         pairs = pair_reactions(score_log.near(new_quotes), new_quotes)
         if quote_log.exists():
-            pairs = pairs.union(pair_reactions(new_scores, quote_log.near(new_scores))).distinct()
-        table.append_new(pairs, among=arrived)
+            pairs = materialize(pairs.union(pair_reactions(new_scores, quote_log.near(new_scores))))
+        table.append_new(pairs)
         quote_log.append_new(new_quotes)
 
     both = scores.unionByName(quotes, allowMissingColumns=True)

@@ -1,10 +1,10 @@
 """Run a stream into a warehouse table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from chalkline.session import local_table
+from chalkline.session import local_table, materialize
 from chalkline.sources.tables import AppendTable, KeyedTable
 
 
@@ -35,3 +35,14 @@ def maintain(
     if not table.exists():
         apply_batch(local_table(stream.sparkSession, [], stream.schema))
     return table.read()
+
+
+def log_and_recall(log: AppendTable, batch: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add a batch to ``log``, and return every distinct row so far of the groups it touches."""
+    if not log.exists():
+        # The first batch, usually the whole backlog, is all that the log holds.
+        log.append_new(batch)
+        return log.read()
+    arrived = materialize(batch)
+    log.append_new(arrived)
+    return materialize(log.matching(arrived.select(*group).distinct()))

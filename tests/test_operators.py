@@ -9,7 +9,7 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from chalkline.operators import pruning, skew
+from chalkline.operators import pruning, skew, summaries, trailing
 from chalkline.operators.components import connected_components
 from chalkline.operators.ordering import latest_per_key, number_rows, running
 from chalkline.operators.pruning import prune_to
@@ -46,6 +46,8 @@ def table(spark, events):
 
 @pytest.fixture(params=["no hot key", "one hot key", "too many hot keys to list"])
 def any_skew(request, hot_above, monkeypatch):
+    for module in (summaries, trailing):
+        monkeypatch.setattr(module, "GATHERING_HEADROOM", 1)
     if request.param == "one hot key":
         hot_above(125)
     elif request.param != "no hot key":
