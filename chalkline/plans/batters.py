@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.dates import Day, between_days
+from chalkline.functions.dates import Day
 from chalkline.functions.filters import optional_match
 from chalkline.functions.numbers import has_moved
 from chalkline.functions.pitch import PITCH_KEY, batting_side, team_on
@@ -20,7 +20,7 @@ from chalkline.plans.register import scan_register, store_register
 from chalkline.plans.rosters import link_stints, scan_batting_stints
 from chalkline.session import materialize
 from chalkline.sources.readers import read_pitches, read_table
-from chalkline.sources.tables import KeyedTable
+from chalkline.sources.tables import KeyedTable, stored_days
 from chalkline.sources.warehouse import Warehouse
 
 BATTER_DAY = ["batter", "game_date"]
@@ -78,10 +78,10 @@ def batter_table(
     pitches = read_pitches(spark, data_dir, first_day, last_day)
     stints = scan_batting_stints(spark, data_dir)
     register = store_register(store, scan_register(spark, data_dir))
-    table, in_range = stored_batter_table(store), between_days(first_day, last_day)
+    table, in_range = stored_batter_table(store), stored_days(first_day, last_day)
     covered = in_range if first_day or last_day else pitches.select("game_date").distinct()
     table.replace_part(build_batter_table(pitches, stints, register), covered)
-    return table.read().where(in_range)
+    return table.read(in_range)
 
 
 def batter_game_table(
@@ -99,9 +99,9 @@ def batter_game_table(
     table = Warehouse(spark, warehouse).keyed_table("batter_games", key, "game_date")
     if season is None:
         return table.replace(rows)
-    in_season = between_days(f"{season}-01-01", f"{season}-12-31")
+    in_season = stored_days(f"{season}-01-01", f"{season}-12-31")
     table.replace_part(rows, in_season)
-    return table.read().where(in_season)
+    return table.read(in_season)
 
 
 def refresh_batter_days(table: KeyedTable, pitches: DataFrame, revisions: DataFrame) -> None:

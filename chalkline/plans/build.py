@@ -17,7 +17,7 @@ from chalkline.session import local_table
 from chalkline.sources import files
 from chalkline.sources.catalog import CatalogTable
 from chalkline.sources.readers import read_table, table_path
-from chalkline.sources.tables import AppendTable, KeyedTable, check_key
+from chalkline.sources.tables import Table, check_key
 from chalkline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -30,7 +30,7 @@ class Step:
     """One job of the build. ``run`` fills ``table``, and is safe to repeat after a stop."""
 
     job: str
-    table: AppendTable | CatalogTable | KeyedTable
+    table: CatalogTable | Table
     run: Callable[[], object]
 
 

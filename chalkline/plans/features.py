@@ -25,7 +25,7 @@ from chalkline.plans.form import (
 from chalkline.plans.games import GAME_HEADER, SCORES, final_score, find_batters
 from chalkline.session import materialize
 from chalkline.sources.readers import read_pitches
-from chalkline.sources.tables import KeyedTable
+from chalkline.sources.tables import KeyedTable, stored_days
 from chalkline.sources.warehouse import Warehouse
 
 TOP_BATTERS = 9
@@ -60,7 +60,8 @@ def list_participants(pitches: DataFrame) -> DataFrame:
 def mark_top_batters(form: DataFrame, *lineup: str) -> DataFrame:
     """Add ``pa_rank`` and ``is_top`` within each ``lineup``; batters without history are unranked.
 
-    With average ranks, two batters tied for ninth both stay (9.5) and three all go (10).
+    With average ranks, two batters tied for ninth both stay (9.5) and three all go (10). The
+    window holds one row per batter of one side, however many pitches the game has.
     """
     busiest_first = Window.partitionBy(*lineup).orderBy(F.desc("window_pa"))
     first_of_tie, last_of_tie = F.rank().over(busiest_first), F.count("*").over(busiest_first)
@@ -155,9 +156,9 @@ def game_features(
 
     plays = optional_match(team, "home_team", "away_team")
     games = pitches.where(plays & between_days(game_day, game_day, "game_year"))
-    chosen = plays & between_days(game_day, game_day)
+    chosen = plays & stored_days(game_day, game_day)
     table.replace_part(build_features_of(list_participants(games), pitches, lookback_days), chosen)
-    return table.read().where(chosen)
+    return table.read(chosen)
 
 
 def lineup_rank(

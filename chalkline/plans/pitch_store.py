@@ -5,13 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.dates import Day, between_days
+from chalkline.functions.dates import Day
 from chalkline.functions.pitch import PITCH_KEY, XBA
 from chalkline.operators.ordering import latest_per_key
 from chalkline.plans.feed import distinct_pitches
 from chalkline.session import materialize
 from chalkline.sources.readers import read_pitches, read_table
-from chalkline.sources.tables import AppendTable, KeyedTable
+from chalkline.sources.tables import AppendTable, KeyedTable, stored_days
 from chalkline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -75,7 +75,7 @@ def pitch_store_load(
     """Store each pitch of the feed once, without deprecated columns, and read the range back."""
     table = pitch_table(Warehouse(spark, warehouse))
     table.append_new(read_pitches(spark, data_dir, first_day, last_day))
-    return table.read().where(between_days(first_day, last_day))
+    return table.read(stored_days(first_day, last_day))
 
 
 def pitch_store_upsert(

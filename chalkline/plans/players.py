@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.names import NAME_KEY, is_known_id, name_key, split_name
 from chalkline.operators.components import connected_components
-from chalkline.operators.skew import find_hot_keys, salted_join
+from chalkline.operators.skew import HotKeys, find_hot_keys, salted_join
 from chalkline.plans.register import scan_register
 from chalkline.sources.readers import read_table
 
@@ -18,10 +18,24 @@ def ids_by_name(register: DataFrame) -> DataFrame:
     return known.select(*name_key(), "key_mlbam").dropna().distinct()
 
 
+def _join_by_name(people: DataFrame, records: DataFrame, crowded: HotKeys) -> DataFrame:
+    """A left join on the name that withstands a common name on either side."""
+    named = people.select("*", *name_key())
+    if not crowded:
+        return salted_join(named, records, NAME_KEY, "left").drop(*NAME_KEY)
+    found = salted_join(records, named, NAME_KEY, hot=crowded)
+    missed = salted_join(named, records.select(*NAME_KEY).distinct(), NAME_KEY, "left_anti")
+    return found.unionByName(missed, allowMissingColumns=True).drop(*NAME_KEY)
+
+
+def _crowded_names(register: DataFrame) -> HotKeys:
+    return find_hot_keys(register.select(*name_key()).dropna(), NAME_KEY)
+
+
 def match_names(people: DataFrame, register: DataFrame, role: str) -> DataFrame:
     """Add the feed id of every namesake as column ``role``; null where a name matches nobody."""
     ids = ids_by_name(register).withColumnRenamed("key_mlbam", role)
-    return salted_join(people.select("*", *name_key()), ids, NAME_KEY, "left").drop(*NAME_KEY)
+    return _join_by_name(people, ids, _crowded_names(register))
 
 
 def lookup_player_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,16 +44,13 @@ def lookup_player_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     A name that matches nobody keeps one row, with ``matches`` 0. Ids are shown as the raw register
     has them, placeholders included.
     """
-    requests = read_table(spark, data_dir, "player_requests").select("request_id", *name_key())
-    register = scan_register(spark, data_dir).select(*name_key(), *ID_COLUMNS)
-    records = register.dropna(subset=NAME_KEY).distinct()
+    requests = read_table(spark, data_dir, "player_requests")
+    register = scan_register(spark, data_dir)
+    crowded = _crowded_names(register)
+    records = register.select(*name_key(), *ID_COLUMNS).dropna(subset=NAME_KEY).distinct()
     namesakes = records.groupBy(*NAME_KEY).agg(F.count("*").alias("matches"))
-    counted = salted_join(requests, namesakes, NAME_KEY, "left").fillna(0, ["matches"])
-    found = salted_join(records, counted, NAME_KEY, hot=find_hot_keys(register, NAME_KEY))
-    missed = counted.where(F.col("matches") == 0)
-    return found.unionByName(missed, allowMissingColumns=True).select(
-        "request_id", "matches", *ID_COLUMNS
-    )
+    found = _join_by_name(requests, salted_join(records, namesakes, NAME_KEY, hot=crowded), crowded)
+    return found.fillna(0, ["matches"]).select("request_id", "matches", *ID_COLUMNS)
 
 
 def leaderboard_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from chalkline.functions.dates import parse_day
 from chalkline.functions.pitch import PITCH_KEY
 from chalkline.operators.pruning import prune_to
-from chalkline.operators.skew import HotKeys, find_hot_keys, salted_join
+from chalkline.operators.ranges import RANGE, join_day_ranges
+from chalkline.operators.skew import find_hot_keys, salted_join
 from chalkline.plans.feed import SCAN_COLUMNS, distinct_pitches
 from chalkline.plans.matchups import PAIR, summarize_strikeouts, tally_events, with_event_rates
 from chalkline.plans.players import match_names
@@ -16,8 +17,6 @@ from chalkline.sources.readers import read_pitches, read_table
 from chalkline.sources.schemas import schema_of
 from chalkline.sources.warehouse import Warehouse
 
-RANGE = ["first_day", "last_day"]
-
 
 def resolve_requests(
     store: Warehouse, requests: DataFrame, register: DataFrame, role: str
@@ -39,12 +38,6 @@ def resolve_requests(
     return checked.where(F.isnull("problem")).select("request_id", role, *RANGE)
 
 
-def _join_ranges(rows: DataFrame, ranges: DataFrame, role: str, hot: HotKeys) -> DataFrame:
-    """Pair dated rows with their player's ranges that contain them."""
-    joined = salted_join(rows, ranges, [role], hot=hot)
-    return joined.where(F.col("game_date").between(F.col("first_day"), F.col("last_day")))
-
-
 def report_matchups(requests: DataFrame, pitches: DataFrame) -> DataFrame:
     """The matchup report for resolved requests.
 
@@ -56,12 +49,12 @@ def report_matchups(requests: DataFrame, pitches: DataFrame) -> DataFrame:
     span = ["pitcher", *RANGE]
     daily = tally_events(pitches, "game_date")
     tallies = (
-        _join_ranges(daily, requests.select(*span).distinct(), "pitcher", hot)
+        join_day_ranges(daily, requests.select(*span).distinct(), ["pitcher"], hot)
         .groupBy(*PAIR, *RANGE, "events")
         .agg(F.sum("event_count").alias("event_count"))
     )
     rates = materialize(with_event_rates(tallies, *RANGE))
-    totals = requests.join(summarize_strikeouts(rates, *RANGE), span)
+    totals = salted_join(requests, summarize_strikeouts(rates, *RANGE), span)
     return salted_join(rates.dropna(subset=["events"]), totals, span, hot=hot).select(
         "request_id",
         *PAIR,
@@ -106,7 +99,7 @@ def _fetch_requested(spark: SparkSession, data_dir: str, store: Warehouse, role:
     served = resolve_requests(store, requests, scan_register(spark, data_dir), role)
     pitches = prune_to(read_pitches(spark, data_dir), served, role)
     hot = find_hot_keys(pitches, [role])
-    fetched = _join_ranges(distinct_pitches(pitches, *SCAN_COLUMNS), served, role, hot)
+    fetched = join_day_ranges(distinct_pitches(pitches, *SCAN_COLUMNS), served, [role], hot)
     return fetched.select("request_id", *PITCH_KEY, *SCAN_COLUMNS)
 
 

@@ -14,6 +14,9 @@ from chalkline.sources.schemas import check_schema, is_deprecated, schema_of
 # Play descriptions hold quotes and line breaks, written the way spreadsheets write them.
 _CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
 
+# A backlog is taken in pieces of this size, so that a stop loses the work of one piece at most.
+BYTES_PER_BATCH = 256 * 2**30
+
 
 def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
     """Where an input table lies; Parquet wins if both formats are there."""
@@ -58,6 +61,8 @@ def read_stream(
     reader = spark.readStream.schema(schema_of(table))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     return conform(reader.parquet(path), table)
 
 

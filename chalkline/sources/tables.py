@@ -6,25 +6,36 @@ takes one writer at a time.
 """
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chalkline.functions.dates import Day, between_days
 from chalkline.operators.ordering import latest_per_key
 from chalkline.operators.pruning import prune_to
+from chalkline.session import overridden
 from chalkline.sources import files
 
 SEASON_PARTITION = "game_season"
 DESCRIPTION_FILE = "_table.json"
 MERGES_PER_SNAPSHOT = 30
 
+# On wider rows, Spark's fused code outgrows what the JVM will compile and runs at half the speed.
+MOST_FUSED_COLUMNS = 60
+
 
 class KeyViolation(ValueError):
     """A table has a null or repeated key."""
 
 
+def stored_days(first_day: Day | None, last_day: Day | None) -> Column:
+    """A condition that selects a range of days from a table clustered by ``game_date``."""
+    return between_days(first_day, last_day, SEASON_PARTITION)
+
+
 def check_key(df: DataFrame, key: Sequence[str]) -> int:
     """Return the number of rows, or raise :class:`KeyViolation` if a key is null or repeated."""
     has_null = F.greatest(F.lit(False), *[F.col(name).isNull() for name in key])
@@ -37,7 +48,7 @@ def check_key(df: DataFrame, key: Sequence[str]) -> int:
     return rows or 0
 
 
-class _Table:
+class Table(ABC):
     """What both kinds of table share: a key, and files sorted so that lookups skip most of them.
 
     A table clustered by ``game_date`` is also partitioned by season.
@@ -51,9 +62,14 @@ class _Table:
         self._season = SEASON_PARTITION if self.cluster_by == "game_date" else None
         self._partitions = [self._season] if self._season else []
 
-    def read(self) -> DataFrame:
-        """The table as it is now."""
-        return self._scan().drop(SEASON_PARTITION)
+    @abstractmethod
+    def exists(self) -> bool:
+        """Whether the table has been created, even if without rows."""
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The table as it is now. ``where`` may use ``game_season`` to skip whole seasons."""
+        rows = self._scan()
+        return (rows if where is None else rows.where(where)).drop(SEASON_PARTITION)
 
     def near(self, rows: DataFrame) -> DataFrame:
         """At least the stored rows that share their ``cluster_by`` value with one of ``rows``."""
@@ -64,8 +80,9 @@ class _Table:
         stored = self.near(wanted) if self.cluster_by in wanted.columns else self.read()
         return stored.join(wanted, wanted.columns, "left_semi").select(*stored.columns)
 
+    @abstractmethod
     def _scan(self) -> DataFrame:
-        raise NotImplementedError
+        """The current rows with their partition column."""
 
     def _with_season(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self._season, F.year("game_date")) if self._season else rows
@@ -83,7 +100,7 @@ class _Table:
         files.write_text(self.spark, f"{folder}/{DESCRIPTION_FILE}", json.dumps(description))
 
 
-class AppendTable(_Table):
+class AppendTable(Table):
     """A plain Parquet folder whose rows never change and whose keys are stored once."""
 
     def exists(self) -> bool:
@@ -101,7 +118,9 @@ class AppendTable(_Table):
         else:
             self._describe(self.path, self._with_season(rows))
             new = self._one_copy(rows)
-        self._writer(new.selectExpr(*rows.columns, *self._partitions)).parquet(self.path, "append")
+        writer = self._writer(new.selectExpr(*rows.columns, *self._partitions))
+        with overridden(rows.sparkSession, "spark.sql.codegen.maxFields", str(MOST_FUSED_COLUMNS)):
+            writer.mode("append").parquet(self.path)
 
     @property
     def _identity(self) -> list[str]:
@@ -121,7 +140,7 @@ class AppendTable(_Table):
         return self.spark.read.schema(self._schema_in(self.path)).parquet(self.path)
 
 
-class KeyedTable(_Table):
+class KeyedTable(Table):
     """A table whose rows can be replaced and deleted, each write taking effect whole or not at all.
 
     Every write makes a numbered folder, either a ``snapshot`` of the whole table or the ``changes``
@@ -168,7 +187,7 @@ class KeyedTable(_Table):
         if not self.exists():
             self.replace(rows)
             return
-        stored = self.read().where(part) if isinstance(part, Column) else self.matching(part)
+        stored = self.read(part) if isinstance(part, Column) else self.matching(part)
         values = F.struct(*rows.drop(*self.key).columns)
         old, new = (df.select(*self.key, values.alias("_row")) for df in (stored, rows))
         paired = new.join(old.withColumnRenamed("_row", "_old"), self.key, "full")
@@ -209,7 +228,7 @@ class KeyedTable(_Table):
         return int(names[-1].split("-")[0]) + 1 if names else 1
 
 
-def open_table(spark: SparkSession, path: str) -> AppendTable | KeyedTable:
+def open_table(spark: SparkSession, path: str) -> Table:
     """A stored table of either kind, by the description that was written with it."""
     folders = _live_folders(spark, path)
     kind, folder = (KeyedTable, folders[0]) if folders else (AppendTable, path)

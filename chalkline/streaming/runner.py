@@ -5,11 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from chalkline.session import local_table, materialize
-from chalkline.sources.tables import AppendTable, KeyedTable
+from chalkline.sources.tables import AppendTable, Table
 
 
 def maintain(
-    table: AppendTable | KeyedTable,
+    table: Table,
     stream: DataFrame,
     apply_batch: Callable[[DataFrame], None],
     poll_seconds: int | None = None,

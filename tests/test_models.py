@@ -1,5 +1,7 @@
 """Models by their held-out accuracy, by what they must not see, and on odd and scant input."""
 
+from random import Random
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -22,7 +24,7 @@ from chalkline.plans.features import feature_names
 from chalkline.session import local_table
 from chalkline.sources.warehouse import Warehouse
 from tests.comparing import assert_same_table, connect, query, rows
-from tests.made_up import deliver
+from tests.made_up import deliver, pitch
 from tests.odd_league import odd_league
 
 PITCH = ["game_pk", "at_bat_number", "pitch_number"]
@@ -43,6 +45,38 @@ def seasons(data_root):
     return f"{data_root}/sf0.1"
 
 
+@pytest.fixture(params=["planted", "seasons"])
+def learnable(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def planted(tmp_path_factory):
+    """Two made-up seasons that follow simple rules, with the odd league's rows mixed in."""
+    random, tables = Random(11), odd_league()
+    kinds = {"FF": (95, -0.6, 1.4, 2300), "CU": (78, 0.8, -0.8, 2600), "CH": (85, -1.1, 0.6, 1800)}
+    for game in range(900):
+        day, line = f"{2020 + game % 2}-06-{1 + game % 28}", random.choice([6.5, 8.5, 10.5])
+        runs = round(line + (line - 8.5) / 2 + random.gauss(0, 1))
+        entry = {"odds_id": 1000 + game, "source_file": "a.csv", "game_pk": game, "closeou": line}
+        tables["odds"].append(entry)
+        for at_bat in range(1, 11):
+            kind, pitcher = random.choice(list(kinds)), random.randrange(500, 510)
+            speed, run, rise, spin = (trait * random.gauss(1, 0.02) for trait in kinds[kind])
+            exit_speed, angle = random.uniform(70, 110), random.uniform(-20, 50)
+            contact = "double" if exit_speed > 90 and angle < 25 else "field_out"
+            strikes_out = random.random() < (0.5 if pitcher % 2 else 0.05)
+            values = {
+                "pitcher": pitcher,
+                "post_home_score": runs,
+                **dict(pitch_type=kind, p_throws="R", release_speed=speed, release_spin=spin),
+                **dict(pfx_x=run, pfx_z=rise, launch_speed=exit_speed, launch_angle=angle),
+                **(dict(events="strikeout") if strikes_out else dict(events=contact, type="X")),
+            }
+            tables["pitches"].append(pitch(game, day, at_bat, **values))
+    return deliver(tmp_path_factory.mktemp("planted"), **tables)
+
+
 def rmse(actual, predicted) -> float:
     return float(np.sqrt(np.mean((actual - predicted) ** 2)))
 
@@ -95,8 +129,8 @@ def test_a_linear_model_of_one_game(spark, outcome, logistic, expected):
     assert game.select(model.predict()).first()[0] == pytest.approx(expected)
 
 
-def test_total_runs_beat_the_mean(spark, seasons, job_log):
-    test = total_runs_model(spark, seasons).toPandas()
+def test_total_runs_beat_the_mean(spark, learnable, job_log):
+    test = total_runs_model(spark, learnable).toPandas()
     assert rmse(test.total_runs, test.predicted_total) < rmse(test.total_runs, test.baseline)
     assert f"Test rmse on {len(test)} rows" in job_log.text
 
@@ -107,6 +141,12 @@ def test_the_chance_of_an_over_is_no_worse_than_a_coin(spark, seasons):
     assert log_loss(test.label == "over", test.p_over) < 0.70
 
 
+def test_lines_that_are_too_timid_are_found_out(spark, planted):
+    test = over_probability_model(spark, planted).where("label <> 'push'").toPandas()
+    went_over = test.label == "over"
+    assert log_loss(went_over, test.p_over) < 0.9 * log_loss(went_over, test.base_rate)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_selection_equals_refitting_every_candidate(spark, data_root, scale):
     data_dir = f"{data_root}/{scale}"
@@ -167,8 +207,8 @@ def test_training_and_scoring_apart_equal_doing_both(spark, odd_data, warehouse)
     assert_same_table(apart.toArrow(), together)
 
 
-def test_hits_are_told_from_speed_and_angle(spark, seasons):
-    test = hit_probability_model(spark, seasons).toPandas()
+def test_hits_are_told_from_speed_and_angle(spark, learnable):
+    test = hit_probability_model(spark, learnable).toPandas()
     assert log_loss(test.is_hit, test.p_hit) < 0.8 * log_loss(test.is_hit, test.base_rate)
 
 
@@ -196,15 +236,15 @@ def test_actual_slugging_on_odd_rows(spark, odd_data):
     assert found.toPandas().xslg_on_contact.between(0, 4).all()
 
 
-def test_strikeouts_depend_on_who_meets_whom(spark, seasons):
-    test = matchup_strikeout_model(spark, seasons).toPandas()
+def test_strikeouts_depend_on_who_meets_whom(spark, learnable):
+    test = matchup_strikeout_model(spark, learnable).toPandas()
     happened = test.is_strikeout
     assert log_loss(happened, test.p_strikeout) < log_loss(happened, test.base_rate)
     assert test.groupby(["pitcher", "batter"]).p_strikeout.nunique().max() == 1
 
 
-def test_pitch_types_are_recognized_and_gaps_filled(spark, seasons, job_log):
-    test = pitch_type_model(spark, seasons).toPandas()
+def test_pitch_types_are_recognized_and_gaps_filled(spark, learnable, job_log):
+    test = pitch_type_model(spark, learnable).toPandas()
     labelled = test.dropna(subset="pitch_type")
     assert len(labelled) < len(test) and set(test.predicted_type) <= set(labelled.pitch_type)
     assert (labelled.pitch_type == labelled.predicted_type).mean() > 0.9

@@ -13,6 +13,7 @@ from chalkline.operators import pruning, skew, summaries, trailing
 from chalkline.operators.components import connected_components
 from chalkline.operators.ordering import latest_per_key, number_rows, running
 from chalkline.operators.pruning import prune_to
+from chalkline.operators.ranges import join_day_ranges
 from chalkline.operators.skew import SALT, find_hot_keys, salted_join
 from chalkline.operators.summaries import Median, summarize
 from chalkline.operators.trailing import days_before, trailing_distinct, trailing_summary
@@ -80,6 +81,18 @@ def test_salted_join_refuses_joins_that_keep_unmatched_lookup_rows(table):
         salted_join(table, table, ["key"], "full")
 
 
+def test_day_ranges_of_any_length_match_each_row_once(spark, table, events, any_skew):
+    days = [date(1600, 1, 1), date(2010, 1, 6), date(2020, 1, 6), date(2020, 1, 31), date.max]
+    ranges = [(key, first, last) for key in (0, 1) for first in days for last in days]
+    wanted = local_table(spark, ranges, "key int, first_day date, last_day date")
+    assert rows(join_day_ranges(table, wanted, ["key"]), "id", "first_day", "last_day") == in_order(
+        (number, first, last)
+        for key, day, number, _ in events
+        for owner, first, last in ranges
+        if owner == key and first <= day <= last
+    )
+
+
 def test_latest_per_key_keeps_nulls_of_the_latest_row(spark):
     df = local_table(spark, [(1, 1, "old"), (1, 2, None), (1, 2, None)], "k int, at int, v string")
     assert rows(latest_per_key(df, ["k"], ["at"])) == [(1, 2, None)]
