@@ -32,17 +32,21 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.add_argument("--data", required=True, help="folder that holds the input tables")
     parser.add_argument("--output", help="new folder to write the result to, instead of a preview")
     for name, parameter in inspect.signature(job).parameters.items():
-        if parameter.kind is not parameter.KEYWORD_ONLY:
-            continue
-        annotation, is_required = parameter.annotation, parameter.default is parameter.empty
-        parser.add_argument(
-            f"--{name.replace('_', '-')}",
-            type=int if int in (annotation, *typing.get_args(annotation)) else str,
-            nargs="+" if typing.get_origin(annotation) is Sequence else None,
-            required=is_required,
-            default=parameter.default,
-            help=None if is_required or parameter.default is None else "default: %(default)s",
-        )
+        if parameter.kind is parameter.KEYWORD_ONLY:
+            parser.add_argument(f"--{name.replace('_', '-')}", **_option_for(parameter))
+
+
+def _option_for(parameter: inspect.Parameter) -> dict:
+    annotation, is_required = parameter.annotation, parameter.default is parameter.empty
+    if annotation is bool:
+        return {"action": "store_true"}
+    return {
+        "type": int if int in (annotation, *typing.get_args(annotation)) else str,
+        "nargs": "+" if typing.get_origin(annotation) is Sequence else None,
+        "required": is_required,
+        "default": parameter.default,
+        "help": None if is_required or parameter.default is None else "default: %(default)s",
+    }
 
 
 def build_parser() -> argparse.ArgumentParser:

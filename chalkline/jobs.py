@@ -8,6 +8,7 @@ from chalkline.models import contact, pitch_types, selection, strikeouts, totals
 from chalkline.plans import (
     backtest,
     batters,
+    bookmakers,
     build,
     estimates,
     features,
@@ -28,6 +29,7 @@ from chalkline.plans import (
     register,
     requests,
     rosters,
+    starters,
     teams,
 )
 from chalkline.sources import warehouse
@@ -99,6 +101,7 @@ JOBS_BY_SUBJECT: dict[str, list[Job]] = {
         pitching.pitch_splits,
         pitching.pitch_arsenal,
         pitching.expected_era,
+        starters.times_through_order,
         estimates.approx_pitch_quantiles,
     ],
     "Matchups": [
@@ -120,6 +123,7 @@ JOBS_BY_SUBJECT: dict[str, list[Job]] = {
         form.form_lookback_sweep,
         estimates.approx_pitcher_form,
         teams.team_run_form,
+        starters.starter_rest,
         features.top_batters,
         features.lineup_rank,
         features.game_features,
@@ -131,6 +135,9 @@ JOBS_BY_SUBJECT: dict[str, list[Job]] = {
         odds.match_odds_to_games,
         quotes.closing_line_consensus,
         quotes.live_quote_context,
+        bookmakers.bookmaker_scorecard,
+        bookmakers.best_closing_offers,
+        bookmakers.market_suspensions,
         labels.label_totals,
         labels.team_totals_records,
         labels.line_move_outcomes,

@@ -74,7 +74,7 @@ class LinearModel:
     def predict(self) -> Column:
         """A chance if the model is logistic; otherwise a value within the training targets."""
         terms = [column.standardized(c) for column, c in zip(self.inputs, self.coefficients)]
-        score = F.expr(" + ".join(terms)) + self.intercept
+        score = F.expr(" + ".join([f"{self.intercept!r}D", *terms]))
         if self.logistic:
             return chance_from_log_odds(score)
         return clip(score, self.target.low, self.target.high)
@@ -89,6 +89,12 @@ class LinearModel:
         return cls(**{**saved, "target": target, "inputs": inputs})
 
 
+def _base_log_odds(outcome: Profile) -> float:
+    """The log odds of a 0 or 1 outcome, kept finite by one imagined game of each kind."""
+    successes = outcome.mean * outcome.count
+    return math.log((successes + 1) / (outcome.count - successes + 1))
+
+
 def fit_linear(
     training: DataFrame,
     target: str,
@@ -96,23 +102,26 @@ def fit_linear(
     lines: Sequence[str],
     *,
     logistic: bool = False,
+    scepticism: float = 1.0,
 ) -> LinearModel | None:
-    """Fit ``target`` on the ``form`` and ``lines`` columns; ``None`` without training rows."""
-    outcome, *inputs = profile_columns(training, [target, *form, *lines])
+    """Fit ``target`` on the ``form`` and ``lines`` columns; ``None`` without training rows.
+
+    ``scepticism`` multiplies the proof that every input needs.
+    """
+    outcome, *columns = profile_columns(training, [target, *form, *lines])
     if not outcome.count:
         return None
-    if not outcome.varies:
-        # Log odds by the rule of succession, since a fit to one class has no finite intercept.
-        intercept = outcome.mean
-        if logistic:
-            intercept = math.log(outcome.count + 1) * (1 if outcome.mean else -1)
-        return LinearModel(outcome, inputs, [0.0] * len(inputs), intercept, logistic)
+    inputs = [column for column in columns if column.varies]
+    if not (inputs and outcome.varies):
+        intercept = _base_log_odds(outcome) if logistic else outcome.mean
+        return LinearModel(outcome, [], [], intercept, logistic)
 
     # MLlib has one penalty for all inputs; stretching an input lightens it for that one.
-    stretch = [1.0] * len(form) + [(FORM_PRIOR_GAMES / LINE_PRIOR_GAMES) ** 0.5] * len(lines)
+    line_stretch = math.sqrt(FORM_PRIOR_GAMES / LINE_PRIOR_GAMES)
+    stretch = [line_stretch if column.name in lines else 1.0 for column in inputs]
     features = as_vector([column.standardized(factor) for column, factor in zip(inputs, stretch)])
     rows = training.select(features, F.col(target).cast("double").alias("label"))
-    penalty = FORM_PRIOR_GAMES / outcome.count
+    penalty = scepticism * FORM_PRIOR_GAMES / outcome.count
     if logistic:
         estimator = LogisticRegression(regParam=penalty * outcome.deviation**2, tol=1e-9)
     else:

@@ -17,6 +17,9 @@ log = logging.getLogger(__name__)
 
 LINES = ["open_ou", "close_ou"]
 
+# The line already reflects what is public, so what claims to beat it needs this much more proof.
+MARKET_SCEPTICISM = 5
+
 TOTALS_SCHEMA = "game_pk bigint, total_runs int, baseline double, predicted_total double"
 OVERS_SCHEMA = "game_pk bigint, close_ou double, label string, base_rate double, p_over double"
 BETS_SCHEMA = """
@@ -63,7 +66,9 @@ def over_probability_model(
     games = materialize(read_labelled_games(spark, data_dir))
     training, test = hold_out_latest_season(games, F.year("game_date"))
     training = training.withColumn("went_over", went_over.cast("int")).dropna(subset=["went_over"])
-    fitted = fit_linear(training, "went_over", feature_names(), LINES, logistic=True)
+    fitted = fit_linear(
+        training, "went_over", feature_names(), LINES, logistic=True, scepticism=MARKET_SCEPTICISM
+    )
     if fitted is None:
         return local_table(spark, [], OVERS_SCHEMA)
     store = Warehouse(spark, warehouse)

@@ -13,10 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_SETTING = "spark.chalkline.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_LISTED_KEYS = 1_000
 SALT = "_salt"
 
+# Gathering keeps only a few numbers of a row, so a task can take this many times the usual rows.
+GATHERING_HEADROOM = 20
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -61,13 +64,14 @@ class HotKeys:
         return F.when(self._is_listed(), F.expr(f"map({entries})[{self.fingerprint}]")).otherwise(1)
 
 
-def find_hot_keys(df: DataFrame, keys: Sequence[str], headroom: int = 1) -> HotKeys:
+def find_hot_keys(df: DataFrame, keys: Sequence[str], *, gathering: bool = False) -> HotKeys:
     """Count the rows per key and list the keys above ``spark.chalkline.hotKeyRows``.
 
-    ``headroom`` multiplies the limit, for work that shrinks the rows before they meet in a task. If
+    ``gathering`` raises the limit, for work that shrinks the rows before they meet in a task. If
     there are too many keys to list, the largest are kept for salting and no key counts as small.
     """
     conf = df.sparkSession.conf
+    headroom = GATHERING_HEADROOM if gathering else 1
     row_limit = headroom * int(conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     max_pieces = 4 * int(conf.get("spark.sql.shuffle.partitions"))
     df = df.select(*keys)

@@ -16,9 +16,6 @@ from chalkline.operators.ordering import running
 from chalkline.operators.skew import find_hot_keys, salted_join
 from chalkline.session import materialize
 
-# Gathering keeps only a few numbers of a row, so a task can take this many times the usual rows.
-GATHERING_HEADROOM = 10
-
 
 @dataclass(frozen=True)
 class Median:
@@ -82,7 +79,7 @@ def count_distinct_by(
     df: DataFrame, keys: Sequence[str], distinct: Mapping[str, Column], *aggregates: Column
 ) -> DataFrame:
     """Per key, the number of distinct non-null values of each expression, and ``aggregates``."""
-    return find_hot_keys(df, keys, GATHERING_HEADROOM).route(
+    return find_hot_keys(df, keys, gathering=True).route(
         df,
         lambda rows: rows.groupBy(*keys).agg(*count_by_gathering(distinct), *aggregates),
         lambda rows: rows.groupBy(*keys).agg(*count_by_shuffling(distinct), *aggregates),
@@ -108,4 +105,4 @@ def summarize(
         groups = rows.groupBy(*keys).agg(*count_by_shuffling(distinct))
         return groups.join(medians, list(keys), "left").fillna(0, [median.count_column])
 
-    return find_hot_keys(df, keys, GATHERING_HEADROOM).route(df, gathered, spread)
+    return find_hot_keys(df, keys, gathering=True).route(df, gathered, spread)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from chalkline.operators.ordering import running
 from chalkline.operators.skew import HotKeys, find_hot_keys
 from chalkline.operators.summaries import (
-    GATHERING_HEADROOM,
     Median,
     count_by_gathering,
     count_by_shuffling,
@@ -104,7 +103,7 @@ def trailing_summary(
         return joined.fillna(0, [median.count_column])
 
     if hot is None:
-        hot = find_hot_keys(df, keys, GATHERING_HEADROOM)
+        hot = find_hot_keys(df, keys, gathering=True)
     return hot.route(df, gathered, spread)
 
 

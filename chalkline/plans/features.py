@@ -143,22 +143,26 @@ def game_features(
     team: str | None = None,
     game_day: Day | None = None,
     lookback_days: int = LOOKBACK_DAYS,
+    require_history: bool = False,
 ) -> DataFrame:
     """Build and store one row per game with the recent form of its starters and leading batters.
 
     ``team`` and ``game_day`` choose the games to build, and other stored games are kept. Form
-    always draws on a player's whole recent history. Where there is none, the feature is null.
+    always draws on a player's whole recent history. Where there is none, the feature is null;
+    ``require_history`` shows only the games that have form for both starters and both lineups.
     """
     pitches = read_pitches(spark, data_dir)
     table = feature_table(Warehouse(spark, warehouse), lookback_days)
     if team is None and game_day is None:
-        return table.replace(build_features(pitches, lookback_days))
-
-    plays = optional_match(team, "home_team", "away_team")
-    games = pitches.where(plays & between_days(game_day, game_day, "game_year"))
-    chosen = plays & stored_days(game_day, game_day)
-    table.replace_part(build_features_of(list_participants(games), pitches, lookback_days), chosen)
-    return table.read(chosen)
+        built = table.replace(build_features(pitches, lookback_days))
+    else:
+        plays = optional_match(team, "home_team", "away_team")
+        games = pitches.where(plays & between_days(game_day, game_day, "game_year"))
+        rows = build_features_of(list_participants(games), pitches, lookback_days)
+        chosen = plays & stored_days(game_day, game_day)
+        table.replace_part(rows, chosen)
+        built = table.read(chosen)
+    return built.dropna(subset=feature_names(slots=1)) if require_history else built
 
 
 def lineup_rank(

@@ -21,7 +21,6 @@ from chalkline.functions.pitch import (
 )
 from chalkline.operators.pruning import prune_to
 from chalkline.operators.skew import find_hot_keys, salted_join
-from chalkline.operators.summaries import GATHERING_HEADROOM
 from chalkline.operators.trailing import LOOKBACK, trailing_distinct, trailing_summary
 from chalkline.plans.feed import MEDIAN_XBA, by_role, distinct_pitches, with_xba
 from chalkline.plans.games import GAME_HEADER, find_starters
@@ -63,7 +62,7 @@ def attach_form(
     ``all_played`` promises that ``history`` has a row for each of those keys on that very day,
     which saves adding placeholders for idle days.
     """
-    hot = find_hot_keys(history, keys, GATHERING_HEADROOM)
+    hot = find_hot_keys(history, keys, gathering=True)
     if not all_played:
         history = history.unionByName(rows.select(*keys, "game_date"), allowMissingColumns=True)
     form = trailing_summary(history, keys, MEDIAN_XBA, [lookback_days], counts, hot=hot)

@@ -23,11 +23,11 @@ SWEET_SPOT_DEGREES = (8, 32)
 LAST_FULL_INNING = 8
 
 
-def completed_plays(pitches: DataFrame, role: str) -> DataFrame:
-    """The distinct pitches that carry a play's values, with season and the player in ``role``."""
+def completed_plays(pitches: DataFrame, *roles: str) -> DataFrame:
+    """The distinct pitches that carry a play's values, with season and the players in ``roles``."""
     plays = pitches.where(F.isnotnull("events") | (F.col("woba_denom") > 0))
     values = ["woba_value", "woba_denom", "babip_value", "iso_value"]
-    plays = distinct_pitches(plays, season(), role, "type", "events", XWOBA, *values)
+    plays = distinct_pitches(plays, season(), *roles, "type", "events", XWOBA, *values)
     return plays.fillna(0.0, values)
 
 

@@ -10,6 +10,7 @@ from chalkline.operators.skew import find_hot_keys, salted_join
 from chalkline.plans.games import scores_by_game
 from chalkline.sources.readers import read_pitches, read_table
 
+MARKET = ["game_pk", "bookmaker"]
 QUOTE_ORDER = ["quoted_at", "quote_id"]
 
 
@@ -19,15 +20,26 @@ def priced_quotes(quotes: DataFrame) -> DataFrame:
     return priced.withColumn("in_play", F.col("quoted_at") >= F.col("starts_at"))
 
 
-def consensus_lines(quotes: DataFrame) -> DataFrame:
-    """Per game, the median of the bookmakers' first and of their last lines before the start."""
-    quote = F.struct(*QUOTE_ORDER, "total_line")
-    books = (
+def bookmaker_lines(quotes: DataFrame) -> DataFrame:
+    """Per game and bookmaker, the first and last line before the start, and the last prices."""
+    quote = F.struct(*QUOTE_ORDER, "total_line", "over_price", "under_price")
+    first, last = F.min(quote), F.max(quote)
+    return (
         priced_quotes(quotes)
         .where(~F.col("in_play"))
-        .groupBy("game_pk", "bookmaker")
-        .agg(F.min(quote)["total_line"].alias("open"), F.max(quote)["total_line"].alias("close"))
+        .groupBy(*MARKET)
+        .agg(
+            first["total_line"].alias("open"),
+            last["total_line"].alias("close"),
+            last["over_price"].alias("over_price"),
+            last["under_price"].alias("under_price"),
+        )
     )
+
+
+def consensus_lines(quotes: DataFrame) -> DataFrame:
+    """Per game, the median of the bookmakers' first and of their last lines before the start."""
+    books = bookmaker_lines(quotes)
     # Spark's median keeps one counter per distinct value, and lines move in half runs.
     return books.groupBy("game_pk").agg(
         F.count("*").alias("bookmakers"),

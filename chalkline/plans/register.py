@@ -92,8 +92,9 @@ def store_register(store: Warehouse, register: DataFrame, name: str = "register"
     """Add the raw register's valid records to the stored one, and read it back."""
     table = register_table(store, name)
     table.append_new(screen_register(store, register))
-    log.info("%s holds %d players", table.name, table.read().count())
-    return table.read()
+    stored = table.read()
+    log.info("%s holds %d players", table.name, stored.count())
+    return stored
 
 
 def merge_release(table: KeyedTable, release: Release) -> None:

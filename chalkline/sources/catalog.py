@@ -5,16 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from chalkline.sources import files
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+def _location(spark: SparkSession, folder: str | None) -> str:
+    """A ``LOCATION`` clause, which unlike a name cannot be passed as a parameter."""
+    if folder is None:
+        return ""
+    files.make_folder(spark, folder)
+    return "LOCATION '" + folder.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 class CatalogTable:
     """A Parquet table named ``namespace.table``. Both are created if they are absent.
 
-    With a ``folder``, the files lie in ``<folder>/<table>`` and are found again by a session whose
-    catalog has forgotten them. Without one, the catalog chooses the place.
+    With a ``path``, the files lie there and are found again by a session whose catalog has
+    forgotten them. Without one, the catalog chooses the place.
     """
 
     def __init__(
@@ -23,21 +29,21 @@ class CatalogTable:
         name: str,
         schema: StructType,
         key: Sequence[str],
-        folder: str | None = None,
+        path: str | None = None,
     ):
         self.spark = spark
         self.name = name
         self.key = list(key)
-        namespace, _, table = name.rpartition(".")
-        if namespace:
-            place = f"LOCATION {_quoted(folder)}" if folder else ""
-            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(?) {place}", [namespace])
-        place = f"LOCATION {_quoted(f'{folder}/{table}')}" if folder else ""
-        definition = f"({schema.toNullable().toDDL()}) USING parquet {place}"
+        namespace, parent = name.rpartition(".")[0], path and path.rpartition("/")[0]
+        spark.sql(
+            f"CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(?) {_location(spark, parent)}", [namespace]
+        )
+        definition = f"({schema.toNullable().toDDL()}) USING parquet {_location(spark, path)}"
         spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) {definition}", [name])
 
     def read(self) -> DataFrame:
-        """The table as it is now."""
+        """The table as it is now, also if another application has added to it."""
+        self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
     def append_new(self, rows: DataFrame) -> None:

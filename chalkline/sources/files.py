@@ -35,6 +35,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(located) and system.getFileStatus(located).isDirectory()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, located = _locate(spark, path)
+    system.mkdirs(located)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder does not exist."""
     system, located = _locate(spark, folder)

@@ -21,6 +21,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = files.qualified(spark, root) if root else files.scratch_folder(spark)
+        self._is_scratch = not root
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -40,10 +41,16 @@ class Warehouse:
         return AppendTable(self.spark, self.path(name), key, cluster_by)
 
     def catalog_table(self, name: str, schema: StructType, key: Sequence[str]) -> CatalogTable:
-        """A catalog table with its files here. A bare name goes in this warehouse's namespace."""
-        if "." not in name:
-            name = f"chalkline_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}.{name}"
-        return CatalogTable(self.spark, name, schema, key, self.root)
+        """A catalog table with its files here. A bare name goes in this warehouse's namespace.
+
+        A table that names its own namespace is meant to last, so it is never put in a scratch
+        warehouse; the catalog then chooses its place.
+        """
+        if "." in name:
+            path = None if self._is_scratch else self.path(name)
+            return CatalogTable(self.spark, name, schema, key, path)
+        namespace = f"chalkline_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        return CatalogTable(self.spark, f"{namespace}.{name}", schema, key, self.path(name))
 
     def save_document(self, name: str, document: dict) -> None:
         """Store a small JSON document, such as a model's parameters, as its next version."""

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.dates import utc_hour
 from chalkline.operators.ordering import latest_per_key, running
-from chalkline.plans.quotes import QUOTE_ORDER, priced_quotes
+from chalkline.plans.quotes import MARKET, QUOTE_ORDER, priced_quotes
 from chalkline.sources.readers import read_stream
 from chalkline.sources.warehouse import Warehouse
 from chalkline.streaming.runner import log_and_recall, maintain
 
-MARKET = ["game_pk", "bookmaker"]
 GAME_HOUR = ["game_pk", "window_start"]
 
 

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from chalkline.operators.skew import HOT_KEY_SETTING
+from chalkline.operators import skew
 from chalkline.session import build_session
 from tests.made_up import deliver
 from tests.odd_league import odd_league
@@ -50,10 +50,11 @@ def warehouse(tmp_path) -> str:
 
 
 @pytest.fixture
-def hot_above(spark):
+def hot_above(spark, monkeypatch):
     """Lowers the size from which a key is hot, so that small tables take the paths for hot keys."""
-    yield lambda rows: spark.conf.set(HOT_KEY_SETTING, rows)
-    spark.conf.unset(HOT_KEY_SETTING)
+    monkeypatch.setattr(skew, "GATHERING_HEADROOM", 1)
+    yield lambda rows: spark.conf.set(skew.HOT_KEY_SETTING, rows)
+    spark.conf.unset(skew.HOT_KEY_SETTING)
 
 
 @pytest.fixture

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from chalkline.functions.pitch import XBA
 from chalkline.plans.features import (
     build_features,
+    feature_names,
     feature_table,
     game_features,
     game_features_refresh,
@@ -96,6 +97,16 @@ def test_team_and_day_narrow_the_games_but_not_the_history(spark, odd_data, ware
     assert stored == [row for row in everything if row[1] == day or team in row[2:4]]
 
 
+def test_games_without_form_can_be_left_out(spark, inbox):
+    def game(number: int, day: str) -> list[dict]:
+        bottom = {"inning_topbot": "Bot", "batter": 2, "pitcher": 200}
+        return [pitch(number, day, 1, xba=0.2), pitch(number, day, 2, xba=0.4, **bottom)]
+
+    deliver(inbox, pitches=[*game(1, "2018-05-01"), *game(2, GAME_DAY), pitch(3, GAME_DAY)])
+    complete = game_features(spark, inbox, require_history=True)
+    assert rows(complete, "game_pk", *feature_names(slots=1)) == [(2, 0.2, 0.4, 0.4, 0.2)]
+
+
 def test_another_lookback_goes_to_its_own_table(spark, inbox, warehouse):
     history = [pitch(1, "2018-05-05", xba=0.9), pitch(2, "2018-05-06", xba=0.1)]
     deliver(inbox, pitches=[*history, pitch(3, GAME_DAY)])

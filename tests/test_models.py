@@ -114,7 +114,8 @@ def test_a_linear_model_finds_a_planted_signal_among_nulls(spark, warehouse):
     fitted = fit_linear(table, "runs", ["form", "constant", "absent"], ["line"])
     fitted.save(store, "planted")
     assert LinearModel.load(store, "planted") == fitted
-    assert fitted.coefficients == pytest.approx([1, 0, 0, 1], abs=0.1)
+    weights = {column.name: weight for column, weight in zip(fitted.inputs, fitted.coefficients)}
+    assert weights == pytest.approx({"form": 1, "line": 1}, abs=0.1)
 
     extremes = local_table(spark, [(None, None), (1e300, 1e300)], "line double, form double")
     at_the_mean, far_out = (row[0] for row in extremes.select(fitted.predict()).collect())
@@ -202,7 +203,13 @@ def test_training_and_scoring_apart_equal_doing_both(spark, odd_data, warehouse)
     assert predictions.predicted_total.nunique() > 1 and predictions.predicted_total.notna().all()
     assert predictions.edge.equals(predictions.predicted_total - predictions.market_line)
 
-    assert train_pregame_model(spark, odd_data, warehouse=warehouse).count() == 21
+    played = connect(odd_data).sql(f"""
+        SELECT f.* EXCLUDE (game_pk, game_date), close_line AS market_line
+        FROM ({definition("pregame_features")}) f SEMI JOIN pitches USING (game_pk)
+        LEFT JOIN ({definition("closing_line_consensus")}) USING (game_pk)
+    """)
+    varying = {name for name, values in played.df().items() if values.nunique() > 1}
+    assert set(dict(rows(train_pregame_model(spark, odd_data, warehouse=warehouse)))) == varying
     apart = predict_upcoming_games(spark, odd_data, warehouse=warehouse)
     assert_same_table(apart.toArrow(), together)
 

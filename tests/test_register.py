@@ -43,10 +43,17 @@ def test_a_load_quarantines_disputed_keys_and_can_be_repeated(spark, data, wareh
     assert "league_office.players holds 2 players" in job_log.text
 
 
-def test_a_catalog_that_forgot_the_table_finds_its_rows_again(spark, data, warehouse):
-    register_load(spark, data, warehouse=warehouse, table="first_session.players")
-    reloaded = register_load(spark, data, warehouse=warehouse, table="next_session.players")
-    assert reloaded.count() == 2
+def test_a_catalog_that_forgot_the_table_finds_its_rows_again(spark, data, tmp_path, warehouse):
+    register_load(spark, data, warehouse=warehouse, table="forgetful.players")
+    spark.sql("DROP TABLE forgetful.players")
+    newcomer = deliver(tmp_path / "later", player_register=[player(2, "Ida Other"), player(7)])
+    reloaded = register_load(spark, newcomer, warehouse=warehouse, table="forgetful.players")
+    assert rows(reloaded, "key_mlbam", "name_last") == [(1, "Ruiz"), (2, "Ruiz"), (7, "Ruiz")]
+
+
+def test_a_named_table_is_not_kept_on_scratch_storage(spark, data):
+    stored = register_load(spark, data, table="lasting.players")
+    assert all("/lasting.db/players/" in path for path in stored.inputFiles())
 
 
 def test_an_append_never_changes_a_player(spark, data, warehouse, stopped_at, job_log):
