@@ -26,6 +26,22 @@ def pitch_id() -> Column:
     return F.when(F.isnotnull("pitch_number"), F.struct(*PITCH_KEY))
 
 
+def pitch_block() -> Column:
+    """Which run of 64 pitch numbers a pitch lies in; nearly always the first."""
+    return F.shiftright("pitch_number", 6).alias("pitch_block")
+
+
+def count_in_block(condition: Column | None = None) -> Column:
+    """Aggregate over one :func:`pitch_block` of a plate appearance: its distinct pitches.
+
+    Each pitch sets one bit, which a repeat leaves as it is. So a plate appearance is shuffled as a
+    single row, where dropping the repeats first would shuffle every pitch.
+    """
+    bit = F.expr("shiftleft(1L, pitch_number % 64)")
+    marked = bit if condition is None else F.when(condition, bit).otherwise(0)
+    return F.bit_count(F.bit_or(marked))
+
+
 def batting_side() -> Column:
     """``away`` in the top of an inning, ``home`` in the bottom."""
     return F.when(F.col("inning_topbot") == "Top", "away").otherwise("home")

@@ -40,7 +40,7 @@ from chalkline.streaming import quotes as live_quotes
 Job = Callable[..., DataFrame]
 
 JOBS_BY_SUBJECT: dict[str, list[Job]] = {
-    "The warehouse": [build.build_all_tables, warehouse.export_table],
+    "The warehouse": [build.build_all_tables, warehouse.export_table, warehouse.compact_table],
     "The pitch feed": [
         feed.scan_pitches,
         feed.scan_team_game,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chalkline.operators.skew import HotKeys, find_hot_keys, salted_join
 from chalkline.session import materialize
-from chalkline.sources.files import scratch_folder
+from chalkline.sources.files import stash
 
 # A checkpoint inherits the planner's size estimate, which every self-join squares. Writing files
 # at this interval replaces the estimate with the real size before it becomes costly to carry.
@@ -33,13 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return edges.withColumnRenamed("other", "root")
         hot = find_hot_keys(_both_ways(edges), ["node"])
         edges = _small_star(_large_star(edges, hot), hot)
-        edges = materialize(edges) if done % PASSES_PER_REWRITE else _rewrite(edges)
-
-
-def _rewrite(edges: DataFrame) -> DataFrame:
-    folder = scratch_folder(edges.sparkSession)
-    edges.write.parquet(folder)
-    return edges.sparkSession.read.schema(edges.schema).parquet(folder)
+        edges = materialize(edges) if done % PASSES_PER_REWRITE else stash(edges)
 
 
 def _flip(edges: DataFrame) -> DataFrame:

@@ -46,6 +46,10 @@ class HotKeys:
             return hot(df)
         return ordinary(df.where(~self._is_listed())).unionByName(hot(df.where(self._is_listed())))
 
+    def thin(self, df: DataFrame) -> DataFrame:
+        """Drop exact copies from the hot keys alone, for work that a few copies do not disturb."""
+        return self.route(df, lambda rows: rows, lambda rows: rows.distinct())
+
     def scatter(self, df: DataFrame) -> DataFrame:
         """Add a salt that spreads each hot key. It hashes the row, so a retried task repeats it."""
         return df.withColumn(SALT, F.pmod(F.hash(*df.columns), self._piece_count()))

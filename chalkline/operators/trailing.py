@@ -131,7 +131,8 @@ def _pool_days(
         )
 
     frames = daily.select(*keys, DAY, F.array(*map(pooled, sorted(set(lookbacks)))).alias("_all"))
-    return frames.select(*keys, DAY, F.inline("_all"))
+    # The outer form spares a test for emptiness, for which Spark would build every array twice.
+    return frames.select(*keys, DAY, F.inline_outer("_all"))
 
 
 def _medians_by_band(

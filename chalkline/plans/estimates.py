@@ -19,6 +19,7 @@ QUANTILE_ACCURACY = 1_000
 
 # Sketches with 2^15 registers have a standard error of about 0.6%.
 SKETCH_LOG_REGISTERS = 15
+SKETCH_MERGE_GROUPS = 128
 
 
 def _middle_bin(bins: str, total: str) -> Column:
@@ -96,9 +97,13 @@ def approx_distinct_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
         "pitchers": F.col("pitcher"),
         "matchups": F.xxhash64("pitcher", "batter"),
     }
+    # Sketches are merged in two steps, so that no task receives one from every file of a month.
+    month = F.trunc("game_date", "month").alias("month")
     monthly = (
         read_pitches(spark, data_dir)
-        .groupBy(F.trunc("game_date", "month").alias("month"))
+        .select(month, "batter", "pitcher")
+        .withColumn("merge_group", F.spark_partition_id() % SKETCH_MERGE_GROUPS)
+        .groupBy("month", "merge_group")
         .agg(*[F.hll_sketch_agg(c, SKETCH_LOG_REGISTERS).alias(n) for n, c in counted.items()])
     )
     written = F.col("month").cast("string")

@@ -10,12 +10,15 @@ from chalkline.functions.pitch import (
     PITCH_KEY,
     ROLES,
     XBA,
+    count_in_block,
     is_batted_ball,
     is_late,
     opponent_of,
+    pitch_block,
     pitching_side,
     team_on,
 )
+from chalkline.operators.skew import find_hot_keys
 from chalkline.operators.summaries import Median
 from chalkline.sources.readers import read_pitches
 
@@ -100,13 +103,17 @@ def scan_team_game(
 def latest_pitches(spark: SparkSession, data_dir: str, *, per_pitcher: int = 4) -> DataFrame:
     """Preview each pitcher's data: their newest pitches, numbered from the newest."""
     details = ["batter", "pitch_type", "release_speed", "description", "events"]
-    pitches = distinct_pitches(read_pitches(spark, data_dir), "pitcher", "game_date", *details)
+    pitches = read_pitches(spark, data_dir).select("pitcher", "game_date", *PITCH_KEY, *details)
     newest_first = Window.partitionBy("pitcher").orderBy(*map(F.desc, ["game_date", *PITCH_KEY]))
-    # Spark applies the cut in every map task as well, so a busy pitcher shuffles only a few rows.
+    # Copies share a dense rank, and Spark applies the cut in every map task as well. So only a few
+    # rows per pitcher are shuffled, and repeats can be dropped afterwards.
     return (
-        pitches.withColumn("place", F.row_number().over(newest_first))
+        find_hot_keys(pitches, ["pitcher"])
+        .thin(pitches)
+        .withColumn("place", F.dense_rank().over(newest_first))
         .where(F.col("place") <= per_pitcher)
         .select("pitcher", "place", "game_date", *PITCH_KEY, *details)
+        .distinct()
     )
 
 
@@ -125,16 +132,19 @@ def pitch_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "opening_top": first_inning & top,
         "opening_bottom": first_inning & ~top,
     }
-    pitches = (
+    blocks = (
         read_pitches(spark, data_dir)
-        .groupBy(*PITCH_KEY, "game_date", *[flag.alias(name) for name, flag in flags.items()])
-        .agg(F.count("*").alias("copies"))
+        .groupBy(*game, "at_bat_number", pitch_block())
+        .agg(
+            F.count("*").alias("copies"),
+            F.max("pitch_number").alias("last_pitch"),
+            count_in_block().alias("pitches"),
+            *[count_in_block(flag).alias(name) for name, flag in flags.items()],
+        )
     )
-    appearances = pitches.groupBy(*game, "at_bat_number").agg(
-        F.count("*").alias("pitches"),
-        F.sum("copies").alias("copies"),
-        F.max("pitch_number").alias("last_pitch"),
-        *[F.count_if(name).alias(name) for name in flags],
+    appearances = blocks.groupBy(*game, "at_bat_number").agg(
+        F.max("last_pitch").alias("last_pitch"),
+        *[F.sum(name).alias(name) for name in ["copies", "pitches", *flags]],
     )
     return appearances.groupBy(*game).agg(
         F.sum("pitches").alias("pitches"),

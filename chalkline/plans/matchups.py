@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions.numbers import format_rate
-from chalkline.functions.pitch import is_strikeout
+from chalkline.functions.pitch import count_in_block, is_strikeout, pitch_block
 from chalkline.operators.ordering import number_rows
 from chalkline.operators.skew import find_hot_keys, salted_join
 from chalkline.operators.trailing import trailing_sums
@@ -104,7 +104,12 @@ def matchup_pitch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     This measures effort. For how often two players met, see ``matchup_pa``.
     """
     pitches = read_pitches(spark, data_dir)
-    counts = distinct_pitches(pitches, *PAIR).groupBy(*PAIR).agg(F.count("*").alias("pitch_count"))
+    counts = (
+        pitches.groupBy(*PAIR, "game_pk", "at_bat_number", pitch_block())
+        .agg(count_in_block().alias("pitches"))
+        .groupBy(*PAIR)
+        .agg(F.sum("pitches").alias("pitch_count"))
+    )
     hot = find_hot_keys(pitches, ["pitcher"])
     return number_rows(counts, ["pitcher"], [F.desc("pitch_count"), "batter"], "place", hot)
 

@@ -45,7 +45,7 @@ def merge_revisions(table: KeyedTable, revisions: DataFrame) -> dict[str, int]:
     later is known to be out of date, so the order of arrival never matters.
     """
     deciding = deciding_revisions(revisions)
-    stored = table.read().select(
+    stored = table.matching(revisions.select(*PITCH_KEY)).select(
         *PITCH_KEY,
         F.struct(*REVISION_ORDER).alias("stored_order"),
         (~F.col("withdrawn")).alias("was_live"),

@@ -70,12 +70,12 @@ def live_quote_context(spark: SparkSession, data_dir: str) -> DataFrame:
     state = F.struct(playing_order(), "inning", runs_on_board().alias("runs"))
     published = pitches.select("game_pk", F.col("published_at").alias("at"), state.alias("known"))
     quoted = quotes.select("game_pk", F.col("quoted_at").alias("at"), "quote_id", "total_line")
-    timeline = published.unionByName(quoted, allowMissingColumns=True)
+    timeline = published.unionByName(quoted.distinct(), allowMissingColumns=True)
 
     hot = find_hot_keys(timeline, ["game_pk"])
     # A pitch has no quote_id, so it sorts before a quote of the same instant.
     order = ["at", F.asc_nulls_first("quote_id"), "known"]
-    carried = running(timeline.distinct(), ["game_pk"], order, ["known"], F.max, hot=hot)
+    carried = running(hot.thin(timeline), ["game_pk"], order, ["known"], F.max, hot=hot)
     context = carried.dropna(subset=["quote_id"])
     return salted_join(context, scores_by_game(pitches), ["game_pk"], "left", hot).select(
         "quote_id",

@@ -2,7 +2,7 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.session import shared_folder
 
@@ -19,6 +19,13 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/chalkline-{uuid4().hex}"
 
 
+def stash(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, whose real size replaces the planner's estimate."""
+    folder = scratch_folder(df.sparkSession)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path made absolute, with its scheme."""
     system, located = _locate(spark, path)

@@ -194,6 +194,11 @@ class KeyedTable(Table):
         changed = paired.where(~F.col("_row").eqNullSafe(F.col("_old")))
         self._write_changes(changed.select(*self.key, "_row.*", F.isnull("_row").alias("_deleted")))
 
+    def compact(self) -> None:
+        """Fold any changes into a new snapshot. This also happens by itself once they pile up."""
+        if len(self.live_folders()) > 1:
+            self.replace(self.read())
+
     def _write_changes(self, changes: DataFrame) -> None:
         snapshot, *earlier_changes = self.live_folders()
         version = self._next_version()
@@ -203,7 +208,7 @@ class KeyedTable(Table):
         changes.sortWithinPartitions(self.cluster_by).write.parquet(folder)
         self._describe(folder, changes)
         if len(earlier_changes) + 1 >= MERGES_PER_SNAPSHOT:
-            self.replace(self.read())
+            self.compact()
 
     def _scan(self) -> DataFrame:
         folders = self.live_folders()

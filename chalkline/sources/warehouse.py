@@ -76,3 +76,14 @@ class Warehouse:
 def export_table(spark: SparkSession, warehouse: str, *, table: str) -> DataFrame:
     """Give the current rows of a stored table; the data folder of this job is the warehouse."""
     return Warehouse(spark, warehouse).read(table)
+
+
+def compact_table(spark: SparkSession, warehouse: str, *, table: str) -> DataFrame:
+    """Fold a stored table's changes into a new snapshot, so that reading it needs no join.
+
+    The data folder of this job is the warehouse. Run it while nothing else writes the table.
+    """
+    stored = open_table(spark, Warehouse(spark, warehouse).path(table))
+    if isinstance(stored, KeyedTable):
+        stored.compact()
+    return stored.read()

@@ -77,7 +77,7 @@ def _pitches(random: Random, game: dict) -> list[dict]:
     for at_bat in sorted(random.sample(range(1, 50), random.choice([1, 12, 30, 44]))):
         half, batter = "Top" if at_bat % 4 in (1, 2) else "Bot", random.choice(BATTERS)
         pitcher = random.choice([STAND_IN, STAND_IN, STAND_IN, *PITCHERS])
-        for number in sorted(random.sample([1, 2, 3, 70], random.choice([1, 2, 3]))):
+        for number in sorted(random.sample([1, 2, 63, 65], random.choice([1, 2, 3]))):
             before, runs = scores[half], random.choice([0] * 14 + [1, 2])
             scores[half] += runs
             late = random.choice([0] * 12 + [35, 36, 900])

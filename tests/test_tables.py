@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chalkline.session import local_table
 from chalkline.sources import files, tables
 from chalkline.sources.tables import KeyViolation, check_key
-from chalkline.sources.warehouse import Warehouse
+from chalkline.sources.warehouse import Warehouse, compact_table, export_table
 from tests.comparing import rows
 
 MAY, JUNE, NEXT_MAY = date(2019, 5, 1), date(2019, 6, 1), date(2020, 5, 1)
@@ -79,6 +79,16 @@ def test_changes_are_folded_into_a_snapshot(table, notes, monkeypatch):
     assert rows(table.read(), "id", "note") == [(0, "a"), (1, "a"), (2, "a"), (9, "2")]
 
 
+def test_a_table_is_compacted_and_exported_by_name(spark, warehouse, table, notes):
+    table.merge(notes((1, MAY, "a")))
+    table.merge(notes((1, MAY, "b")))
+    assert rows(compact_table(spark, warehouse, table="notes")) == [(1, MAY, "b")]
+    assert len(table.live_folders()) == 1
+    assert rows(export_table(spark, warehouse, table="notes")) == [(1, MAY, "b")]
+    with pytest.raises(FileNotFoundError, match="No table"):
+        export_table(spark, warehouse, table="absent")
+
+
 def test_an_append_table_is_plain_parquet_with_each_key_once(spark, store, notes):
     table = store.append_table("log", ["id"], "game_date")
     table.append_new(notes())
