@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.models.linear import LinearModel, fit_linear
+from chalkline.operators.skew import thinned_join
 from chalkline.plans.features import feature_names
 from chalkline.plans.games import scores_by_game
 from chalkline.plans.pregame import BATTING_SLOTS, build_pregame_features
@@ -24,7 +25,7 @@ def _announced_games(spark: SparkSession, data_dir: str, *, only_upcoming: bool)
     pitches, cards = read_pitches(spark, data_dir), read_table(spark, data_dir, "lineup_cards")
     played = scores_by_game(pitches)
     if only_upcoming:
-        cards = cards.join(played, "game_pk", "left_anti")
+        cards = thinned_join(cards, played, ["game_pk"], "left_anti")
     market = closing_line_consensus(spark, data_dir).select(
         "game_pk", F.col("close_line").alias("market_line")
     )

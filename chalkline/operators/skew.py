@@ -110,3 +110,14 @@ def salted_join(
     if not hot:
         return skewed.join(lookup, list(keys), how)
     return hot.scatter(skewed).join(hot.replicate(lookup), [*keys, SALT], how).drop(SALT)
+
+
+def thinned_join(
+    repeated: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """:func:`salted_join` for rows that still include repeats, of which the caller needs only one.
+
+    Copies of a row all get the same salt, so a hot key loses its copies first.
+    """
+    hot = find_hot_keys(repeated, keys)
+    return salted_join(hot.thin(repeated), lookup, keys, how, hot)

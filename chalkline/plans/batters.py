@@ -15,7 +15,7 @@ from chalkline.functions.pitch import PITCH_KEY, batting_side, team_on
 from chalkline.operators.pruning import prune_to
 from chalkline.operators.summaries import summarize
 from chalkline.plans.feed import MEDIAN_XBA, with_xba
-from chalkline.plans.pitch_store import apply_revisions
+from chalkline.plans.pitch_store import apply_revisions, deciding_revisions
 from chalkline.plans.register import scan_register, store_register
 from chalkline.plans.rosters import link_stints, scan_batting_stints
 from chalkline.session import materialize
@@ -79,7 +79,7 @@ def batter_table(
     stints = scan_batting_stints(spark, data_dir)
     register = store_register(store, scan_register(spark, data_dir))
     table, in_range = stored_batter_table(store), stored_days(first_day, last_day)
-    covered = in_range if first_day or last_day else pitches.select("game_date").distinct()
+    covered = in_range if first_day or last_day else pitches.select("game_date")
     table.replace_part(build_batter_table(pitches, stints, register), covered)
     return table.read(in_range)
 
@@ -106,10 +106,12 @@ def batter_game_table(
 
 def refresh_batter_days(table: KeyedTable, pitches: DataFrame, revisions: DataFrame) -> None:
     """Recompute the stored batter-days that revisions take a pitch from or give one to."""
-    revised = pitches.select(*PITCH_KEY, *BATTER_DAY).join(revisions, PITCH_KEY, "left_semi")
+    deciding = materialize(deciding_revisions(revisions))
+    revised = pitches.select(*PITCH_KEY, *BATTER_DAY).join(deciding, PITCH_KEY, "left_semi")
+    # Superseded revisions count too, since an earlier refresh may have followed them.
     touched = revised.select(*BATTER_DAY).union(revisions.select(*BATTER_DAY))
     touched = materialize(touched.distinct())
-    corrected = apply_revisions(prune_to(pitches, touched, "game_date", "game_year"), revisions)
+    corrected = apply_revisions(prune_to(pitches, touched, "game_date", "game_year"), deciding)
     days = summarize_batter_days(materialize(corrected.join(touched, BATTER_DAY, "left_semi")))
     table.replace_part(days, touched)
 

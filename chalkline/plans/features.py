@@ -12,7 +12,7 @@ from chalkline.functions.dates import Day, between_days
 from chalkline.functions.filters import optional_match
 from chalkline.functions.numbers import has_moved
 from chalkline.functions.pitch import SIDES, batting_side, is_late, pitching_side, playing_order
-from chalkline.operators.skew import salted_join
+from chalkline.operators.skew import salted_join, thinned_join
 from chalkline.plans.feed import by_role, with_xba
 from chalkline.plans.form import (
     LOOKBACK_DAYS,
@@ -125,7 +125,7 @@ def build_features_of(
     participants = materialize(participants)
     history = _history(pitches_in_reach(pitches, participants, lookback_days))
     players = materialize(participants.select(*PLAYER).distinct())
-    history = history.join(players, PLAYER, "left_semi")
+    history = thinned_join(history, players, PLAYER, "left_semi")
     return _assemble(participants, history, lookback_days).drop(*SCORES)
 
 

@@ -20,7 +20,7 @@ from chalkline.functions.pitch import (
     team_on,
 )
 from chalkline.operators.pruning import prune_to
-from chalkline.operators.skew import find_hot_keys, salted_join
+from chalkline.operators.skew import find_hot_keys, salted_join, thinned_join
 from chalkline.operators.trailing import LOOKBACK, trailing_distinct, trailing_summary
 from chalkline.plans.feed import MEDIAN_XBA, by_role, distinct_pitches, with_xba
 from chalkline.plans.games import GAME_HEADER, find_starters
@@ -169,9 +169,9 @@ def bullpen_form(
     """
     pitches = with_xba(read_pitches(spark, data_dir))
     sides, team_day = materialize(_pitching_sides(pitches)), ["team", "game_date"]
+    thrown = pitches.select(*PITCH_KEY, "pitcher", "xba", pitching_side().alias("side"))
     relief = materialize(
-        pitches.select(*PITCH_KEY, "pitcher", "xba", pitching_side().alias("side"))
-        .join(sides, ["game_pk", "side"])
+        thinned_join(thrown, sides, ["game_pk", "side"])
         .where(F.col("pitcher") != F.col("starter"))
         .drop("side", "starter")
     )

@@ -75,7 +75,7 @@ def store_odds(store: Warehouse, sheets: DataFrame) -> None:
     stored = table.read().drop("status")
     files = materialize(loaded.select("source_file").distinct())
     replaced = stored.join(files, "source_file", "left_semi")
-    games = loaded.select("game_pk").union(replaced.select("game_pk")).dropna()
+    games = loaded.select("game_pk").union(replaced.select("game_pk")).distinct()
     related = stored.join(files, "source_file", "left_anti").join(games, "game_pk", "left_semi")
     part = materialize(replaced.select("odds_id").union(related.select("odds_id")))
     table.replace_part(with_status(materialize(loaded.unionByName(related))), part)

@@ -30,10 +30,9 @@ def deciding_revisions(revisions: DataFrame) -> DataFrame:
     return latest_per_key(revisions, PITCH_KEY, REVISION_ORDER)
 
 
-def apply_revisions(pitches: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The revisable columns of the pitches as corrected. Repeats of unrevised pitches remain."""
+def apply_revisions(pitches: DataFrame, deciding: DataFrame) -> DataFrame:
+    """The revisable columns after the ``deciding`` revisions. Unrevised pitches keep repeats."""
     columns = [*PITCH_KEY, *REVISED_COLUMNS]
-    deciding = materialize(deciding_revisions(revisions))
     unrevised = pitches.select(*columns).join(deciding, PITCH_KEY, "left_anti")
     return unrevised.unionByName(deciding.where(~F.col("withdrawn")).select(*columns))
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.names import UNKNOWN_ID, is_known_id
+from chalkline.operators.skew import thinned_join
 from chalkline.session import materialize
 from chalkline.sources.catalog import CatalogTable
 from chalkline.sources.readers import read_table
@@ -55,8 +56,9 @@ def keyed_records(register: DataFrame) -> DataFrame:
 def _screen(register: DataFrame, quarantine: KeyedTable) -> DataFrame:
     """Put the records that dispute the quarantine's key in it, and return the others."""
     claims = materialize(_claims(register, quarantine.key))
-    disputed = claims.where(~F.col("undisputed"))
-    quarantine.replace(_usable(register).join(disputed, quarantine.key, "left_semi").distinct())
+    disputed = claims.where(~F.col("undisputed")).select(*quarantine.key)
+    rejected = thinned_join(_usable(register), disputed, quarantine.key, "left_semi")
+    quarantine.replace(rejected.distinct())
     return claims.where("undisputed").select("record.*")
 
 

@@ -78,7 +78,7 @@ class Table(ABC):
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The stored rows that agree with a row of ``wanted`` in all of its columns."""
         stored = self.near(wanted) if self.cluster_by in wanted.columns else self.read()
-        return stored.join(wanted, wanted.columns, "left_semi").select(*stored.columns)
+        return stored.join(wanted.distinct(), wanted.columns, "left_semi").select(*stored.columns)
 
     @abstractmethod
     def _scan(self) -> DataFrame:

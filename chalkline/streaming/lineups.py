@@ -59,7 +59,7 @@ def stream_lineup_form(
     def apply_batch(cards: DataFrame) -> None:
         if table.exists():
             cards = materialize(cards)
-            cards = cards.unionByName(_card_rows(table.matching(cards.select(*SIDE).distinct())))
+            cards = cards.unionByName(_card_rows(table.matching(cards.select(*SIDE))))
         table.merge(rate_cards(cards, read_pitches(spark, data_dir)))
 
     cards = read_stream(spark, data_dir, "lineup_cards", files_per_batch).drop("team")

@@ -66,7 +66,7 @@ def stream_line_moves(
 
     def apply_batch(batch: DataFrame) -> None:
         history = log_and_recall(log, batch, MARKET)
-        table.replace_part(find_line_moves(history), history.select(*MARKET).distinct())
+        table.replace_part(find_line_moves(history), history.select(*MARKET))
 
     quotes = priced_quotes(read_stream(spark, data_dir, "odds_quotes", files_per_batch))
     quotes = quotes.select(*MARKET, *QUOTE_ORDER, "total_line", "in_play")

@@ -45,4 +45,4 @@ def log_and_recall(log: AppendTable, batch: DataFrame, group: Sequence[str]) ->
         return log.read()
     arrived = materialize(batch)
     log.append_new(arrived)
-    return materialize(log.matching(arrived.select(*group).distinct()))
+    return materialize(log.matching(arrived.select(*group)))
