@@ -44,7 +44,7 @@ def mutual_ratings(
 ) -> Ratings:
     """Sweep from ratings of 0 until no rating changes by more than ``tolerance``.
 
-    ``pairs`` has one row per pair that met, and is read several times. ``rate`` is an aggregate
+    ``pairs`` has one row per pair that met, and should be materialized. ``rate`` is an aggregate
     over one member's pairs, in which the column ``rating`` is the opponent's current rating.
     """
     with (
@@ -79,11 +79,12 @@ def _rater(
     """
     hot = find_hot_keys(pairs, known)
     join_keys = [*known, SALT] if hot else list(known)
-    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Spark would not match a join to a single partition, and would shuffle the pairs again.
+    partitions = max(2, pairs.rdd.getNumPartitions())
     placed = (hot.scatter(pairs) if hot else pairs).repartition(partitions, *join_keys).persist()
 
     def rate_wanted(ratings: DataFrame) -> DataFrame:
-        lookup = hot.replicate(ratings) if hot else ratings
+        lookup = (hot.replicate(ratings) if hot else ratings).repartition(partitions, *join_keys)
         met = placed.join(lookup.hint("shuffle_hash"), join_keys)
         return met.groupBy(*wanted).agg(rate.alias("rating"))
 
