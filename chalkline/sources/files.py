@@ -55,6 +55,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(located))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files at ``path``."""
+    system, located = _locate(spark, path)
+    return system.getContentSummary(located).getLength()
+
+
 def stamp(spark: SparkSession, path: str) -> str:
     """Text that changes when files at ``path`` are added, removed or delivered anew."""
     system, located = _locate(spark, path)

@@ -13,6 +13,7 @@ from chalkline.session import materialize
 from chalkline.sources import files
 from chalkline.sources.readers import conform
 from chalkline.sources.schemas import SchemaError, schema_of
+from chalkline.sources.tables import check_key
 
 # The sheets' spaced headers, by the name that the odds table gives them.
 SPACED_HEADERS = {"open_ou": "Open OU", "close_ou": "Close OU"}
@@ -31,11 +32,15 @@ MAX_CSV_COLUMNS = 64
 
 
 def read_odds_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    """All CSV and Parquet sheets under ``folder``; ``source_file`` is the path below it."""
+    """All CSV and Parquet sheets under ``folder``; ``source_file`` is the path below it.
+
+    Every entry needs an ``odds_id`` of its own, rising in order of entry across all sheets.
+    """
     root = files.qualified(spark, folder)
-    return conform(_read_csv(spark, root), "odds").unionByName(
-        conform(_read_parquet(spark, root), "odds")
-    )
+    from_csv, from_parquet = (conform(read(spark, root), "odds") for read in (_csv, _parquet))
+    entries = materialize(from_csv.unionByName(from_parquet))
+    check_key(entries, ["odds_id"])
+    return entries
 
 
 def _sheet_fields() -> dict[str, StructField]:
@@ -52,14 +57,14 @@ def _scan(spark: SparkSession, root: str, extension: str, schema: StructType) ->
     return sheets.withColumn("source_file", F.substr(path, F.lit(len(root) + 2)))
 
 
-def _read_parquet(spark: SparkSession, root: str) -> DataFrame:
+def _parquet(spark: SparkSession, root: str) -> DataFrame:
     fields = _sheet_fields()
     schema = StructType([StructField(header, field.dataType) for header, field in fields.items()])
     renamed = {header: field.name for header, field in fields.items()}
     return _scan(spark, root, "parquet", schema).withColumnsRenamed(renamed)
 
 
-def _read_csv(spark: SparkSession, root: str) -> DataFrame:
+def _csv(spark: SparkSession, root: str) -> DataFrame:
     """Read cells by position, then name them from their own file's header line."""
     cells = [f"cell{position}" for position in range(MAX_CSV_COLUMNS + 1)]
     lines = _scan(spark, root, "csv", StructType([StructField(c, StringType()) for c in cells]))

@@ -21,7 +21,7 @@ from chalkline.sources import files
 
 SEASON_PARTITION = "game_season"
 DESCRIPTION_FILE = "_table.json"
-MERGES_PER_SNAPSHOT = 30
+MOST_CHANGE_FOLDERS = 30
 
 # On wider rows, Spark's fused code outgrows what the JVM will compile and runs at half the speed.
 MOST_FUSED_COLUMNS = 60
@@ -195,20 +195,34 @@ class KeyedTable(Table):
         self._write_changes(changed.select(*self.key, "_row.*", F.isnull("_row").alias("_deleted")))
 
     def compact(self) -> None:
-        """Fold any changes into a new snapshot. This also happens by itself once they pile up."""
+        """Fold any changes into a new snapshot, after which reading needs no join."""
         if len(self.live_folders()) > 1:
             self.replace(self.read())
 
     def _write_changes(self, changes: DataFrame) -> None:
-        snapshot, *earlier_changes = self.live_folders()
-        version = self._next_version()
-        changes = self._with_season(changes).withColumn("_version", F.lit(version))
+        snapshot, *change_folders = self.live_folders()
+        changes = self._with_season(changes).withColumn("_version", F.lit(self._next_version()))
         changes = changes.to(self._changes_schema(snapshot))
-        folder = f"{self.path}/{version:08d}-changes"
+        change_folders.append(self._add_folder("changes", changes))
+        if len(change_folders) < MOST_CHANGE_FOLDERS:
+            return
+        # The snapshot is written again only when that costs no more than the changes have.
+        sizes = [files.size(self.spark, folder) for folder in change_folders]
+        if sum(sizes) >= files.size(self.spark, snapshot):
+            self.compact()
+        else:
+            self._add_folder("all-changes", self._read_changes(snapshot, change_folders))
+
+    def _add_folder(self, kind: str, changes: DataFrame) -> str:
+        folder = f"{self.path}/{self._next_version():08d}-{kind}"
         changes.sortWithinPartitions(self.cluster_by).write.parquet(folder)
         self._describe(folder, changes)
-        if len(earlier_changes) + 1 >= MERGES_PER_SNAPSHOT:
-            self.compact()
+        return folder
+
+    def _read_changes(self, snapshot: str, folders: Sequence[str]) -> DataFrame:
+        """The newest change to each key."""
+        changes = self.spark.read.schema(self._changes_schema(snapshot)).parquet(*folders)
+        return latest_per_key(changes, self.key, ["_version"]) if len(folders) > 1 else changes
 
     def _scan(self) -> DataFrame:
         folders = self.live_folders()
@@ -218,10 +232,8 @@ class KeyedTable(Table):
         rows = self.spark.read.schema(self._schema_in(snapshot)).parquet(snapshot)
         if not change_folders:
             return rows
-        changes = self.spark.read.schema(self._changes_schema(snapshot)).parquet(*change_folders)
+        changes = self._read_changes(snapshot, change_folders)
         untouched = rows.join(changes.select(*self.key), self.key, "left_anti")
-        if len(change_folders) > 1:
-            changes = latest_per_key(changes, self.key, ["_version"])
         return changes.where(~F.col("_deleted")).select(*rows.columns).unionByName(untouched)
 
     def _changes_schema(self, snapshot: str) -> StructType:
@@ -252,10 +264,13 @@ def _numbered_folders(spark: SparkSession, path: str) -> list[str]:
 
 
 def _live_folders(spark: SparkSession, path: str) -> list[str]:
+    """Walk back to the snapshot. An ``all-changes`` folder stands for the changes before it."""
     live = []
     for name in reversed(_numbered_folders(spark, path)):
-        if files.exists(spark, f"{path}/{name}/{DESCRIPTION_FILE}"):
+        is_snapshot = name.endswith("snapshot")
+        is_covered = live and live[0].endswith("all-changes") and not is_snapshot
+        if not is_covered and files.exists(spark, f"{path}/{name}/{DESCRIPTION_FILE}"):
             live.insert(0, f"{path}/{name}")
-            if name.endswith("snapshot"):
+            if is_snapshot:
                 break
     return live

@@ -67,6 +67,14 @@ def stream_batter_days(
     return maintain(table, ingredients, apply_batch, poll_seconds)
 
 
+def _track_totals(pitches: DataFrame) -> DataFrame:
+    """Per game, the highest inning and scores, and in ``totals`` the first pitch at each total."""
+    highest = [F.max(name).alias(name) for name in ("inning", "post_home_score", "post_away_score")]
+    firsts = pitches.groupBy("game_pk", "runs").agg(*highest, F.min("pitch").alias("pitch"))
+    totals = F.collect_list(F.struct("runs", "pitch")).alias("totals")
+    return firsts.groupBy("game_pk").agg(*highest, totals)
+
+
 def stream_game_totals(
     spark: SparkSession,
     data_dir: str,
@@ -77,22 +85,22 @@ def stream_game_totals(
 ) -> DataFrame:
     """Follow every game's total against its closing line, and name the pitch that took it over.
 
-    A game's row is made of maxima and one minimum, so a late or repeated pitch cannot set it back.
+    A game's row keeps the first pitch at each total, besides its highest scores. So a late or
+    repeated pitch cannot set it back, and a line that comes after the first pitches still applies.
     """
     table = Warehouse(spark, warehouse).keyed_table("live_game_totals", ["game_pk"])
     lines = materialize(read_lines(spark, data_dir).select("game_pk", "close_ou"))
-    highest = [F.max(name).alias(name) for name in ("inning", "post_home_score", "post_away_score")]
 
     def apply_batch(batch: DataFrame) -> None:
-        # Only the first pitch at each total can matter, which leaves few rows per game to join.
-        scores = batch.groupBy("game_pk", "runs").agg(*highest, F.min("pitch").alias("pitch"))
-        over = F.when(F.col("runs") > F.col("close_ou"), F.col("pitch"))
-        progress = materialize(scores.join(lines, "game_pk", "left").withColumn("over", over))
+        games = _track_totals(batch)
         if table.exists():
-            stored = table.matching(progress.select("game_pk"))
-            progress = progress.unionByName(stored, allowMissingColumns=True)
-        line, first_over = F.max("close_ou").alias("close_ou"), F.min("over").alias("over")
-        table.merge(progress.groupBy("game_pk").agg(*highest, line, first_over))
+            games = materialize(games)
+            stored = table.matching(games.select("game_pk")).select(*games.columns)
+            games = _track_totals(games.union(stored).select("*", F.inline("totals")))
+        above = F.filter("totals", lambda total: total["runs"] > F.col("close_ou"))
+        at_bat, pitch = at_bat_and_pitch(F.array_min(above["pitch"]))
+        figures = {"total_runs": runs_on_board(), "over_at_bat": at_bat, "over_pitch": pitch}
+        table.merge(games.join(lines, "game_pk", "left").withColumns(figures))
 
     pitches = read_stream(spark, data_dir, "pitches", files_per_batch).select(
         "game_pk",
@@ -102,12 +110,5 @@ def stream_game_totals(
         runs_on_board().alias("runs"),
         playing_order().alias("pitch"),
     )
-    at_bat, pitch = at_bat_and_pitch(F.col("over"))
-    return maintain(table, pitches, apply_batch, poll_seconds).select(
-        "game_pk",
-        "inning",
-        runs_on_board().alias("total_runs"),
-        "close_ou",
-        at_bat.alias("over_at_bat"),
-        pitch.alias("over_pitch"),
-    )
+    stored = maintain(table, pitches, apply_batch, poll_seconds)
+    return stored.select("game_pk", "inning", "total_runs", "close_ou", "over_at_bat", "over_pitch")

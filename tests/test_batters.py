@@ -5,6 +5,7 @@ from itertools import permutations
 
 from chalkline.plans.batters import batter_days_refresh, batter_game_table, batter_table
 from chalkline.plans.pitch_store import pitch_store_load, pitch_store_upsert
+from chalkline.sources import files
 from chalkline.sources.readers import read_pitches
 from chalkline.sources.tables import KeyedTable
 from chalkline.sources.warehouse import Warehouse
@@ -79,7 +80,9 @@ def test_revisions_can_arrive_in_any_order(spark, tmp_path, warehouse):
     assert rows(stored, "game_pk", "revision_id") == [(99, None)]
 
 
-def test_a_merge_reports_what_it_did_and_a_repeat_does_nothing(spark, inbox, warehouse, job_log):
+def test_a_merge_reports_what_it_did_and_a_repeat_does_nothing(
+    spark, inbox, warehouse, job_log, stopped_at
+):
     revisions = [
         revision(1, pitch(1, MAY_1, xba=0.5)),
         revision(2, pitch(2, MAY_1), withdrawn=True),
@@ -88,6 +91,8 @@ def test_a_merge_reports_what_it_did_and_a_repeat_does_nothing(spark, inbox, war
         revision(5, pitch(5, MAY_1), withdrawn=True),
     ]
     deliver(inbox, pitches=[pitch(1, MAY_1), pitch(2, MAY_1)], pitch_revisions=revisions)
+    with stopped_at(files, "write_text", lambda _, path, text: "changes" in path):
+        pitch_store_upsert(spark, inbox, warehouse=warehouse)
     for _ in range(2):
         stored = pitch_store_upsert(spark, inbox, warehouse=warehouse)
         assert rows(stored, "game_pk", "revision_id") == [(1, 1), (3, 3), (4, 4)]

@@ -31,6 +31,8 @@ def test_a_stopped_build_resumes_at_the_half_written_job(
 
     store = Warehouse(spark, warehouse)
     assert_matches_definition(store.read("labelled_games"), "label_totals", odd_data)
+    unlined = store.read("labelled_games").where("label IS NULL")
+    assert rows(store.read("games_without_line"), "game_pk") == rows(unlined, "game_pk") != []
     assert_matches_definition(store.read("batter_table"), "batter_table", odd_data)
 
 

@@ -56,6 +56,13 @@ def test_a_sheet_without_lines_is_refused(spark, tmp_path, inbox):
         ingest_odds(spark, inbox, sheets=str(tmp_path / "sheets"))
 
 
+def test_sheets_that_share_an_id_are_refused(spark, tmp_path, inbox):
+    for name in ("odds_2018.csv", "odds_2019.csv"):
+        write_sheet(tmp_path / "sheets" / name, f"{SHEET_HEADER},OpenOU,CloseOU", "1,1,,,,8,9")
+    with pytest.raises(KeyViolation):
+        ingest_odds(spark, inbox, sheets=str(tmp_path / "sheets"))
+
+
 def test_a_reloaded_sheet_is_replaced_and_frees_what_it_superseded(spark, tmp_path, warehouse):
     def load(delivery: str, *entries: tuple) -> list[tuple]:
         columns = ["odds_id", "source_file", "game_pk", "closeou"]

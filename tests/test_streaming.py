@@ -8,10 +8,10 @@ import pytest
 
 from chalkline.jobs import JOBS
 from chalkline.sources.warehouse import Warehouse
-from chalkline.streaming.pitches import stream_batter_days
+from chalkline.streaming.pitches import stream_batter_days, stream_game_totals
 from chalkline.streaming.quotes import stream_latest_odds, stream_line_moves
 from tests.comparing import assert_matches_definition, rows
-from tests.made_up import deliver, noon
+from tests.made_up import deliver, noon, pitch
 from tests.odd_league import odd_league
 
 FEEDS = {
@@ -82,6 +82,17 @@ def test_a_late_quote_takes_over_a_move(spark, inbox, warehouse):
     assert stored_moves() == [(2, 1.0)]
 
 
+def test_a_corrected_line_applies_to_pitches_already_taken_in(spark, inbox, warehouse):
+    def follow(odds_id: int, line: float, at_bats: list[int]) -> list[tuple]:
+        entry = {"odds_id": odds_id, "source_file": "a.csv", "game_pk": 1, "closeou": line}
+        pitches = [pitch(1, "2019-05-01", at_bat, post_home_score=at_bat) for at_bat in at_bats]
+        deliver(inbox, odds=[entry], pitches=pitches)
+        return rows(stream_game_totals(spark, inbox, warehouse=warehouse))
+
+    assert follow(1, 8.5, [1, 2, 3, 4]) == [(1, 1, 4, 8.5, None, None)]
+    assert follow(2, 2.0, [5]) == [(1, 1, 5, 2.0, 3, 1)]
+
+
 def test_polling_takes_in_files_until_the_query_is_stopped(spark, inbox, warehouse):
     def wait_for_line(line: float) -> None:
         board = Warehouse(spark, warehouse).keyed_table("live_odds_board", ["game_pk", "bookmaker"])

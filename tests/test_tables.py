@@ -71,14 +71,25 @@ def test_a_failed_check_keeps_the_old_table(table, notes, ids):
     assert rows(table.read(), "id") == [(9,)]
 
 
-def test_changes_are_folded_into_a_snapshot(table, notes, monkeypatch):
-    monkeypatch.setattr(tables, "MERGES_PER_SNAPSHOT", 2)
+def test_changes_that_outweigh_the_snapshot_replace_it(table, notes, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_CHANGE_FOLDERS", 2)
     for number in range(3):
         table.merge(notes((number, MAY, "a"), (9, MAY, str(number))))
     assert len(table.live_folders()) == 1
     assert rows(table.read(), "id", "note") == [(0, "a"), (1, "a"), (2, "a"), (9, "2")]
 
 
+def test_small_changes_are_gathered_without_rewriting_a_large_snapshot(table, notes, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_CHANGE_FOLDERS", 3)
+    table.replace(notes(*[(number, MAY, str(number**3)) for number in range(5_000)]))
+    table.replace_part(notes(), F.col("id") == 0)
+    for note in "abcde":
+        table.merge(notes((1, MAY, note)))
+    kinds = [Path(folder).name.split("-", 1)[1] for folder in table.live_folders()]
+    assert kinds == ["snapshot", "all-changes", "changes"]
+    assert rows(table.read().where("id < 3"), "id", "note") == [(1, "e"), (2, "8")]
+
+
 def test_a_table_is_compacted_and_exported_by_name(spark, warehouse, table, notes):
     table.merge(notes((1, MAY, "a")))
     table.merge(notes((1, MAY, "b")))
