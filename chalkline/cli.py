@@ -14,6 +14,31 @@ from chalkline.session import build_session
 
 PREVIEW_ROWS = 20
 
+OPTION_HELP = {
+    "day": "only this day, as year-month-day",
+    "files_per_batch": "take in at most this many files at a time",
+    "first_day": "first day to include, as year-month-day",
+    "first_season": "first season to include",
+    "game_day": "only games on this day, as year-month-day",
+    "last_day": "last day to include, as year-month-day",
+    "last_season": "last season to include",
+    "lookback_days": "days of history that count as recent",
+    "lookbacks": "lengths of history to compare, in days",
+    "min_pa": "plate appearances needed to qualify",
+    "name_first": "the player's first name",
+    "name_last": "the player's surname",
+    "per_pitcher": "pitches to show for each pitcher",
+    "poll_seconds": "keep running, and look for new files this often",
+    "published_since": "take in only what was published on or after this day",
+    "require_history": "leave out games in which a starter or a whole lineup has no form",
+    "season": "only this season",
+    "sheets": "folder of exported sheets to load instead of the odds table",
+    "steps": "features to choose",
+    "table": "name of the table",
+    "team": "only this team, by its code",
+    "warehouse": "folder of the stored tables",
+}
+
 
 def summary(job: Job) -> str:
     """The first line of a job's docstring."""
@@ -37,15 +62,16 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
 
 
 def _option_for(parameter: inspect.Parameter) -> dict:
-    annotation, is_required = parameter.annotation, parameter.default is parameter.empty
+    annotation, about = parameter.annotation, OPTION_HELP[parameter.name]
     if annotation is bool:
-        return {"action": "store_true"}
+        return {"action": "store_true", "help": about}
+    has_default = parameter.default not in (None, parameter.empty)
     return {
         "type": int if int in (annotation, *typing.get_args(annotation)) else str,
         "nargs": "+" if typing.get_origin(annotation) is Sequence else None,
-        "required": is_required,
+        "required": parameter.default is parameter.empty,
         "default": parameter.default,
-        "help": None if is_required or parameter.default is None else "default: %(default)s",
+        "help": f"{about} (default: %(default)s)" if has_default else about,
     }
 
 

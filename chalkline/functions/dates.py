@@ -1,6 +1,6 @@
 """Days and instants. Nothing here depends on the session's time zone."""
 
-from datetime import date, datetime
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,6 +57,11 @@ def utc_date(column: str) -> Column:
     return F.date_from_unix_date(time_slot(column, SECONDS_PER_DAY).cast("int"))
 
 
+def since(column: str, day: Day) -> Column:
+    """Whether an instant falls on or after a UTC day, in a form that reaches the file scan."""
+    return F.col(column) >= datetime.combine(as_day(day), time.min, timezone.utc)
+
+
 def utc_hour(column: str) -> Column:
     """The start of the UTC clock hour that holds an instant."""
     return F.timestamp_seconds(time_slot(column, SECONDS_PER_HOUR) * SECONDS_PER_HOUR)

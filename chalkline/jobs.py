@@ -27,7 +27,7 @@ from chalkline.plans import (
     quotes,
     ratings,
     register,
-    requests,
+    reports,
     rosters,
     starters,
     teams,
@@ -44,8 +44,8 @@ JOBS_BY_SUBJECT: dict[str, list[Job]] = {
     "The pitch feed": [
         feed.scan_pitches,
         feed.scan_team_game,
-        requests.scan_pitcher,
-        requests.scan_batter,
+        reports.scan_pitcher,
+        reports.scan_batter,
         feed.latest_pitches,
         feed.pitch_feed_audit,
         pitch_store.pitch_store_load,
@@ -111,7 +111,7 @@ JOBS_BY_SUBJECT: dict[str, list[Job]] = {
         matchups.matchup_pitch_counts,
         matchups.strikeout_rate,
         matchups.lineup_starter_history,
-        requests.pitcher_matchup_report,
+        reports.pitcher_matchup_report,
         estimates.approx_distinct_matchups,
     ],
     "Form and game features": [

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.operators.skew import HotKeys, find_hot_keys, salted_join
-from chalkline.session import materialize
-from chalkline.sources.files import stash
+from chalkline.session import materialize, materialize_sized
 
 # A checkpoint inherits the planner's size estimate, which every self-join squares. Writing files
 # at this interval replaces the estimate with the real size before it becomes costly to carry.
@@ -33,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return edges.withColumnRenamed("other", "root")
         hot = find_hot_keys(_both_ways(edges), ["node"])
         edges = _small_star(_large_star(edges, hot), hot)
-        edges = materialize(edges) if done % PASSES_PER_REWRITE else stash(edges)
+        edges = materialize(edges) if done % PASSES_PER_REWRITE else materialize_sized(edges)
 
 
 def _flip(edges: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from chalkline.session import materialize
 log = logging.getLogger(__name__)
 
 SWEEPS_REMEMBERED = 8
+FEWEST_PAIRS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -79,8 +80,9 @@ def _rater(
     """
     hot = find_hot_keys(pairs, known)
     join_keys = [*known, SALT] if hot else list(known)
+    most = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Spark would not match a join to a single partition, and would shuffle the pairs again.
-    partitions = max(2, pairs.rdd.getNumPartitions())
+    partitions = max(2, min(pairs.count() // FEWEST_PAIRS_PER_TASK, most))
     placed = (hot.scatter(pairs) if hot else pairs).repartition(partitions, *join_keys).persist()
 
     def rate_wanted(ratings: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.dates import Day
+from chalkline.functions.dates import Day, since
 from chalkline.functions.filters import optional_match
 from chalkline.functions.numbers import has_moved
 from chalkline.functions.pitch import PITCH_KEY, batting_side, team_on
@@ -104,35 +104,26 @@ def batter_game_table(
     return table.read(in_season)
 
 
-def refresh_batter_days(table: KeyedTable, pitches: DataFrame, revisions: DataFrame) -> None:
-    """Recompute the stored batter-days that revisions take a pitch from or give one to."""
-    deciding = materialize(deciding_revisions(revisions))
-    revised = pitches.select(*PITCH_KEY, *BATTER_DAY).join(deciding, PITCH_KEY, "left_semi")
-    # Superseded revisions count too, since an earlier refresh may have followed them.
-    touched = revised.select(*BATTER_DAY).union(revisions.select(*BATTER_DAY))
-    touched = materialize(touched.distinct())
-    corrected = apply_revisions(prune_to(pitches, touched, "game_date", "game_year"), deciding)
-    days = summarize_batter_days(materialize(corrected.join(touched, BATTER_DAY, "left_semi")))
-    table.replace_part(days, touched)
+def revised_batter_days(pitches: DataFrame, revisions: DataFrame, revised: DataFrame) -> DataFrame:
+    """Every batter-day to which the feed or a revision has ever assigned a ``revised`` pitch."""
+    columns = [*PITCH_KEY, *BATTER_DAY]
+    versions = pitches.select(*columns).union(revisions.select(*columns))
+    return versions.join(revised, PITCH_KEY, "left_semi").select(*BATTER_DAY)
 
 
-def batter_days_refresh(
-    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
-) -> DataFrame:
-    """Take the feed's corrections into the stored batter-days, and show what they changed.
+def refresh_batter_days(
+    table: KeyedTable, stale: DataFrame, pitches: DataFrame, deciding: DataFrame
+) -> None:
+    """Recompute the ``stale`` batter-days from the corrected pitches, deleting any left empty."""
+    stale = materialize(stale.distinct())
+    corrected = apply_revisions(prune_to(pitches, stale, "game_date", "game_year"), deciding)
+    days = summarize_batter_days(materialize(corrected.join(stale, BATTER_DAY, "left_semi")))
+    table.replace_part(days, stale)
 
-    A missing table is first built from the uncorrected pitches. The result sets each day's figures
-    before and after the corrections side by side.
-    """
-    pitches = read_pitches(spark, data_dir)
-    revisions = read_table(spark, data_dir, "pitch_revisions")
-    table = Warehouse(spark, warehouse).keyed_table("batter_days", BATTER_DAY, "game_date")
-    uncorrected = summarize_batter_days(pitches)
-    if not table.exists():
-        uncorrected = table.replace(uncorrected)
-    refresh_batter_days(table, pitches, revisions)
 
-    old = uncorrected.withColumnsRenamed({"at_bats": "old_at_bats", "xba": "old_xba"})
+def compare_batter_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Both versions of every batter-day side by side, with the kind of ``change`` between them."""
+    old = before.withColumnsRenamed({"at_bats": "old_at_bats", "xba": "old_xba"})
     moved = (F.col("old_at_bats") != F.col("at_bats")) | has_moved(F.col("old_xba"), F.col("xba"))
     change = (
         F.when(F.isnull("old_at_bats"), "inserted")
@@ -140,4 +131,37 @@ def batter_days_refresh(
         .when(moved, "updated")
         .otherwise("same")
     )
-    return old.join(table.read(), ["game_date", "batter"], "full").withColumn("change", change)
+    return old.join(after, ["game_date", "batter"], "full").withColumn("change", change)
+
+
+def batter_days_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    published_since: Day | None = None,
+) -> DataFrame:
+    """Take the feed's corrections into the stored batter-days, and show what they changed.
+
+    A missing table is first built from the uncorrected pitches, whose figures are shown beside
+    the corrected ones. A daily run passes ``published_since``: it takes in just the pitches and
+    corrections published from that day on, and compares with the table as it stood.
+    """
+    pitches = read_pitches(spark, data_dir)
+    revisions = read_table(spark, data_dir, "pitch_revisions")
+    deciding = materialize(deciding_revisions(revisions))
+    table = Warehouse(spark, warehouse).keyed_table("batter_days", BATTER_DAY, "game_date")
+    if published_since is not None:
+        recent = deciding.where(since("revised_at", published_since))
+        arrived = pitches.where(since("published_at", published_since)).select(*BATTER_DAY)
+        before, stale = table.read(), revised_batter_days(pitches, revisions, recent).union(arrived)
+    else:
+        before = summarize_batter_days(pitches)
+        stale = revised_batter_days(pitches, revisions, deciding)
+        if table.exists():
+            before = materialize(before)
+            stale = stale.union(before.subtract(table.read()).select(*BATTER_DAY))
+        else:
+            before = table.replace(before)
+    refresh_batter_days(table, stale, pitches, deciding)
+    return compare_batter_days(before, table.read())

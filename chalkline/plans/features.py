@@ -8,7 +8,7 @@ kind of row from announced lineups instead.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chalkline.functions.dates import Day, between_days
+from chalkline.functions.dates import Day, between_days, since
 from chalkline.functions.filters import optional_match
 from chalkline.functions.numbers import has_moved
 from chalkline.functions.pitch import SIDES, batting_side, is_late, pitching_side, playing_order
@@ -211,23 +211,37 @@ def refresh_features(table: KeyedTable, pitches: DataFrame, arrivals: DataFrame)
     table.merge(build_features_of(nearby.join(reached, "game_pk", "left_semi"), pitches))
 
 
+def compare_features(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Add to ``after`` whether each game was ``inserted``, ``updated`` or stayed the ``same``."""
+    features = F.array(*feature_names())
+    old = before.select("game_pk", features.alias("old"))
+    moved = F.array_contains(F.zip_with("old", features, has_moved), True)
+    change = F.when(F.isnull("old"), "inserted").when(moved, "updated").otherwise("same")
+    return after.join(old, "game_pk", "left").withColumn("change", change).drop("old")
+
+
 def game_features_refresh(
-    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    published_since: Day | None = None,
 ) -> DataFrame:
     """Take late pitches into the stored features, rebuilding only the games within their reach.
 
-    A missing table is first built from the timely pitches. ``change`` says what the late pitches
-    did to each game: ``inserted``, ``updated`` or ``same``.
+    A missing table is first built from the timely pitches, and ``change`` says what the late ones
+    did to each game. A daily run passes ``published_since``: it takes in just the pitches published
+    from that day on, and ``change`` compares with the table as it stood.
     """
     pitches = read_pitches(spark, data_dir)
     table = feature_table(Warehouse(spark, warehouse))
-    timely = build_features(pitches.where(~is_late()))
-    if not table.exists():
-        timely = table.replace(timely)
-    refresh_features(table, pitches, pitches.where(is_late()))
-
-    features = F.array(*feature_names())
-    before = timely.select("game_pk", features.alias("before"))
-    moved = F.array_contains(F.zip_with("before", features, has_moved), True)
-    change = F.when(F.isnull("before"), "inserted").when(moved, "updated").otherwise("same")
-    return table.read().join(before, "game_pk", "left").withColumn("change", change).drop("before")
+    if published_since is not None:
+        before, arrivals = table.read(), pitches.where(since("published_at", published_since))
+    else:
+        before, arrivals = build_features(pitches.where(~is_late())), pitches.where(is_late())
+        if table.exists():
+            arrivals = arrivals.unionByName(pitches.join(table.read(), "game_pk", "left_anti"))
+        else:
+            before = table.replace(before)
+    refresh_features(table, pitches, arrivals)
+    return compare_features(before, table.read())

@@ -13,7 +13,7 @@ from chalkline.operators.skew import find_hot_keys, salted_join
 from chalkline.plans.feed import distinct_pitches
 from chalkline.plans.players import match_names
 from chalkline.plans.register import scan_register
-from chalkline.sources.files import stash
+from chalkline.session import materialize_sized
 from chalkline.sources.readers import read_pitches, read_table
 from chalkline.sources.warehouse import Warehouse
 
@@ -83,7 +83,7 @@ def team_batter_pitches(
     lines = qualified_batters(spark, data_dir, season=season, min_pa=min_pa)
     lines = lines.where(F.isnotnull("team") & optional_match(team, "team"))
     named = lines.select("season", "idfg", "team", "name").withColumns(split_name("name"))
-    matched = stash(match_names(named, scan_register(spark, data_dir), "batter"))
+    matched = materialize_sized(match_names(named, scan_register(spark, data_dir), "batter"))
     unmatched = Warehouse(spark, warehouse).keyed_table("unmatched_batters", ["idfg", "season"])
     unmatched.replace(matched.where(F.isnull("batter")).drop("batter"))
 

@@ -12,8 +12,7 @@ from chalkline.plans.feed import SCAN_COLUMNS, distinct_pitches
 from chalkline.plans.matchups import PAIR, summarize_strikeouts, tally_events, with_event_rates
 from chalkline.plans.players import match_names
 from chalkline.plans.register import scan_register
-from chalkline.session import local_table, materialize
-from chalkline.sources.files import stash
+from chalkline.session import local_table, materialize, materialize_sized
 from chalkline.sources.readers import read_pitches, read_table
 from chalkline.sources.schemas import schema_of
 from chalkline.sources.warehouse import Warehouse
@@ -33,7 +32,7 @@ def resolve_requests(
         .when(F.isnull("first_day") | F.isnull("last_day"), "invalid_date")
         .when(F.col("first_day") > F.col("last_day"), "reversed_range")
     )
-    checked = stash(match_names(asked, register, role).withColumn("problem", problem))
+    checked = materialize_sized(match_names(asked, register, role).withColumn("problem", problem))
     rejected = checked.dropna(subset=["problem"]).select(*requests.columns, "problem").distinct()
     store.keyed_table(f"rejected_{role}_requests", ["request_id"]).replace(rejected)
     return checked.where(F.isnull("problem")).select("request_id", role, *RANGE)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from chalkline.session import scratch_folder
 from chalkline.sources import files
 from chalkline.sources.catalog import CatalogTable
 from chalkline.sources.tables import AppendTable, KeyedTable, open_table
@@ -20,7 +21,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = files.qualified(spark, root) if root else files.scratch_folder(spark)
+        self.root = files.qualified(spark, root) if root else scratch_folder(spark)
         self._is_scratch = not root
 
     def path(self, name: str) -> str:

@@ -11,6 +11,7 @@ from chalkline.functions.pitch import (
     playing_order,
     runs_on_board,
 )
+from chalkline.operators.pruning import prune_to
 from chalkline.plans.batters import BATTER_DAY, summarize_batter_days
 from chalkline.plans.odds import read_lines
 from chalkline.plans.pitch_store import pitch_table
@@ -89,12 +90,13 @@ def stream_game_totals(
     repeated pitch cannot set it back, and a line that comes after the first pitches still applies.
     """
     table = Warehouse(spark, warehouse).keyed_table("live_game_totals", ["game_pk"])
-    lines = materialize(read_lines(spark, data_dir).select("game_pk", "close_ou"))
 
     def apply_batch(batch: DataFrame) -> None:
         games = _track_totals(batch)
+        lines = read_lines(spark, data_dir).select("game_pk", "close_ou")
         if table.exists():
             games = materialize(games)
+            lines = prune_to(lines, games, "game_pk")
             stored = table.matching(games.select("game_pk")).select(*games.columns)
             games = _track_totals(games.union(stored).select("*", F.inline("totals")))
         above = F.filter("totals", lambda total: total["runs"] > F.col("close_ou"))

@@ -3,6 +3,8 @@
 from datetime import timedelta
 from itertools import permutations
 
+import pytest
+
 from chalkline.plans.batters import batter_days_refresh, batter_game_table, batter_table
 from chalkline.plans.pitch_store import pitch_store_load, pitch_store_upsert
 from chalkline.sources import files
@@ -66,6 +68,20 @@ def test_a_refresh_moves_a_pitch_to_another_batter(spark, inbox, warehouse, stop
     assert rows(stored) == [(MAY_1, 2, 1, 0.5), (MAY_2, 1, 1, 0.3)]
 
 
+@pytest.mark.parametrize("options", [{}, {"published_since": "2020-01-02"}])
+def test_a_refresh_takes_in_what_was_delivered_since(spark, inbox, warehouse, options):
+    def moved_to(batter: int, hours: int) -> list[dict]:
+        return [revision(hours, pitch(1, MAY_1, batter=batter, xba=0.5))]
+
+    deliver(inbox, pitches=[pitch(1, MAY_1), pitch(2, MAY_2)], pitch_revisions=moved_to(2, 1))
+    batter_days_refresh(spark, inbox, warehouse=warehouse)
+    late = pitch(2, MAY_2, 2, xba=0.3, published_at=noon("2020-01-02"))
+    deliver(inbox, pitches=[late], pitch_revisions=moved_to(3, 24))
+    batter_days_refresh(spark, inbox, warehouse=warehouse, **options)
+    stored = Warehouse(spark, warehouse).read("batter_days")
+    assert rows(stored) == [(MAY_1, 3, 1, 0.5), (MAY_2, 1, 2, 0.3)]
+
+
 def test_revisions_can_arrive_in_any_order(spark, tmp_path, warehouse):
     """Each game gets the same three revisions, in another order; the newest is a withdrawal."""
     orders = dict(enumerate(permutations([1, 2, 3])))

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from chalkline.functions.pitch import XBA
@@ -20,7 +21,7 @@ from chalkline.session import local_table
 from chalkline.sources.readers import read_pitches
 from chalkline.sources.tables import KeyedTable
 from chalkline.sources.warehouse import Warehouse
-from tests.comparing import rows
+from tests.comparing import assert_matches_definition, rows
 from tests.made_up import NAN, deliver, noon, pitch
 
 GAME_DAY = "2018-05-13"
@@ -144,6 +145,23 @@ def test_a_refresh_rewrites_only_games_in_reach_and_can_be_repeated(
     assert rows(spark.read.parquet(first_changes), "game_pk") == [(2,), (4,)]
 
 
+@pytest.mark.parametrize(
+    ("options", "changes"),
+    [
+        ({}, ["same", "updated", "updated", "same"]),
+        ({"published_since": "2018-05-04"}, ["same", "updated", "inserted", "inserted"]),
+    ],
+)
+def test_a_refresh_takes_in_what_was_delivered_since(spark, inbox, warehouse, options, changes):
+    deliver(inbox, pitches=[pitch(1, "2018-05-01"), pitch(2, "2018-05-03")])
+    game_features(spark, inbox, warehouse=warehouse)
+    late = pitch(1, "2018-05-01", 2, xba=0.4, published_at=noon("2018-05-04").replace(hour=0))
+    deliver(inbox, pitches=[late, pitch(3, "2018-05-04"), pitch(4, "2018-09-01")])
+    refreshed = game_features_refresh(spark, inbox, warehouse=warehouse, **options)
+    assert_matches_definition(refreshed.drop("change"), "game_features", inbox)
+    assert [change for _, change in rows(refreshed, "game_pk", "change")] == changes
+
+
 def test_a_new_card_replaces_the_pregame_row(spark, inbox, warehouse):
     def stored_features() -> list[tuple]:
         features = pregame_features(spark, inbox, warehouse=warehouse)

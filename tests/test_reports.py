@@ -5,7 +5,7 @@ import pytest
 from chalkline.definitions import definition
 from chalkline.jobs import JOBS
 from chalkline.plans.leaderboards import team_batter_pitches
-from chalkline.plans.requests import pitcher_matchup_report
+from chalkline.plans.reports import pitcher_matchup_report
 from chalkline.sources.warehouse import Warehouse
 from tests.comparing import assert_same_table, connect, rows
 from tests.made_up import deliver, pitch, player
