@@ -123,7 +123,7 @@ def fit_linear(
     rows = training.select(features, F.col(target).cast("double").alias("label"))
     penalty = scepticism * FORM_PRIOR_GAMES / outcome.count
     if logistic:
-        estimator = LogisticRegression(regParam=penalty * outcome.deviation**2, tol=1e-9)
+        estimator = LogisticRegression(regParam=penalty * outcome.deviation**2)
     else:
         estimator = LinearRegression(regParam=penalty * outcome.deviation, solver="normal")
     fitted = estimator.setStandardization(False).fit(rows)

@@ -2,8 +2,10 @@
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.plans.batters import build_batter_table, stored_batter_table
@@ -34,8 +36,8 @@ class Step:
     run: Callable[[], object]
 
 
-def build_steps(store: Warehouse, inputs: dict[str, DataFrame]) -> list[Step]:
-    """The jobs in the order they run. The last three read what earlier ones stored."""
+def build_phases(store: Warehouse, inputs: dict[str, DataFrame]) -> list[list[Step]]:
+    """The jobs by phase. Those of one phase run side by side, on what earlier phases stored."""
     register, pitches, odds = register_table(store), pitch_table(store), odds_table(store)
     batters, features = stored_batter_table(store), feature_table(store)
 
@@ -47,14 +49,16 @@ def build_steps(store: Warehouse, inputs: dict[str, DataFrame]) -> list[Step]:
         scored = features.read().join(scores_by_game(pitches.read()), "game_pk")
         store_labels(store, settle(scored, lines_by_game(odds.read())), pitches.read())
 
-    return [
+    loads = [
         Step("register_load", register, lambda: store_register(store, inputs["player_register"])),
         Step("pitch_store_load", pitches, lambda: pitches.append_new(inputs["pitches"])),
         Step("ingest_odds", odds, lambda: store_odds(store, inputs["odds"])),
+    ]
+    summaries = [
         Step("batter_table", batters, store_batters),
         Step("game_features", features, lambda: features.replace(build_features(pitches.read()))),
-        Step("label_totals", label_table(store), store_labelled_games),
     ]
+    return [loads, summaries, [Step("label_totals", label_table(store), store_labelled_games)]]
 
 
 def _finish(store: Warehouse, step: Step, delivery: list[str]) -> int:
@@ -82,5 +86,13 @@ def build_all_tables(
     inputs = {name: read_table(spark, data_dir, name) for name in INPUTS}
     delivery = [files.stamp(spark, table_path(spark, data_dir, name)) for name in INPUTS]
     store = Warehouse(spark, warehouse)
-    counts = [(step.job, _finish(store, step, delivery)) for step in build_steps(store, inputs)]
+    counts = []
+    with ThreadPoolExecutor() as pool:
+        for phase in build_phases(store, inputs):
+            runs = {}
+            for step in phase:
+                # Wrapped for each step, so that no two threads share Spark's local properties.
+                finish = inheritable_thread_target(spark)(_finish)
+                runs[step.job] = pool.submit(finish, store, step, delivery)
+            counts += [(job, run.result()) for job, run in runs.items()]
     return local_table(spark, counts, "job string, row_count bigint")

@@ -44,30 +44,31 @@ def pitcher_event_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pitch_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each pitcher's pitch results down seven ways, with each result's share of its split."""
-    splits = {
-        "batter": F.col("batter"),
-        "stand": F.col("stand"),
-        "stadium": F.col("home_team"),
-        "month": F.month("game_date"),
-        "inning": F.col("inning"),
-        "game": F.col("game_pk"),
-        "pitch_type": F.col("pitch_type"),
-    }
+    numbered = {"batter": "batter", "month": "month", "inning": "inning", "game": "game_pk"}
+    named = {"stand": "stand", "stadium": "home_team", "pitch_type": "pitch_type"}
+    # Numbers become text only after counting, when there are far fewer of them.
+    cells = [f"bigint({column}), NULL" for column in numbered.values()]
+    cells += [f"NULL, {column}" for column in named.values()]
+    stacked = ", ".join(f"{position}, {cell}" for position, cell in enumerate(cells))
     described = read_pitches(spark, data_dir).dropna(subset=["description"])
-    sources = ["batter", "stand", "home_team", "game_date", "inning", "pitch_type"]
-    as_text = [value.cast("string").alias(name) for name, value in splits.items()]
-    split = ["pitcher", "split", "split_value"]
+    sources = ["batter", F.month("game_date").alias("month"), "inning", *named.values()]
+    split = ["pitcher", "position", "number", "text"]
     counts = (
         distinct_pitches(described, "pitcher", "description", *sources)
-        .select("pitcher", "description", *as_text)
-        .unpivot(["pitcher", "description"], list(splits), "split", "split_value")
-        .dropna(subset=["split_value"])
+        .selectExpr("*", f"stack({len(cells)}, {stacked}) AS (position, number, text)")
         .groupBy(*split, "description")
         .agg(F.count("*").alias("pitch_count"))
     )
     # The window holds one row per kind of result, however many pitches the split has.
     total = F.sum("pitch_count").over(Window.partitionBy(*split))
-    return counts.withColumn("share", F.col("pitch_count") / total)
+    return counts.select(
+        "pitcher",
+        F.get(F.lit([*numbered, *named]), "position").alias("split"),
+        F.coalesce("text", F.col("number").cast("string")).alias("split_value"),
+        "description",
+        "pitch_count",
+        (F.col("pitch_count") / total).alias("share"),
+    ).dropna(subset=["split_value"])
 
 
 def pitch_arsenal(spark: SparkSession, data_dir: str) -> DataFrame:
