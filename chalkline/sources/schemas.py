@@ -77,11 +77,13 @@ DECLARATIONS = {
     """,
 }
 
-# For each declared type, the narrower stored types that Spark reads as it without loss.
-_NARROWER_TYPES = {
+# For each declared type, the other stored types that Spark reads as it without loss. A timestamp
+# that was stored without a zone is taken to be in UTC.
+_READABLE_AS = {
     "int": {"tinyint", "smallint"},
     "bigint": {"tinyint", "smallint", "int"},
     "double": {"tinyint", "smallint", "int", "float"},
+    "timestamp": {"timestamp_ntz"},
 }
 
 
@@ -113,7 +115,7 @@ def check_schema(table: str, found: StructType, *, typed: bool = True) -> None:
             continue
         if stored is None:
             faults.append(f"{field.name} is missing")
-        elif typed and stored != declared and stored not in _NARROWER_TYPES.get(declared, ()):
+        elif typed and stored != declared and stored not in _READABLE_AS.get(declared, ()):
             faults.append(f"{field.name} is {stored}, not {declared}")
     if faults:
         raise SchemaError(f"Cannot read {table}: {'; '.join(faults)}")

@@ -22,6 +22,14 @@ def test_missing_and_mistyped_columns_are_named(spark, odd_data, inbox, read):
         read(spark, inbox)
 
 
+def test_narrower_numbers_and_timestamps_without_a_zone_are_read(spark, tmp_path, inbox):
+    original = read_pitches(spark, deliver(tmp_path / "a", pitches=[pitch(1, "2019-05-01")]))
+    in_utc = F.expr("TIMESTAMP_NTZ '2019-05-01 12:00:00'")
+    export = original.withColumns({"batter": F.col("batter").cast("int"), "published_at": in_utc})
+    export.write.parquet(f"{inbox}/pitches.parquet")
+    assert_same_table(read_pitches(spark, inbox).toArrow(), original.toArrow())
+
+
 def test_a_missing_table_is_named(spark, inbox):
     with pytest.raises(FileNotFoundError, match="pitches.parquet"):
         read_pitches(spark, inbox)
