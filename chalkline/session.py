@@ -75,7 +75,9 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # Renaming gives the columns new identities, without which Spark can fail to resolve a join
+    # between the checkpoint and its own source.
+    return df.toDF(*df.columns).checkpoint()
 
 
 def materialize_sized(df: DataFrame) -> DataFrame:
