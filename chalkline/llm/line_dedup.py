@@ -54,7 +54,9 @@ def drop_repeated_runs(
         .withField("n_removed", _count(removed))
         .withField("text", text)
     )
-    return rows.join(repeated, _DOCUMENT, "left").select(row.alias("row")).select("row.*")
+    # The deletions grow with the corpus, so they are not broadcast even while they are few.
+    marked = rows.join(repeated.hint("merge"), _DOCUMENT, "left")
+    return marked.select(row.alias("row")).select("row.*")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
