@@ -1,22 +1,26 @@
 """Byte-level BPE encoding and decoding, with the merges done by Spark's higher-order functions.
 
 Nothing is shuffled. Each batch of documents becomes one row that lists its distinct words, the
-ranked merges are folded over each word's bytes, and the documents are put together again from the
-encoded words. The vocabulary is part of the plan, as literals.
+merges are folded over each word's bytes in the order of their ranks, and the documents are put
+together again from the encoded words. The map from ranks to merges is a literal in the plan.
+
+During the fold a word is a string with one character per token, which makes a merge a single
+``replace``. Spark interprets lambdas, where that is ten times faster than splicing arrays.
 """
 
 import base64
 import json
 import os
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from chalkline.llm.arrays import bytes_of, offsets_of, spans
+from chalkline.llm.arrays import Ragged, bytes_of, offsets_of, pieces, spans, stack
 from chalkline.llm.corpus import bind, matches, read_corpus
 from chalkline.sources import files
 
@@ -27,8 +31,9 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # More words in a batch mean fewer repeated folds, and about 40 bytes of memory each.
 WORDS_PER_BATCH = 8_000_000
 
-# Spark searches a map from end to end, so the rank map is cut into this many small ones.
-_MAP_BUCKETS = 65_521
+# Token 0 is this code point. From here on there are a million characters and no surrogates.
+_FIRST_SYMBOL = 0x10000
+_RANK_BITS = 20
 
 
 def read_ranks(spark: SparkSession, path: str | None = None) -> dict[bytes, int]:
@@ -50,18 +55,20 @@ def encode(
 ) -> DataFrame:
     """For every row, the columns in ``keep`` and the ``token_ids`` of its whole ``text``.
 
-    Each match of ``pattern`` is encoded by itself, and no text stands for a special token. A null
-    or empty text has no tokens. Rows are never compared, so null and repeated ids pass through.
+    Each match of ``pattern`` is encoded by itself, and no text stands for a special token. Letters
+    and digits are those of the JVM's Unicode version. A null or empty text has no tokens. Rows are
+    never compared, so null and repeated ids pass through. Other columns are ignored.
     """
-    byte_ids = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
-    split = docs.select(
-        F.struct(*keep).alias("kept"), matches("text", f"(?U){pattern}").alias("words")
-    )
+    pair_of = _rank_map({rank: _symbols(pair) for rank, pair in _merges(ranks)}, "string")
+    symbol_of = _rank_map({rank: _symbols([rank]) for rank in ranks.values()}, "string")
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for span in spans(batch["words"].value_lengths().to_numpy(), WORDS_PER_BATCH):
-                yield _with_distinct_words(batch[span], byte_ids)
+    def token_ids(word: Column) -> Column:
+        merged = F.aggregate(
+            word["ranks"],
+            word["symbols"],
+            lambda symbols, rank: F.replace(symbols, pair_of[rank], symbol_of[rank]),
+        )
+        return F.transform(F.split(merged, ""), lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL)
 
     def documents(encoded: Column) -> Column:
         def spelled_out(doc: Column) -> Column:
@@ -70,26 +77,28 @@ def encode(
 
         return F.transform("docs", spelled_out)
 
-    numbers = ArrayType(IntegerType())
-    doc_type = StructType().add("kept", split.schema["kept"].dataType).add("words", numbers)
-    schema = StructType().add("words", ArrayType(numbers)).add("docs", ArrayType(doc_type))
-    merges = _Merges(ranks)
-    encoded = F.transform("words", lambda word: merges.fold(word))
-    rows = split.mapInArrow(pack, schema.toNullable()).select(F.inline(bind(encoded, documents)))
+    words = matches("text", f"(?U){pattern}")
+    split = docs.select(F.struct(*keep).alias("kept"), words.alias("words"))
+    packed = split.mapInArrow(
+        _Packer(ranks).pack,
+        "words array<struct<symbols string, ranks array<int>>>,"
+        f" docs array<struct<{split.select('kept').schema.toNullable().toDDL()}, words array<int>>>",
+    )
+    rows = packed.select(F.inline(bind(F.transform("words", token_ids), documents)))
     return rows.select("kept.*", "token_ids")
 
 
 def decode(token_ids: Column | str, ranks: Mapping[bytes, int]) -> Column:
     """The bytes that an array of ids stands for. Null gives null, and unknown ids give U+FFFD."""
-    by_id = {rank: base64.b64encode(token).decode() for token, rank in ranks.items()}
-    pieces = _literal([by_id.get(rank) for rank in range(max(by_id) + 1)], "array<binary>")
+    written = {rank: base64.b64encode(token).decode() for token, rank in ranks.items()}
     # Only strings can be joined in one step. The casts leave the bytes as they are.
-    chosen = F.transform(token_ids, lambda token: F.get(pieces.cast("array<string>"), token))
+    piece_of = _rank_map(written, "binary").cast("array<string>")
+    chosen = F.transform(token_ids, lambda token: F.get(piece_of, token))
     return F.array_join(chosen, "", "�").cast("binary")
 
 
 def token_digests(spark: SparkSession, data_dir: str, *, rank_file: str | None = None) -> DataFrame:
-    """Encode and decode every document, and give the SHA-256 of its ids and of the decoded bytes."""
+    """Encode and decode every document, and give the SHA-256 of its ids and decoded bytes."""
     ranks = read_ranks(spark, rank_file)
     ids = F.col("token_ids")
     return encode(read_corpus(spark, data_dir), ranks).select(
@@ -100,79 +109,79 @@ def token_digests(spark: SparkSession, data_dir: str, *, rank_file: str | None =
     )
 
 
-class _Merges:
-    """The rank map: for two ids side by side, the rank and id of the token they make together."""
-
-    def __init__(self, ranks: Mapping[bytes, int]):
-        self._stride = max(ranks.values()) + 1
-        buckets = [{} for _ in range(_MAP_BUCKETS)]
-        for token, rank in ranks.items():
-            for cut in range(1, len(token)):
-                if token[:cut] in ranks and token[cut:] in ranks:
-                    pair = ranks[token[:cut]] * self._stride + ranks[token[cut:]]
-                    buckets[pair % _MAP_BUCKETS][pair] = rank
-        self._map = _literal(buckets, "array<map<string,int>>").cast("array<map<bigint,int>>")
-
-    def fold(self, word: Column) -> Column:
-        """Apply the lowest-ranked merge to a word's ids again and again, until none applies."""
-
-        def state(ids: Column, done: bool) -> Column:
-            return F.struct(ids.alias("ids"), F.lit(done).alias("done"))
-
-        def step(ids: Column, ranks: Column) -> Column:
-            return bind(
-                F.array_position(ranks, F.array_min(ranks)).cast("int"),
-                lambda at: F.when(at.isNull(), state(ids, True)).otherwise(
-                    state(_merged(ids, ranks, at), False)
-                ),
-            )
-
-        def advance(current: Column, _: Column) -> Column:
-            ids = current["ids"]
-            stepped = bind(self._pair_ranks(ids), lambda ranks: step(ids, ranks))
-            return F.when(current["done"], current).otherwise(stepped)
-
-        return F.aggregate(word, state(word, False), advance, lambda last: last["ids"])
-
-    def _pair_ranks(self, ids: Column) -> Column:
-        stride = F.lit(self._stride).cast("long")
-        pairs = F.transform(ids, lambda left, at: left * stride + F.get(ids, at + 1))
-        return F.transform(pairs, lambda pair: self._map[pair % _MAP_BUCKETS][pair])
-
-
-def _merged(ids: Column, ranks: Column, at: Column) -> Column:
-    """Merge the pair that starts at place ``at``, counted from 1, wherever it occurs.
-
-    Replacing it in a text takes all occurrences in one step, from the left and without overlap,
-    which keeps a word of a million equal letters cheap. A lone occurrence is simply spliced.
-    """
-    token = ranks[at - 1]
-    spliced = F.concat(F.slice(ids, 1, at - 1), F.array(token), F.slice(ids, at + 2, F.size(ids)))
-
-    def written(numbers: Column) -> Column:
-        return F.concat(F.lit(" "), F.array_join(numbers.cast("array<string>"), "  "), F.lit(" "))
-
-    replaced = F.replace(written(ids), written(F.slice(ids, at, 2)), written(F.array(token)))
-    occurs_again = F.array_contains(F.slice(ranks, at + 1, F.size(ranks)), token)
-    return F.when(occurs_again, F.split(F.trim(replaced), "  ").cast("array<int>")).otherwise(spliced)
+def _symbols(ids: Sequence[int]) -> str:
+    return "".join(chr(_FIRST_SYMBOL + token) for token in ids)
 
 
-def _with_distinct_words(docs: pa.RecordBatch, byte_ids: np.ndarray) -> pa.RecordBatch:
-    """One row: the distinct words as the ids of their bytes, and documents as numbers of words."""
+def _rank_map(values: Mapping[int, str], kind: str) -> Column:
+    """A literal that is indexed by rank. Spark would search a map column from end to end."""
+    listed = json.dumps([values.get(rank) for rank in range(max(values, default=0) + 1)])
+    return F.from_json(F.lit(listed), f"array<{kind}>")
 
-    def lists(offsets: Sequence[int], values: pa.Array) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
-    numbered = docs["words"].flatten().dictionary_encode()
-    spelling = bytes_of(numbered.dictionary)
-    words = lists(spelling.offsets, pa.array(byte_ids[spelling.values]))
-    texts = lists(offsets_of(docs["words"].value_lengths().to_numpy()), numbered.indices)
-    rows = pa.StructArray.from_arrays([docs["kept"], texts], ["kept", "words"])
-    return pa.record_batch(
-        {"words": lists([0, len(words)], words), "docs": lists([0, len(rows)], rows)}
-    )
+def _merges(ranks: Mapping[bytes, int]) -> Iterator[tuple[int, list[int]]]:
+    """For each token, the two it is merged from: what the lower ranks leave of its own bytes.
 
+    Given that, one pass in the order of ranks equals merging the best pair again and again.
+    """
+    for token, rank in ranks.items():
+        parts = [bytes([value]) for value in token]
+        while len(parts) > 2:
+            joined = [ranks.get(left + right, rank) for left, right in pairwise(parts)]
+            if min(joined) >= rank:
+                raise ValueError(f"The token {token!r} is no merge of two with lower ranks.")
+            at = joined.index(min(joined))
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        if len(parts) == 2:
+            yield rank, [ranks[part] for part in parts]
+
+
+class _Packer:
+    """Lists a batch's distinct words, each with the ranks of the tokens that occur inside it.
+
+    No other merge can apply to the word, so the fold tries about twenty instead of all.
+    """
 
-def _literal(value: list, kind: str) -> Column:
-    """A large literal, handed to Spark in one call and parsed once while it plans."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
+    def __init__(self, ranks: Mapping[bytes, int]):
+        prefixes = sorted({token[:end] for token in ranks for end in range(1, len(token) + 1)})
+        number = {prefix: at for at, prefix in enumerate(prefixes)} | {b"": -1}
+        self._steps = pd.Index([256 * number[prefix[:-1]] + prefix[-1] for prefix in prefixes])
+        self._merged = np.array([ranks.get(p, -1) if len(p) > 1 else -1 for p in prefixes])
+        alphabet = _symbols([ranks[bytes([value])] for value in range(256)])
+        self._alphabet = np.frombuffer(alphabet.encode(), np.uint32)
+
+    def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for span in spans(batch["words"].value_lengths().to_numpy(), WORDS_PER_BATCH):
+                yield self._one_row(batch[span])
+
+    def _one_row(self, docs: pa.RecordBatch) -> pa.RecordBatch:
+        numbered = docs["words"].flatten().dictionary_encode()
+        data, offsets = bytes_of(numbered.dictionary)
+        buffers = map(pa.py_buffer, [(4 * offsets).astype(np.int32), self._alphabet[data]])
+        symbols = pa.StringArray.from_buffers(len(numbered.dictionary), *buffers)
+        ranks = stack([self._ranks_inside(bytes_of(some)) for some in pieces(numbered.dictionary)])
+        texts = _lists(numbered.indices, offsets_of(docs["words"].value_lengths().to_numpy()))
+        words = pa.StructArray.from_arrays([symbols, _lists(*ranks)], ["symbols", "ranks"])
+        rows = pa.StructArray.from_arrays([docs["kept"], texts], ["kept", "words"])
+        columns = [_lists(column, [0, len(column)]) for column in (words, rows)]
+        return pa.record_batch(columns, ["words", "docs"])
+
+    def _ranks_inside(self, words: Ragged) -> Ragged:
+        """Walk the tree of token prefixes from every byte of every word at once."""
+        word = np.repeat(np.arange(len(words.sizes)), words.sizes)
+        at, prefix, found = np.arange(len(word)), np.full(len(word), -1), [word[:0]]
+        while len(at):
+            prefix = self._steps.get_indexer(256 * prefix + words.values[at])
+            is_token = (prefix >= 0) & (self._merged[prefix] >= 0)
+            found.append(word[is_token] << _RANK_BITS | self._merged[prefix[is_token]])
+            goes_on = (prefix >= 0) & (at + 1 < words.offsets[word + 1])
+            word, at, prefix = word[goes_on], at[goes_on] + 1, prefix[goes_on]
+        keys = np.sort(np.concatenate(found))
+        keys = keys[np.diff(keys, prepend=-1) > 0]
+        offsets = np.searchsorted(keys, np.arange(len(words.offsets)) << _RANK_BITS)
+        return Ragged((keys % 2**_RANK_BITS).astype(np.int32), offsets)
+
+
+def _lists(values: pa.Array | np.ndarray, offsets: Sequence[int]) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
