@@ -17,8 +17,8 @@ SAMPLES = 64
 SAMPLE_DIGITS = 8
 
 # A sample's lowest bid, times the document's total weight, is exponential with mean 1. It is above
-# this once in ten million samples, so dearer bids are put aside before any logarithm is taken.
-HIGHEST_WINNING_BID = 16.0
+# this once in 160,000 samples, so dearer bids are put aside before any logarithm is taken.
+HIGHEST_WINNING_BID = 12.0
 
 _UNIFORM_BITS = 21
 
@@ -57,9 +57,9 @@ def likeness(first: Column | str, second: Column | str) -> Column:
 
 def _weighted_terms(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each document's distinct words as hashes, counted by the runs in their sorted list."""
-    words = docs.select(*keys, matches(F.lower("text"), WORD).alias("words"))
+    words = docs.select(*keys, matches("text", WORD).alias("words"))
     some = F.when(F.size("words") > 0, F.col("words")).otherwise(F.array(F.lit("")))
-    hashes = F.sort_array(F.transform(some, lambda word: F.xxhash64(word)))
+    hashes = F.sort_array(F.transform(some, lambda word: F.xxhash64(F.lower(word))))
     terms, starts = F.col("terms"), F.col("starts")
     opens_run = F.filter(indexes(terms), lambda at: ~terms[at].eqNullSafe(F.get(terms, at - 1)))
     runs = words.select(*keys, hashes.alias("terms")).withColumn("starts", opens_run)
@@ -88,6 +88,10 @@ def _bids(terms: DataFrame, samples: int, seed: int) -> DataFrame:
     # A document's first term always bids, so that no sample is left without a winner.
     share = F.when(F.col("run") == 0, 1.0).otherwise(F.col("weight") / F.col("total"))
     per_term = {"limit": HIGHEST_WINNING_BID * share, "log_weight": F.log("weight")}
+    # Times the weight, a bid is at least c * exp(-r), and just c * exp(-r * (1 - beta)) for a word
+    # that occurs once. And c is at least 1 - exp(-c).
+    halved = (F.col("weight") == 1) & (beta > 0.5)
+    least_bid = (1 - exp_minus_c) * F.when(halved, F.sqrt(exp_minus_r)).otherwise(exp_minus_r)
     return (
         terms.withColumns({**per_term, "term": F.xxhash64("term", F.lit(seed))})
         .withColumn("sample", F.explode(F.sequence(F.lit(1), F.lit(samples))))
@@ -95,9 +99,9 @@ def _bids(terms: DataFrame, samples: int, seed: int) -> DataFrame:
         .withColumn("more_bits", F.xxhash64("bits"))
         .withColumn("exp_minus_r", uniform("bits", 0) * uniform("bits", 1))
         .withColumn("exp_minus_c", uniform("more_bits", 0) * uniform("more_bits", 1))
-        # A bid is at least c * exp(-r) / weight, and c is at least 1 - exp(-c).
-        .where(exp_minus_r * (1 - exp_minus_c) < F.col("limit"))
-        .withColumns({"r": -F.log(exp_minus_r), "beta": uniform("bits", 2)})
+        .withColumn("beta", uniform("bits", 2))
+        .where((exp_minus_r * (1 - exp_minus_c) < F.col("limit")) & (least_bid < F.col("limit")))
+        .withColumn("r", -F.log(exp_minus_r))
         .withColumn("step", F.floor(F.col("log_weight") / r + beta))
         .withColumn("log_bid", F.log(-F.log(exp_minus_c)) - r * (F.col("step") - beta + 1))
     )
