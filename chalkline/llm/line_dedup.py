@@ -1,14 +1,17 @@
 """Delete runs of lines that occurred earlier in the corpus, found by winnowing line hashes.
 
-A *window* is the shortest run from a line on that has ``min_lines`` lines or ``min_words`` words.
-The lowest line hash in each window is a fingerprint (Schleimer et al., "Winnowing: Local Algorithms
-for Document Fingerprinting", 2003), so two copies of a run that long are sure to share one. The
-positions of shared fingerprints are joined, and the match is extended both ways from each of them.
+A *window* is the shortest run that begins, or that ends, with a line and has ``min_lines`` lines or
+``min_words`` words. The lowest line hash in each window is a fingerprint (Schleimer et al.,
+"Winnowing: Local Algorithms for Document Fingerprinting", 2003), so two copies of a run that long
+are sure to share one. The positions of shared fingerprints are joined, and the match is extended
+both ways from each of them. Together the extensions cover every line of a repeated run.
 
 Positions are never compared in pairs. Each extension is hashed, and an aggregation finds where it
 occurs first, so a line that is in every document costs no more than any other.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +30,10 @@ def drop_repeated_runs(
 ) -> DataFrame:
     """``docs`` with later repeats deleted from ``text``, and ``n_lines`` and ``n_removed`` added.
 
-    A line goes if it lies in a window that also occurs earlier: in a document with a lower
+    A line goes if it lies in a long enough run that also begins earlier: in a document with a lower
     ``doc_id``, or further up in the same one. So the first copy of any line always stays. Lines are
     compared without the white space at their ends. Blank lines are skipped in comparing, and go
-    with a run that surrounds them.
+    if the lines on both sides of them do.
 
     Every row is returned. A null text stays null, and a wholly repeated one becomes empty. Rows
     without an id take no part. Copies of a row are one document, and different texts under one id
@@ -44,19 +47,22 @@ def drop_repeated_runs(
     repeated = _later_runs(_extended(materialize_sized(_winnow(texts, min_lines, min_words))))
 
     removed = F.col("removed")
-    left = bind(
-        lines, lambda all_: F.transform(F.array_except(indexes(all_), removed), lambda at: all_[at])
-    )
+    left = F.transform(F.array_except(indexes("lines"), removed), lambda at: F.col("lines")[at])
     text = F.when(removed.isNull(), F.col("row.text")).otherwise(F.array_join(left, "\n"))
     row = (
         F.col("row")
-        .withField("n_lines", _count(F.when(F.col("row.text") != "", lines)))
+        .withField("n_lines", _count(F.when(F.col("row.text") != "", F.col("lines"))))
         .withField("n_removed", _count(removed))
         .withField("text", text)
     )
     # The deletions grow with the corpus, so they are not broadcast even while they are few.
-    marked = rows.join(repeated.hint("merge"), _DOCUMENT, "left")
-    return marked.select(row.alias("row")).select("row.*")
+    return (
+        rows.join(repeated.hint("merge"), _DOCUMENT, "left")
+        .withColumn("lines", lines)
+        .withColumn("removed", F.flatten(F.transform(removed, _with_blanks_after)))
+        .select(row.alias("row"))
+        .select("row.*")
+    )
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +74,13 @@ def _count(array: Column) -> Column:
     return F.coalesce(F.array_size(array), F.lit(0)).cast("long")
 
 
+def _with_blanks_after(number: Column, at: Column) -> Column:
+    """A removed line's number, and those up to the next removed line if they are all blank."""
+    last = F.coalesce(F.get("removed", at + 1) - 1, number)
+    has_text = F.exists(F.slice("lines", number + 2, last - number), lambda x: x.rlike(NON_SPACE))
+    return F.sequence(number, F.when(has_text, number).otherwise(last))
+
+
 def _winnow(texts: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """One row per selected line: its hash, and the windows around it that selected it."""
 
@@ -82,25 +95,34 @@ def _winnow(texts: DataFrame, min_lines: int, min_words: int) -> DataFrame:
         words = F.aggregate(run["words"], F.lit(0), lambda total, more: total + more)
         return (F.size(run) == min_lines) | (words >= min_words)
 
-    def window_from(_: Column, at: Column) -> Column:
-        lengths = F.sequence(F.lit(1), F.lit(min_lines))
-        runs = F.transform(lengths, lambda length: F.slice("filled", at + 1, length))
+    def shortest(run_of: Callable[[Column], Column], longest: Column) -> Column:
+        runs = F.transform(F.sequence(F.lit(1), F.least(longest, F.lit(min_lines))), run_of)
         return F.get(F.filter(runs, is_window), 0)
 
-    def selection(window: Column, at: Column) -> Column:
-        """The window's lowest line, unless a window before has selected it already."""
-        lowest = F.col("lowest")[at]
-        first = F.greatest(at - min_lines + 1, F.lit(0))
-        is_new = ~F.array_contains(F.slice("lowest", first + 1, at - first), lowest)
-        around = F.filter(F.slice("windows", at + 1, min_lines), lambda w: F.array_min(w) == lowest)
-        return F.when(is_new, F.struct(lowest["hash"].alias("fingerprint"), around.alias("around")))
+    def beginning_at(_: Column, at: Column) -> Column:
+        return shortest(lambda length: F.slice("filled", at + 1, length), F.size("filled") - at)
+
+    def ending_at(_: Column, at: Column) -> Column:
+        """Null if the same window is the one that begins with its first line."""
+        found = shortest(lambda length: F.slice("filled", at + 2 - length, length), at + 1)
+        return bind(found, lambda run: F.when(is_window(F.slice(run, 1, F.array_size(run) - 1)), run))
+
+    def choice(window: Column) -> Column:
+        return F.struct(F.array_min(window).alias("lowest"), window.alias("window"))
+
+    def selection(chosen: Column, at: Column) -> Column:
+        """A selected line with all the windows that chose it, which follow each other."""
+        lowest, nearby = chosen["lowest"], F.slice("choices", at + 1, 2 * min_lines)
+        around = F.filter(nearby, lambda other: other["lowest"] == lowest)["window"]
+        is_first = ~lowest.eqNullSafe(F.get("choices", at - 1)["lowest"])
+        return F.when(is_first, F.struct(lowest["hash"].alias("fingerprint"), around.alias("around")))
 
     filled = F.filter(F.transform("lines", described), lambda line: line["words"] > 0)
+    windows = F.concat(F.transform("filled", beginning_at), F.transform("filled", ending_at))
     return (
         texts.select(*_DOCUMENT, filled.alias("filled"))
-        .select(*_DOCUMENT, F.array_compact(F.transform("filled", window_from)).alias("windows"))
-        .withColumn("lowest", F.transform("windows", lambda window: F.array_min(window)))
-        .select(*_DOCUMENT, F.inline(F.array_compact(F.transform("windows", selection))))
+        .withColumn("choices", F.sort_array(F.transform(F.array_compact(windows), choice)))
+        .select(*_DOCUMENT, F.inline(F.array_compact(F.transform("choices", selection))))
     )
 
 
@@ -128,4 +150,5 @@ def _later_runs(runs: DataFrame) -> DataFrame:
     later = runs.join(earliest, "content").where(F.col("position") > F.col("earliest"))
     numbers = F.explode(F.sequence("position.first", "last")).alias("number")
     lines = later.select("position.doc_id", "position.version", numbers)
-    return materialize_sized(lines.groupBy(*_DOCUMENT).agg(F.collect_set("number").alias("removed")))
+    removed = F.sort_array(F.collect_set("number")).alias("removed")
+    return materialize_sized(lines.groupBy(*_DOCUMENT).agg(removed))
