@@ -23,6 +23,8 @@ WINDOW_LINES = 3
 # A window surges if it holds this share of the text in the page's fullest window.
 SURGE_SHARE = 0.4
 
+_MOSTLY_LINKS = 0.7
+
 # HTML elements by what they do to the text around and inside them.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _PARAGRAPHS = set(
@@ -47,6 +49,7 @@ _LAYOUT_CLASS = re.compile(r"\b(?:has|no|with)[-_]\S*")
 class _Line(NamedTuple):
     text: str = ""
     weight: int = 0
+    region: int = -1
     in_article: bool = False
 
 
@@ -76,7 +79,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract(html: str) -> str:
     """One page's lines from each surge to the next dive.
 
-    If the page marks its article, lines outside count as blank, and any text inside is a surge.
+    If the page marks its article, lines outside count as blank, and any text inside is a surge. So
+    is any text in the same element as the longest line, which a picture may have cut off from it.
     """
     lines = _Stripper().lines_of(html)
     is_marked = any(line.in_article and line.weight for line in lines)
@@ -85,11 +89,13 @@ def extract(html: str) -> str:
     weights = [line.weight for line in lines]
     windows = [sum(weights[at : at + WINDOW_LINES]) for at in range(len(lines))]
     surge = 1 if is_marked else SURGE_SHARE * max(windows)
-    kept = []
+    kept, main_region = [], max(lines, key=lambda line: line.weight).region
     for has_text, run in groupby(range(len(lines)), lambda at: windows[at] > 0):
         starts = list(run)
-        if has_text and max(windows[at] for at in starts) >= surge:
-            kept += lines[starts[0] + len(margin) : starts[-1] + 1]
+        span = lines[starts[0] + len(margin) : starts[-1] + 1]
+        surges = max(windows[at] for at in starts) >= surge
+        if has_text and (surges or any(line.region == main_region for line in span)):
+            kept += span
     return " ".join(line.text for line in kept if line.text)
 
 
@@ -97,6 +103,7 @@ class _Context(NamedTuple):
     """What holds for the text inside an open element."""
 
     tag: str = ""
+    region: int = 0
     is_dropped: bool = False
     in_link: bool = False
     in_article: bool = False
@@ -110,6 +117,8 @@ class _Stripper(HTMLParser):
         self._lines: list[_Line] = []
         self._parts: list[str] = []
         self._linked = 0
+        self._regions = 0
+        self._gap: list[bool] = []
         self._stack = [_Context()]
         self._open: Counter[str] = Counter()
 
@@ -125,15 +134,18 @@ class _Stripper(HTMLParser):
         if tag == outer.tag and tag in ("a", "li", "p"):
             self.handle_endtag(tag)
             outer = self._stack[-1]
+        is_dropped = outer.is_dropped or _is_furniture(tag, attributes, outer.in_article)
         self._border(tag)
         if tag in _VOID:
             return
+        self._regions += 1
         is_article = tag in ("article", "main") or attributes.get("role") in ("article", "main")
         self._open[tag] += 1
         self._stack.append(
             _Context(
                 tag,
-                is_dropped=outer.is_dropped or _is_furniture(tag, attributes, outer.in_article),
+                region=self._regions if tag in _REGIONS or tag == "td" else outer.region,
+                is_dropped=is_dropped,
                 in_link=outer.in_link or (tag == "a" and "href" in attributes),
                 in_article=outer.in_article or is_article,
             )
@@ -153,18 +165,22 @@ class _Stripper(HTMLParser):
             self._linked += len(" ".join(data.split())) if context.in_link else 0
 
     def _border(self, tag: str) -> None:
-        """End the line at the edge of a block. Regions outside an article also leave a blank."""
+        """End the line at the edge of a block, and note whether that is the edge of a region."""
         context = self._stack[-1]
         is_region = tag in _REGIONS or tag in _FURNITURE
         if not context.is_dropped and (is_region or tag in _PARAGRAPHS):
             self._end_line()
-            if is_region and not context.in_article:
-                self._lines.append(_Line())
+            self._gap.append(is_region and not context.in_article)
 
     def _end_line(self) -> None:
+        """Paragraphs follow each other directly. Between regions, every edge is a blank line."""
+        context = self._stack[-1]
         if text := " ".join("".join(self._parts).split()):
-            is_links = self._linked >= 0.7 * len(text) and not self._open["h1"]
-            self._lines.append(_Line(text, 0 if is_links else len(text), self._stack[-1].in_article))
+            is_links = self._linked >= _MOSTLY_LINKS * len(text) and not self._open["h1"]
+            weight = 0 if is_links else len(text)
+            self._lines += [_Line()] * (len(self._gap) if any(self._gap) else 0)
+            self._lines.append(_Line(text, weight, context.region, context.in_article))
+            self._gap = []
         self._parts, self._linked = [], 0
 
 
