@@ -28,8 +28,8 @@ from chalkline.sources import files
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
-# More words in a batch mean fewer repeated folds, and about 40 bytes of memory each.
-WORDS_PER_BATCH = 8_000_000
+# More words in a batch mean fewer repeated folds, and about 100 bytes of memory each.
+WORDS_PER_BATCH = 2_000_000
 
 # Token 0 is this code point. From here on there are a million characters and no surrogates.
 _FIRST_SYMBOL = 0x10000
