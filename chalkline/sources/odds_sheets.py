@@ -1,12 +1,12 @@
 """Read exported season sheets of betting lines into the layout of the ``odds`` table.
 
-Sheets head their lines either "OpenOU" and "CloseOU" or "Open OU" and "Close OU", and need not
-agree on the order of columns. Each format is read in one scan, however many sheets there are.
+Sheets head their lines "OpenOU" and "CloseOU", "Open OU" and "Close OU", or as the table does, and
+need not agree on the order of columns. All sheets of a format are read together.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from chalkline.operators.skew import salted_join
 from chalkline.session import materialize
@@ -16,7 +16,7 @@ from chalkline.sources.schemas import SchemaError, schema_of
 from chalkline.sources.tables import check_key
 
 # The sheets' spaced headers, by the name that the odds table gives them.
-SPACED_HEADERS = {"open_ou": "Open OU", "close_ou": "Close OU"}
+SPACED_HEADERS = {"open_ou": "open ou", "close_ou": "close ou"}
 
 # A sheet needs one header out of each of these groups.
 REQUIRED_HEADERS = [
@@ -24,12 +24,10 @@ REQUIRED_HEADERS = [
     ["game_date"],
     ["home_team"],
     ["away_team"],
-    ["openou", "open ou"],
-    ["closeou", "close ou"],
+    ["openou", "open ou", "open_ou"],
+    ["closeou", "close ou", "close_ou"],
 ]
 
-MAX_CSV_COLUMNS = 64
-
 
 def read_odds_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """All CSV and Parquet sheets under ``folder``; ``source_file`` is the path below it.
@@ -37,36 +35,52 @@ def read_odds_sheets(spark: SparkSession, folder: str) -> DataFrame:
     Every entry needs an ``odds_id`` of its own, rising in order of entry across all sheets.
     """
     root = files.qualified(spark, folder)
-    from_csv, from_parquet = (conform(read(spark, root), "odds") for read in (_csv, _parquet))
+    from_csv, from_parquet = (_as_odds(read(spark, root)) for read in (_csv, _parquet))
     entries = materialize(from_csv.unionByName(from_parquet))
     check_key(entries, ["odds_id"])
     return entries
 
 
-def _sheet_fields() -> dict[str, StructField]:
-    """The odds table's columns that a sheet can hold, by their header in the sheet."""
-    fields = [field for field in schema_of("odds") if field.name != "source_file"]
-    return {SPACED_HEADERS.get(field.name, field.name): field for field in fields}
+def _header_types() -> dict[str, DataType]:
+    """The headers that a sheet can have, lower-cased, and the type of the values under each."""
+    types = {field.name: field.dataType for field in schema_of("odds") if field.name != "source_file"}
+    return types | {spaced: types[name] for name, spaced in SPACED_HEADERS.items()}
+
+
+def _as_odds(sheets: DataFrame) -> DataFrame:
+    lines = {name: F.coalesce(name, spaced) for name, spaced in SPACED_HEADERS.items()}
+    return conform(sheets.withColumns(lines), "odds")
+
+
+def _reader(spark: SparkSession, extension: str) -> DataFrameReader:
+    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*.{extension}")
 
 
 def _scan(spark: SparkSession, root: str, extension: str, schema: StructType) -> DataFrame:
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*.{extension}")
-    sheets = reader.option("escape", '"').schema(schema).load(root, format=extension)
+    reader = _reader(spark, extension).options(escape='"', maxColumns=len(schema) + 1)
+    sheets = reader.schema(schema).load(root, format=extension)
     # The path is percent-encoded, but a plus sign in it is a plus sign and not a space.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return sheets.withColumn("source_file", F.substr(path, F.lit(len(root) + 2)))
 
 
 def _parquet(spark: SparkSession, root: str) -> DataFrame:
-    fields = _sheet_fields()
-    schema = StructType([StructField(header, field.dataType) for header, field in fields.items()])
-    renamed = {header: field.name for header, field in fields.items()}
-    return _scan(spark, root, "parquet", schema).withColumnsRenamed(renamed)
+    """A missing column reads as nulls, so only sheets with an empty one have theirs looked up."""
+    schema = StructType([StructField(*field) for field in _header_types().items()])
+    sheets = _scan(spark, root, "parquet", schema)
+    filled = F.least(*[F.count(F.coalesce(*spellings)) for spellings in REQUIRED_HEADERS])
+    doubtful = sheets.groupBy("source_file").agg(filled.alias("filled")).where("filled = 0")
+    for name, _ in doubtful.toLocalIterator():
+        headers = {header.lower() for header in spark.read.parquet(f"{root}/{name}").columns}
+        if any(headers.isdisjoint(spellings) for spellings in REQUIRED_HEADERS):
+            raise _missing_headers(name)
+    return sheets
 
 
 def _csv(spark: SparkSession, root: str) -> DataFrame:
     """Read cells by position, then name them from their own file's header line."""
-    cells = [f"cell{position}" for position in range(MAX_CSV_COLUMNS + 1)]
+    commas = _reader(spark, "csv").text(root).agg(F.max(F.regexp_count("value", F.lit(","))))
+    cells = [f"cell{position}" for position in range((commas.first()[0] or 0) + 1)]
     lines = _scan(spark, root, "csv", StructType([StructField(c, StringType()) for c in cells]))
     lines = lines.select("source_file", F.array(*cells).alias("cells"))
     lowered = F.transform("cells", lambda cell: F.lower(F.trim(cell)))
@@ -74,24 +88,19 @@ def _csv(spark: SparkSession, root: str) -> DataFrame:
 
     headers = lines.groupBy("source_file").agg(F.max(F.when(is_header, lowered)).alias("header"))
     headers = materialize(headers)
-    _check_headers(headers)
+    present = [F.arrays_overlap("header", F.lit(spellings)) for spellings in REQUIRED_HEADERS]
+    faulty = headers.where(~F.least(*[found.eqNullSafe(True) for found in present])).first()
+    if faulty:
+        raise _missing_headers(faulty.source_file)
 
     def cell_under(header: str) -> Column:
-        return F.get("cells", F.array_position("header", header.lower()).cast("int") - 1)
+        return F.get("cells", F.array_position("header", header).cast("int") - 1).alias(header)
 
     is_blank = F.size(F.array_compact("cells")) == 0
     rows = salted_join(lines.where(~is_header & ~is_blank), headers, ["source_file"])
-    named = [cell_under(header).alias(field.name) for header, field in _sheet_fields().items()]
-    return rows.select("source_file", *named)
+    return rows.select("source_file", *map(cell_under, _header_types()))
 
 
-def _check_headers(headers: DataFrame) -> None:
-    usable = F.get("header", MAX_CSV_COLUMNS).isNull()
-    for spellings in REQUIRED_HEADERS:
-        usable &= F.arrays_overlap("header", F.lit(spellings)).eqNullSafe(True)
-    faulty = headers.where(~usable).first()
-    if faulty:
-        needed = ", ".join(" or ".join(spellings) for spellings in REQUIRED_HEADERS)
-        raise SchemaError(
-            f"{faulty.source_file} needs at most {MAX_CSV_COLUMNS} columns, among them {needed}"
-        )
+def _missing_headers(sheet: str) -> SchemaError:
+    needed = ", ".join(" or ".join(spellings) for spellings in REQUIRED_HEADERS)
+    return SchemaError(f"{sheet} needs the columns {needed}")
