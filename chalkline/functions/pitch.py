@@ -18,6 +18,9 @@ HITS = ["single", "double", "triple", "home_run"]
 NOT_AT_BATS = ["walk", "intent_walk", "hit_by_pitch", "catcher_interf"]
 NOT_AT_BAT_PREFIXES = ["sac_", "caught_stealing", "pickoff"]
 
+# Prefixes of the outcomes that concern a runner, and leave the batter's turn unfinished.
+BASE_RUNNING_PREFIXES = ["caught_stealing", "pickoff", "stolen_base"]
+
 _PITCH_NUMBER_BITS = 32
 
 
@@ -105,6 +108,11 @@ def is_at_bat() -> Column:
     return ~excused
 
 
+def ends_turn() -> Column:
+    """Whether the outcome is the batter's own and not a runner's; null before the last pitch."""
+    return ~F.col("events").rlike(f"^({'|'.join(BASE_RUNNING_PREFIXES)})")
+
+
 def bases_gained() -> Column:
     """1 for a single up to 4 for a home run, 0 for any other outcome."""
     return F.array_position(F.lit(HITS), F.col("events"))

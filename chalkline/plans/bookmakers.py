@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.betting import side_of_line, winnings
-from chalkline.operators.ordering import running
+from chalkline.operators.ordering import latest_per_key, running
 from chalkline.operators.skew import find_hot_keys
 from chalkline.plans.feed import season
 from chalkline.plans.games import final_score
@@ -44,8 +44,9 @@ def bookmaker_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_closing_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every game's best closing offer on the over and on the under, across bookmakers.
 
-    The easier line comes first, then the better price, then the name. With a positive ``middle``,
-    a total between the two lines wins both bets.
+    The easier line comes first, then the better price, then the name. A bookmaker that has betting
+    suspended at the start offers nothing. With a positive ``middle``, a total between the two lines
+    wins both bets.
     """
 
     def best(side: str, difficulty: Column) -> Column:
@@ -53,15 +54,17 @@ def best_closing_offers(spark: SparkSession, data_dir: str) -> DataFrame:
         rank = F.struct(difficulty, -winnings(price), "bookmaker")
         offer = F.struct(
             F.col("bookmaker").alias(f"{side}_bookmaker"),
-            F.col("close").alias(f"{side}_line"),
+            F.col("total_line").alias(f"{side}_line"),
             price,
         )
         return F.min_by(offer, F.when(winnings(price).isNotNull(), rank)).alias(side)
 
+    quotes = read_table(spark, data_dir, "odds_quotes").where("quoted_at < starts_at")
     return (
-        bookmaker_lines(read_table(spark, data_dir, "odds_quotes"))
+        latest_per_key(quotes.drop("starts_at", "received_at"), MARKET, QUOTE_ORDER)
+        .dropna(subset=["total_line"])
         .groupBy("game_pk")
-        .agg(best("over", F.col("close")), best("under", -F.col("close")))
+        .agg(best("over", F.col("total_line")), best("under", -F.col("total_line")))
         .select("game_pk", "over.*", "under.*")
         .withColumn("middle", F.col("under_line") - F.col("over_line"))
     )

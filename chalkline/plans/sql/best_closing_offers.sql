@@ -1,4 +1,12 @@
-WITH offers AS {closing_quotes},
+WITH offers AS (
+    SELECT * FROM {closing_quotes} offer
+    WHERE NOT EXISTS (
+        FROM {distinct_quotes} later
+        WHERE (later.game_pk, later.bookmaker) = (offer.game_pk, offer.bookmaker)
+            AND later.quoted_at < later.starts_at
+            AND (later.quoted_at, later.quote_id) > (offer.quoted_at, offer.quote_id)
+    )
+),
 overs AS (
     SELECT game_pk, bookmaker AS over_bookmaker, total_line AS over_line, over_price
     FROM offers WHERE over_earns IS NOT NULL

@@ -1,10 +1,11 @@
 WITH plays AS (
     SELECT *,
         least(row_number() OVER (
-            PARTITION BY game_pk, pitcher, batter ORDER BY at_bat_number, pitch_number
+            PARTITION BY game_pk, side, batter ORDER BY at_bat_number, pitch_number
         ), 3)::INT AS turn
-    FROM {distinct_pitches} SEMI JOIN {starting_pitchers} USING (game_pk, pitcher)
-    WHERE events IS NOT NULL
+    FROM (SELECT *, pitching_side AS side FROM {distinct_pitches})
+    SEMI JOIN {starting_pitchers} USING (game_pk, side, pitcher)
+    WHERE NOT regexp_matches(events, '^(caught_stealing|pickoff|stolen_base)')
 )
 SELECT season, pitcher, turn, count(*) AS pa, avg((events = 'strikeout')::INT) AS k_rate,
     sum(coalesce(woba_value, 0)) FILTER (woba_denom > 0)

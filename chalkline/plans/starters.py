@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions.numbers import share_where
-from chalkline.functions.pitch import is_strikeout
+from chalkline.functions.pitch import ends_turn, is_strikeout, pitching_side
 from chalkline.operators.ordering import number_rows
 from chalkline.operators.skew import find_hot_keys, salted_join
 from chalkline.operators.trailing import days_before
@@ -59,12 +59,14 @@ def times_through_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per season how starters fare the first, second and third time a batter faces them.
 
     Batters learn and pitchers tire, so a starter who is left in long adds to the total. ``turn`` 3
-    includes any later ones. Only plate appearances that ended against the starter count.
+    includes any later ones. Only plate appearances that the batter finished against the side's
+    starter count.
     """
     pitches = read_pitches(spark, data_dir)
-    plays = completed_plays(pitches.dropna(subset=["events"]), "pitcher", "batter")
-    by_starters = plays.join(find_starters(pitches), ["game_pk", "pitcher"], "left_semi")
-    meeting, order = ["game_pk", "pitcher", "batter"], ["at_bat_number", "pitch_number"]
+    finished = pitches.where(ends_turn()).withColumn("side", pitching_side())
+    plays = completed_plays(finished, "side", "pitcher", "batter")
+    by_starters = plays.join(find_starters(pitches), ["game_pk", "side", "pitcher"], "left_semi")
+    meeting, order = ["game_pk", "side", "batter"], ["at_bat_number", "pitch_number"]
     numbered = number_rows(by_starters, meeting, order, "turn", find_hot_keys(pitches, ["game_pk"]))
     turn = F.least("turn", F.lit(LAST_COUNTED_TURN)).alias("turn")
     return numbered.groupBy("season", "pitcher", turn).agg(
