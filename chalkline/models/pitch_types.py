@@ -24,9 +24,6 @@ log = logging.getLogger(__name__)
 # The traits of a pitch, each with the least spread that a type is assumed to have in it.
 SMALLEST_DEVIATIONS = {"speed": 1.0, "run": 0.1, "rise": 0.1, "spin": 60.0}
 
-# Pitch types are a short list of codes. More than this means that the column holds something else.
-MOST_TYPES = 1_000
-
 TYPE_SCHEMA = """
     game_pk bigint, at_bat_number int, pitch_number int, pitch_type string, predicted_type string
 """
@@ -72,9 +69,7 @@ def fit_pitch_types(training: DataFrame) -> list[PitchType]:
     usable = training.withColumn("run", F.when(F.col("hand_known"), F.col("run")))
     moments = [F.struct(F.avg(name), F.stddev_pop(name)) for name in SMALLEST_DEVIATIONS]
     labelled = usable.dropna(subset=["pitch_type"])
-    found = labelled.groupBy("pitch_type").agg(F.count("*"), *moments).take(MOST_TYPES + 1)
-    if len(found) > MOST_TYPES:
-        raise ValueError(f"pitch_type has more than {MOST_TYPES} different values")
+    found = labelled.groupBy("pitch_type").agg(F.count("*"), *moments).collect()
     types = []
     for name, count, *figures in found:
         traits = {

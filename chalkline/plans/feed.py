@@ -69,13 +69,12 @@ def season() -> Column:
 
 
 def scan_pitches(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    first_day: Day | None = "2017-07-04",
-    last_day: Day | None = "2017-08-04",
+    spark: SparkSession, data_dir: str, *, first_day: Day | None = None, last_day: Day | None = None
 ) -> DataFrame:
-    """Fetch every pitch from one day through another, with the columns that most analyses need."""
+    """Fetch every pitch from one day through another, with the columns that most analyses need.
+
+    An end that is left out is open.
+    """
     return distinct_pitches(read_pitches(spark, data_dir, first_day, last_day), *SCAN_COLUMNS)
 
 
