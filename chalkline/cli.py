@@ -15,6 +15,7 @@ from chalkline.session import build_session
 PREVIEW_ROWS = 20
 
 OPTION_HELP = {
+    "corrected": "build from the stored pitches, with all revisions merged in",
     "day": "only this day, as year-month-day",
     "files_per_batch": "take in at most this many files at a time",
     "first_day": "first day to include, as year-month-day",
@@ -28,14 +29,17 @@ OPTION_HELP = {
     "name_first": "the player's first name",
     "name_last": "the player's surname",
     "per_pitcher": "pitches to show for each pitcher",
+    "player_id": "the player's id in the feed",
     "poll_seconds": "keep running, and look for new files this often",
     "published_since": "take in only what was published on or after this day",
     "require_history": "leave out games in which a starter or a whole lineup has no form",
     "season": "only this season",
     "sheets": "folder of exported sheets to load instead of the odds table",
+    "side": "only the home or the away side",
     "steps": "features to choose",
     "table": "name of the table",
     "team": "only this team, by its code",
+    "ties": "how equally busy batters rank: average or first",
     "warehouse": "folder of the stored tables",
 }
 

@@ -1,7 +1,8 @@
 """Plain SQL statements of what the jobs compute, for reading and for testing on DuckDB.
 
 Each lies in the ``sql`` folder beside its job, under the job's name. They favour the most obvious
-wording over speed, so they are an independent check. ``{name}`` stands for another statement.
+wording over speed, so they are an independent check. ``{name}`` stands for another statement, and
+``{name part=other}`` for one in which, at any depth, ``other`` takes the place of ``part``.
 """
 
 import re
@@ -14,7 +15,13 @@ def has_definition(name: str) -> bool:
     return name in _FILES
 
 
-def definition(name: str) -> str:
+def definition(name: str, **substitutes: str) -> str:
     """The statement for ``name`` over views of the input tables, with its parts filled in."""
-    text = _FILES[name].read_text(encoding="utf-8")
-    return re.sub(r"\{([a-z_]+)\}", lambda part: f"(\n{definition(part[1])})", text)
+
+    def filled(part: re.Match) -> str:
+        inner, *pairs = part[1].split()
+        if inner in substitutes:
+            return f"(\n{definition(substitutes[inner])})"
+        return f"(\n{definition(inner, **substitutes, **dict(pair.split('=') for pair in pairs))})"
+
+    return re.sub(r"\{([a-z_=\s]+)\}", filled, _FILES[name].read_text(encoding="utf-8"))

@@ -31,8 +31,8 @@ from chalkline.plans import (
     rosters,
     starters,
     teams,
+    update,
 )
-from chalkline.sources import warehouse
 from chalkline.streaming import lineups, reactions
 from chalkline.streaming import pitches as live_pitches
 from chalkline.streaming import quotes as live_quotes
@@ -40,7 +40,7 @@ from chalkline.streaming import quotes as live_quotes
 Job = Callable[..., DataFrame]
 
 JOBS_BY_SUBJECT: dict[str, list[Job]] = {
-    "The warehouse": [build.build_all_tables, warehouse.export_table, warehouse.compact_table],
+    "The warehouse": [build.build_all_tables, update.update_all_tables],
     "The pitch feed": [
         feed.scan_pitches,
         feed.scan_team_game,

@@ -1,26 +1,28 @@
-"""Turn the few dates or ids that a job needs into a filter that reaches the file scan."""
+"""Turn the days that a job needs into a filter that reaches the file scan.
 
-from datetime import date
+Only days are brought to the application, and the calendar bounds their number at any scale.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_PUSHED_VALUES = 2_000
+from chalkline.functions.dates import between_days
 
+SEASON = "game_year"
 
-def prune_to(df: DataFrame, wanted: DataFrame, column: str, season: str | None = None) -> DataFrame:
-    """Skip rows whose date or integer ``column`` is absent from ``wanted``, where that is cheap.
 
-    With too many wanted values to list, ``df`` comes back whole, so the caller's join must do the
-    exact selection. For a date, ``season`` names a year column by which ``df`` may be partitioned.
-    """
-    listed = wanted.select(column).dropna().distinct().orderBy(column).take(MAX_PUSHED_VALUES + 1)
-    values = [row[0] for row in listed]
-    if len(values) > MAX_PUSHED_VALUES:
-        return df
-    if not values:
+def on_days_of(df: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``game_date`` occurs in ``wanted``."""
+    days = sorted(row[0] for row in wanted.select("game_date").dropna().distinct().collect())
+    if not days:
         return df.where(F.lit(False))
-    if season:
-        df = df.where(F.col(season).isin({day.year for day in values}))
-    literals = [f"DATE '{v}'" if isinstance(v, date) else f"{v:d}" for v in values]
-    return df.where(f"`{column}` IN ({', '.join(literals)})")
+    if SEASON in df.columns:
+        df = df.where(F.col(SEASON).isin({day.year for day in days}))
+    literals = ", ".join(f"DATE '{day}'" for day in days)
+    return df.where(f"game_date IN ({literals})")
+
+
+def within_span_of(pitches: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The pitches from the earliest ``first_day`` through the latest ``last_day`` of ``ranges``."""
+    first_day, last_day = ranges.agg(F.min("first_day"), F.max("last_day")).first()
+    return pitches.where(between_days(first_day, last_day, SEASON) if first_day else F.lit(False))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.operators.skew import HotKeys, salted_join
+from chalkline.operators.skew import HotKeys, salted_join, thinned_join
 
 RANGE = ["first_day", "last_day"]
 
@@ -17,6 +17,24 @@ def _month_number(column: str) -> Column:
     return F.year(column) * 12 + F.month(column)
 
 
+def _by_month(rows: DataFrame, ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows under their ``_month``, and ranges under every one that they touch."""
+    first, last = map(_month_number, RANGE)
+    months = F.explode(F.sequence(first, F.least(last, first + MONTH_CYCLE - 1)))
+    listed = ranges.where(F.col("first_day") <= F.col("last_day")).withColumn("_month", months)
+    return (
+        rows.withColumn("_month", F.pmod(_month_number("game_date"), MONTH_CYCLE)),
+        listed.withColumn("_month", F.pmod("_month", MONTH_CYCLE)),
+    )
+
+
+def in_months_of(rows: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least one copy of each row that lies in a month which a range of its key touches."""
+    rows, listed = _by_month(rows, ranges)
+    wanted = listed.select(*keys, "_month").distinct()
+    return thinned_join(rows, wanted, [*keys, "_month"], "left_semi").drop("_month")
+
+
 def join_day_ranges(
     rows: DataFrame, ranges: DataFrame, keys: Sequence[str], hot: HotKeys | None = None
 ) -> DataFrame:
@@ -24,13 +42,5 @@ def join_day_ranges(
 
     A range is listed under every month it touches, so it meets only the rows of those months.
     """
-    first, last = map(_month_number, RANGE)
-    months = F.explode(F.sequence(first, F.least(last, first + MONTH_CYCLE - 1)))
-    listed = ranges.where(F.col("first_day") <= F.col("last_day")).withColumn("_month", months)
-    joined = salted_join(
-        rows.withColumn("_month", F.pmod(_month_number("game_date"), MONTH_CYCLE)),
-        listed.withColumn("_month", F.pmod("_month", MONTH_CYCLE)),
-        [*keys, "_month"],
-        hot=hot,
-    )
+    joined = salted_join(*_by_month(rows, ranges), [*keys, "_month"], hot=hot)
     return joined.where(F.col("game_date").between(*map(F.col, RANGE))).drop("_month")

@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 HOT_KEY_SETTING = "spark.chalkline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
-MAX_LISTED_KEYS = 1_000
 SALT = "_salt"
 
+# A hot key also holds more than one of this many equal shares of its table, or of four per shuffle
+# partition if those are more. A smaller key cannot skew a shuffle, and the hot ones stay few.
+FEWEST_SHARES = 1_000
+
 # Gathering keeps only a few numbers of a row, so a task can take this many times the usual rows.
 GATHERING_HEADROOM = 20
 
@@ -33,7 +36,6 @@ class HotKeys:
 
     fingerprint: str
     pieces: Mapping[int, int]
-    complete: bool
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -42,8 +44,6 @@ class HotKeys:
         """Apply ``ordinary`` to the keys proven small and ``hot`` to all others."""
         if not self:
             return ordinary(df)
-        if not self.complete:
-            return hot(df)
         return ordinary(df.where(~self._is_listed())).unionByName(hot(df.where(self._is_listed())))
 
     def thin(self, df: DataFrame) -> DataFrame:
@@ -71,8 +71,7 @@ class HotKeys:
 def find_hot_keys(df: DataFrame, keys: Sequence[str], *, gathering: bool = False) -> HotKeys:
     """Count the rows per key and list the keys above ``spark.chalkline.hotKeyRows``.
 
-    ``gathering`` raises the limit, for work that shrinks the rows before they meet in a task. If
-    there are too many keys to list, the largest are kept for salting and no key counts as small.
+    ``gathering`` raises the limit, for work that shrinks the rows before they meet in a task.
     """
     conf = df.sparkSession.conf
     headroom = GATHERING_HEADROOM if gathering else 1
@@ -81,15 +80,14 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], *, gathering: bool = False
     df = df.select(*keys)
     typed_keys = ", ".join(f"CAST(`{name}` AS {kind})" for name, kind in df.dtypes)
     fingerprint = f"xxhash64({typed_keys})"
-    largest = (
-        df.groupBy(F.expr(fingerprint))
-        .count()
-        .where(F.col("count") > row_limit)
-        .orderBy(F.desc("count"))
-        .take(MAX_LISTED_KEYS + 1)
-    )
-    pieces = {key: min(math.ceil(rows / row_limit), max_pieces) for key, rows in largest}
-    return HotKeys(fingerprint, pieces, complete=len(largest) <= MAX_LISTED_KEYS)
+    shares = max(FEWEST_SHARES, max_pieces)
+    counts = df.rollup(F.expr(fingerprint)).count().where(F.col("count") > row_limit)
+    # The grand total has no key. Fewer keys than there are shares can hold more than one of them.
+    largest = dict(counts.orderBy(F.desc("count")).take(shares + 1))
+    share = largest.pop(None, 0) / shares
+    hot = {key: rows for key, rows in largest.items() if rows > share}
+    pieces = {key: min(math.ceil(rows / row_limit), max_pieces) for key, rows in hot.items()}
+    return HotKeys(fingerprint, pieces)
 
 
 def salted_join(

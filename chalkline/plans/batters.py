@@ -8,19 +8,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.dates import Day, since
+from chalkline.functions.dates import Day, between_days, since
 from chalkline.functions.filters import optional_match
 from chalkline.functions.numbers import has_moved
 from chalkline.functions.pitch import PITCH_KEY, batting_side, team_on
-from chalkline.operators.pruning import prune_to
+from chalkline.operators.pruning import on_days_of
 from chalkline.operators.summaries import summarize
 from chalkline.plans.feed import MEDIAN_XBA, with_xba
 from chalkline.plans.pitch_store import apply_revisions, deciding_revisions
-from chalkline.plans.register import scan_register, store_register
+from chalkline.plans.register import store_register
 from chalkline.plans.rosters import link_stints, scan_batting_stints
 from chalkline.session import materialize
 from chalkline.sources.readers import read_pitches, read_table
-from chalkline.sources.tables import KeyedTable, stored_days
+from chalkline.sources.tables import KeyedTable
 from chalkline.sources.warehouse import Warehouse
 
 BATTER_DAY = ["batter", "game_date"]
@@ -72,16 +72,17 @@ def batter_table(
 
     A traded batter's day appears under every stint, and a batter who cannot be linked to a club is
     left out; see ``player_link_audit`` and ``batter_game_table``. A run replaces its range of days
-    or, without one, the dates on which it finds pitches. All other dates are kept.
+    or, without one, the dates on which it finds pitches. All other dates are kept. The stored
+    register is used with any later releases that have been applied to it.
     """
     store = Warehouse(spark, warehouse)
     pitches = read_pitches(spark, data_dir, first_day, last_day)
     stints = scan_batting_stints(spark, data_dir)
-    register = store_register(store, scan_register(spark, data_dir))
-    table, in_range = stored_batter_table(store), stored_days(first_day, last_day)
+    register = store_register(store, data_dir).read()
+    table, in_range = stored_batter_table(store), between_days(first_day, last_day)
     covered = in_range if first_day or last_day else pitches.select("game_date")
     table.replace_part(build_batter_table(pitches, stints, register), covered)
-    return table.read(in_range)
+    return table.read().where(in_range)
 
 
 def batter_game_table(
@@ -99,9 +100,9 @@ def batter_game_table(
     table = Warehouse(spark, warehouse).keyed_table("batter_games", key, "game_date")
     if season is None:
         return table.replace(rows)
-    in_season = stored_days(f"{season}-01-01", f"{season}-12-31")
+    in_season = between_days(f"{season}-01-01", f"{season}-12-31")
     table.replace_part(rows, in_season)
-    return table.read(in_season)
+    return table.read().where(in_season)
 
 
 def revised_batter_days(pitches: DataFrame, revisions: DataFrame, revised: DataFrame) -> DataFrame:
@@ -116,7 +117,7 @@ def refresh_batter_days(
 ) -> None:
     """Recompute the ``stale`` batter-days from the corrected pitches, deleting any left empty."""
     stale = materialize(stale.distinct())
-    corrected = apply_revisions(prune_to(pitches, stale, "game_date", "game_year"), deciding)
+    corrected = apply_revisions(on_days_of(pitches, stale), deciding)
     days = summarize_batter_days(materialize(corrected.join(stale, BATTER_DAY, "left_semi")))
     table.replace_part(days, stale)
 

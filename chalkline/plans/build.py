@@ -16,9 +16,7 @@ from chalkline.plans.odds import lines_by_game, odds_table, store_odds
 from chalkline.plans.pitch_store import pitch_table
 from chalkline.plans.register import register_table, store_register
 from chalkline.session import local_table
-from chalkline.sources import files
-from chalkline.sources.catalog import CatalogTable
-from chalkline.sources.readers import read_table, table_path
+from chalkline.sources.readers import delivery_of, read_table
 from chalkline.sources.tables import Table, check_key
 from chalkline.sources.warehouse import Warehouse
 
@@ -32,12 +30,13 @@ class Step:
     """One job of the build. ``run`` fills ``table``, and is safe to repeat after a stop."""
 
     job: str
-    table: CatalogTable | Table
+    table: Table
     run: Callable[[], object]
 
 
-def build_phases(store: Warehouse, inputs: dict[str, DataFrame]) -> list[list[Step]]:
+def build_phases(store: Warehouse, data_dir: str) -> list[list[Step]]:
     """The jobs by phase. Those of one phase run side by side, on what earlier phases stored."""
+    inputs = {name: read_table(store.spark, data_dir, name) for name in INPUTS}
     register, pitches, odds = register_table(store), pitch_table(store), odds_table(store)
     batters, features = stored_batter_table(store), feature_table(store)
 
@@ -50,7 +49,7 @@ def build_phases(store: Warehouse, inputs: dict[str, DataFrame]) -> list[list[St
         store_labels(store, settle(scored, lines_by_game(odds.read())), pitches.read())
 
     loads = [
-        Step("register_load", register, lambda: store_register(store, inputs["player_register"])),
+        Step("register_load", register, lambda: store_register(store, data_dir)),
         Step("pitch_store_load", pitches, lambda: pitches.append_new(inputs["pitches"])),
         Step("ingest_odds", odds, lambda: store_odds(store, inputs["odds"])),
     ]
@@ -63,15 +62,37 @@ def build_phases(store: Warehouse, inputs: dict[str, DataFrame]) -> list[list[St
 
 def _finish(store: Warehouse, step: Step, delivery: list[str]) -> int:
     """Run a step unless it has finished for this delivery of the inputs, and count its rows."""
-    record = f"build_progress/{step.job}"
-    if store.has_document(record) and store.load_document(record) == {"inputs": delivery}:
-        log.info("Skipping %s, which has finished", step.job)
-        return step.table.read().count()
-    step.run()
-    rows = check_key(step.table.read(), step.table.key)
-    store.save_document(record, {"inputs": delivery})
-    log.info("Finished %s with %d rows", step.job, rows)
-    return rows
+
+    def run() -> None:
+        step.run()
+        rows = check_key(step.table.read(), step.table.key)
+        store.save_document(f"built/{step.job}", {"rows": rows, "folders": step.table.folders()})
+        log.info("Finished %s with %d rows", step.job, rows)
+
+    if store.once(f"build_{step.job}", delivery, run):
+        return store.load_document(f"built/{step.job}")["rows"]
+    log.info("Skipping %s, which has finished", step.job)
+    return step.table.read().count()
+
+
+def folders_as_built(store: Warehouse, job: str) -> list[str]:
+    """The folders in which the last build left a job's table, before any later change."""
+    return store.load_document(f"built/{job}")["folders"]
+
+
+def run_build(store: Warehouse, data_dir: str) -> list[tuple[str, int]]:
+    """Finish every step for the present delivery, and give each job's row count."""
+    phases, delivery = build_phases(store, data_dir), delivery_of(store.spark, data_dir, *INPUTS)
+    counts = []
+    with ThreadPoolExecutor() as pool:
+        for phase in phases:
+            runs = {}
+            for step in phase:
+                # Wrapped for each step, so that no two threads share Spark's local properties.
+                finish = inheritable_thread_target(store.spark)(_finish)
+                runs[step.job] = pool.submit(finish, store, step, delivery)
+            counts += [(job, run.result()) for job, run in runs.items()]
+    return counts
 
 
 def build_all_tables(
@@ -83,16 +104,5 @@ def build_all_tables(
     once its table's key is checked, and only for the input files it saw: starting the build again
     resumes it, and a new delivery runs it anew.
     """
-    inputs = {name: read_table(spark, data_dir, name) for name in INPUTS}
-    delivery = [files.stamp(spark, table_path(spark, data_dir, name)) for name in INPUTS]
-    store = Warehouse(spark, warehouse)
-    counts = []
-    with ThreadPoolExecutor() as pool:
-        for phase in build_phases(store, inputs):
-            runs = {}
-            for step in phase:
-                # Wrapped for each step, so that no two threads share Spark's local properties.
-                finish = inheritable_thread_target(spark)(_finish)
-                runs[step.job] = pool.submit(finish, store, step, delivery)
-            counts += [(job, run.result()) for job, run in runs.items()]
+    counts = run_build(Warehouse(spark, warehouse), data_dir)
     return local_table(spark, counts, "job string, row_count bigint")

@@ -8,24 +8,36 @@ kind of row from announced lineups instead.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chalkline.functions.dates import Day, between_days, since
-from chalkline.functions.filters import optional_match
+from chalkline.functions.dates import Day, since
 from chalkline.functions.numbers import has_moved
-from chalkline.functions.pitch import SIDES, batting_side, is_late, pitching_side, playing_order
-from chalkline.operators.skew import salted_join, thinned_join
+from chalkline.functions.pitch import (
+    ROLES,
+    SIDES,
+    XBA,
+    batting_side,
+    count_in_block,
+    is_late,
+    pitch_block,
+    pitching_side,
+    playing_order,
+)
+from chalkline.operators.skew import salted_join
 from chalkline.plans.feed import by_role, with_xba
 from chalkline.plans.form import (
     LOOKBACK_DAYS,
     PLAYER,
     attach_form,
+    chosen_games,
+    history_of,
     pitches_in_reach,
     plate_appearances,
     player_history,
 )
 from chalkline.plans.games import GAME_HEADER, SCORES, final_score, find_batters
+from chalkline.plans.pitch_store import choose_pitches
 from chalkline.session import materialize
 from chalkline.sources.readers import read_pitches
-from chalkline.sources.tables import KeyedTable, stored_days
+from chalkline.sources.tables import KeyedTable
 from chalkline.sources.warehouse import Warehouse
 
 TOP_BATTERS = 9
@@ -33,6 +45,11 @@ TOP_BATTERS = 9
 # Tied batters share their average rank, so up to twice as many can make the cut.
 LINEUP_SLOTS = 2 * TOP_BATTERS
 
+# A stored game notes how many distinct pitches it was built from, which shows when more have come.
+PITCH_COUNT = "pitches"
+
+_POST_SCORES = ["post_home_score", "post_away_score"]
+
 
 def feature_names(slots: int = LINEUP_SLOTS) -> list[str]:
     """The feature columns in order: both starters, then the home and the away batters."""
@@ -40,30 +57,51 @@ def feature_names(slots: int = LINEUP_SLOTS) -> list[str]:
     return starters + [f"{side}{slot}" for side in SIDES for slot in range(1, slots + 1)]
 
 
-def list_participants(pitches: DataFrame) -> DataFrame:
-    """Every game's batters and first-inning pitchers, as ``role`` and ``player``.
+def condense(pitches: DataFrame) -> DataFrame:
+    """All that features need of the feed, stored after one scan of it.
+
+    A pitch with an xBA keeps a row. The other pitches of a plate appearance share one, which bears
+    the lowest of their numbers. ``pitches`` counts the distinct pitches that a row stands for.
+    """
+    play = [*GAME_HEADER, "inning", "inning_topbot", "at_bat_number", *ROLES, XBA]
+    contact = F.when(F.isnotnull(XBA), F.col("pitch_number")).alias("contact")
+    plays = pitches.groupBy(*play, pitch_block(), contact).agg(
+        F.min("pitch_number").alias("pitch_number"),
+        count_in_block().alias(PITCH_COUNT),
+        *[F.max(name).alias(name) for name in _POST_SCORES],
+    )
+    return materialize(plays.drop("pitch_block", "contact"))
+
+
+def list_participants(plays: DataFrame) -> DataFrame:
+    """From :func:`condense`, every game's batters and first-inning pitchers.
 
     Each row carries the game's header and the highest scores that its player saw, so a game's whole
-    row can be assembled from these without another pass over the feed.
+    row can be assembled from these alone.
     """
-    bats, scores = F.col("role") == "batter", ["post_home_score", "post_away_score"]
-    situation = ["inning", "inning_topbot", "at_bat_number", "pitch_number", *scores]
+    bats = F.col("role") == "batter"
+    situation = ["inning", "inning_topbot", "at_bat_number", "pitch_number", *_POST_SCORES]
     side = F.when(bats, batting_side()).otherwise(pitching_side()).alias("side")
     return (
-        by_role(pitches, [*GAME_HEADER, *situation])
+        by_role(plays, [*GAME_HEADER, *situation, PITCH_COUNT])
         .where(bats | (F.col("inning") == 1))
         .groupBy(*GAME_HEADER, side, *PLAYER)
-        .agg(F.min(playing_order()).alias("first_pitch"), *[F.max(c).alias(c) for c in scores])
+        .agg(
+            F.min(playing_order()).alias("first_pitch"),
+            F.sum(F.when(bats, F.col(PITCH_COUNT))).alias(PITCH_COUNT),
+            *[F.max(name).alias(name) for name in _POST_SCORES],
+        )
     )
 
 
-def mark_top_batters(form: DataFrame, *lineup: str) -> DataFrame:
+def mark_top_batters(form: DataFrame, *lineup: str, tie_breaker: str | None = None) -> DataFrame:
     """Add ``pa_rank`` and ``is_top`` within each ``lineup``; batters without history are unranked.
 
     With average ranks, two batters tied for ninth both stay (9.5) and three all go (10). The
     window holds one row per batter of one side, however many pitches the game has.
     """
-    busiest_first = Window.partitionBy(*lineup).orderBy(F.desc("window_pa"))
+    order = [F.desc("window_pa"), *filter(None, [tie_breaker])]
+    busiest_first = Window.partitionBy(*lineup).orderBy(*order)
     first_of_tie, last_of_tie = F.rank().over(busiest_first), F.count("*").over(busiest_first)
     pa_rank = F.when(F.col("window_pa") > 0, (first_of_tie + last_of_tie) / 2)
     is_top = F.coalesce(F.col("pa_rank") < TOP_BATTERS + 1, F.lit(False))
@@ -94,39 +132,47 @@ def _history(pitches: DataFrame) -> DataFrame:
     return player_history(pitches, "inning").where(matters)
 
 
-def _assemble(participants: DataFrame, history: DataFrame, lookback_days: int) -> DataFrame:
+def _assemble(
+    participants: DataFrame, history: DataFrame, lookback_days: int, all_played: bool
+) -> DataFrame:
     counts, lineup = plate_appearances(), ["game_pk", "side", "role"]
-    form = attach_form(participants, history, PLAYER, lookback_days, counts, all_played=True)
+    form = attach_form(participants, history, PLAYER, lookback_days, counts, all_played=all_played)
     starts = F.col("first_pitch") == F.min("first_pitch").over(Window.partitionBy(*lineup))
     is_chosen = F.when(F.col("role") == "pitcher", starts).otherwise(F.col("is_top"))
     # The others lose their form but keep their rows, which the header and the score come from.
     chosen = mark_top_batters(form, *lineup).withColumn("xba", F.when(is_chosen, F.col("xba")))
-    games = spread_features(chosen, GAME_HEADER, LINEUP_SLOTS, *final_score())
-    return games.selectExpr(*GAME_HEADER, *feature_names(), *SCORES)
+    totals = [*final_score(), F.sum(PITCH_COUNT).alias(PITCH_COUNT)]
+    games = spread_features(chosen, GAME_HEADER, LINEUP_SLOTS, *totals)
+    return games.selectExpr(*GAME_HEADER, *feature_names(), *SCORES, PITCH_COUNT)
+
 
+def describe_games(
+    plays: DataFrame, history: DataFrame | None = None, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """From :func:`condense`, every game's header, features, final score and count of pitches.
 
-def build_scored_features(pitches: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Every game's header and features, followed by its final score."""
-    return _assemble(list_participants(pitches), _history(pitches), lookback_days)
+    Form comes from the same plays, or from the pitches in ``history`` if that is given.
+    """
+    past = _history(plays if history is None else history)
+    return _assemble(list_participants(plays), past, lookback_days, all_played=history is None)
 
 
 def build_features(pitches: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Every game's header and features."""
-    return build_scored_features(pitches, lookback_days).drop(*SCORES)
+    """Every game's row of the stored features."""
+    return describe_games(condense(pitches), lookback_days=lookback_days).drop(*SCORES)
 
 
-def build_features_of(
-    participants: DataFrame, pitches: DataFrame, lookback_days: int = LOOKBACK_DAYS
+def describe_some_games(
+    participants: DataFrame, history: DataFrame, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """The rows of :func:`build_features` for some games only, given all of their participants.
+    """The rows of :func:`describe_games` for some games only, given all of their participants.
 
     Only those players' pitches, and only those of the weeks before the games, are worked on.
     """
     participants = materialize(participants)
-    history = _history(pitches_in_reach(pitches, participants, lookback_days))
-    players = materialize(participants.select(*PLAYER).distinct())
-    history = thinned_join(history, players, PLAYER, "left_semi")
-    return _assemble(participants, history, lookback_days).drop(*SCORES)
+    recent = _history(pitches_in_reach(history, participants, lookback_days))
+    theirs = materialize(history_of(participants, recent))
+    return _assemble(participants, theirs, lookback_days, all_played=False)
 
 
 def feature_table(store: Warehouse, lookback_days: int = LOOKBACK_DAYS) -> KeyedTable:
@@ -144,27 +190,33 @@ def game_features(
     game_day: Day | None = None,
     lookback_days: int = LOOKBACK_DAYS,
     require_history: bool = False,
+    corrected: bool = False,
 ) -> DataFrame:
     """Build and store one row per game with the recent form of its starters and leading batters.
 
     ``team`` and ``game_day`` choose the games to build, and other stored games are kept. Form
     always draws on a player's whole recent history. Where there is none, the feature is null;
     ``require_history`` shows only the games that have form for both starters and both lineups.
+    ``corrected`` builds from the stored pitches with all revisions merged in.
     """
-    pitches = read_pitches(spark, data_dir)
-    table = feature_table(Warehouse(spark, warehouse), lookback_days)
+    store = Warehouse(spark, warehouse)
+    pitches, history = choose_pitches(store, data_dir, corrected)
+    table, chosen = feature_table(store, lookback_days), chosen_games(team, game_day)
     if team is None and game_day is None:
-        built = table.replace(build_features(pitches, lookback_days))
+        table.replace(describe_games(condense(pitches), history, lookback_days).drop(*SCORES))
     else:
-        plays = optional_match(team, "home_team", "away_team")
-        games = pitches.where(plays & between_days(game_day, game_day, "game_year"))
-        rows = build_features_of(list_participants(games), pitches, lookback_days)
-        chosen = plays & stored_days(game_day, game_day)
-        table.replace_part(rows, chosen)
-        built = table.read(chosen)
+        participants = list_participants(condense(pitches.where(chosen)))
+        rows = describe_some_games(participants, history or pitches, lookback_days)
+        table.replace_part(rows.drop(*SCORES), chosen)
+    built = table.read().where(chosen).drop(PITCH_COUNT)
     return built.dropna(subset=feature_names(slots=1)) if require_history else built
 
 
+def _batters_with_form(pitches: DataFrame, lookback_days: int) -> DataFrame:
+    batters, counts = find_batters(pitches), plate_appearances()
+    return attach_form(batters, with_xba(pitches), ["batter"], lookback_days, counts, all_played=True)
+
+
 def lineup_rank(
     spark: SparkSession, data_dir: str, *, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
@@ -172,9 +224,7 @@ def lineup_rank(
 
     A slot such as ``home3`` is a place by form and not in the batting order.
     """
-    pitches = with_xba(read_pitches(spark, data_dir))
-    batters, counts = find_batters(pitches), plate_appearances()
-    form = attach_form(batters, pitches, ["batter"], lookback_days, counts, all_played=True)
+    form = _batters_with_form(read_pitches(spark, data_dir), lookback_days)
     has_slot = F.col("is_top") & F.isnotnull("xba")
     # Six decimals keep floating-point noise from deciding between equal medians.
     best_first = Window.partitionBy("game_pk", "side").orderBy(
@@ -187,28 +237,50 @@ def lineup_rank(
 
 
 def top_batters(
-    spark: SparkSession, data_dir: str, *, lookback_days: int = LOOKBACK_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lookback_days: int = LOOKBACK_DAYS,
+    ties: str = "average",
 ) -> DataFrame:
-    """List each side's leading batters in every game: the nine busiest of the recent weeks."""
-    ranked = lineup_rank(spark, data_dir, lookback_days=lookback_days)
+    """List each side's leading batters in every game: the nine busiest of the recent weeks.
+
+    Equally busy batters share their ``average`` rank. With ``first``, the lower id goes ahead, so
+    that no side has more than nine.
+    """
+    tie_breakers = {"average": None, "first": "batter"}
+    if ties not in tie_breakers:
+        raise ValueError(f"ties must be average or first, not {ties}.")
+    form = _batters_with_form(read_pitches(spark, data_dir), lookback_days)
+    ranked = mark_top_batters(form, "game_pk", "side", tie_breaker=tie_breakers[ties])
     return ranked.where("is_top").select("game_pk", "side", "batter", "window_pa", "pa_rank")
 
 
-def refresh_features(table: KeyedTable, pitches: DataFrame, arrivals: DataFrame) -> None:
-    """Rebuild the stored games that newly arrived pitches can change; ``pitches`` includes them.
+def rebuild_in_reach(pitches: DataFrame, arrivals: DataFrame, history: DataFrame) -> DataFrame:
+    """The rows of :func:`describe_games` that newly arrived or changed pitches can alter.
 
-    Those are the pitches' own games, and their players' games of the following weeks.
+    Those are the pitches' own games, and their players' games of the following weeks. ``pitches``
+    make up the games and ``history`` their form; both already reflect the arrivals.
     """
     arrived = materialize(by_role(arrivals, ["game_pk", "game_date"]).distinct())
     last_reached = arrived.select(F.date_add("game_date", LOOKBACK_DAYS).alias("game_date"))
-    nearby = materialize(list_participants(pitches_in_reach(pitches, last_reached, LOOKBACK_DAYS)))
+    plays = condense(pitches_in_reach(pitches, last_reached, LOOKBACK_DAYS))
+    nearby = materialize(list_participants(plays))
 
     # A player's set has at most one entry per calendar day.
     days = arrived.groupBy(*PLAYER).agg(F.collect_set("game_date").alias("days"))
     follows = F.exists("days", lambda day: F.datediff("game_date", day).between(1, LOOKBACK_DAYS))
     later = salted_join(nearby, days, PLAYER).where(follows)
     reached = later.select("game_pk").union(arrived.select("game_pk")).distinct()
-    table.merge(build_features_of(nearby.join(reached, "game_pk", "left_semi"), pitches))
+    return describe_some_games(nearby.join(reached, "game_pk", "left_semi"), history)
+
+
+def _outdated_plays(pitches: DataFrame, stored: DataFrame) -> DataFrame:
+    """The plays of the games that are not stored, or were stored with another count of pitches."""
+    plays = condense(pitches)
+    counts = plays.groupBy("game_pk").agg(F.sum(PITCH_COUNT).alias(PITCH_COUNT))
+    outdated = counts.join(stored, ["game_pk", PITCH_COUNT], "left_anti")
+    return salted_join(plays, outdated.select("game_pk"), ["game_pk"], "left_semi")
 
 
 def compare_features(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -217,7 +289,7 @@ def compare_features(before: DataFrame, after: DataFrame) -> DataFrame:
     old = before.select("game_pk", features.alias("old"))
     moved = F.array_contains(F.zip_with("old", features, has_moved), True)
     change = F.when(F.isnull("old"), "inserted").when(moved, "updated").otherwise("same")
-    return after.join(old, "game_pk", "left").withColumn("change", change).drop("old")
+    return after.join(old, "game_pk", "left").withColumn("change", change).drop("old", PITCH_COUNT)
 
 
 def game_features_refresh(
@@ -230,8 +302,9 @@ def game_features_refresh(
     """Take late pitches into the stored features, rebuilding only the games within their reach.
 
     A missing table is first built from the timely pitches, and ``change`` says what the late ones
-    did to each game. A daily run passes ``published_since``: it takes in just the pitches published
-    from that day on, and ``change`` compares with the table as it stood.
+    did to each game. An existing table takes in every game whose count of pitches has changed. A
+    daily run passes ``published_since``: it takes in just the pitches published from that day on,
+    and ``change`` compares with the table as it stood.
     """
     pitches = read_pitches(spark, data_dir)
     table = feature_table(Warehouse(spark, warehouse))
@@ -240,8 +313,8 @@ def game_features_refresh(
     else:
         before, arrivals = build_features(pitches.where(~is_late())), pitches.where(is_late())
         if table.exists():
-            arrivals = arrivals.unionByName(pitches.join(table.read(), "game_pk", "left_anti"))
+            arrivals = _outdated_plays(pitches, table.read())
         else:
             before = table.replace(before)
-    refresh_features(table, pitches, arrivals)
+    table.merge(rebuild_in_reach(pitches, arrivals, pitches).drop(*SCORES))
     return compare_features(before, table.read())

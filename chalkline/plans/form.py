@@ -9,7 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.dates import lookback_bounds
+from chalkline.functions.dates import Day, between_days, lookback_bounds
+from chalkline.functions.filters import optional_match
 from chalkline.functions.pitch import (
     PITCH_KEY,
     SIDES,
@@ -19,11 +20,11 @@ from chalkline.functions.pitch import (
     playing_order,
     team_on,
 )
-from chalkline.operators.pruning import prune_to
+from chalkline.operators.pruning import on_days_of
 from chalkline.operators.skew import find_hot_keys, salted_join, thinned_join
 from chalkline.operators.trailing import LOOKBACK, trailing_distinct, trailing_summary
 from chalkline.plans.feed import MEDIAN_XBA, by_role, distinct_pitches, with_xba
-from chalkline.plans.games import GAME_HEADER, find_starters
+from chalkline.plans.games import GAME_HEADER, find_batters, find_starters
 from chalkline.session import materialize
 from chalkline.sources.readers import read_pitches
 
@@ -45,7 +46,18 @@ def pitches_in_reach(pitches: DataFrame, days: DataFrame, lookback_days: int) ->
     """Narrow the scan to the ``game_date`` values in ``days`` and the look-back before each."""
     reach = F.explode(F.sequence(F.date_sub("game_date", lookback_days), "game_date"))
     wanted = days.select("game_date").distinct().select(reach.alias("game_date"))
-    return prune_to(pitches, wanted, "game_date", season="game_year")
+    return on_days_of(pitches, wanted)
+
+
+def history_of(players: DataFrame, history: DataFrame) -> DataFrame:
+    """The rows of :func:`player_history` that belong to one of ``players``."""
+    wanted = materialize(players.select(*PLAYER).distinct())
+    return thinned_join(history, wanted, PLAYER, "left_semi")
+
+
+def chosen_games(team: str | None, game_day: Day | None) -> Column:
+    """Whether a row's game is one of a team, on a day. Either may be left open."""
+    return optional_match(team, "home_team", "away_team") & between_days(game_day, game_day)
 
 
 def attach_form(
@@ -71,40 +83,59 @@ def attach_form(
 
 
 def pitches_before(pitches: DataFrame, days: DataFrame, role: str, lookback_days: int) -> DataFrame:
-    """For each player and ``game_date`` in ``days``, renamed ``as_of``, their pitches before it.
+    """For each distinct row of ``days``, whose ``game_date`` becomes ``as_of``, the pitches before.
 
     The few wanted days are fanned out over the look-back, not the many pitches. That makes it an
     equi-join on player and date, which never compares a day with a whole career.
     """
-    wanted = days.select(role, F.col("game_date").alias("as_of")).distinct()
+    days = materialize(days.distinct())
+    wanted = days.withColumnRenamed("game_date", "as_of")
     reach = F.sequence(*lookback_bounds("as_of", lookback_days), F.expr("INTERVAL 1 DAY"))
-    details = ["pitch_type", "release_speed", "events", XBA]
-    keys = [role, "game_date"]
-    joined = salted_join(
-        distinct_pitches(pitches, *keys, *details),
-        wanted.withColumn("game_date", F.explode(reach)),
-        keys,
-        hot=find_hot_keys(pitches, keys),
-    )
+    reached = wanted.withColumn("game_date", F.explode(reach))
+    details, keys = ["pitch_type", "release_speed", "events", XBA], [role, "game_date"]
+    recent = pitches_in_reach(pitches, days, lookback_days).select(*PITCH_KEY, *keys, *details)
+    theirs = thinned_join(recent, days.select(role).distinct(), [role], "left_semi").distinct()
+    joined = salted_join(theirs, reached, keys, hot=find_hot_keys(recent, keys))
     days_before = F.datediff("as_of", "game_date").alias("days_before")
-    return joined.select(role, "as_of", *PITCH_KEY, days_before, *details)
+    return joined.select(*wanted.columns, *PITCH_KEY, days_before, *details)
 
 
 def pitcher_lookback(
-    spark: SparkSession, data_dir: str, *, lookback_days: int = LOOKBACK_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    team: str | None = None,
+    game_day: Day | None = None,
+    lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
-    """List, under every day on which a pitcher started, their pitches of the weeks before."""
-    pitches = read_pitches(spark, data_dir)
-    history = pitches_before(pitches, find_starters(pitches), "pitcher", lookback_days)
+    """List, under every day on which a pitcher started, their pitches of the weeks before.
+
+    ``team`` and ``game_day`` choose games, of which both starters are listed.
+    """
+    games = read_pitches(spark, data_dir, game_day, game_day).where(chosen_games(team, game_day))
+    starts = find_starters(games).select("pitcher", "game_date")
+    history = pitches_before(read_pitches(spark, data_dir), starts, "pitcher", lookback_days)
     return history.withColumnRenamed("as_of", "start_date")
 
 
 def batter_lookback(
-    spark: SparkSession, data_dir: str, *, lookback_days: int = LOOKBACK_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    team: str | None = None,
+    game_day: Day | None = None,
+    side: str | None = None,
+    lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
-    """List, under every day on which a batter played, the pitches they saw in the weeks before."""
-    pitches = read_pitches(spark, data_dir)
-    return pitches_before(pitches, pitches, "batter", lookback_days)
+    """List, under every day on which a batter played, the pitches they saw in the weeks before.
+
+    ``team`` and ``game_day`` choose games, and ``side`` their home or away batters. Choose narrowly:
+    over all games, a pitch is listed under each of the later days that look back on it.
+    """
+    games = read_pitches(spark, data_dir, game_day, game_day).where(chosen_games(team, game_day))
+    batters = find_batters(games).where(optional_match(side, "side"))
+    days = batters.select("batter", "game_date", "side")
+    return pitches_before(read_pitches(spark, data_dir), days, "batter", lookback_days)
 
 
 def pitcher_form(

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.betting import label_counts, total_label
 from chalkline.functions.numbers import TOLERANCE
-from chalkline.plans.features import build_scored_features, feature_names
+from chalkline.plans.features import PITCH_COUNT, condense, describe_games, feature_names
 from chalkline.plans.games import GAME_HEADER, score_games
 from chalkline.plans.odds import read_lines
+from chalkline.plans.pitch_store import choose_pitches
 from chalkline.session import local_table
 from chalkline.sources.readers import read_pitches
 from chalkline.sources.tables import KeyedTable, KeyViolation, check_key
@@ -32,7 +33,7 @@ def read_settled_games(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_labelled_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of ``label_totals`` and their prices, computed from the inputs and not stored."""
     lines = read_lines(spark, data_dir)
-    return settle(build_scored_features(read_pitches(spark, data_dir)), lines)
+    return settle(describe_games(condense(read_pitches(spark, data_dir))).drop(PITCH_COUNT), lines)
 
 
 def label_table(store: Warehouse) -> KeyedTable:
@@ -48,22 +49,32 @@ def store_labels(store: Warehouse, labelled: DataFrame, pitches: DataFrame) -> D
         if stored != played:
             raise KeyViolation(f"{played} games were played but {stored} were labelled")
 
-    published = label_table(store).replace(labelled.drop("over_price", "under_price"), check)
-    unlined = published.where(F.isnull("close_ou")).select(*GAME_HEADER)
+    rows = labelled.drop("over_price", "under_price", PITCH_COUNT)
+    published = label_table(store).replace(rows, check)
+    list_unlined_games(store, published)
+    return published
+
+
+def list_unlined_games(store: Warehouse, labelled: DataFrame) -> None:
+    """Store and log which games could not be labelled for want of a closing line."""
+    unlined = labelled.where(F.isnull("close_ou")).select(*GAME_HEADER)
     listed = store.keyed_table("games_without_line", ["game_pk"]).replace(unlined)
     log.info("%d games have no closing line; see games_without_line", listed.count())
-    return published
 
 
-def label_totals(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
+def label_totals(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, corrected: bool = False
+) -> DataFrame:
     """Store every game's features with its score, its lines and whether it went over or under.
 
     This is the table that models learn from. Games without form or without a closing line are
-    kept, and the latter are also listed in ``games_without_line``.
+    kept, and the latter are also listed in ``games_without_line``. ``corrected`` builds from the
+    stored pitches with all revisions merged in.
     """
-    pitches, lines = read_pitches(spark, data_dir), read_lines(spark, data_dir)
-    labelled = settle(build_scored_features(pitches), lines)
-    return store_labels(Warehouse(spark, warehouse), labelled, pitches)
+    store, lines = Warehouse(spark, warehouse), read_lines(spark, data_dir)
+    pitches, history = choose_pitches(store, data_dir, corrected)
+    plays = condense(pitches)
+    return store_labels(store, settle(describe_games(plays, history), lines), plays)
 
 
 def team_totals_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,7 @@ from chalkline.functions.filters import optional_match
 from chalkline.functions.names import split_name
 from chalkline.functions.pitch import PITCH_KEY, XBA
 from chalkline.operators.ordering import number_rows
-from chalkline.operators.pruning import prune_to
 from chalkline.operators.skew import find_hot_keys, salted_join
-from chalkline.plans.feed import distinct_pitches
 from chalkline.plans.players import match_names
 from chalkline.plans.register import scan_register
 from chalkline.session import materialize_sized
@@ -88,9 +86,10 @@ def team_batter_pitches(
     unmatched.replace(matched.where(F.isnull("batter")).drop("batter"))
 
     batters = matched.select("batter", F.col("season").alias("game_year"), "team").distinct()
-    pitches = prune_to(pitches, matched, "batter")
     details = ["game_date", "batter", "pitcher", "pitch_type", "description", "events", XBA]
     keys = ["batter", "game_year"]
-    seen = distinct_pitches(pitches, "game_year", *details)
-    joined = salted_join(seen, batters, keys, hot=find_hot_keys(pitches, keys))
+    hot = find_hot_keys(pitches, keys)
+    narrow = hot.thin(pitches.select(*PITCH_KEY, "game_year", *details))
+    seen = salted_join(narrow, batters.drop("team"), keys, "left_semi", hot).distinct()
+    joined = salted_join(seen, batters, keys, hot=hot)
     return joined.select("team", *PITCH_KEY, *details)

@@ -5,13 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.dates import Day
+from chalkline.functions.dates import Day, between_days
 from chalkline.functions.pitch import PITCH_KEY, XBA
 from chalkline.operators.ordering import latest_per_key
 from chalkline.plans.feed import distinct_pitches
 from chalkline.session import materialize
-from chalkline.sources.readers import read_pitches, read_table
-from chalkline.sources.tables import AppendTable, KeyedTable, stored_days
+from chalkline.sources.readers import delivery_of, read_pitches, read_table
+from chalkline.sources.tables import AppendTable, KeyedTable
 from chalkline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -19,12 +19,44 @@ log = logging.getLogger(__name__)
 REVISED_COLUMNS = ["game_date", "batter", "pitcher", "pitch_type", "events", XBA]
 REVISION_ORDER = ["revised_at", "revision_id"]
 
+# What features and labels need of a pitch and no revision changes. ``played_on`` is the date that
+# the feed first gave. All are null for a pitch that only a revision supplies.
+GAME_COLUMNS = [
+    "played_on",
+    "home_team",
+    "away_team",
+    "inning",
+    "inning_topbot",
+    "post_home_score",
+    "post_away_score",
+]
+
 
 def pitch_table(store: Warehouse) -> AppendTable:
     """The feed as it was first published, with every column that is still in use."""
     return store.append_table("pitches", PITCH_KEY, "game_date")
 
 
+def revised_table(store: Warehouse) -> KeyedTable:
+    """The feed with its corrections, in the columns that the derived tables are made of."""
+    return store.keyed_table("revised_pitches", PITCH_KEY, "game_date")
+
+
+def revision_table(store: Warehouse) -> AppendTable:
+    """The revisions that have been merged."""
+    return store.append_table("merged_revisions", ["revision_id"], "game_pk")
+
+
+def on_record(revised: DataFrame) -> DataFrame:
+    """The revised pitches that have not been withdrawn."""
+    return revised.where(~F.col("withdrawn"))
+
+
+def as_played(revised: DataFrame) -> DataFrame:
+    """The revised pitches that make up games: those that the feed gave, under their first date."""
+    return revised.dropna(subset=["played_on"]).withColumn("game_date", F.col("played_on"))
+
+
 def deciding_revisions(revisions: DataFrame) -> DataFrame:
     """The revision that counts for each pitch: the latest, and of those the highest id."""
     return latest_per_key(revisions, PITCH_KEY, REVISION_ORDER)
@@ -37,15 +69,46 @@ def apply_revisions(pitches: DataFrame, deciding: DataFrame) -> DataFrame:
     return unrevised.unionByName(deciding.where(~F.col("withdrawn")).select(*columns))
 
 
+def load_revisable(table: KeyedTable, pitches: DataFrame) -> None:
+    """Add the pitches that are not stored yet. One whose revision came first stays revised."""
+    unrevised = {
+        "revision_id": F.lit(None).cast("long"),
+        "revised_at": F.lit(None).cast("timestamp_ltz"),
+        "withdrawn": F.lit(False),
+    }
+    dated = pitches.withColumn("played_on", F.col("game_date"))
+    rows = distinct_pitches(dated, *REVISED_COLUMNS, *GAME_COLUMNS).withColumns(unrevised)
+    if table.exists():
+        stored, from_feed = table.read(), F.isnotnull("played_on")
+        new = materialize(rows.join(stored.where(from_feed), PITCH_KEY, "left_anti"))
+        awaited = stored.where(~from_feed).drop(*GAME_COLUMNS)
+        completed = awaited.join(new.select(*PITCH_KEY, *GAME_COLUMNS), PITCH_KEY)
+        rows = new.join(awaited, PITCH_KEY, "left_anti").unionByName(completed)
+    table.merge(rows)
+
+
+def _stored_versions(table: KeyedTable, revisions: DataFrame) -> DataFrame:
+    """The stored rows of the revised pitches.
+
+    Most lie under the date that their revision gives. The other partitions are searched only if
+    some revision moves its pitch or adds one.
+    """
+    found = materialize(table.near(revisions).join(revisions, PITCH_KEY, "left_semi"))
+    elsewhere = materialize(revisions.select(*PITCH_KEY).join(found, PITCH_KEY, "left_anti"))
+    return found if elsewhere.isEmpty() else found.unionByName(table.matching(elsewhere))
+
+
 def merge_revisions(table: KeyedTable, revisions: DataFrame) -> dict[str, int]:
     """Merge the revisions that are newer than what is stored, and count what they did.
 
     A withdrawn pitch stays in the table as a marked row. That is how an older revision that arrives
     later is known to be out of date, so the order of arrival never matters.
     """
-    deciding = deciding_revisions(revisions)
-    stored = table.matching(revisions.select(*PITCH_KEY)).select(
+    deciding = materialize(deciding_revisions(revisions))
+    stored = _stored_versions(table, deciding).select(
         *PITCH_KEY,
+        *GAME_COLUMNS,
+        F.col("game_date").alias("stored_date"),
         F.struct(*REVISION_ORDER).alias("stored_order"),
         (~F.col("withdrawn")).alias("was_live"),
     )
@@ -58,11 +121,39 @@ def merge_revisions(table: KeyedTable, revisions: DataFrame) -> dict[str, int]:
         F.count_if(was_live & is_live).alias("updated"),
         F.count_if(was_live & ~is_live).alias("deleted"),
     ).first()
-    table.merge(newer.drop("stored_order", "was_live"))
+    outdated = newer.select(*PITCH_KEY, F.coalesce("stored_date", "game_date").alias("game_date"))
+    table.replace_part(newer.drop("stored_date", "stored_order", "was_live"), outdated)
     log.info("Revisions inserted %d pitches, updated %d and deleted %d", *counts)
     return counts.asDict()
 
 
+def store_revised_pitches(store: Warehouse, data_dir: str) -> DataFrame:
+    """Bring the revised pitches up to date, and return those on record.
+
+    The feed is read only if it has been delivered anew, and a revision is merged only once.
+    """
+    spark, table = store.spark, revised_table(store)
+    pitches, revisions = read_pitches(spark, data_dir), read_table(spark, data_dir, "pitch_revisions")
+    delivery = delivery_of(spark, data_dir, "pitches")
+    store.once("revised_pitches", delivery, lambda: load_revisable(table, pitches))
+    merged = revision_table(store)
+    if merged.exists():
+        revisions = materialize(revisions.join(merged.near(revisions), "revision_id", "left_anti"))
+    merge_revisions(table, revisions)
+    merged.append_new(revisions)
+    return on_record(table.read())
+
+
+def choose_pitches(
+    store: Warehouse, data_dir: str, corrected: bool
+) -> tuple[DataFrame, DataFrame | None]:
+    """The pitches that make up games and, if ``corrected`` makes them differ, those of histories."""
+    if not corrected:
+        return read_pitches(store.spark, data_dir), None
+    revised = store_revised_pitches(store, data_dir)
+    return as_played(revised), revised
+
+
 def pitch_store_load(
     spark: SparkSession,
     data_dir: str,
@@ -74,7 +165,7 @@ def pitch_store_load(
     """Store each pitch of the feed once, without deprecated columns, and read the range back."""
     table = pitch_table(Warehouse(spark, warehouse))
     table.append_new(read_pitches(spark, data_dir, first_day, last_day))
-    return table.read(stored_days(first_day, last_day))
+    return table.read().where(between_days(first_day, last_day))
 
 
 def pitch_store_upsert(
@@ -82,18 +173,8 @@ def pitch_store_upsert(
 ) -> DataFrame:
     """Store the pitches and merge in the feed's corrections: changes, additions and withdrawals.
 
-    Only the corrected pitches are written again. ``revision_id`` names the revision in force.
+    Only the partitions that hold corrected pitches are written again. ``revision_id`` names the
+    revision in force.
     """
-    revisions = read_table(spark, data_dir, "pitch_revisions")
-    unrevised = {
-        "revision_id": F.lit(None).cast("long"),
-        "revised_at": F.lit(None).cast("timestamp_ltz"),
-        "withdrawn": F.lit(False),
-    }
-    pitches = distinct_pitches(read_pitches(spark, data_dir), *REVISED_COLUMNS)
-    table = Warehouse(spark, warehouse).keyed_table("revised_pitches", PITCH_KEY, "game_date")
-    if table.exists():
-        pitches = pitches.join(table.read(), PITCH_KEY, "left_anti")
-    table.merge(pitches.withColumns(unrevised))
-    merge_revisions(table, revisions)
-    return table.read().where(~F.col("withdrawn")).drop("revised_at", "withdrawn")
+    revised = store_revised_pitches(Warehouse(spark, warehouse), data_dir)
+    return revised.select(*PITCH_KEY, *REVISED_COLUMNS, "revision_id")

@@ -7,6 +7,7 @@ from chalkline.functions.names import NAME_KEY, is_known_id, name_key, split_nam
 from chalkline.operators.components import connected_components
 from chalkline.operators.skew import HotKeys, find_hot_keys, salted_join
 from chalkline.plans.register import scan_register
+from chalkline.session import local_table
 from chalkline.sources.readers import read_table
 
 ID_COLUMNS = ["key_mlbam", "key_retro", "key_bbref", "key_fangraphs"]
@@ -38,13 +39,25 @@ def match_names(people: DataFrame, register: DataFrame, role: str) -> DataFrame:
     return _join_by_name(people, ids, _crowded_names(register))
 
 
-def lookup_player_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_player_ids(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    name_last: str | None = None,
+    name_first: str | None = None,
+) -> DataFrame:
     """Look up all four ids for every requested name, with a row for each namesake.
 
-    A name that matches nobody keeps one row, with ``matches`` 0. Ids are shown as the raw register
-    has them, placeholders included.
+    Give one name, or none to serve all of ``player_requests``. A name that matches nobody keeps one
+    row, with ``matches`` 0. Ids are shown as the raw register has them, placeholders included.
     """
-    requests = read_table(spark, data_dir, "player_requests")
+    if name_last and name_first:
+        columns = "request_id bigint, name_last string, name_first string"
+        requests = local_table(spark, [(0, name_last, name_first)], columns)
+    elif name_last or name_first:
+        raise ValueError("One lookup needs both name_last and name_first.")
+    else:
+        requests = read_table(spark, data_dir, "player_requests")
     register = scan_register(spark, data_dir)
     crowded = _crowded_names(register)
     records = register.select(*name_key(), *ID_COLUMNS).dropna(subset=NAME_KEY).distinct()

@@ -9,6 +9,7 @@ from chalkline.plans.form import (
     LOOKBACK_DAYS,
     PLAYER,
     attach_form,
+    history_of,
     pitches_in_reach,
     player_history,
 )
@@ -40,7 +41,8 @@ def announced_form(cards: DataFrame, pitches: DataFrame) -> DataFrame:
     named = cards.dropna(subset=["slot", "player"])
     players = materialize(named.select("game_pk", "side", "game_date", "player", role).distinct())
     history = player_history(pitches_in_reach(pitches, players, LOOKBACK_DAYS))
-    return attach_form(players, history.dropna(subset=["xba"]), PLAYER, LOOKBACK_DAYS)
+    contact = history_of(players, history.dropna(subset=["xba"]))
+    return attach_form(players, contact, PLAYER, LOOKBACK_DAYS)
 
 
 def build_pregame_features(cards: DataFrame, pitches: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """The player register: the crosswalk between four id systems, stored under the feed's id.
 
 Parquet cannot enforce a primary key, so these jobs do. Records that dispute a key are set aside in
-a quarantine table instead of being guessed at.
+a quarantine table instead of being guessed at. Later releases go into the same table that the other
+jobs read.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,9 +16,7 @@ from pyspark.sql import functions as F
 from chalkline.functions.names import UNKNOWN_ID, is_known_id
 from chalkline.operators.skew import thinned_join
 from chalkline.session import materialize
-from chalkline.sources.catalog import CatalogTable
-from chalkline.sources.readers import read_table
-from chalkline.sources.schemas import schema_of
+from chalkline.sources.readers import delivery_of, read_table
 from chalkline.sources.tables import KeyedTable
 from chalkline.sources.warehouse import Warehouse
 
@@ -24,6 +24,10 @@ log = logging.getLogger(__name__)
 
 KEY = ["key_mlbam"]
 
+# What the stored register notes beside each record: the release that brought the player, how many
+# different records they have had in a row, and the release behind the newest.
+HISTORY = ["added_on", "versions", "changed_on"]
+
 
 @dataclass(frozen=True)
 class Release:
@@ -53,50 +57,44 @@ def keyed_records(register: DataFrame) -> DataFrame:
     return _claims(register, KEY).where("undisputed").select("record.*")
 
 
-def _screen(register: DataFrame, quarantine: KeyedTable) -> DataFrame:
-    """Put the records that dispute the quarantine's key in it, and return the others."""
-    claims = materialize(_claims(register, quarantine.key))
-    disputed = claims.where(~F.col("undisputed")).select(*quarantine.key)
-    rejected = thinned_join(_usable(register), disputed, quarantine.key, "left_semi")
-    quarantine.replace(rejected.distinct())
-    return claims.where("undisputed").select("record.*")
+def _screen(register: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The valid records, and the distinct ones that dispute their ``keys``."""
+    claims = materialize(_claims(register, keys))
+    disputed = claims.where(~F.col("undisputed")).select(*keys)
+    rejected = thinned_join(_usable(register), disputed, keys, "left_semi").distinct()
+    return claims.where("undisputed").select("record.*"), rejected
 
 
-def screen_register(store: Warehouse, register: DataFrame) -> DataFrame:
-    """The register's valid records; the disputed ones go to ``register_quarantine``."""
-    return _screen(register, store.keyed_table("register_quarantine", KEY))
+def register_table(store: Warehouse, name: str = "register") -> KeyedTable:
+    return store.keyed_table(name, KEY)
 
 
-def screen_releases(store: Warehouse, updates: DataFrame) -> list[Release]:
-    """Screen every release by itself, in one pass, and return them oldest first."""
-    quarantine = store.keyed_table("release_quarantine", [*KEY, "released_on"])
-    valid = _screen(updates, quarantine)
-    accepted, rejected = (
-        dict(rows.groupBy("released_on").count().collect()) for rows in (valid, quarantine.read())
-    )
-    return [
-        Release(
-            day,
-            valid.where(F.col("released_on") == day).drop("released_on"),
-            accepted.get(day, 0),
-            rejected.get(day, 0),
-        )
-        for day in sorted(accepted | rejected)
-    ]
+def store_register(store: Warehouse, data_dir: str, name: str = "register") -> KeyedTable:
+    """Add the raw register's valid records to the stored one, once for each delivery of it."""
+    table = register_table(store, name)
 
+    def load() -> None:
+        valid, rejected = _screen(scan_register(store.spark, data_dir), KEY)
+        store.keyed_table("register_quarantine", KEY).replace(rejected)
+        table.merge(_newcomers(table, valid, None))
 
-def register_table(store: Warehouse, name: str = "register") -> CatalogTable:
-    """The stored register, created empty if need be."""
-    return store.catalog_table(name, schema_of("player_register"), KEY)
+    store.once(f"{name}_records", delivery_of(store.spark, data_dir, "player_register"), load)
+    return table
 
 
-def store_register(store: Warehouse, register: DataFrame, name: str = "register") -> DataFrame:
-    """Add the raw register's valid records to the stored one, and read it back."""
-    table = register_table(store, name)
-    table.append_new(screen_register(store, register))
-    stored = table.read()
-    log.info("%s holds %d players", table.name, stored.count())
-    return stored
+def _newcomers(table: KeyedTable, records: DataFrame, released_on: date | None) -> DataFrame:
+    day = F.lit(released_on).cast("date")
+    new = records.join(table.read(), KEY, "left_anti") if table.exists() else records
+    return new.select(*records.columns).withColumns(dict(zip(HISTORY, [day, F.lit(1), day])))
+
+
+def append_release(table: KeyedTable, release: Release) -> None:
+    """Insert a release's new players, in one atomic write."""
+    new = materialize(_newcomers(table, release.records, release.released_on))
+    added = new.count()
+    table.merge(new)
+    counts = added, release.accepted - added, release.rejected
+    log.info("Release %s: %d added, %d skipped, %d rejected", release.released_on, *counts)
 
 
 def merge_release(table: KeyedTable, release: Release) -> None:
@@ -105,13 +103,48 @@ def merge_release(table: KeyedTable, release: Release) -> None:
     A record gives way only to a release newer than its last change, so replaying is harmless.
     """
     record, day = F.struct(*release.records.columns), F.lit(release.released_on)
-    stored = table.read().select(*KEY, record.alias("stored"), "versions", "changed_on")
+    stored = table.read().select(*KEY, record.alias("stored"), *HISTORY)
     is_newer = F.isnull("changed_on") | (F.col("changed_on") < day)
     changed = release.records.join(stored, KEY, "left").where(
         is_newer & ~record.eqNullSafe(F.col("stored"))
     )
-    stamps = {"versions": F.zeroifnull("versions") + 1, "changed_on": day}
+    added_on = F.when(F.isnull("stored"), day).otherwise(F.col("added_on"))
+    stamps = dict(zip(HISTORY, [added_on, F.zeroifnull("versions") + 1, day]))
     table.merge(changed.withColumns(stamps).drop("stored"))
+    counts = release.accepted, release.rejected
+    log.info("Release %s: %d records merged, %d rejected", release.released_on, *counts)
+
+
+def apply_releases(
+    store: Warehouse,
+    data_dir: str,
+    apply: Callable[[KeyedTable, Release], None],
+    verb: str,
+    name: str = "register",
+) -> None:
+    """Screen each new release by itself and ``apply`` it to the stored register, oldest first.
+
+    Releases are recorded with their size under ``verb``, and skipped unless they have grown.
+    """
+    updates = read_table(store.spark, data_dir, "register_updates")
+    table, record = store_register(store, data_dir, name), f"progress/{name}_{verb}_releases"
+    done = store.load_document(record) if store.has_document(record) else {}
+    sizes = dict(updates.groupBy("released_on").count().collect())
+    days = sorted(day for day, size in sizes.items() if done.get(str(day)) != size)
+    if not days:
+        return
+    is_due, keys = F.col("released_on").isin(days), [*KEY, "released_on"]
+    valid, disputed = _screen(updates.where(is_due), keys)
+    quarantine = store.keyed_table("release_quarantine", keys)
+    quarantine.replace_part(disputed, is_due)
+    accepted, rejected = (
+        dict(rows.groupBy("released_on").count().collect()) for rows in (valid, quarantine.read())
+    )
+    for day in days:
+        records = valid.where(F.col("released_on") == day).drop("released_on")
+        apply(table, Release(day, records, accepted.get(day, 0), rejected.get(day, 0)))
+        done[str(day)] = sizes[day]
+        store.save_document(record, done)
 
 
 def scan_register(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,41 +165,27 @@ def register_load(
     ``table`` may name its namespace, as in ``players.register``. Ids that are already stored are
     skipped, so a rerun changes nothing and a stopped run can simply be started again.
     """
-    return store_register(Warehouse(spark, warehouse), scan_register(spark, data_dir), table)
+    store = Warehouse(spark, warehouse)
+    store_register(store, data_dir, table)
+    stored = store.read(table).drop(*HISTORY)
+    log.info("%s holds %d players", table, stored.count())
+    return stored
 
 
 def register_append(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    warehouse: str | None = None,
-    table: str = "register_first_seen",
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, table: str = "register"
 ) -> DataFrame:
     """Grow the register by each later release's new players; a stored player never changes.
 
     ``added_on`` is the release that brought the row, and null for the initial register.
     """
     store = Warehouse(spark, warehouse)
-    updates = read_table(spark, data_dir, "register_updates")
-    initial = screen_register(store, scan_register(spark, data_dir))
-    initial = initial.withColumn("added_on", F.lit(None).cast("date"))
-    target = store.catalog_table(table, initial.schema, KEY)
-    target.append_new(initial)
-
-    releases = screen_releases(store, updates)
-    for release in releases:
-        target.append_new(release.records.withColumn("added_on", F.lit(release.released_on)))
-
-    added_by_release = dict(target.read().groupBy("added_on").count().collect())
-    for release in releases:
-        added = added_by_release.get(release.released_on, 0)
-        counts = added, release.accepted - added, release.rejected
-        log.info("Release %s: %d added, %d skipped, %d rejected", release.released_on, *counts)
-    return target.read()
+    apply_releases(store, data_dir, append_release, "appended", table)
+    return store.read(table).drop("versions", "changed_on")
 
 
 def register_upsert(
-    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, table: str = "register"
 ) -> DataFrame:
     """Keep the register current: each later release adds new players and replaces changed ones.
 
@@ -174,14 +193,5 @@ def register_upsert(
     release behind the newest. Nobody is ever deleted.
     """
     store = Warehouse(spark, warehouse)
-    updates = read_table(spark, data_dir, "register_updates")
-    table = store.keyed_table("register_current", KEY)
-    if not table.exists():
-        initial = screen_register(store, scan_register(spark, data_dir))
-        stamps = {"versions": F.lit(1), "changed_on": F.lit(None).cast("date")}
-        table.replace(initial.withColumns(stamps))
-    for release in screen_releases(store, updates):
-        merge_release(table, release)
-        counts = release.accepted, release.rejected
-        log.info("Release %s: %d records merged, %d rejected", release.released_on, *counts)
-    return table.read()
+    apply_releases(store, data_dir, merge_release, "merged", table)
+    return store.read(table).drop("added_on")

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.dates import parse_day
+from chalkline.functions.dates import Day, parse_day
 from chalkline.functions.pitch import PITCH_KEY
-from chalkline.operators.pruning import prune_to
-from chalkline.operators.ranges import RANGE, join_day_ranges
+from chalkline.operators.pruning import within_span_of
+from chalkline.operators.ranges import RANGE, in_months_of, join_day_ranges
 from chalkline.operators.skew import find_hot_keys, salted_join
 from chalkline.plans.feed import SCAN_COLUMNS, distinct_pitches
 from chalkline.plans.matchups import PAIR, summarize_strikeouts, tally_events, with_event_rates
@@ -38,13 +38,19 @@ def resolve_requests(
     return checked.where(F.isnull("problem")).select("request_id", role, *RANGE)
 
 
+def _requested(pitches: DataFrame, requests: DataFrame, role: str, columns: list[str]) -> DataFrame:
+    """The pitches of the requested players and months, fetched in one scan of the requested days."""
+    dated = within_span_of(pitches, requests).select(*PITCH_KEY, *columns)
+    return materialize(in_months_of(dated, requests, [role]))
+
+
 def report_matchups(requests: DataFrame, pitches: DataFrame) -> DataFrame:
     """The matchup report for resolved requests.
 
     Pitches are tallied per day before they meet any range, and a range that several requests share
     is worked out once.
     """
-    pitches = prune_to(pitches, requests, "pitcher")
+    pitches = _requested(pitches, requests, "pitcher", ["game_date", *PAIR, "events"])
     hot = find_hot_keys(pitches, ["pitcher"])
     span = ["pitcher", *RANGE]
     daily = tally_events(pitches, "game_date")
@@ -94,20 +100,50 @@ def pitcher_matchup_report(
     return report_matchups(served, pitches)
 
 
-def _fetch_requested(spark: SparkSession, data_dir: str, store: Warehouse, role: str) -> DataFrame:
+def _fetch(
+    store: Warehouse, data_dir: str, role: str, player_id: int | None, days: list[Day | None]
+) -> DataFrame:
+    spark = store.spark
+    pitches = read_pitches(spark, data_dir, *days)
+    if player_id is not None:
+        fetched = distinct_pitches(pitches.where(F.col(role) == player_id), *SCAN_COLUMNS)
+        return fetched.select(F.lit(0).cast("long").alias("request_id"), "*")
+    if any(days):
+        raise ValueError("first_day and last_day go with a player_id.")
     requests = read_table(spark, data_dir, "player_requests")
     served = resolve_requests(store, requests, scan_register(spark, data_dir), role)
-    pitches = prune_to(read_pitches(spark, data_dir), served, role)
-    hot = find_hot_keys(pitches, [role])
-    fetched = join_day_ranges(distinct_pitches(pitches, *SCAN_COLUMNS), served, [role], hot)
+    pitches = _requested(pitches, served, role, SCAN_COLUMNS)
+    fetched = join_day_ranges(pitches.distinct(), served, [role], find_hot_keys(pitches, [role]))
     return fetched.select("request_id", *PITCH_KEY, *SCAN_COLUMNS)
 
 
-def scan_pitcher(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
-    """Fetch, for every request about a pitcher, the pitches they threw in its range of days."""
-    return _fetch_requested(spark, data_dir, Warehouse(spark, warehouse), "pitcher")
+def scan_pitcher(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    player_id: int | None = None,
+    first_day: Day | None = None,
+    last_day: Day | None = None,
+) -> DataFrame:
+    """Fetch the pitches that a pitcher threw in a range of days.
 
+    Give a feed id, with or without days, or nothing to serve all of ``player_requests``.
+    """
+    return _fetch(Warehouse(spark, warehouse), data_dir, "pitcher", player_id, [first_day, last_day])
 
-def scan_batter(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
-    """Fetch, for every request about a batter, the pitches they saw in its range of days."""
-    return _fetch_requested(spark, data_dir, Warehouse(spark, warehouse), "batter")
+
+def scan_batter(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    player_id: int | None = None,
+    first_day: Day | None = None,
+    last_day: Day | None = None,
+) -> DataFrame:
+    """Fetch the pitches that a batter saw in a range of days.
+
+    Give a feed id, with or without days, or nothing to serve all of ``player_requests``.
+    """
+    return _fetch(Warehouse(spark, warehouse), data_dir, "batter", player_id, [first_day, last_day])

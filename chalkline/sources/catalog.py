@@ -1,53 +1,48 @@
-"""Tables that are published in Spark's catalog under a primary key, for anyone's SQL to use."""
+"""Names in Spark's catalog for folders that are completely written, for anyone's SQL to use.
 
-from collections.abc import Sequence
+A name is ``namespace.table``. One statement moves it to new folders, so no reader sees a mixture.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from os.path import commonprefix
+
+from pyspark.sql import SparkSession
 
 from chalkline.sources import files
 
 
-def _location(spark: SparkSession, folder: str | None) -> str:
+def namespace_folder(spark: SparkSession, name: str, preferred: str | None = None) -> str:
+    """Create the namespace of a table if it is absent, and tell where it lies."""
+    namespace = name.rpartition(".")[0]
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(?) {_location(preferred)}", [namespace])
+    facts = spark.sql("DESCRIBE NAMESPACE IDENTIFIER(?)", [namespace]).collect()
+    return files.qualified(spark, dict(facts)["Location"])
+
+
+def publish_table(spark: SparkSession, name: str, columns: str, folder: str) -> None:
+    """Make ``name`` an external Parquet table over one folder."""
+    table, location = "IDENTIFIER(?)", _location(folder)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {location}", [name])
+    spark.sql(f"ALTER TABLE {table} SET {location}", [name])
+
+
+def publish_view(spark: SparkSession, name: str, columns: str, folders: list[str]) -> None:
+    """Make ``name`` a view of all rows in several Parquet folders."""
+    if folders:
+        parent = commonprefix(folders).rpartition("/")[0]
+        pattern = ",".join(folder.removeprefix(f"{parent}/") for folder in folders)
+        rows = f"parquet.{_quoted(f'{parent}/{{{pattern}}}')}"
+    else:
+        rows = f"inline(CAST(array() AS ARRAY<STRUCT<{columns}>>))"
+    view = ".".join(map(_quoted, name.split(".")))
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {rows}")
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"
+
+
+def _location(folder: str | None) -> str:
     """A ``LOCATION`` clause, which unlike a name cannot be passed as a parameter."""
     if folder is None:
         return ""
-    files.make_folder(spark, folder)
     return "LOCATION '" + folder.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-class CatalogTable:
-    """A Parquet table named ``namespace.table``. Both are created if they are absent.
-
-    With a ``path``, the files lie there and are found again by a session whose catalog has
-    forgotten them. Without one, the catalog chooses the place.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        name: str,
-        schema: StructType,
-        key: Sequence[str],
-        path: str | None = None,
-    ):
-        self.spark = spark
-        self.name = name
-        self.key = list(key)
-        namespace, parent = name.rpartition(".")[0], path and path.rpartition("/")[0]
-        spark.sql(
-            f"CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(?) {_location(spark, parent)}", [namespace]
-        )
-        definition = f"({schema.toNullable().toDDL()}) USING parquet {_location(spark, path)}"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) {definition}", [name])
-
-    def read(self) -> DataFrame:
-        """The table as it is now, also if another application has added to it."""
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
-
-    def append_new(self, rows: DataFrame) -> None:
-        """Append by column name those of ``rows``, one per key, whose key is not stored yet."""
-        stored = self.read()
-        new = rows.join(stored.select(*self.key), self.key, "left_anti")
-        new.select(*stored.columns).write.insertInto(self.name)

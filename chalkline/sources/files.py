@@ -1,5 +1,6 @@
 """Folders and small text files on whatever file system a path names. Nothing here deletes."""
 
+import json
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -28,11 +29,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(located) and system.getFileStatus(located).isDirectory()
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    system, located = _locate(spark, path)
-    system.mkdirs(located)
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder does not exist."""
     system, located = _locate(spark, folder)
@@ -41,12 +37,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(located))
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in all files at ``path``."""
-    system, located = _locate(spark, path)
-    return system.getContentSummary(located).getLength()
-
-
 def stamp(spark: SparkSession, path: str) -> str:
     """Text that changes when files at ``path`` are added, removed or delivered anew."""
     system, located = _locate(spark, path)
@@ -77,3 +67,26 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def save_document(spark: SparkSession, folder: str, document: dict) -> None:
+    """Store a small JSON document as the next numbered version in ``folder``."""
+    versions = _document_versions(spark, folder)
+    number = int(versions[-1].removesuffix(".json")) + 1 if versions else 1
+    write_text(spark, f"{folder}/{number:08d}.json", json.dumps(document))
+
+
+def has_document(spark: SparkSession, folder: str) -> bool:
+    return bool(_document_versions(spark, folder))
+
+
+def load_document(spark: SparkSession, folder: str) -> dict:
+    """The newest version of a document."""
+    versions = _document_versions(spark, folder)
+    if not versions:
+        raise FileNotFoundError(f"Nothing has been saved at {folder}")
+    return json.loads(read_text(spark, f"{folder}/{versions[-1]}"))
+
+
+def _document_versions(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in list_names(spark, folder) if name.endswith(".json")]

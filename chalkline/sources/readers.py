@@ -11,8 +11,8 @@ from chalkline.functions.dates import Day, between_days
 from chalkline.sources import files
 from chalkline.sources.schemas import check_schema, is_deprecated, schema_of
 
-# Play descriptions hold quotes and line breaks, written the way spreadsheets write them.
-_CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
+# Quotes are written the way spreadsheets write them.
+_CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
 
 # A backlog is taken in pieces of this size, so that a stop loses the work of one piece at most.
 BYTES_PER_BATCH = 256 * 2**30
@@ -27,11 +27,17 @@ def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
     raise FileNotFoundError(f"{data_dir} holds neither {table}.parquet nor {table}.csv")
 
 
+def delivery_of(spark: SparkSession, data_dir: str, *tables: str) -> list[str]:
+    """A mark of the input tables' files, which changes with every delivery."""
+    return [files.stamp(spark, table_path(spark, data_dir, table)) for table in tables]
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table's declared columns. Fails at once if one is missing or mistyped."""
     path = table_path(spark, data_dir, table)
     if path.endswith(".csv"):
-        text = spark.read.options(**_CSV_OPTIONS).csv(path)
+        # Only play descriptions hold line breaks, which keep Spark from splitting a file.
+        text = spark.read.options(**_CSV_OPTIONS, multiLine=table == "pitches").csv(path)
         check_schema(table, text.schema, typed=False)
         return conform(text, table)
     check_schema(table, spark.read.parquet(path).schema)

@@ -1,41 +1,33 @@
-"""The jobs' stored tables: Parquet folders that a stopped or repeated run cannot damage.
+"""The jobs' stored tables: plain Parquet partitions that a stopped run cannot damage.
 
-Spark's own writer does all the work. It is only ever pointed at new files, so nothing is
-overwritten or removed, and a DataFrame that is already reading a table stays valid. Each table
-takes one writer at a time.
+Every write goes to a new folder and is published afterwards, by one small file that names the
+table's current folders. Until then it does not count, and whatever a stopped write leaves behind is
+never read. Nothing is overwritten or removed, so a DataFrame that is already reading a table stays
+valid. Each table takes one writer at a time.
 """
 
-import json
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from chalkline.functions.dates import Day, between_days
-from chalkline.operators.ordering import latest_per_key
-from chalkline.operators.pruning import prune_to
-from chalkline.session import overridden
-from chalkline.sources import files
+from chalkline.session import materialize
+from chalkline.sources import catalog, files
 
-SEASON_PARTITION = "game_season"
-DESCRIPTION_FILE = "_table.json"
-MOST_CHANGE_FOLDERS = 30
+# How finely a new table is partitioned: by date (year, month, week or day), or into buckets of ids.
+# A change rewrites the partitions it touches, so large warehouses want fine ones.
+PERIOD_SETTING, DEFAULT_PERIOD = "spark.chalkline.tablePeriod", "month"
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.chalkline.tableBuckets", "16"
 
-# On wider rows, Spark's fused code outgrows what the JVM will compile and runs at half the speed.
-MOST_FUSED_COLUMNS = 60
+_PARTITION = "table_part"
+_WHOLE = "all"
 
 
 class KeyViolation(ValueError):
     """A table has a null or repeated key."""
 
 
-def stored_days(first_day: Day | None, last_day: Day | None) -> Column:
-    """A condition that selects a range of days from a table clustered by ``game_date``."""
-    return between_days(first_day, last_day, SEASON_PARTITION)
-
-
 def check_key(df: DataFrame, key: Sequence[str]) -> int:
     """Return the number of rows, or raise :class:`KeyViolation` if a key is null or repeated."""
     has_null = F.greatest(F.lit(False), *[F.col(name).isNull() for name in key])
@@ -48,112 +40,136 @@ def check_key(df: DataFrame, key: Sequence[str]) -> int:
     return rows or 0
 
 
-class Table(ABC):
-    """What both kinds of table share: a key, and files sorted so that lookups skip most of them.
+class Table:
+    """Rows under a key, partitioned by periods of ``game_date``, by buckets of an id, or not at all.
 
-    A table clustered by ``game_date`` is also partitioned by season.
+    With a ``name``, every write also shows in Spark's catalog.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], cluster_by: str | None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        partition_by: str | None = None,
+        name: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self.cluster_by = cluster_by or self.key[0]
-        self._season = SEASON_PARTITION if self.cluster_by == "game_date" else None
-        self._partitions = [self._season] if self._season else []
+        self.partition_by = partition_by
+        self.name = name
+        self._published = f"{path}/_published"
 
-    @abstractmethod
     def exists(self) -> bool:
         """Whether the table has been created, even if without rows."""
+        return files.has_document(self.spark, self._published)
+
+    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The Parquet folders that hold the table now. Any other folder is safe to expire."""
+        current = self._description()["folders"]
+        chosen = current if partitions is None else sorted(partitions)
+        return [f"{self.path}/{folder}" for part in chosen for folder in current.get(part, [])]
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The table as it is now. ``where`` may use ``game_season`` to skip whole seasons."""
-        rows = self._scan()
-        return (rows if where is None else rows.where(where)).drop(SEASON_PARTITION)
+    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """The table as it is now, or the rows in some of its present or former folders."""
+        reader = self.spark.read.schema(self._description()["columns"])
+        return reader.parquet(*(self.folders() if folders is None else folders))
 
     def near(self, rows: DataFrame) -> DataFrame:
-        """At least the stored rows that share their ``cluster_by`` value with one of ``rows``."""
-        return prune_to(self._scan(), rows, self.cluster_by, self._season).drop(SEASON_PARTITION)
+        """The stored rows in the partitions of ``rows``, and within their range of its column."""
+        if self.partition_by not in rows.columns:
+            return self.read()
+        column = F.col(self.partition_by)
+        known = rows.where(column.isNotNull())
+        spans = known.groupBy(F.expr(self._partitioning())).agg(F.min(column), F.max(column))
+        partitions, lowest, highest = zip(*spans.collect() or [(_WHOLE, None, None)])
+        return self.read(self.folders(partitions)).where(column.between(min(lowest), max(highest)))
 
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The stored rows that agree with a row of ``wanted`` in all of its columns."""
-        stored = self.near(wanted) if self.cluster_by in wanted.columns else self.read()
+        stored = self.near(wanted)
         return stored.join(wanted.distinct(), wanted.columns, "left_semi").select(*stored.columns)
 
-    @abstractmethod
-    def _scan(self) -> DataFrame:
-        """The current rows with their partition column."""
-
-    def _with_season(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self._season, F.year("game_date")) if self._season else rows
+    def register(self) -> None:
+        """Point the table's name in the catalog at its current folders."""
+        description = self._description()
+        if description["partitioning"]:
+            catalog.publish_view(self.spark, self.name, description["columns"], self.folders())
+        else:
+            catalog.publish_table(self.spark, self.name, description["columns"], *self.folders())
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        ordered = rows.sortWithinPartitions(*self._partitions, self.cluster_by)
-        return ordered.write.partitionBy(self._partitions)
+    def _description(self) -> dict:
+        if not self.exists():
+            raise FileNotFoundError(f"No table has been stored at {self.path}")
+        return files.load_document(self.spark, self._published)
 
-    def _schema_in(self, folder: str) -> StructType:
-        return StructType.fromDDL(_description(self.spark, folder)["columns"])
+    def _partitioning(self) -> str | None:
+        """SQL for a row's partition. A table keeps the one that it was created with."""
+        if self.exists():
+            return self._description()["partitioning"]
+        if self.partition_by is None:
+            return None
+        if self.partition_by != "game_date":
+            buckets = int(self.spark.conf.get(BUCKETS_SETTING, DEFAULT_BUCKETS))
+            return f"string(pmod(xxhash64(bigint({self.partition_by})), {buckets}))"
+        period = self.spark.conf.get(PERIOD_SETTING, DEFAULT_PERIOD)
+        if period not in ("year", "month", "week", "day"):
+            raise ValueError(f"{PERIOD_SETTING} must be year, month, week or day, not {period}.")
+        start = "game_date" if period == "day" else f"trunc(game_date, '{period}')"
+        return f"coalesce(string({start}), 'undated')"
+
+    def _write(
+        self,
+        rows: DataFrame,
+        replaced: Collection[str],
+        check: Callable[[DataFrame], object] | None = None,
+    ) -> None:
+        """Write a new folder, then publish it in place of the ``replaced`` partitions."""
+        folder, partitioning = uuid4().hex, self._partitioning()
+        target, columns = f"{self.path}/{folder}", rows.schema.toNullable().toDDL()
+        if partitioning:
+            placed = rows.withColumn(_PARTITION, F.expr(partitioning))
+            ordered = placed.sortWithinPartitions(_PARTITION, self.partition_by)
+            ordered.write.partitionBy(_PARTITION).parquet(target)
+            names = [name for name in files.list_names(self.spark, target) if "=" in name]
+            written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+        else:
+            rows.write.parquet(target)
+            written = {_WHOLE: folder}
+        if check:
+            check(self.spark.read.schema(columns).parquet(target).drop(_PARTITION))
+        folders = {part: kept for part, kept in self._folders_by_part().items() if part not in replaced}
+        for part, added in written.items():
+            folders.setdefault(part, []).append(added)
+        description = {"columns": columns, "partitioning": partitioning, "folders": folders}
+        files.save_document(self.spark, self._published, description)
+        if self.name:
+            self.register()
 
-    def _describe(self, folder: str, rows: DataFrame) -> None:
-        columns = rows.schema.toNullable().toDDL()
-        description = {"key": self.key, "cluster_by": self.cluster_by, "columns": columns}
-        files.write_text(self.spark, f"{folder}/{DESCRIPTION_FILE}", json.dumps(description))
+    def _folders_by_part(self) -> dict[str, list[str]]:
+        return self._description()["folders"] if self.exists() else {}
 
 
 class AppendTable(Table):
-    """A plain Parquet folder whose rows never change and whose keys are stored once."""
-
-    def exists(self) -> bool:
-        return files.exists(self.spark, f"{self.path}/{DESCRIPTION_FILE}")
+    """A partitioned table whose rows never change and whose keys are stored once."""
 
     def append_new(self, rows: DataFrame) -> None:
-        """Append one copy of each row whose key is not stored yet. Rows with one key are copies.
-
-        After a stop, the same call adds exactly the rows that did not make it.
-        """
+        """Append one copy of each row whose key is not stored yet. Rows with one key are copies."""
+        identity = list(dict.fromkeys([self.partition_by, *self.key]))
+        # The values travel as one struct. On rows as wide as the feed's, that is several times
+        # faster than a distinct over all columns.
+        values = F.expr(f"struct({', '.join(rows.drop(*identity).columns)})")
+        new = rows.groupBy(*identity).agg(F.first(values).alias("_row")).select(*identity, "_row.*")
+        columns = rows.columns
         if self.exists():
             stored = self.near(rows)
-            rows = rows.select(*stored.columns)
-            new = self._one_copy(rows).join(self._with_season(stored), self._identity, "left_anti")
-        else:
-            self._describe(self.path, self._with_season(rows))
-            new = self._one_copy(rows)
-        writer = self._writer(new.selectExpr(*rows.columns, *self._partitions))
-        with overridden(rows.sparkSession, "spark.sql.codegen.maxFields", str(MOST_FUSED_COLUMNS)):
-            writer.mode("append").parquet(self.path)
-
-    @property
-    def _identity(self) -> list[str]:
-        return list(dict.fromkeys([*self._partitions, self.cluster_by, *self.key]))
-
-    def _one_copy(self, rows: DataFrame) -> DataFrame:
-        """Drop repeats in a way that leaves the rows in the order in which they are written.
-
-        The values travel as one struct. On rows as wide as the feed's, that is several times faster
-        than a distinct over all columns.
-        """
-        values = F.expr(f"struct({', '.join(rows.drop(*self._identity).columns)})")
-        picked = self._with_season(rows).groupBy(*self._identity).agg(F.first(values).alias("_row"))
-        return picked.select(*self._identity, "_row.*")
-
-    def _scan(self) -> DataFrame:
-        return self.spark.read.schema(self._schema_in(self.path)).parquet(self.path)
+            new, columns = new.join(stored, identity, "left_anti"), stored.columns
+        self._write(new.selectExpr(*columns), replaced=())
 
 
 class KeyedTable(Table):
-    """A table whose rows can be replaced and deleted, each write taking effect whole or not at all.
-
-    Every write makes a numbered folder, either a ``snapshot`` of the whole table or the ``changes``
-    since. A folder counts once its description is there, which is written last. So correcting a few
-    rows writes a few rows, however large the table is.
-    """
-
-    def exists(self) -> bool:
-        return bool(self.live_folders())
-
-    def live_folders(self) -> list[str]:
-        """The newest snapshot and the changes after it. Any other folder is safe to expire."""
-        return _live_folders(self.spark, self.path)
+    """A table whose rows can be replaced and deleted, by writing their partitions anew."""
 
     def replace(
         self, rows: DataFrame, check: Callable[[DataFrame], object] | None = None
@@ -162,115 +178,57 @@ class KeyedTable(Table):
 
         ``check`` sees the written rows first; if it raises, the table stays as it was.
         """
-        rows = self._with_season(rows)
-        folder = f"{self.path}/{self._next_version():08d}-snapshot"
-        self._writer(rows.hint("rebalance", self.cluster_by)).parquet(folder)
-        written = self.spark.read.schema(rows.schema).parquet(folder).drop(SEASON_PARTITION)
-        if check:
-            check(written)
-        self._describe(folder, rows)
-        return written
+        self._write(self._gathered(rows), self._folders_by_part(), check)
+        return self.read()
 
     def merge(self, rows: DataFrame) -> None:
         """Insert ``rows``, one per key, in place of any stored rows with their keys."""
-        if self.exists():
-            self._write_changes(rows.withColumn("_deleted", F.lit(False)))
-        else:
+        if not self.exists():
             self.replace(rows)
+            return
+        rows = materialize(rows)
+        self._rewrite(rows, self._holding(rows.select(*self.key)), lambda stored: stored)
 
     def replace_part(self, rows: DataFrame, part: Column | DataFrame) -> None:
-        """Make ``rows`` the new content of one part of the table, writing only what differs.
+        """Make ``rows`` the new content of one part of the table, which has all their stored keys.
 
         ``part`` is a condition, or a table of values as in :meth:`matching`. Stored rows in the
         part that ``rows`` lacks are deleted.
         """
         if not self.exists():
             self.replace(rows)
-            return
-        stored = self.read(part) if isinstance(part, Column) else self.matching(part)
-        values = F.struct(*rows.drop(*self.key).columns)
-        old, new = (df.select(*self.key, values.alias("_row")) for df in (stored, rows))
-        paired = new.join(old.withColumnRenamed("_row", "_old"), self.key, "full")
-        changed = paired.where(~F.col("_row").eqNullSafe(F.col("_old")))
-        self._write_changes(changed.select(*self.key, "_row.*", F.isnull("_row").alias("_deleted")))
-
-    def compact(self) -> None:
-        """Fold any changes into a new snapshot, after which reading needs no join."""
-        if len(self.live_folders()) > 1:
-            self.replace(self.read())
-
-    def _write_changes(self, changes: DataFrame) -> None:
-        snapshot, *change_folders = self.live_folders()
-        changes = self._with_season(changes).withColumn("_version", F.lit(self._next_version()))
-        changes = changes.to(self._changes_schema(snapshot))
-        change_folders.append(self._add_folder("changes", changes))
-        if len(change_folders) < MOST_CHANGE_FOLDERS:
-            return
-        # The snapshot is written again only when that costs no more than the changes have.
-        sizes = [files.size(self.spark, folder) for folder in change_folders]
-        if sum(sizes) >= files.size(self.spark, snapshot):
-            self.compact()
+        elif isinstance(part, Column):
+            outside = ~part.eqNullSafe(True)
+            self._rewrite(materialize(rows), self.read().where(part), lambda df: df.where(outside))
         else:
-            self._add_folder("all-changes", self._read_changes(snapshot, change_folders))
-
-    def _add_folder(self, kind: str, changes: DataFrame) -> str:
-        folder = f"{self.path}/{self._next_version():08d}-{kind}"
-        changes.sortWithinPartitions(self.cluster_by).write.parquet(folder)
-        self._describe(folder, changes)
-        return folder
-
-    def _read_changes(self, snapshot: str, folders: Sequence[str]) -> DataFrame:
-        """The newest change to each key."""
-        changes = self.spark.read.schema(self._changes_schema(snapshot)).parquet(*folders)
-        return latest_per_key(changes, self.key, ["_version"]) if len(folders) > 1 else changes
-
-    def _scan(self) -> DataFrame:
-        folders = self.live_folders()
-        if not folders:
-            raise FileNotFoundError(f"No table has been stored at {self.path}")
-        snapshot, *change_folders = folders
-        rows = self.spark.read.schema(self._schema_in(snapshot)).parquet(snapshot)
-        if not change_folders:
-            return rows
-        changes = self._read_changes(snapshot, change_folders)
-        untouched = rows.join(changes.select(*self.key), self.key, "left_anti")
-        return changes.where(~F.col("_deleted")).select(*rows.columns).unionByName(untouched)
-
-    def _changes_schema(self, snapshot: str) -> StructType:
-        schema = self._schema_in(snapshot).toNullable()
-        return schema.add("_deleted", "boolean").add("_version", "integer")
-
-    def _next_version(self) -> int:
-        names = _numbered_folders(self.spark, self.path)
-        return int(names[-1].split("-")[0]) + 1 if names else 1
-
-
-def open_table(spark: SparkSession, path: str) -> Table:
-    """A stored table of either kind, by the description that was written with it."""
-    folders = _live_folders(spark, path)
-    kind, folder = (KeyedTable, folders[0]) if folders else (AppendTable, path)
-    description = _description(spark, folder)
-    return kind(spark, path, description["key"], description["cluster_by"])
-
-
-def _description(spark: SparkSession, folder: str) -> dict:
-    if not files.exists(spark, f"{folder}/{DESCRIPTION_FILE}"):
-        raise FileNotFoundError(f"No table has been stored at {folder}")
-    return json.loads(files.read_text(spark, f"{folder}/{DESCRIPTION_FILE}"))
-
-
-def _numbered_folders(spark: SparkSession, path: str) -> list[str]:
-    return [name for name in files.list_names(spark, path) if name[0].isdigit()]
-
-
-def _live_folders(spark: SparkSession, path: str) -> list[str]:
-    """Walk back to the snapshot. An ``all-changes`` folder stands for the changes before it."""
-    live = []
-    for name in reversed(_numbered_folders(spark, path)):
-        is_snapshot = name.endswith("snapshot")
-        is_covered = live and live[0].endswith("all-changes") and not is_snapshot
-        if not is_covered and files.exists(spark, f"{path}/{name}/{DESCRIPTION_FILE}"):
-            live.insert(0, f"{path}/{name}")
-            if is_snapshot:
-                break
-    return live
+            values = materialize(part.distinct())
+            self._rewrite(
+                materialize(rows),
+                self._holding(values),
+                lambda stored: stored.join(values, values.columns, "left_anti"),
+            )
+
+    def _holding(self, values: DataFrame) -> DataFrame:
+        """Rows that lie in every partition where stored rows match ``values``."""
+        return values if self.partition_by in values.columns else self.matching(values)
+
+    def _rewrite(
+        self, rows: DataFrame, outgoing: DataFrame, staying: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Write the partitions of ``rows`` and ``outgoing`` anew, with the rows that are staying."""
+        touched = [_WHOLE]
+        if self.partition_by:
+            both = rows.select(self.partition_by).union(outgoing.select(self.partition_by))
+            touched = [row[0] for row in both.selectExpr(self._partitioning()).distinct().collect()]
+        if touched:
+            stored = self.read(self.folders(touched))
+            kept = staying(stored).join(rows, self.key, "left_anti")
+            merged = kept.unionByName(rows.select(*stored.columns)).select(*stored.columns)
+            self._write(self._gathered(merged), touched)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """A partition's rows side by side, for few files. Spark splits partitions that are large."""
+        if not self.partition_by:
+            return rows.hint("rebalance", self.key[0])
+        placed = rows.withColumn(_PARTITION, F.expr(self._partitioning()))
+        return placed.hint("rebalance", _PARTITION).drop(_PARTITION)

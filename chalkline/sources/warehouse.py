@@ -1,90 +1,76 @@
 """The folder in which jobs keep their tables, models and streaming checkpoints."""
 
 import hashlib
-import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from chalkline.session import scratch_folder
-from chalkline.sources import files
-from chalkline.sources.catalog import CatalogTable
-from chalkline.sources.tables import AppendTable, KeyedTable, open_table
+from chalkline.sources import catalog, files
+from chalkline.sources.tables import AppendTable, KeyedTable, Table
 
 
 class Warehouse:
     """Named tables under one ``root``. Runs that share a root build on each other's work.
 
-    Without a root, the run gets a warehouse of its own in the application's shared folder.
+    Tables show in Spark's catalog under ``namespace``, unless their name has a namespace of its
+    own. Without a root, the run gets a warehouse of its own in the application's shared folder,
+    whose tables stay out of the catalog.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = files.qualified(spark, root) if root else scratch_folder(spark)
+        self.namespace = f"chalkline_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
         self._is_scratch = not root
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def read(self, name: str) -> DataFrame:
-        """The current rows of a table that a job stored here."""
-        return open_table(self.spark, self.path(name)).read()
+        """A stored table through the catalog, in which it is entered if it is not there."""
+        table = Table(self.spark, self._folder(name), name=self._catalog_name(name))
+        table.register()
+        return self.spark.table(table.name)
 
     def keyed_table(
-        self, name: str, key: Sequence[str], cluster_by: str | None = None
+        self, name: str, key: Sequence[str], partition_by: str | None = None
     ) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), key, cluster_by)
+        return KeyedTable(self.spark, self._folder(name), key, partition_by, self._listed(name))
 
-    def append_table(
-        self, name: str, key: Sequence[str], cluster_by: str | None = None
-    ) -> AppendTable:
-        return AppendTable(self.spark, self.path(name), key, cluster_by)
-
-    def catalog_table(self, name: str, schema: StructType, key: Sequence[str]) -> CatalogTable:
-        """A catalog table with its files here. A bare name goes in this warehouse's namespace.
-
-        A table that names its own namespace is meant to last, so it is never put in a scratch
-        warehouse; the catalog then chooses its place.
-        """
-        if "." in name:
-            path = None if self._is_scratch else self.path(name)
-            return CatalogTable(self.spark, name, schema, key, path)
-        namespace = f"chalkline_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
-        return CatalogTable(self.spark, f"{namespace}.{name}", schema, key, self.path(name))
+    def append_table(self, name: str, key: Sequence[str], partition_by: str) -> AppendTable:
+        return AppendTable(self.spark, self._folder(name), key, partition_by, self._listed(name))
 
     def save_document(self, name: str, document: dict) -> None:
         """Store a small JSON document, such as a model's parameters, as its next version."""
-        versions = self._document_versions(name)
-        number = int(versions[-1].removesuffix(".json")) + 1 if versions else 1
-        files.write_text(self.spark, self.path(f"{name}/{number:08d}.json"), json.dumps(document))
+        files.save_document(self.spark, self.path(name), document)
 
     def has_document(self, name: str) -> bool:
-        return bool(self._document_versions(name))
+        return files.has_document(self.spark, self.path(name))
 
     def load_document(self, name: str) -> dict:
         """The newest version of a document."""
-        versions = self._document_versions(name)
-        if not versions:
-            raise FileNotFoundError(f"Nothing has been saved at {self.path(name)}")
-        return json.loads(files.read_text(self.spark, self.path(f"{name}/{versions[-1]}")))
-
-    def _document_versions(self, name: str) -> list[str]:
-        names = files.list_names(self.spark, self.path(name))
-        return [version for version in names if version.endswith(".json")]
-
-
-def export_table(spark: SparkSession, warehouse: str, *, table: str) -> DataFrame:
-    """Give the current rows of a stored table; the data folder of this job is the warehouse."""
-    return Warehouse(spark, warehouse).read(table)
-
-
-def compact_table(spark: SparkSession, warehouse: str, *, table: str) -> DataFrame:
-    """Fold a stored table's changes into a new snapshot, so that reading it needs no join.
-
-    The data folder of this job is the warehouse. Run it while nothing else writes the table.
-    """
-    stored = open_table(spark, Warehouse(spark, warehouse).path(table))
-    if isinstance(stored, KeyedTable):
-        stored.compact()
-    return stored.read()
+        return files.load_document(self.spark, self.path(name))
+
+    def once(self, step: str, inputs: list, run: Callable[[], object]) -> bool:
+        """Run a step unless it last finished for the same ``inputs``, and tell whether it ran."""
+        record = f"progress/{step}"
+        if self.has_document(record) and self.load_document(record) == {"inputs": inputs}:
+            return False
+        run()
+        self.save_document(record, {"inputs": inputs})
+        return True
+
+    def _folder(self, name: str) -> str:
+        """A table with its own namespace is meant to last, so it never lies in a scratch folder."""
+        if self._is_scratch and "." in name:
+            return f"{catalog.namespace_folder(self.spark, name)}/{name.rpartition('.')[2]}"
+        return self.path(name)
+
+    def _listed(self, name: str) -> str | None:
+        return None if self._is_scratch and "." not in name else self._catalog_name(name)
+
+    def _catalog_name(self, name: str) -> str:
+        full_name = name if "." in name else f"{self.namespace}.{name}"
+        catalog.namespace_folder(self.spark, full_name, self.root)
+        return full_name

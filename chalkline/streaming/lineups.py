@@ -54,7 +54,7 @@ def stream_lineup_form(
     The card is stored in its side's row, so that slots arriving in a later batch complete it and an
     older card arriving late is ignored.
     """
-    table = Warehouse(spark, warehouse).keyed_table("live_lineup_form", SIDE)
+    table = Warehouse(spark, warehouse).keyed_table("live_lineup_form", SIDE, "game_pk")
 
     def apply_batch(cards: DataFrame) -> None:
         if table.exists():

@@ -11,12 +11,11 @@ from chalkline.functions.pitch import (
     playing_order,
     runs_on_board,
 )
-from chalkline.operators.pruning import prune_to
 from chalkline.plans.batters import BATTER_DAY, summarize_batter_days
-from chalkline.plans.odds import read_lines
+from chalkline.plans.odds import lines_by_game, normalize_odds
 from chalkline.plans.pitch_store import pitch_table
 from chalkline.session import materialize
-from chalkline.sources.readers import read_stream
+from chalkline.sources.readers import read_stream, read_table
 from chalkline.sources.warehouse import Warehouse
 from chalkline.streaming.runner import log_and_recall, maintain
 
@@ -89,14 +88,13 @@ def stream_game_totals(
     A game's row keeps the first pitch at each total, besides its highest scores. So a late or
     repeated pitch cannot set it back, and a line that comes after the first pitches still applies.
     """
-    table = Warehouse(spark, warehouse).keyed_table("live_game_totals", ["game_pk"])
+    table = Warehouse(spark, warehouse).keyed_table("live_game_totals", ["game_pk"], "game_pk")
 
     def apply_batch(batch: DataFrame) -> None:
-        games = _track_totals(batch)
-        lines = read_lines(spark, data_dir).select("game_pk", "close_ou")
+        games = materialize(_track_totals(batch))
+        entries = read_table(spark, data_dir, "odds").join(games, "game_pk", "left_semi")
+        lines = lines_by_game(normalize_odds(entries)).select("game_pk", "close_ou")
         if table.exists():
-            games = materialize(games)
-            lines = prune_to(lines, games, "game_pk")
             stored = table.matching(games.select("game_pk")).select(*games.columns)
             games = _track_totals(games.union(stored).select("*", F.inline("totals")))
         above = F.filter("totals", lambda total: total["runs"] > F.col("close_ou"))

@@ -25,7 +25,7 @@ def stream_latest_odds(
 
     Newest means quoted last, not received last. The streaming state is one quote per board row.
     """
-    table = Warehouse(spark, warehouse).keyed_table("live_odds_board", MARKET)
+    table = Warehouse(spark, warehouse).keyed_table("live_odds_board", MARKET, "game_pk")
     quotes = read_stream(spark, data_dir, "odds_quotes", files_per_batch).select(
         *MARKET, "quote_id", "quoted_at", "total_line", "over_price", "under_price"
     )
@@ -99,7 +99,7 @@ def stream_odds_windows(
     An hour is never closed: a late quote corrects it whenever it arrives.
     """
     store = Warehouse(spark, warehouse)
-    table = store.keyed_table("live_odds_hours", GAME_HOUR)
+    table = store.keyed_table("live_odds_hours", GAME_HOUR, "game_pk")
     log = store.append_table("live_odds_hours_log", ["quote_id"], "game_pk")
 
     def apply_batch(batch: DataFrame) -> None:

@@ -45,8 +45,8 @@ def stream_score_reactions(
     the other side's log.
     """
     store = Warehouse(spark, warehouse)
-    table = store.append_table("live_score_reactions", [*PITCH_KEY, "quote_id"])
-    score_log = store.append_table("live_score_reactions_scores", PITCH_KEY)
+    table = store.append_table("live_score_reactions", [*PITCH_KEY, "quote_id"], "game_pk")
+    score_log = store.append_table("live_score_reactions_scores", PITCH_KEY, "game_pk")
     quote_log = store.append_table("live_score_reactions_quotes", ["quote_id"], "game_pk")
 
     runs = (F.col("post_bat_score") - F.col("bat_score")).alias("runs")

@@ -107,7 +107,7 @@ def test_a_merge_reports_what_it_did_and_a_repeat_does_nothing(
         revision(5, pitch(5, MAY_1), withdrawn=True),
     ]
     deliver(inbox, pitches=[pitch(1, MAY_1), pitch(2, MAY_1)], pitch_revisions=revisions)
-    with stopped_at(files, "write_text", lambda _, path, text: "changes" in path):
+    with stopped_at(files, "write_text", lambda _, path, text: path.endswith("00000002.json")):
         pitch_store_upsert(spark, inbox, warehouse=warehouse)
     for _ in range(2):
         stored = pitch_store_upsert(spark, inbox, warehouse=warehouse)

@@ -20,7 +20,7 @@ def test_a_stopped_build_resumes_at_the_half_written_job(
     def jobs_logged_as(verb: str) -> list[str]:
         return [line.split()[1].rstrip(",") for line in job_log.messages if line.startswith(verb)]
 
-    with stopped_at(files, "write_text", lambda _, path, text: "/game_features/0" in path):
+    with stopped_at(files, "write_text", lambda _, path, text: "/game_features/_published" in path):
         build_all_tables(spark, odd_data, warehouse=warehouse)
     for unfinished in (["game_features", "label_totals"], []):
         job_log.clear()

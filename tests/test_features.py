@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from chalkline.functions.pitch import XBA
+from chalkline.functions.pitch import XBA, is_late
 from chalkline.plans.features import (
     build_features,
     feature_names,
@@ -14,6 +14,8 @@ from chalkline.plans.features import (
     game_features_refresh,
     lineup_rank,
     mark_top_batters,
+    rebuild_in_reach,
+    top_batters,
 )
 from chalkline.plans.form import pitcher_form
 from chalkline.plans.pregame import pregame_features
@@ -94,7 +96,7 @@ def test_team_and_day_narrow_the_games_but_not_the_history(spark, odd_data, ware
     one_team = game_features(spark, odd_data, warehouse=warehouse, team=team)
     assert rows(one_team) == [row for row in everything if team in row[2:4]]
     assert game_features(spark, odd_data, warehouse=warehouse, game_day="2020-07-01").isEmpty()
-    stored = rows(feature_table(Warehouse(spark, warehouse)).read())
+    stored = rows(feature_table(Warehouse(spark, warehouse)).read().drop("pitches"))
     assert stored == [row for row in everything if row[1] == day or team in row[2:4]]
 
 
@@ -141,8 +143,24 @@ def test_a_refresh_rewrites_only_games_in_reach_and_can_be_repeated(
             (4, 0.4, "updated"),
             (5, None, "same"),
         ]
-    first_changes = feature_table(Warehouse(spark, warehouse)).live_folders()[1]
-    assert rows(spark.read.parquet(first_changes), "game_pk") == [(2,), (4,)]
+    pitches = read_pitches(spark, inbox)
+    rebuilt = rebuild_in_reach(pitches, pitches.where(is_late()), pitches)
+    assert rows(rebuilt, "game_pk") == [(2,), (4,)]
+
+
+def test_a_refresh_takes_in_timely_pitches_of_a_stored_game(spark, inbox, warehouse):
+    deliver(inbox, pitches=[pitch(1, "2018-05-01"), pitch(2, "2018-05-03")])
+    game_features(spark, inbox, warehouse=warehouse)
+    deliver(inbox, pitches=[pitch(1, "2018-05-01", 2, xba=0.4)])
+    refreshed = game_features_refresh(spark, inbox, warehouse=warehouse)
+    assert rows(refreshed, "game_pk", "homep_xba_4weeks") == [(1, None), (2, 0.4)]
+
+
+def test_ties_can_go_to_the_lower_id(spark, inbox):
+    days = {1: "2018-05-01", 2: GAME_DAY}
+    deliver(inbox, pitches=[pitch(g, days[g], n, batter=n) for g in days for n in range(1, 12)])
+    assert top_batters(spark, inbox).count() == 11
+    assert rows(top_batters(spark, inbox, ties="first"), "batter") == [(n,) for n in range(1, 10)]
 
 
 @pytest.mark.parametrize(

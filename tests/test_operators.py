@@ -9,10 +9,10 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from chalkline.operators import pruning, skew
+from chalkline.operators import skew
 from chalkline.operators.components import connected_components
 from chalkline.operators.ordering import latest_per_key, number_rows, running
-from chalkline.operators.pruning import prune_to
+from chalkline.operators.pruning import on_days_of
 from chalkline.operators.ranges import join_day_ranges
 from chalkline.operators.skew import SALT, find_hot_keys, salted_join
 from chalkline.operators.summaries import Median, summarize
@@ -45,13 +45,12 @@ def table(spark, events):
     return local_table(spark, events, "key int, game_date date, id int, value double")
 
 
-@pytest.fixture(params=["no hot key", "one hot key", "too many hot keys to list"])
-def any_skew(request, hot_above, monkeypatch):
+@pytest.fixture(params=["no hot key", "one hot key", "only hot keys"])
+def any_skew(request, hot_above):
     if request.param == "one hot key":
         hot_above(125)
     elif request.param != "no hot key":
         hot_above(5)
-        monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 1)
 
 
 def count_and_median(values: list) -> tuple:
@@ -149,12 +148,16 @@ def test_a_lookback_needs_a_day():
         days_before(["key"], 0)
 
 
-def test_pruning_keeps_everything_when_the_values_are_too_many(table, monkeypatch):
-    wanted = table.where("id < 10")
-    assert prune_to(table, wanted, "id").count() == 10
-    assert prune_to(table, wanted.where("false"), "id").count() == 0
-    monkeypatch.setattr(pruning, "MAX_PUSHED_VALUES", 9)
-    assert prune_to(table, wanted, "id").count() == 300
+@pytest.mark.parametrize("count", [0, 10, 5_000])
+def test_days_are_selected_alike_however_many_they_are(spark, count):
+    days = spark.range(6_000).selectExpr("date_from_unix_date(int(id)) AS game_date")
+    assert on_days_of(days, days.limit(count)).count() == count
+
+
+def test_every_key_above_its_share_is_salted_among_thousands_of_large_ones(spark, hot_above):
+    hot_above(2)
+    keys = spark.range(30_000).selectExpr("if(id < 9000, id % 3000, -1 - id % 300) AS key")
+    assert len(skew.find_hot_keys(keys, ["key"]).pieces) == 300
 
 
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark, hot_above):

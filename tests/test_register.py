@@ -6,7 +6,6 @@ import pytest
 
 from chalkline.plans import register
 from chalkline.plans.register import register_append, register_load, register_upsert
-from chalkline.sources.catalog import CatalogTable
 from chalkline.sources.warehouse import Warehouse
 from tests.comparing import rows
 from tests.made_up import NAN, deliver, player
@@ -57,7 +56,7 @@ def test_a_named_table_is_not_kept_on_scratch_storage(spark, data):
 
 
 def test_an_append_never_changes_a_player(spark, data, warehouse, stopped_at, job_log):
-    with stopped_at(CatalogTable, "append_new", lambda table, _: table.read().count() > 2):
+    with stopped_at(register, "append_release", lambda _, release: release.released_on == APRIL):
         register_append(spark, data, warehouse=warehouse)
     stored = register_append(spark, data, warehouse=warehouse)
     assert rows(stored, "key_mlbam", "name_last", "added_on") == [
@@ -79,7 +78,7 @@ def test_an_upsert_stops_between_releases_and_can_be_replayed(spark, data, wareh
     ]
     with stopped_at(register, "merge_release", lambda _, release: release.released_on == APRIL):
         register_upsert(spark, data, warehouse=warehouse)
-    halfway = Warehouse(spark, warehouse).read("register_current")
+    halfway = Warehouse(spark, warehouse).read("register")
     assert rows(halfway, *columns) == [(1, "Soto", None, 2, FEBRUARY), *others]
     for _ in range(2):
         final = register_upsert(spark, data, warehouse=warehouse)

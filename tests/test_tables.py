@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from chalkline.session import local_table
-from chalkline.sources import files, tables
+from chalkline.sources import files
 from chalkline.sources.tables import KeyViolation, check_key
-from chalkline.sources.warehouse import Warehouse, compact_table, export_table
+from chalkline.sources.warehouse import Warehouse
 from tests.comparing import rows
 
 MAY, JUNE, NEXT_MAY = date(2019, 5, 1), date(2019, 6, 1), date(2020, 5, 1)
@@ -38,11 +38,12 @@ def test_the_newest_write_of_a_key_wins_even_across_seasons(table, notes):
     assert rows(table.matching(notes((0, MAY, "")).select("game_date"))) == [(2, MAY, "b")]
 
 
-def test_replacing_a_part_deletes_within_it_and_writes_only_differences(spark, table, notes):
+def test_replacing_a_part_deletes_within_it_and_leaves_other_months_alone(table, notes):
     table.replace(notes((1, MAY, "a"), (2, MAY, None), (3, MAY, "c"), (4, JUNE, "d")))
+    june = table.folders([str(JUNE)])
     table.replace_part(notes((2, MAY, None), (3, MAY, "x")), F.col("game_date") == MAY)
     assert rows(table.read()) == [(2, MAY, None), (3, MAY, "x"), (4, JUNE, "d")]
-    assert rows(spark.read.parquet(table.live_folders()[-1]), "id") == [(1,), (3,)]
+    assert table.folders([str(JUNE)]) == june != []
     table.merge(notes((1, MAY, "back")))
     assert table.read().count() == 4
 
@@ -71,50 +72,40 @@ def test_a_failed_check_keeps_the_old_table(table, notes, ids):
     assert rows(table.read(), "id") == [(9,)]
 
 
-def test_changes_that_outweigh_the_snapshot_replace_it(table, notes, monkeypatch):
-    monkeypatch.setattr(tables, "MOST_CHANGE_FOLDERS", 2)
-    for number in range(3):
-        table.merge(notes((number, MAY, "a"), (9, MAY, str(number))))
-    assert len(table.live_folders()) == 1
-    assert rows(table.read(), "id", "note") == [(0, "a"), (1, "a"), (2, "a"), (9, "2")]
-
-
-def test_small_changes_are_gathered_without_rewriting_a_large_snapshot(table, notes, monkeypatch):
-    monkeypatch.setattr(tables, "MOST_CHANGE_FOLDERS", 3)
-    table.replace(notes(*[(number, MAY, str(number**3)) for number in range(5_000)]))
-    table.replace_part(notes(), F.col("id") == 0)
-    for note in "abcde":
-        table.merge(notes((1, MAY, note)))
-    kinds = [Path(folder).name.split("-", 1)[1] for folder in table.live_folders()]
-    assert kinds == ["snapshot", "all-changes", "changes"]
-    assert rows(table.read().where("id < 3"), "id", "note") == [(1, "e"), (2, "8")]
-
-
-def test_a_table_is_compacted_and_exported_by_name(spark, warehouse, table, notes):
-    table.merge(notes((1, MAY, "a")))
-    table.merge(notes((1, MAY, "b")))
-    assert rows(compact_table(spark, warehouse, table="notes")) == [(1, MAY, "b")]
-    assert len(table.live_folders()) == 1
-    assert rows(export_table(spark, warehouse, table="notes")) == [(1, MAY, "b")]
-    with pytest.raises(FileNotFoundError, match="No table"):
-        export_table(spark, warehouse, table="absent")
-
-
 def test_an_append_table_is_plain_parquet_with_each_key_once(spark, store, notes):
     table = store.append_table("log", ["id"], "game_date")
     table.append_new(notes())
     table.append_new(notes((1, MAY, "a")))
-    table.append_new(notes((1, MAY, "a"), (2, NEXT_MAY, "b")))
+    table.append_new(notes((1, MAY, "a"), (2, NEXT_MAY, "b")).select("note", "id", "game_date"))
     assert rows(table.read()) == [(1, MAY, "a"), (2, NEXT_MAY, "b")]
-    assert rows(spark.read.parquet(table.path), "id", "game_season") == [(1, 2019), (2, 2020)]
+    assert rows(spark.read.parquet(*table.folders())) == rows(table.read())
 
 
-def test_a_catalog_table_appends_by_name_in_an_awkward_folder(spark, tmp_path, notes):
-    table = Warehouse(spark, str(tmp_path / "it's here")).catalog_table("t", notes().schema, ["id"])
-    table.append_new(notes((1, MAY, "a")))
-    table.append_new(notes((1, MAY, "x"), (2, JUNE, "b")).select("note", "id", "game_date"))
-    assert rows(spark.table(table.name)) == [(1, MAY, "a"), (2, JUNE, "b")]
-    assert list(Path(tmp_path, "it's here", "t").glob("*.parquet"))
+@pytest.mark.parametrize("partition_by", [None, "id", "game_date"])
+def test_the_catalog_follows_every_write_in_an_awkward_folder(spark, tmp_path, notes, partition_by):
+    table = Warehouse(spark, str(tmp_path / "it's here")).keyed_table("t", ["id"], partition_by)
+    table.replace(notes())
+    assert rows(spark.table(table.name), "id", "game_date", "note") == []
+    table.merge(notes((1, MAY, "a"), (2, MAY, "b")))
+    assert spark.table(table.name).count() == 2
+    table.merge(notes((2, JUNE, "c"), (3, None, "d")).select("note", "id", "game_date"))
+    assert rows(spark.table(table.name)) == [(1, MAY, "a"), (2, JUNE, "c"), (3, None, "d")]
+    assert list(Path(tmp_path, "it's here", "t").rglob("*.parquet"))
+
+
+def test_a_lookup_opens_only_the_partitions_of_its_rows(store, notes):
+    table = store.keyed_table("notes", ["id"], "id")
+    table.replace(notes(*[(number, MAY, "a") for number in range(500)]))
+    assert len(table.folders()) == 16
+    assert len(table.near(notes((7, MAY, ""))).inputFiles()) == 1
+    before = set(table.folders())
+    table.merge(notes((7, MAY, "b")))
+    assert len(before - set(table.folders())) == 1
+
+
+def test_an_absent_table_is_reported(store):
+    with pytest.raises(FileNotFoundError, match="No table"):
+        store.read("absent")
 
 
 def test_documents_are_versioned(store):
