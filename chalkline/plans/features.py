@@ -157,6 +157,11 @@ def describe_games(
     return _assemble(list_participants(plays), past, lookback_days, all_played=history is None)
 
 
+def build_scored_features(pitches: DataFrame) -> DataFrame:
+    """Every game's header and features, followed by its final score."""
+    return describe_games(condense(pitches)).drop(PITCH_COUNT)
+
+
 def build_features(pitches: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Every game's row of the stored features."""
     return describe_games(condense(pitches), lookback_days=lookback_days).drop(*SCORES)

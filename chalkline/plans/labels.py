@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.betting import label_counts, total_label
 from chalkline.functions.numbers import TOLERANCE
-from chalkline.plans.features import PITCH_COUNT, condense, describe_games, feature_names
+from chalkline.plans.features import (
+    PITCH_COUNT,
+    build_scored_features,
+    condense,
+    describe_games,
+    feature_names,
+)
 from chalkline.plans.games import GAME_HEADER, score_games
 from chalkline.plans.odds import read_lines
 from chalkline.plans.pitch_store import choose_pitches
@@ -33,7 +39,7 @@ def read_settled_games(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_labelled_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of ``label_totals`` and their prices, computed from the inputs and not stored."""
     lines = read_lines(spark, data_dir)
-    return settle(describe_games(condense(read_pitches(spark, data_dir))).drop(PITCH_COUNT), lines)
+    return settle(build_scored_features(read_pitches(spark, data_dir)), lines)
 
 
 def label_table(store: Warehouse) -> KeyedTable:
