@@ -1,12 +1,14 @@
 """Compare Spark results with DuckDB's and with each other."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from chalkline.definitions import definition
 
@@ -30,6 +32,26 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
     return in_order(map(tuple, df.select(*(columns or df.columns)).collect()))
 
 
+def plan_of(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def watch_stored_plans(patch: pytest.MonkeyPatch, see: Callable[[str], object]) -> None:
+    """Show ``see`` the plan behind every checkpoint and write, which the result's own plan hides."""
+    checkpoint, write = ClassicDataFrame.checkpoint, DataFrameWriter.parquet
+
+    def seen_checkpoint(df):
+        see(plan_of(df))
+        return checkpoint(df)
+
+    def seen_write(writer, path):
+        see(plan_of(writer._df))
+        write(writer, path)
+
+    patch.setattr(ClassicDataFrame, "checkpoint", seen_checkpoint)
+    patch.setattr(DataFrameWriter, "parquet", seen_write)
+
+
 def in_order(values: Iterable[tuple]) -> list[tuple]:
     """Rows sorted so that neither nulls nor floating-point noise disturb the order."""
     return sorted(values, key=_sort_key)

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from chalkline.operators import skew
 from chalkline.session import build_session
+from tests.comparing import watch_stored_plans
 from tests.made_up import deliver
 from tests.odd_league import odd_league
 
@@ -22,6 +23,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.ui.showConsoleProgress": "false",
         }
     )
@@ -31,6 +33,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -65,6 +69,14 @@ def many_tasks(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """The plans of all checkpoints and writes so far."""
+    plans = []
+    watch_stored_plans(monkeypatch, plans.append)
+    return plans
+
+
 @pytest.fixture
 def job_log(caplog):
     caplog.set_level(logging.INFO, "chalkline")

@@ -4,6 +4,8 @@ from datetime import date
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 
@@ -56,6 +58,31 @@ def test_a_sheet_without_lines_is_refused(spark, tmp_path, inbox):
         ingest_odds(spark, inbox, sheets=str(tmp_path / "sheets"))
 
 
+def test_a_parquet_sheet_without_lines_is_refused(spark, tmp_path, inbox):
+    entry = {"odds_id": 1, "game_date": date(2020, 5, 13), "home_team": "OWL", "away_team": "ELK"}
+    pq.write_table(pa.Table.from_pylist([{**entry, "OpenOU": 8.0}]), tmp_path / "odds_2020.parquet")
+    with pytest.raises(SchemaError, match="odds_2020.parquet"):
+        ingest_odds(spark, inbox, sheets=str(tmp_path))
+
+
+def test_a_sheet_may_be_wide(spark, tmp_path, inbox):
+    remarks = "remark," * 200
+    header, entry = f"{remarks}{SHEET_HEADER},OpenOU,CloseOU", f"{remarks}1,1,,,,8,9"
+    write_sheet(tmp_path / "odds_2018.csv", header, entry)
+    assert rows(ingest_odds(spark, inbox, sheets=str(tmp_path)), "close_ou") == [(9.0,)]
+
+
+@pytest.mark.parametrize("write", [pq.write_table, pyarrow.csv.write_csv])
+def test_exports_of_the_odds_table_load_like_the_table(spark, data_root, tmp_path, write):
+    data_dir, suffix = f"{data_root}/sf0.01", ".parquet" if write is pq.write_table else ".csv"
+    odds = pq.read_table(f"{data_dir}/odds.parquet")
+    for name in odds["source_file"].unique().to_pylist():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        sheet = odds.filter(pc.field("source_file") == name).drop_columns("source_file")
+        write(sheet, (tmp_path / name).with_suffix(suffix))
+    assert rows(ingest_odds(spark, data_dir, sheets=str(tmp_path))) == rows(ingest_odds(spark, data_dir))
+
+
 def test_sheets_that_share_an_id_are_refused(spark, tmp_path, inbox):
     for name in ("odds_2018.csv", "odds_2019.csv"):
         write_sheet(tmp_path / "sheets" / name, f"{SHEET_HEADER},OpenOU,CloseOU", "1,1,,,,8,9")

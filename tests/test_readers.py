@@ -53,7 +53,7 @@ def test_csv_is_read_by_header_with_quotes_and_line_breaks(spark, odd_data, inbo
 def test_a_date_range_prunes_partitions_and_columns(spark, data_root, inbox, capsys):
     source = f"{data_root}/sf0.01"
     read_pitches(spark, source).write.partitionBy("game_year").parquet(f"{inbox}/pitches.parquet")
-    fetched = scan_pitches(spark, inbox)
+    fetched = scan_pitches(spark, inbox, first_day="2017-07-04", last_day="2017-08-04")
     fetched.explain("formatted")
     plan = capsys.readouterr().out
     assert re.search(r"PartitionFilters: .*game_year#\d+ >= 2017", plan)
