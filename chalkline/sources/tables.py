@@ -66,7 +66,7 @@ class Table:
         return files.has_document(self.spark, self._published)
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
-        """The Parquet folders that hold the table now. Any other folder is safe to expire."""
+        """The Parquet folders that hold the table now, or just some of its partitions."""
         current = self._description()["folders"]
         chosen = current if partitions is None else sorted(partitions)
         return [f"{self.path}/{folder}" for part in chosen for folder in current.get(part, [])]
