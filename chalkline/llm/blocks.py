@@ -14,7 +14,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.llm.arrays import Ragged, bytes_of
@@ -112,8 +112,8 @@ class Blocks:
 
         return self._docs.cogroup(self._by("block", replies)).applyInArrow(run, schema)
 
-    def _by(self, column: str, rows: DataFrame):
-        return rows.repartition(self.count, column).groupBy(column)
+    def _by(self, column: str, rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(self.count, column).groupBy(column)
 
 
 def _requests(block: pa.Scalar, buckets: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Table:

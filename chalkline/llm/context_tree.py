@@ -43,7 +43,7 @@ def gram_scores(grams: DataFrame, depth: int, shards: int) -> DataFrame:
         raise ValueError(f"The depth must be from {_CUT_DEPTH} to 6 bytes, not {depth}.")
     subtree = F.shiftright("gram", 8 * (depth - _CUT_DEPTH)).bitwiseAND(0xFFFF)
     dealt = grams.select("gram", "count", F.pmod(F.hash(subtree), shards).alias("shard"))
-    groups = dealt.repartition(shards, "shard").groupBy("shard")
+    groups = dealt.repartitionById(shards, "shard").groupBy("shard")
 
     def subtree_roots(table: pa.Table) -> pa.Table:
         tops = [path[-1][0] for _, path in _paths(table, depth)]
