@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chalkline.llm.arrays import Ragged, offsets_of
 from chalkline.llm.corpus import read_corpus
-from chalkline.llm.links import linked_components, with_root
+from chalkline.llm.links import linked_components
 from chalkline.operators.ordering import running
 from chalkline.session import materialize_sized
 
@@ -98,15 +98,10 @@ def _components(
         words = [f"key_{number}" for number in range(_SKETCH_KEYS)]
         return sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in words) <= most_flips
 
-    @F.arrow_udf("double")
-    def cosine(one: pa.Array, other: pa.Array) -> pa.Array:
-        units = _units(one)
-        return pa.array(units.sums(units.values * _units(other).values))
-
     def verified(pairs: DataFrame) -> DataFrame:
         stored = distinct.select("node", "embedding")
         both = pairs.join(stored, "node").join(stored.toDF("other", "other_embedding"), "other")
-        return both.where(cosine("embedding", "other_embedding") >= threshold)
+        return both.where(_cosine("embedding", "other_embedding") >= threshold)
 
     keys = _sign_keys("embedding", max(passes, _SKETCH_KEYS), seed).alias("keys")
     sketch = F.struct(*[F.col("keys")[n].alias(f"key_{n}") for n in range(_SKETCH_KEYS)])
@@ -145,8 +140,9 @@ def _neighbours(entries: DataFrame, count: int) -> DataFrame:
 def _link_counts(distinct: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
     """Per node, its ``component_id`` and its exact number of links.
 
-    A component is cut into parts, and each two parts make a tile that one matrix product counts.
-    Only the counts leave a tile.
+    Vectors within half the threshold's angle of their component's root all link to each other, so
+    this core is simply counted. Core and rim are cut into parts, and a part of the rim makes a tile
+    with every part, which one matrix product counts. Only the counts leave a tile.
     """
 
     def count_tile(key: tuple, tile: pa.Table) -> pa.Table:
@@ -158,23 +154,50 @@ def _link_counts(distinct: DataFrame, roots: DataFrame, threshold: float) -> Dat
         within_reach[low], within_reach[high] = linked @ copies[high], copies[low] @ linked
         return pa.table({"node": tile["node"], "within_reach": within_reach})
 
-    narrow = with_root(distinct.select("node", "first_id", "copies"), roots, "node", "root")
-    groups = narrow.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("n"))
-    placed = materialize_sized(narrow.join(materialize_sized(groups), "root"))
-    parts = F.ceil(F.col("n") / _TILE_ROWS)
-    counts = (
-        placed.where(F.col("n") > 1)
-        .join(distinct.select("node", "embedding"), "node")
-        .withColumn("part", F.pmod("node", parts))
-        .withColumn("met", F.explode(F.sequence(F.lit(0), parts - 1)))
+    members = roots.union(roots.select("root", "root").distinct()).join(distinct, "node")
+    pivots = distinct.select(F.col("node").alias("root"), F.col("embedding").alias("pivot"))
+    near_root = _cosine("embedding", "pivot") > math.sqrt((1 + threshold) / 2)
+    marked = members.join(pivots, "root").withColumn("in_core", near_root).drop("pivot")
+    marked, in_core, rim_parts = materialize_sized(marked), F.col("in_core"), F.col("rim_parts")
+    groups = marked.groupBy("root").agg(
+        F.min("first_id").alias("component_id"),
+        F.sum(F.when(in_core, F.col("copies"))).alias("core_rows"),
+        F.ceil(F.count_if(in_core) / _TILE_ROWS).alias("core_parts"),
+        F.ceil(F.count_if(~in_core) / _TILE_ROWS).alias("rim_parts"),
+    )
+    placed = marked.join(materialize_sized(groups), "root")
+    part = F.when(in_core, rim_parts + F.pmod("node", "core_parts"))
+    parts_met = rim_parts + F.when(in_core, 0).otherwise(F.col("core_parts"))
+    tiled = (
+        placed.where(rim_parts > 0)
+        .withColumn("part", part.otherwise(F.pmod("node", rim_parts)))
+        .withColumn("met", F.explode(F.sequence(F.lit(0), parts_met - 1)))
         .withColumns({"low": F.least("part", "met"), "high": F.greatest("part", "met")})
+        .select("root", "low", "high", "part", "node", "copies", "embedding")
         .groupBy("root", "low", "high")
         .applyInArrow(count_tile, "node long, within_reach long")
+    )
+    from_core = placed.select("node", F.when(in_core, F.col("core_rows")), "component_id")
+    counts = (
+        tiled.withColumn("component_id", F.lit(None))
+        .union(from_core)
         .groupBy("node")
-        .agg(F.sum("within_reach").alias("within_reach"))
+        .agg(F.sum("within_reach").alias("within_reach"), F.max("component_id").alias("lowest"))
     )
-    links = (F.coalesce("within_reach", "copies") - 1).alias("n_links")
-    return placed.join(counts, "node", "left").select("node", "component_id", links)
+    return distinct.join(counts, "node", "left").select(
+        "node",
+        F.coalesce("lowest", "first_id").alias("component_id"),
+        (F.coalesce("within_reach", "copies") - 1).alias("n_links"),
+    )
+
+
+def _cosine(one: str, other: str) -> Column:
+    @F.arrow_udf("double")
+    def cosine(left: pa.Array, right: pa.Array) -> pa.Array:
+        units = _units(left)
+        return pa.array(units.sums(units.values * _units(right).values))
+
+    return cosine(one, other)
 
 
 def _sign_keys(embedding: str, passes: int, seed: int) -> Column:
@@ -202,7 +225,8 @@ def _units(embeddings: pa.Array) -> Ragged:
     """The embeddings at length 1. Dividing by the largest number first rules out overflow."""
     sizes = embeddings.value_lengths().to_numpy()
     rows = Ragged(embeddings.flatten().to_numpy().astype(np.float64), offsets_of(sizes))
-    scaled = rows.values / np.repeat(np.maximum.reduceat(abs(rows.values), rows.offsets[:-1]), sizes)
+    largest = np.maximum.reduceat(abs(rows.values), rows.offsets[:-1])
+    scaled = rows.values / np.repeat(largest, sizes)
     return Ragged(scaled / np.repeat(np.sqrt(rows.sums(scaled**2)), sizes), rows.offsets)
 
 

@@ -31,11 +31,13 @@ def brute_force(rows):
 
 @pytest.fixture
 def rows():
-    """Lone vectors, pairs and a crowd around the threshold, a chain, copies and odd rows."""
+    """Lone vectors, pairs around the threshold, crowds, a chain, copies and odd rows."""
     rng = np.random.default_rng(8)
     vectors = [(v, n % 3) for n, v in enumerate(rng.standard_normal((150, 32)))]
     vectors += [(v + 0.19 * rng.standard_normal(32), label) for v, label in vectors[:80]]
     vectors += [(vectors[0][0] + 0.15 * rng.standard_normal(32), 0) for _ in range(200)]
+    for centre, noise in [(3, 0.001), (6, 0.07)]:
+        vectors += [(vectors[centre][0] + noise * rng.standard_normal(32), 0) for _ in range(150)]
     vectors += [(np.array([math.cos(a), math.sin(a)]), 1) for a in np.arange(0, 3, 0.19)]
     vectors += [vectors[1]] * 40 + [(vectors[1][0], 2), (1e200 * vectors[2][0], 2)]
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]]
