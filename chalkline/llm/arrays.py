@@ -147,7 +147,7 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
 
 
 def shingles_of(words: Ragged, width: int) -> Ragged:
-    """A hash of every ``width`` words in a row. Fewer words make one shingle, and none make none."""
+    """A hash of every ``width`` words in a row. Fewer words, if any, make one shingle."""
     owners = np.repeat(np.arange(len(words.sizes)), words.sizes)
     spaced = np.zeros(len(owners) + width * (len(words.sizes) + 1), np.uint64)
     spaced[np.arange(len(owners)) + width * owners] = words.values

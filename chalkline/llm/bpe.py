@@ -79,10 +79,11 @@ def encode(
 
     words = matches("text", f"(?U){pattern}")
     split = docs.select(F.struct(*keep).alias("kept"), words.alias("words"))
+    kept = split.select("kept").schema.toNullable().toDDL()
     packed = split.mapInArrow(
         _Packer(ranks).pack,
         "words array<struct<symbols string, ranks array<int>>>,"
-        f" docs array<struct<{split.select('kept').schema.toNullable().toDDL()}, words array<int>>>",
+        f" docs array<struct<{kept}, words array<int>>>",
     )
     rows = packed.select(F.inline(bind(F.transform("words", token_ids), documents)))
     return rows.select("kept.*", "token_ids")

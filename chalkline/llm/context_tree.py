@@ -37,7 +37,7 @@ class _Level(NamedTuple):
 def gram_scores(grams: DataFrame, depth: int, shards: int) -> DataFrame:
     """For each distinct ``gram``, the log10 probability of its last byte, as ``score``.
 
-    ``count`` says how often a gram occurs in training, and is zero for one that is only asked about.
+    ``count`` says how often a gram occurs in training, which may be never.
     """
     if not _CUT_DEPTH <= depth <= 6:
         raise ValueError(f"The depth must be from {_CUT_DEPTH} to 6 bytes, not {depth}.")
@@ -74,7 +74,7 @@ def gram_scores(grams: DataFrame, depth: int, shards: int) -> DataFrame:
 
 
 def _paths(table: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, list]]:
-    """For each of the eight bits: its values, and from leaf to cut each level with the grams' nodes."""
+    """Per bit of the byte: its values, and from leaf to cut each level with the grams' nodes."""
     grams, counts = table["gram"].to_numpy(), table["count"].to_numpy()
     byte, context = grams >> 8 * depth, grams & (256**depth - 1)
     for position in range(8):
@@ -91,7 +91,7 @@ def _paths(table: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, list]]:
 def _gather(
     keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, log_children: np.ndarray | None = None
 ) -> tuple[_Level, np.ndarray]:
-    """The level whose nodes are the distinct ``keys``, and each key's node. Leaves have no children."""
+    """The level of the distinct ``keys``, and each key's node. Leaves have no children."""
     nodes, node_of = np.unique(keys, return_inverse=True)
     zeros, ones = np.bincount(node_of, zeros), np.bincount(node_of, ones)
     log_estimate = (
@@ -100,7 +100,8 @@ def _gather(
     if log_children is None:
         return _Level(nodes, zeros, ones, log_estimate, np.ones(len(nodes))), node_of
     log_sum = np.logaddexp(log_estimate, np.bincount(node_of, log_children))
-    return _Level(nodes, zeros, ones, log_sum - math.log(2), np.exp(log_estimate - log_sum)), node_of
+    own = np.exp(log_estimate - log_sum)
+    return _Level(nodes, zeros, ones, log_sum - math.log(2), own), node_of
 
 
 def _log_gamma(values: np.ndarray) -> np.ndarray:

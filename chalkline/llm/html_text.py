@@ -64,7 +64,8 @@ def main_text(html: Column | str) -> Column:
     @F.arrow_udf("string")
     def extracted(pages: pa.Array) -> pa.Array:
         sources = (page.as_py() or b"" for page in pages.cast(pa.large_binary()))
-        return pa.array([extract(source.decode(errors="replace")) for source in sources], pa.string())
+        texts = [extract(source.decode(errors="replace")) for source in sources]
+        return pa.array(texts, pa.string())
 
     return extracted(html)
 

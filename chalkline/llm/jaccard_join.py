@@ -121,7 +121,8 @@ def _profiles(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     buckets = blocks.count
 
     def sets_of(texts: pa.Array) -> Ragged:
-        return stack([shingles_of(words_of(p)[0], settings.width).distinct() for p in pieces(texts)])
+        words = (words_of(piece)[0] for piece in pieces(texts))
+        return stack([shingles_of(some, settings.width).distinct() for some in words])
 
     def slots_in(block: pa.Table) -> np.ndarray:
         return slots_of(sets_of(block["text"].unique()).values, buckets)
@@ -206,7 +207,8 @@ def _combinations(
     for _ in range(k - 1):
         earlier = place[at]
         at = np.repeat(at, earlier) - 1 - places(earlier)
-        hashes, before = np.repeat(scramble(hashes), earlier) + tokens[at], np.repeat(before, earlier)
+        hashes = np.repeat(scramble(hashes), earlier) + tokens[at]
+        before = np.repeat(before, earlier)
     return hashes, before
 
 
@@ -221,8 +223,7 @@ def _bucket_members(profiles: DataFrame, settings: JoinSettings) -> DataFrame:
         F.min(size).alias("smallest"),
         F.min(F.struct(size / reach, "node", "summary")).alias("best"),
     )
-    shared = buckets.where(F.col("members") > 1).select(
-        "bucket", "smallest", F.col("best.node").alias("leader"), F.col("best.summary").alias("leading")
-    )
+    leader = [F.col("best.node").alias("leader"), F.col("best.summary").alias("leading")]
+    shared = buckets.where(F.col("members") > 1).select("bucket", "smallest", *leader)
     members = entries.join(materialize_sized(shared), "bucket")
     return members.where(settings.suffices(reach, size, F.col("smallest"))).drop("smallest")

@@ -105,7 +105,9 @@ def _winnow(texts: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     def ending_at(_: Column, at: Column) -> Column:
         """Null if the same window is the one that begins with its first line."""
         found = shortest(lambda length: F.slice("filled", at + 2 - length, length), at + 1)
-        return bind(found, lambda run: F.when(is_window(F.slice(run, 1, F.array_size(run) - 1)), run))
+        return bind(
+            found, lambda run: F.when(is_window(F.slice(run, 1, F.array_size(run) - 1)), run)
+        )
 
     def choice(window: Column) -> Column:
         return F.struct(F.array_min(window).alias("lowest"), window.alias("window"))
@@ -115,7 +117,8 @@ def _winnow(texts: DataFrame, min_lines: int, min_words: int) -> DataFrame:
         lowest, nearby = chosen["lowest"], F.slice("choices", at + 1, 2 * min_lines)
         around = F.filter(nearby, lambda other: other["lowest"] == lowest)["window"]
         is_first = ~lowest.eqNullSafe(F.get("choices", at - 1)["lowest"])
-        return F.when(is_first, F.struct(lowest["hash"].alias("fingerprint"), around.alias("around")))
+        position = F.struct(lowest["hash"].alias("fingerprint"), around.alias("around"))
+        return F.when(is_first, position)
 
     filled = F.filter(F.transform("lines", described), lambda line: line["words"] > 0)
     windows = F.concat(F.transform("filled", beginning_at), F.transform("filled", ending_at))

@@ -32,7 +32,9 @@ _SCORES = (
 )
 
 
-def score_documents(docs: DataFrame, held_out: Column | None = None, depth: int = DEPTH) -> DataFrame:
+def score_documents(
+    docs: DataFrame, held_out: Column | None = None, depth: int = DEPTH
+) -> DataFrame:
     """Score every row of ``docs``, learning from those that are not ``held_out``.
 
     A text is read as its words, with A-Z lower-cased, and then one end token. ``base_score`` is
@@ -53,14 +55,15 @@ def score_documents(docs: DataFrame, held_out: Column | None = None, depth: int
         F.count_if(is_word & (trained > 0)),
         F.sum(F.when(~is_word, F.col("seen"))),
     ).first()
-    blocks = Blocks(texts, F.xxhash64("doc_id", "text"), block_count(docs.sparkSession, total_bytes))
+    count = block_count(docs.sparkSession, total_bytes)
+    blocks = Blocks(texts, F.xxhash64("doc_id", "text"), count)
 
     @F.arrow_udf("long")
     def spread(grams: pa.Array) -> pa.Array:
         return pa.array((grams.to_numpy().view(np.uint64) * GOLDEN).view(np.int64))
 
     grams = counts.where(~is_word).select(F.col("key").alias("gram"), trained.alias("count"))
-    model = gram_scores(grams, depth, blocks.count).select(spread("gram"), "score")
+    model = gram_scores(grams, depth, count).select(spread("gram"), "score")
     table = model.union(counts.where(is_word & (trained > 0)).select("key", trained))
 
     def keys_in(block: pa.Table) -> np.ndarray:
@@ -76,8 +79,9 @@ def score_documents(docs: DataFrame, held_out: Column | None = None, depth: int
             score = own_grams.sums(values[keys.get_indexer(own_grams.values * GOLDEN)])
             unigram = words.counts(seen > 0), words.sums(np.log10(seen + 1))
             parts.append((words.sizes, *unigram, score, own_grams.sizes))
-        figures = [block["doc_id"], block["held_out"], *map(np.concatenate, zip(*parts, strict=True))]
-        return pa.table(figures, [field.split()[0] for field in _SCORES.split(",")])
+        figures = map(np.concatenate, zip(*parts, strict=True))
+        names = [field.split()[0] for field in _SCORES.split(",")]
+        return pa.table([block["doc_id"], block["held_out"], *figures], names)
 
     replies = blocks.look_up(keys_in, table.toDF("key", "value"))
     base_score = F.col("log_counts") - F.col("n_tokens") * math.log10(tokens + vocabulary + 1)

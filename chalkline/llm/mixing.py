@@ -49,9 +49,9 @@ def plan_mix(
 ) -> DataFrame:
     """Add ``source_size``, ``target`` and ``taken`` to rows with ``doc_id``, ``source``, ``size``.
 
-    The sources divide ``share`` of all words by ``weights``. No target exceeds ``max_repeats`` times
-    its source; the excess goes to the others by weight. ``taken`` counts the words that the mix
-    takes of a row, repeats included, and is the same in every run with the same seed.
+    The sources divide ``share`` of all words by ``weights``. No target exceeds ``max_repeats``
+    times its source; the excess goes to the others by weight. ``taken`` counts the words that the
+    mix takes of a row, repeats included, and is the same in every run with the same seed.
 
     Null is a source like any other. A source without a positive weight and a row of null or zero
     size give nothing. Repeated rows and rows without an id each count as a document. Other columns
@@ -71,7 +71,7 @@ def plan_mix(
 
     shard = ["source_number", "shard"]
     shard_sizes = in_shards(narrow).groupBy(*shard, "blocks").agg(F.sum("size").alias("shard_size"))
-    quotas = apportion(shard_sizes, "shard", "shard_size", F.col("blocks"), within=["source_number"])
+    quotas = apportion(shard_sizes, "shard", "shard_size", F.col("blocks"), ["source_number"])
     laid_out = Window.partitionBy(*shard).orderBy("draw", "doc_id", "size")
     before = F.sum("size").over(laid_out.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     words = F.least(F.col("seats") * F.col("block_words"), max_repeats * F.col("shard_size"))
@@ -90,7 +90,9 @@ def mix(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
     A copy that a shard's last block cuts through ends with the last word taken. Null and empty
     texts are never taken. The columns are those of ``docs``.
     """
-    sized = docs.select("doc_id", "source", word_count("text").alias("size"), F.struct("*").alias("doc"))
+    sized = docs.select(
+        "doc_id", "source", word_count("text").alias("size"), F.struct("*").alias("doc")
+    )
     taken, size, text = F.col("taken"), F.col("size"), F.col("doc.text")
     planned = plan_mix(sized, weights, **options).where(taken > 0)
     copies = planned.withColumn("left", F.explode(F.sequence(taken, F.lit(1), -size)))
@@ -135,7 +137,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _join_on_source(rows: DataFrame, sources: DataFrame, how: str = "inner") -> DataFrame:
     renamed = sources.withColumnRenamed("source", "same_source")
-    return rows.join(renamed, F.col("source").eqNullSafe(F.col("same_source")), how).drop("same_source")
+    is_same = F.col("source").eqNullSafe(F.col("same_source"))
+    return rows.join(renamed, is_same, how).drop("same_source")
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_repeats: int) -> DataFrame:
@@ -171,5 +174,6 @@ def _source_quotas(targets: DataFrame, block_words: int) -> DataFrame:
     fitting = F.least(F.floor(smallest / _FEWEST_BLOCKS), F.lit(block_words))
     sources = targets.withColumn("block_words", F.greatest(fitting, F.lit(1)))
     house = F.round(F.sum("target").over(whole) / F.col("block_words")).cast("long")
-    seated = apportion(sources.withColumn("house", house), "source_number", "target", F.col("house"))
+    sources = sources.withColumn("house", house)
+    seated = apportion(sources, "source_number", "target", F.col("house"))
     return seated.withColumnRenamed("seats", "blocks").drop("house")

@@ -173,7 +173,8 @@ def _measure(texts: pa.Array) -> np.ndarray:
     def between(low: str, high: str) -> np.ndarray:
         return (data >= ord(low)) & (data <= ord(high))
 
-    upper, digit, space, non_ascii = between("A", "Z"), between("0", "9"), is_space(data), data > 127
+    upper, digit = between("A", "Z"), between("0", "9")
+    space, non_ascii = is_space(data), data > 127
     punctuation = (data == ord(".")) | (data == ord(","))
     symbol = ~(between("a", "z") | upper | digit | space | non_ascii | punctuation)
     kinds = (upper, digit, punctuation, symbol, space, non_ascii)

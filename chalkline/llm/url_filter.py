@@ -85,7 +85,7 @@ def segment_hosts(hosts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     vocabulary = materialize_sized(vocabulary.where(F.col("count") > 0).select("word", "count"))
     total = vocabulary.agg(F.sum("count")).first()[0] or 1
     name = F.col("name")
-    lengths = F.sequence(F.lit(1), F.least(F.length(name) - F.col("start") + 1, F.lit(LONGEST_WORD)))
+    lengths = F.sequence(F.lit(1), F.length("rest"))
     named = hosts.select("host", matches("host", _TOKEN).alias("names"))
     parts = (
         named.select("host", F.explode("names").alias("name"))
@@ -110,7 +110,7 @@ def segment_hosts(hosts: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def segment(name: str, counts: Mapping[str, int], total: int) -> list[str]:
-    """The likeliest words that spell ``name``. Each letter makes an unknown word ten times rarer."""
+    """The likeliest words that spell ``name``. An unknown word is ten times rarer per letter."""
 
     def log_probability(word: str) -> float:
         return (math.log10(counts[word]) if word in counts else -len(word)) - math.log10(total + 1)

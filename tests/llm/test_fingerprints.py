@@ -12,7 +12,8 @@ from tests.llm.made_up import assert_native, documents, prose, words
 def likeness_to_first(spark, texts, **options):
     found = fingerprints(documents(spark, enumerate(texts)), **options)
     first = F.lit(found.where("doc_id = 0").first().fingerprint)
-    return [row[1] for row in sorted(found.select("doc_id", likeness("fingerprint", first)).collect())]
+    shares = found.select("doc_id", likeness("fingerprint", first))
+    return [share for _, share in sorted(shares.collect())]
 
 
 def test_samples_collide_as_often_as_the_weighted_words_overlap(spark):

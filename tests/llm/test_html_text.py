@@ -16,15 +16,15 @@ TEXT = f"Title {FIRST}Short. {SECOND}End."
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(8))
 
 LAYOUTS = {
-    "semantic elements": f"""<head><title>Tab</title><style>p {{}}</style></head><header>Site</header>
-        <nav>{LINKS}</nav><p>{SECOND}</p><article>{STORY}</article><aside>{FIRST}</aside>
-        <footer>Small print</footer>""",
+    "semantic elements": f"""<head><title>Tab</title><style>p {{}}</style></head>
+        <header>Site</header><nav>{LINKS}</nav><p>{SECOND}</p><article>{STORY}</article>
+        <aside>{FIRST}</aside><footer>Small print</footer>""",
     "class names": f"""<body class="sidebar-left"><div id="header">Site</div>
         <div class="cookie-notice">{FIRST}</div><div class="post has-comments">{STORY}</div>
         <div id="comments"><div><p>{FIRST * 4}</p></div></div><form><label>Name</label></form>""",
-    "no hints at all": f"""<div><ul>{LINKS}</ul></div><div><div>We keep small files here.</div></div>
+    "no hints at all": f"""<div><ul>{LINKS}</ul></div><div><div>We keep small files.</div></div>
         <div><div>{STORY}</div></div><div><ul>{LINKS}</ul></div><div>All rights kept.</div>""",
-    "plain neighbours": f"<div>Buy now, while stocks last.</div><div>{STORY}</div><div>By us.</div>",
+    "plain neighbours": f"<div>Buy while stocks last.</div><div>{STORY}</div><div>By us.</div>",
     "furniture inside the article": f"""<main><article><header><h1>Title</h1></header><p>{FIRST}
         <div class="ad">Buy now</div><p>Short.<script>write("<p>no</p>")</script><!-- <p>no -->
         <p hidden>no</p><p>{SECOND}<p>End.<ul>{LINKS}</ul>

@@ -75,7 +75,7 @@ def test_similar_sets_share_a_signature_within_reach(combination, percent):
 
 def test_one_document_of_each_group_stays_unchanged(spark):
     text = prose(random.Random(1), 80)
-    rows = [(4, text), (4, text), (9, text + " more"), (2, "other"), (5, None), (6, ""), (None, "z")]
+    rows = [(4, text), (4, text), (9, text + " more"), (2, "else"), (5, None), (6, ""), (None, "z")]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

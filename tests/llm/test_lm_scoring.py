@@ -35,7 +35,7 @@ class SequentialTree:
             mixed = estimate if depth == DEPTH else np.logaddexp(estimate, split) - math.log(2)
             gain = mixed - node["mixed"]
             if learn:
-                node.update({bit: node[bit] + 1, "estimate": estimate, "split": split, "mixed": mixed})
+                node.update({bit: node[bit] + 1}, estimate=estimate, split=split, mixed=mixed)
         return gain
 
 
@@ -62,7 +62,8 @@ def test_scores_equal_a_sequential_tree_and_a_plain_unigram(spark):
         tokens = [counts[token] for token in [*split_words(text), None]]
         base = sum(math.log10((c + 1) / (counts.total() + len(counts) + 1)) for c in tokens)
         nats = [tree.log_chance(*decision, learn=False) for decision in decisions(text)]
-        assert row[1:5] == (is_held_out(row.doc_id), len(tokens), sum(map(bool, tokens)), counts.total())
+        assert row.held_out == is_held_out(row.doc_id)
+        assert row[2:5] == (len(tokens), sum(map(bool, tokens)), counts.total())
         assert row.base_score == pytest.approx(base)
         assert row.score == pytest.approx(sum(nats) / math.log(10))
         assert row.bits_per_byte == pytest.approx(-8 * np.mean(nats) / math.log(2))

@@ -56,24 +56,26 @@ def test_sources_come_near_their_targets_and_reruns_agree(spark, many_tasks):
         sizes[name] += size or 0
     targets = reshared_targets(sizes)
 
-    plan = plan_mix(sized, cycled_weights(sized))
+    weights = cycled_weights(sized)
+    plan = plan_mix(sized, weights)
     assert_native(plan)
     assert plan.columns == [*sized.columns, "source_size", "target", "taken"]
     found = plan.collect()
     assert len(found) == len(rows)
     for row in found:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 3 * (row.n or 0)
         taken[row.source] += row.taken
     assert taken == pytest.approx(targets, rel=0.01)
-    assert Counter(plan_mix(sized.repartition(7), cycled_weights(sized)).collect()) == Counter(found)
-    assert Counter(plan_mix(sized, cycled_weights(sized), seed=1).collect()) != Counter(found)
+    assert Counter(plan_mix(sized.repartition(7), weights).collect()) == Counter(found)
+    assert Counter(plan_mix(sized, weights, seed=1).collect()) != Counter(found)
 
 
 def test_the_mixed_corpus_repeats_and_cuts_documents(spark):
     rows = [(1, "a b\nc d e", "x"), (2, "w " * 12, "y"), (3, None, "y"), (4, "unweighted", "z")]
     docs = with_clashes(local_table(spark, rows, "doc_id long, text string, source string"))
-    weights = local_table(spark, [("x", 13.0), ("y", 5.0), ("z", 0.0)], "source string, weight double")
+    weights = local_table(spark, [("x", 13), ("y", 5), ("z", 0)], "source string, weight int")
     mixed = mix(docs, weights)
     assert mixed.columns == docs.columns
     found = sorted(row[:2] for row in mixed.collect())

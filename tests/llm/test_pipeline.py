@@ -33,9 +33,12 @@ def data_dir(spark, tmp_path_factory, texts):
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, data_dir, texts, monkeypatch):
     stored = []
-    monkeypatch.setattr(
-        corpus_pipeline, "materialize_sized", lambda df: stored.append(materialize_sized(df)) or stored[-1]
-    )
+
+    def store(table):
+        stored.append(materialize_sized(table))
+        return stored[-1]
+
+    monkeypatch.setattr(corpus_pipeline, "materialize_sized", store)
     encoded = corpus_pipeline.run(spark, data_dir)
     columns = spark.read.parquet(f"{data_dir}/documents.parquet").columns
     assert [table.columns for table in stored[:4]] == [columns] * 4

@@ -30,8 +30,10 @@ def test_summed_equations_give_the_ridge_solution_of_all_rows(spark):
     rng = np.random.default_rng(1)
     values = rng.standard_normal((300, len(quality.STATISTICS)))
     targets = (values[:, 0] * values[:, 1] > 0).astype(int)
-    measured = local_table(spark, enumerate(values.tolist()), "doc_id long, statistics array<double>")
-    model = fit_quality_model(measured.repartition(5), labels_of(spark, enumerate(targets.tolist())))
+    columns = "doc_id long, statistics array<double>"
+    measured = local_table(spark, enumerate(values.tolist()), columns)
+    labels = labels_of(spark, enumerate(targets.tolist()))
+    model = fit_quality_model(measured.repartition(5), labels)
     features = model.features(measured.toArrow()["statistics"].combine_chunks())
     gradient = features.T @ (model.prior + features @ model.weights - targets) + 0.1 * model.weights
     assert gradient == pytest.approx(0, abs=1e-8)
@@ -58,7 +60,8 @@ def test_held_out_labels_are_never_learnt_and_odd_rows_are_scored(spark):
     assert all(row.predicted == 1 - row.doc_id % 2 for row in plain if row.doc_id in range(100))
     kept = keep_good(docs, labels_of(spark, honest + lies))
     assert kept.columns == docs.columns
-    assert [row[0] for row in kept.orderBy("doc_id").collect()] == [r[0] for r in plain if r.predicted]
+    good = [row.doc_id for row in plain if row.predicted]
+    assert [row.doc_id for row in kept.orderBy("doc_id").collect()] == good
 
 
 def test_without_labels_or_without_rows(spark):

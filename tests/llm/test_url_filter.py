@@ -22,7 +22,7 @@ def judge(spark, urls, rules, prose=""):
 def test_the_longest_fitting_rule_decides(spark):
     long = "a." * 2_000 + "b" * 3_000 + ".org"
     cases = {
-        "https://WWW.Example.ORG/es/1?q=/#x": ("www.example.org", "/es/1", "example.org/es/", "block"),
+        "https://M.Example.ORG/es/1?q=/#x": ("m.example.org", "/es/1", "example.org/es/", "block"),
         "http://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", "block"),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
         "http://myexample.org/es/": ("myexample.org", "/es/", "org/", "allow"),
@@ -36,29 +36,32 @@ def test_the_longest_fitting_rule_decides(spark):
         "": ("", "", None),
         None: ("", "", None),
     }
-    for row, expected in zip(judge(spark, [*cases] * 2, SITE_RULES), [*cases.values()] * 2, strict=True):
+    found = judge(spark, [*cases] * 2, SITE_RULES)
+    for row, expected in zip(found, [*cases.values()] * 2, strict=True):
         assert row[1 : len(expected) + 1] == expected
         assert row.verdict in ("allow", "block")
 
 
 def test_unruled_hosts_are_judged_by_the_words_in_their_names(spark):
-    rules = [("block", "bad", ""), ("allow", "good", None), ("allow", "bad", ""), (None, None, None)]
+    rules = [("block", "bad", ""), ("allow", "good", None), ("allow", "bad", ""), (None,) * 3]
     training = {
         "block": ["lucky casino bad /win", "casino bonus bad /win", "poker bonus bad /play"],
         "allow": ["garden news good /read", "city library good /read", "city garden good /play"],
     }
     urls = ["http://pokercasino.new/win", "http://librarynews.new/read", "http://zzz.new/"]
-    urls += ["http://{}{}.{}{}".format(*line.split()) for side in training.values() for line in side]
+    for side in training.values():
+        urls += ["http://{}{}.{}{}".format(*line.split()) for line in side]
     found = judge(spark, urls, rules, "Lucky casino bonus poker garden news city library " * 9)
     assert [row.verdict for row in found[:3]] == ["block", "allow", "allow"]
     block, allow = (Counter(" ".join(side).split()) for side in training.values())
-    odds = math.prod((block[token] + 1) / (allow[token] + 1) for token in ("poker", "casino", "/win"))
+    odds = math.prod((block[word] + 1) / (allow[word] + 1) for word in ("poker", "casino", "/win"))
     assert found[0].block_log_odds == pytest.approx(math.log(odds))
 
 
 def test_viterbi_finds_the_likeliest_of_all_splits():
     rng = random.Random(1)
-    counts = {"".join(rng.choices("abc", k=rng.randint(1, 4))): rng.randint(1, 99) for _ in range(25)}
+    known = ["".join(rng.choices("abc", k=rng.randint(1, 4))) for _ in range(25)]
+    counts = {word: rng.randint(1, 99) for word in known}
 
     def likelihood(words):
         return math.prod(counts.get(word, 10.0 ** -len(word)) / 1001 for word in words)
