@@ -36,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and drop documents so that the sources weigh 5, 2, 1, 5, ... Texts without words go."""
+    """Repeat and drop documents so that sources weigh 5, 2, 1, 5, ... Texts without words go."""
     return _with_true_length(mixing.mix(docs, mixing.cycled_weights(docs)))
 
 
