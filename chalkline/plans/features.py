@@ -218,8 +218,8 @@ def game_features(
 
 
 def _batters_with_form(pitches: DataFrame, lookback_days: int) -> DataFrame:
-    batters, counts = find_batters(pitches), plate_appearances()
-    return attach_form(batters, with_xba(pitches), ["batter"], lookback_days, counts, all_played=True)
+    batters, history, counts = find_batters(pitches), with_xba(pitches), plate_appearances()
+    return attach_form(batters, history, ["batter"], lookback_days, counts, all_played=True)
 
 
 def lineup_rank(

@@ -23,7 +23,7 @@ from chalkline.functions.pitch import (
 from chalkline.operators.pruning import on_days_of
 from chalkline.operators.skew import find_hot_keys, salted_join, thinned_join
 from chalkline.operators.trailing import LOOKBACK, trailing_distinct, trailing_summary
-from chalkline.plans.feed import MEDIAN_XBA, by_role, distinct_pitches, with_xba
+from chalkline.plans.feed import MEDIAN_XBA, by_role, with_xba
 from chalkline.plans.games import GAME_HEADER, find_batters, find_starters
 from chalkline.session import materialize
 from chalkline.sources.readers import read_pitches
@@ -129,8 +129,8 @@ def batter_lookback(
 ) -> DataFrame:
     """List, under every day on which a batter played, the pitches they saw in the weeks before.
 
-    ``team`` and ``game_day`` choose games, and ``side`` their home or away batters. Choose narrowly:
-    over all games, a pitch is listed under each of the later days that look back on it.
+    ``team`` and ``game_day`` choose games, and ``side`` their home or away batters. Without a
+    choice, a pitch is listed under each of the later days that look back on it.
     """
     games = read_pitches(spark, data_dir, game_day, game_day).where(chosen_games(team, game_day))
     batters = find_batters(games).where(optional_match(side, "side"))

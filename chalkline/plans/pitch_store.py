@@ -133,7 +133,8 @@ def store_revised_pitches(store: Warehouse, data_dir: str) -> DataFrame:
     The feed is read only if it has been delivered anew, and a revision is merged only once.
     """
     spark, table = store.spark, revised_table(store)
-    pitches, revisions = read_pitches(spark, data_dir), read_table(spark, data_dir, "pitch_revisions")
+    pitches = read_pitches(spark, data_dir)
+    revisions = read_table(spark, data_dir, "pitch_revisions")
     delivery = delivery_of(spark, data_dir, "pitches")
     store.once("revised_pitches", delivery, lambda: load_revisable(table, pitches))
     merged = revision_table(store)
@@ -147,7 +148,7 @@ def store_revised_pitches(store: Warehouse, data_dir: str) -> DataFrame:
 def choose_pitches(
     store: Warehouse, data_dir: str, corrected: bool
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The pitches that make up games and, if ``corrected`` makes them differ, those of histories."""
+    """The pitches that make up games and, if they differ, those that make up histories."""
     if not corrected:
         return read_pitches(store.spark, data_dir), None
     revised = store_revised_pitches(store, data_dir)

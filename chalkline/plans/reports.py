@@ -39,7 +39,7 @@ def resolve_requests(
 
 
 def _requested(pitches: DataFrame, requests: DataFrame, role: str, columns: list[str]) -> DataFrame:
-    """The pitches of the requested players and months, fetched in one scan of the requested days."""
+    """The pitches of the requested players and months, from one scan of the requested days."""
     dated = within_span_of(pitches, requests).select(*PITCH_KEY, *columns)
     return materialize(in_months_of(dated, requests, [role]))
 
@@ -130,7 +130,8 @@ def scan_pitcher(
 
     Give a feed id, with or without days, or nothing to serve all of ``player_requests``.
     """
-    return _fetch(Warehouse(spark, warehouse), data_dir, "pitcher", player_id, [first_day, last_day])
+    store = Warehouse(spark, warehouse)
+    return _fetch(store, data_dir, "pitcher", player_id, [first_day, last_day])
 
 
 def scan_batter(
@@ -146,4 +147,5 @@ def scan_batter(
 
     Give a feed id, with or without days, or nothing to serve all of ``player_requests``.
     """
-    return _fetch(Warehouse(spark, warehouse), data_dir, "batter", player_id, [first_day, last_day])
+    store = Warehouse(spark, warehouse)
+    return _fetch(store, data_dir, "batter", player_id, [first_day, last_day])

@@ -32,7 +32,7 @@ _DERIVED = {
 
 
 def count_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row: the size of ``after``, and the keys it gained, changed and lost against ``before``."""
+    """One row: the size of ``after``, and the keys it gained, changed and lost."""
     values = before.drop(*key).dtypes
     row = F.struct(*[name for name, _ in values])
     paired = before.select(*key, row.alias("old")).join(
@@ -53,7 +53,7 @@ def count_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Da
 
 
 def _versions_of(store: Warehouse, revisions: DataFrame) -> DataFrame:
-    """Every date, batter and pitcher that the feed or any revision has given the revised pitches."""
+    """Every date, batter and pitcher that the revised pitches have ever had."""
     games = feature_table(store).read(folders_as_built(store, "game_features"))
     originals = pitch_store.pitch_table(store).near(games.join(revisions, "game_pk", "left_semi"))
     earlier = pitch_store.revision_table(store).near(revisions)
@@ -71,7 +71,8 @@ def _refresh_batters(
         days = revised.read().select(*BATTER_DAY).distinct()
         stale = stale.union(days.join(batters, "batter", "left_semi"))
     stale = materialize(stale.distinct())
-    pitches = salted_join(pitch_store.on_record(revised.near(stale)), stale, BATTER_DAY, "left_semi")
+    nearby = pitch_store.on_record(revised.near(stale))
+    pitches = salted_join(nearby, stale, BATTER_DAY, "left_semi")
     rows = build_batter_table(materialize(pitches), stints, register.register_table(store).read())
     stored_batter_table(store).replace_part(rows, stale)
 
@@ -103,7 +104,8 @@ def _carry_changes(store: Warehouse, stints: DataFrame) -> None:
         return
     unseen = sorted(set(now["revisions"]) - set(seen["revisions"]))
     versions = _versions_of(store, revisions.read(unseen))
-    _refresh_batters(store, stints, versions, players.read().subtract(players.read(seen["register"])))
+    changed_players = players.read().subtract(players.read(seen["register"]))
+    _refresh_batters(store, stints, versions, changed_players)
     _refresh_games(store, versions)
     store.save_document(_RECORD, now)
 
@@ -126,7 +128,8 @@ def update_all_tables(
     pitch_store.store_revised_pitches(store, data_dir)
     _carry_changes(store, read_table(spark, data_dir, "batting_stints"))
 
-    published = pitch_store.pitch_table(store).read().select(*PITCH_KEY, *pitch_store.REVISED_COLUMNS)
+    revisable = [*PITCH_KEY, *pitch_store.REVISED_COLUMNS]
+    published = pitch_store.pitch_table(store).read().select(*revisable)
     revised = pitch_store.on_record(store.read("revised_pitches"))
     loaded = register.clean_register(spark, data_dir)
     counts = {

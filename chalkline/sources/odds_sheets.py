@@ -43,7 +43,8 @@ def read_odds_sheets(spark: SparkSession, folder: str) -> DataFrame:
 
 def _header_types() -> dict[str, DataType]:
     """The headers that a sheet can have, lower-cased, and the type of the values under each."""
-    types = {field.name: field.dataType for field in schema_of("odds") if field.name != "source_file"}
+    types = {field.name: field.dataType for field in schema_of("odds")}
+    del types["source_file"]
     return types | {spaced: types[name] for name, spaced in SPACED_HEADERS.items()}
 
 

@@ -41,7 +41,7 @@ def check_key(df: DataFrame, key: Sequence[str]) -> int:
 
 
 class Table:
-    """Rows under a key, partitioned by periods of ``game_date``, by buckets of an id, or not at all.
+    """Rows under a key, partitioned by ``game_date``, by buckets of an id, or not at all.
 
     With a ``name``, every write also shows in Spark's catalog.
     """
@@ -139,7 +139,8 @@ class Table:
             written = {_WHOLE: folder}
         if check:
             check(self.spark.read.schema(columns).parquet(target).drop(_PARTITION))
-        folders = {part: kept for part, kept in self._folders_by_part().items() if part not in replaced}
+        current = self._folders_by_part()
+        folders = {part: kept for part, kept in current.items() if part not in replaced}
         for part, added in written.items():
             folders.setdefault(part, []).append(added)
         description = {"columns": columns, "partitioning": partitioning, "folders": folders}
@@ -215,7 +216,7 @@ class KeyedTable(Table):
     def _rewrite(
         self, rows: DataFrame, outgoing: DataFrame, staying: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Write the partitions of ``rows`` and ``outgoing`` anew, with the rows that are staying."""
+        """Write the partitions of ``rows`` and ``outgoing`` anew, with the rows that stay."""
         touched = [_WHOLE]
         if self.partition_by:
             both = rows.select(self.partition_by).union(outgoing.select(self.partition_by))
@@ -227,7 +228,7 @@ class KeyedTable(Table):
             self._write(self._gathered(merged), touched)
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
-        """A partition's rows side by side, for few files. Spark splits partitions that are large."""
+        """A partition's rows side by side, for few files. Spark splits large partitions."""
         if not self.partition_by:
             return rows.hint("rebalance", self.key[0])
         placed = rows.withColumn(_PARTITION, F.expr(self._partitioning()))

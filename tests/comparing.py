@@ -37,7 +37,7 @@ def plan_of(df: DataFrame) -> str:
 
 
 def watch_stored_plans(patch: pytest.MonkeyPatch, see: Callable[[str], object]) -> None:
-    """Show ``see`` the plan behind every checkpoint and write, which the result's own plan hides."""
+    """Show ``see`` the plan behind every checkpoint and write, which a result's plan hides."""
     checkpoint, write = ClassicDataFrame.checkpoint, DataFrameWriter.parquet
 
     def seen_checkpoint(df):

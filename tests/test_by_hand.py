@@ -72,7 +72,8 @@ def test_starters_and_batters(spark, two_games):
 
 
 def test_pitch_feed_audit(spark, two_games):
-    assert rows(feed.pitch_feed_audit(spark, two_games))[0] == (1, MAY_1, 5, 1, 1, 1, 1, 1, 1, False)
+    first_game, _ = rows(feed.pitch_feed_audit(spark, two_games))
+    assert first_game == (1, MAY_1, 5, 1, 1, 1, 1, 1, 1, False)
 
 
 def test_latest_pitches(spark, two_games):
@@ -177,9 +178,9 @@ def test_a_suspended_bookmaker_makes_no_offer_but_keeps_its_closing_line(spark,
     start = noon(MAY_1)
     lines = [("north", -9, 7.0), ("south", -8, 8.0), ("north", -5, None), ("north", 5, 6.0)]
     quotes = [
-        {"quote_id": number, "game_pk": 1, "bookmaker": book, "total_line": line, "starts_at": start}
+        {"quote_id": n, "game_pk": 1, "bookmaker": book, "total_line": line, "starts_at": start}
         | {"quoted_at": start + timedelta(minutes=minute), "over_price": -150, "under_price": 100}
-        for number, (book, minute, line) in enumerate(lines)
+        for n, (book, minute, line) in enumerate(lines)
     ]
     deliver(inbox, odds_quotes=quotes, pitches=[pitch(1, MAY_1, post_home_score=9)])
     assert rows(bookmakers.best_closing_offers(spark, inbox)) == [

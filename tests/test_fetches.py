@@ -75,7 +75,8 @@ def test_requested_days_reach_the_scan(spark, data, stored_plans, job):
 
 def test_qualified_batters_are_chosen_before_repeats_are_dropped(spark, odd_data):
     plan = plan_of(team_batter_pitches(spark, odd_data))
-    assert re.search(r"HashAggregate\(keys=\[[^\n]*pitch_number.*LeftSemi.*/pitches", plan, re.DOTALL)
+    distinct_above_semi_join = r"HashAggregate\(keys=\[[^\n]*pitch_number.*LeftSemi.*/pitches"
+    assert re.search(distinct_above_semi_join, plan, re.DOTALL)
 
 
 @pytest.mark.parametrize(("job", "hot_rows"), [(label_totals, 10**6), (game_features, 40)])

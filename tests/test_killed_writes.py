@@ -1,4 +1,4 @@
-"""A job that is killed inside a write, after some tasks have finished, ends right when restarted."""
+"""A job killed inside a write, after some tasks have finished, ends right when restarted."""
 
 import shutil
 from pathlib import Path

@@ -80,7 +80,8 @@ def test_exports_of_the_odds_table_load_like_the_table(spark, data_root, tmp_pat
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         sheet = odds.filter(pc.field("source_file") == name).drop_columns("source_file")
         write(sheet, (tmp_path / name).with_suffix(suffix))
-    assert rows(ingest_odds(spark, data_dir, sheets=str(tmp_path))) == rows(ingest_odds(spark, data_dir))
+    from_sheets = ingest_odds(spark, data_dir, sheets=str(tmp_path))
+    assert rows(from_sheets) == rows(ingest_odds(spark, data_dir))
 
 
 def test_sheets_that_share_an_id_are_refused(spark, tmp_path, inbox):

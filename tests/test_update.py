@@ -27,13 +27,12 @@ def revision(number: int, row: dict, withdrawn: bool = False) -> dict:
 def data(inbox):
     """Batter 2 enters the register late. Game 1 gets another xBA, and game 4 is withdrawn."""
     strangers = {"batter": 2, "pitcher": 200}
+    stint = {"yearid": 2018, "stint": 1, "teamid": "ELK"}
     return deliver(
         inbox,
         player_register=[player(1, key_bbref="one")],
         register_updates=[{**player(2, key_bbref="two"), "released_on": date(2022, 2, 1)}],
-        batting_stints=[
-            {"playerid": name, "yearid": 2018, "stint": 1, "teamid": "ELK"} for name in ("one", "two")
-        ],
+        batting_stints=[{"playerid": name, **stint} for name in ("one", "two")],
         odds=[{"odds_id": 1, "source_file": "a.csv", "game_pk": 2, "closeou": 8.5}],
         pitches=[
             pitch(1, MAY_1, xba=0.1),
@@ -42,7 +41,10 @@ def data(inbox):
             pitch(4, JULY_1),
             pitch(5, "2018-09-01", **strangers),
         ],
-        pitch_revisions=[revision(1, pitch(1, MAY_1, xba=0.7)), revision(2, pitch(4, JULY_1), True)],
+        pitch_revisions=[
+            revision(1, pitch(1, MAY_1, xba=0.7)),
+            revision(2, pitch(4, JULY_1), withdrawn=True),
+        ],
     )
 
 
