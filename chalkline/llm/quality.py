@@ -91,8 +91,8 @@ def fit_quality_model(
     labels: DataFrame,
     *,
     frequencies: int = 128,
-    bandwidth: float = 3.0,
-    ridge: float = 0.1,
+    bandwidth: float = 6.0,
+    ridge: float = 0.03,
     seed: int = 0,
 ) -> QualityModel:
     """Fit on all rows of ``measured`` (``doc_id``, ``statistics``) that have a ``quality`` label.

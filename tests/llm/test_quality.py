@@ -33,7 +33,7 @@ def test_summed_equations_give_the_ridge_solution_of_all_rows(spark):
     columns = "doc_id long, statistics array<double>"
     measured = local_table(spark, enumerate(values.tolist()), columns)
     labels = labels_of(spark, enumerate(targets.tolist()))
-    model = fit_quality_model(measured.repartition(5), labels)
+    model = fit_quality_model(measured.repartition(5), labels, ridge=0.1)
     features = model.features(measured.toArrow()["statistics"].combine_chunks())
     gradient = features.T @ (model.prior + features @ model.weights - targets) + 0.1 * model.weights
     assert gradient == pytest.approx(0, abs=1e-8)
