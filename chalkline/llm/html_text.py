@@ -43,14 +43,25 @@ _FURNITURE_WORDS = set(
     " social sponsor sponsored subscribe".split()
 )
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_LAYOUT_CLASS = re.compile(r"\b(?:has|no|with)[-_]\S*")
+_DESCRIPTIVE_CLASS = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
+
+
+class _Context(NamedTuple):
+    """What holds for the text inside an open element. Regions and articles are numbered from 1."""
+
+    tag: str = ""
+    dropped_by: str = ""
+    region: int = 0
+    article: int = 0
+    in_main: bool = False
+    in_link: bool = False
+    in_title: bool = False
 
 
 class _Line(NamedTuple):
     text: str = ""
     weight: int = 0
-    region: int = -1
-    in_article: bool = False
+    context: _Context = _Context(region=-1)
 
 
 def main_text(html: Column | str) -> Column:
@@ -80,34 +91,40 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract(html: str) -> str:
     """One page's lines from each surge to the next dive.
 
-    If the page marks its article, lines outside count as blank, and any text inside is a surge. So
-    is any text in the same element as the longest line, which a picture may have cut off from it.
+    Text in the same region as the longest line surges however short it is, since a picture or a
+    list of links may have cut it off from the rest.
     """
-    lines = _Stripper().lines_of(html)
-    is_marked = any(line.in_article and line.weight for line in lines)
     margin = [_Line()] * (WINDOW_LINES - 1)
-    lines = margin + [line if line.in_article or not is_marked else _Line() for line in lines]
+    lines = margin + _marked_part(_Stripper().lines_of(html))
     weights = [line.weight for line in lines]
     windows = [sum(weights[at : at + WINDOW_LINES]) for at in range(len(lines))]
-    surge = 1 if is_marked else SURGE_SHARE * max(windows)
-    kept, main_region = [], max(lines, key=lambda line: line.weight).region
+    surge = SURGE_SHARE * max(windows)
+    kept, main_region = [], max(lines, key=lambda line: line.weight).context.region
     for has_text, run in groupby(range(len(lines)), lambda at: windows[at] > 0):
         starts = list(run)
         span = lines[starts[0] + len(margin) : starts[-1] + 1]
         surges = max(windows[at] for at in starts) >= surge
-        if has_text and (surges or any(line.region == main_region for line in span)):
+        if has_text and (surges or any(line.context.region == main_region for line in span)):
             kept += span
     return " ".join(line.text for line in kept if line.text)
 
 
-class _Context(NamedTuple):
-    """What holds for the text inside an open element."""
+def _marked_part(lines: list[_Line]) -> list[_Line]:
+    """The lines of the page's article element, or else of its main element, or else all.
 
-    tag: str = ""
-    region: int = 0
-    is_dropped: bool = False
-    in_link: bool = False
-    in_article: bool = False
+    Of several articles, the one with a title counts, and then the longest.
+    """
+    lengths, titled = Counter(), set()
+    for line in lines:
+        if line.context.article and line.weight:
+            lengths[line.context.article] += line.weight
+            titled |= {line.context.article} if line.context.in_title else set()
+    if lengths:
+        article = max(lengths, key=lambda number: (number in titled, lengths[number]))
+        return [line for line in lines if line.context.article == article]
+    if any(line.context.in_main and line.weight for line in lines):
+        return [line if line.context.in_main else _Line() for line in lines]
+    return lines
 
 
 class _Stripper(HTMLParser):
@@ -118,7 +135,7 @@ class _Stripper(HTMLParser):
         self._lines: list[_Line] = []
         self._parts: list[str] = []
         self._linked = 0
-        self._regions = 0
+        self._elements = 0
         self._gap: list[bool] = []
         self._stack = [_Context()]
         self._open: Counter[str] = Counter()
@@ -135,20 +152,26 @@ class _Stripper(HTMLParser):
         if tag == outer.tag and tag in ("a", "li", "p"):
             self.handle_endtag(tag)
             outer = self._stack[-1]
-        is_dropped = outer.is_dropped or _is_furniture(tag, attributes, outer.in_article)
         self._border(tag)
         if tag in _VOID:
             return
-        self._regions += 1
-        is_article = tag in ("article", "main") or attributes.get("role") in ("article", "main")
+        self._elements += 1
         self._open[tag] += 1
+        kinds = tag, attributes.get("role")
+        is_article, is_main = "article" in kinds, "main" in kinds
+        # Some sites wrap the whole page in a form, or in an element named after its sidebar.
+        is_wrapped = is_main or (is_article and outer.dropped_by == "form")
+        dropped_by = "" if is_wrapped and outer.dropped_by not in _UNSEEN else outer.dropped_by
+        opens_region = not outer.article and (is_article or tag in _REGIONS or tag == "td")
         self._stack.append(
             _Context(
                 tag,
-                region=self._regions if tag in _REGIONS or tag == "td" else outer.region,
-                is_dropped=is_dropped,
+                dropped_by or (tag if _is_furniture(tag, attributes, outer.article > 0) else ""),
+                region=self._elements if opens_region else outer.region,
+                article=outer.article or (self._elements if is_article else 0),
+                in_main=outer.in_main or is_main,
                 in_link=outer.in_link or (tag == "a" and "href" in attributes),
-                in_article=outer.in_article or is_article,
+                in_title=outer.in_title or tag == "h1",
             )
         )
 
@@ -161,7 +184,7 @@ class _Stripper(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         context = self._stack[-1]
-        if not context.is_dropped:
+        if not context.dropped_by:
             self._parts.append(data)
             self._linked += len(" ".join(data.split())) if context.in_link else 0
 
@@ -169,29 +192,30 @@ class _Stripper(HTMLParser):
         """End the line at the edge of a block, and note whether that is the edge of a region."""
         context = self._stack[-1]
         is_region = tag in _REGIONS or tag in _FURNITURE
-        if not context.is_dropped and (is_region or tag in _PARAGRAPHS):
+        if not context.dropped_by and (is_region or tag in _PARAGRAPHS):
             self._end_line()
-            self._gap.append(is_region and not context.in_article)
+            self._gap.append(is_region and not context.article)
 
     def _end_line(self) -> None:
         """Paragraphs follow each other directly. Between regions, every edge is a blank line."""
         context = self._stack[-1]
         if text := " ".join("".join(self._parts).split()):
-            is_links = self._linked >= _MOSTLY_LINKS * len(text) and not self._open["h1"]
+            is_links = self._linked >= _MOSTLY_LINKS * len(text) and not context.in_title
             weight = 0 if is_links else len(text)
             self._lines += [_Line()] * (len(self._gap) if any(self._gap) else 0)
-            self._lines.append(_Line(text, weight, context.region, context.in_article))
+            self._lines.append(_Line(text, weight, context))
             self._gap = []
         self._parts, self._linked = [], 0
 
 
 def _is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
-    if tag in _UNSEEN or tag in _FURNITURE or (tag == "header" and not in_article):
+    """An article's own header is part of it, but an article within an article is a comment."""
+    if tag in _UNSEEN or tag in _FURNITURE or tag == ("article" if in_article else "header"):
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
     if "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style") or ""):
         return True
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).lower()
-    words = set(re.findall("[a-z]+", _LAYOUT_CLASS.sub("", names)))
+    words = set(re.findall("[a-z]+", _DESCRIPTIVE_CLASS.sub("", names)))
     return bool(words & _FURNITURE_WORDS) or ("header" in words and not in_article)

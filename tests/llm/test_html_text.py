@@ -29,6 +29,12 @@ LAYOUTS = {
         <div class="ad">Buy now</div><p>Short.<script>write("<p>no</p>")</script><!-- <p>no -->
         <p hidden>no</p><p>{SECOND}<p>End.<ul>{LINKS}</ul>
         <section class="comments"><article>{FIRST}</article></section>""",
+    "comments as articles": f"""<main><article>{STORY}<article>{FIRST}</article></article>
+        <section><article>{FIRST * 4}</article><p>{SECOND}</p></section></main>""",
+    "a form around everything": f"""<form><label>Find</label>
+        <article class="tag-social">{STORY}</article><button>Send</button></form>""",
+    "a wrapper named after the sidebar": f"""<div class="sidebar-right"><p>{FIRST}</p>
+        <main><div><p>Closed on Monday.</p></div><div>{STORY}</div></main></div>""",
     "a table as layout": f"""<table><tr><td><ul>{LINKS}</ul></td><td>{STORY}</td></tr>
         <tr><td><ul>{LINKS}</ul></td><td>Small print</td></tr></table>""",
     "a picture before the end": STORY.replace("<p>End", "<div><img src=a></div><p>End"),
