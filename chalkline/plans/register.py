@@ -17,6 +17,7 @@ from chalkline.functions.names import UNKNOWN_ID, is_known_id
 from chalkline.operators.skew import thinned_join
 from chalkline.session import materialize
 from chalkline.sources.readers import delivery_of, read_table
+from chalkline.sources.schemas import schema_of
 from chalkline.sources.tables import KeyedTable
 from chalkline.sources.warehouse import Warehouse
 
@@ -39,6 +40,10 @@ class Release:
     rejected: int
 
 
+def _records(stored: DataFrame, *history: str) -> DataFrame:
+    return stored.select(*schema_of("player_register").names, *history)
+
+
 def _usable(register: DataFrame) -> DataFrame:
     """Records with a feed id. A leaderboard id may be null, but not the placeholder."""
     has_placeholder = F.col("key_fangraphs").eqNullSafe(UNKNOWN_ID)
@@ -76,6 +81,9 @@ def store_register(store: Warehouse, data_dir: str, name: str = "register") -> K
     def load() -> None:
         valid, rejected = _screen(scan_register(store.spark, data_dir), KEY)
         store.keyed_table("register_quarantine", KEY).replace(rejected)
+        if table.name and not table.exists() and store.spark.catalog.tableExists(table.name):
+            # Someone else made the target table. Its players stay, and its files are left alone.
+            table.replace(_newcomers(table, _records(store.spark.table(table.name)), None))
         table.merge(_newcomers(table, valid, None))
 
     store.once(f"{name}_records", delivery_of(store.spark, data_dir, "player_register"), load)
@@ -167,7 +175,7 @@ def register_load(
     """
     store = Warehouse(spark, warehouse)
     store_register(store, data_dir, table)
-    stored = store.read(table).drop(*HISTORY)
+    stored = _records(store.read(table))
     log.info("%s holds %d players", table, stored.count())
     return stored
 
@@ -181,7 +189,7 @@ def register_append(
     """
     store = Warehouse(spark, warehouse)
     apply_releases(store, data_dir, append_release, "appended", table)
-    return store.read(table).drop("versions", "changed_on")
+    return _records(store.read(table), "added_on")
 
 
 def register_upsert(
@@ -194,4 +202,4 @@ def register_upsert(
     """
     store = Warehouse(spark, warehouse)
     apply_releases(store, data_dir, merge_release, "merged", table)
-    return store.read(table).drop("added_on")
+    return _records(store.read(table), "versions", "changed_on")

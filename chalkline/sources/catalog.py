@@ -6,6 +6,7 @@ A name is ``namespace.table``. One statement moves it to new folders, so no read
 from os.path import commonprefix
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from chalkline.sources import files
 
@@ -23,6 +24,10 @@ def publish_table(spark: SparkSession, name: str, columns: str, folder: str) ->
     table, location = "IDENTIFIER(?)", _location(folder)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {location}", [name])
     spark.sql(f"ALTER TABLE {table} SET {location}", [name])
+    present = {column.lower() for column in spark.table(name).columns}
+    missing = [field for field in StructType.fromDDL(columns) if field.name not in present]
+    if missing:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType(missing).toDDL()})", [name])
 
 
 def publish_view(spark: SparkSession, name: str, columns: str, folders: list[str]) -> None:

@@ -50,6 +50,16 @@ def test_a_catalog_that_forgot_the_table_finds_its_rows_again(spark, data, tmp_p
     assert rows(reloaded, "key_mlbam", "name_last") == [(1, "Ruiz"), (2, "Ruiz"), (7, "Ruiz")]
 
 
+def test_a_target_that_exists_keeps_its_players_whatever_its_column_order(spark, data, tmp_path):
+    spark.sql("CREATE NAMESPACE earlier")
+    known = register.scan_register(spark, deliver(tmp_path, player_register=[player(2, "Ida Old")]))
+    known.select(*reversed(known.columns)).write.saveAsTable("earlier.players")
+    stored = register_append(spark, data, table="earlier.players")
+    assert stored.columns == [*known.columns, "added_on"]
+    names = rows(spark.table("earlier.players"), "key_mlbam", "name_last")
+    assert names == [(1, "Ruiz"), (2, "Old"), (3, "Cole"), (5, "A")]
+
+
 def test_a_named_table_is_not_kept_on_scratch_storage(spark, data):
     stored = register_load(spark, data, table="lasting.players")
     assert all("/lasting.db/players/" in path for path in stored.inputFiles())
