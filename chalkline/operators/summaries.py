@@ -89,7 +89,10 @@ def count_distinct_by(
 def summarize(
     df: DataFrame, keys: Sequence[str], median: Median, distinct: Mapping[str, Column]
 ) -> DataFrame:
-    """Per key, an exact median and the distinct counts named in ``distinct``. Keys are not null."""
+    """Per key, an exact median and the distinct counts named in ``distinct``. Keys are not null.
+
+    Sizes are checked on the first key alone, which bounds every group under it for a small shuffle.
+    """
 
     def gathered(rows: DataFrame) -> DataFrame:
         values = median.gather().alias("_values")
@@ -105,4 +108,4 @@ def summarize(
         groups = rows.groupBy(*keys).agg(*count_by_shuffling(distinct))
         return groups.join(medians, list(keys), "left").fillna(0, [median.count_column])
 
-    return find_hot_keys(df, keys, gathering=True).route(df, gathered, spread)
+    return find_hot_keys(df, keys[:1], gathering=True).route(df, gathered, spread)

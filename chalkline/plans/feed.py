@@ -103,17 +103,20 @@ def latest_pitches(spark: SparkSession, data_dir: str, *, per_pitcher: int = 4)
     """Preview each pitcher's data: their newest pitches, numbered from the newest."""
     details = ["batter", "pitch_type", "release_speed", "description", "events"]
     pitches = read_pitches(spark, data_dir).select("pitcher", "game_date", *PITCH_KEY, *details)
-    newest_first = Window.partitionBy("pitcher").orderBy(*map(F.desc, ["game_date", *PITCH_KEY]))
-    # Copies share a dense rank, and Spark applies the cut in every map task as well. So only a few
-    # rows per pitcher are shuffled, and repeats can be dropped afterwards.
-    return (
-        find_hot_keys(pitches, ["pitcher"])
-        .thin(pitches)
-        .withColumn("place", F.dense_rank().over(newest_first))
-        .where(F.col("place") <= per_pitcher)
-        .select("pitcher", "place", "game_date", *PITCH_KEY, *details)
-        .distinct()
-    )
+
+    def newest(rows: DataFrame, *group: str) -> DataFrame:
+        newest_first = Window.partitionBy(*group).orderBy(*map(F.desc, ["game_date", *PITCH_KEY]))
+        placed = rows.withColumn("place", F.dense_rank().over(newest_first))
+        return placed.where(F.col("place") <= per_pitcher)
+
+    def newest_of_each_day(rows: DataFrame) -> DataFrame:
+        return newest(rows.distinct(), "pitcher", "game_date").drop("place")
+
+    # Copies share a dense rank, and Spark applies a small cut in every map task as well. So only a
+    # few rows per pitcher are shuffled, and repeats can be dropped afterwards.
+    hot = find_hot_keys(pitches, ["pitcher"])
+    placed = newest(hot.route(pitches, lambda rows: rows, newest_of_each_day), "pitcher")
+    return placed.select("pitcher", "place", "game_date", *PITCH_KEY, *details).distinct()
 
 
 def pitch_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
