@@ -7,11 +7,14 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import chain
 
-from chalkline.jobs import JOBS, JOBS_BY_SUBJECT, Job
+from chalkline.jobs import JOBS_BY_SUBJECT, Job
 from chalkline.session import build_session
 
+Subjects = Mapping[str, Sequence[Job]]
+
 PREVIEW_ROWS = 20
 
 OPTION_HELP = {
@@ -32,6 +35,7 @@ OPTION_HELP = {
     "player_id": "the player's id in the feed",
     "poll_seconds": "keep running, and look for new files this often",
     "published_since": "take in only what was published on or after this day",
+    "rank_file": "file with the ranks of a byte-level vocabulary",
     "require_history": "leave out games in which a starter or a whole lineup has no form",
     "season": "only this season",
     "sheets": "folder of exported sheets to load instead of the odds table",
@@ -49,10 +53,10 @@ def summary(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
-def _job_list() -> str:
+def _job_list(subjects: Subjects) -> str:
     sections = [
         "\n".join([f"{subject}:", *[f"  {job.__name__:<26}{summary(job)}" for job in jobs]])
-        for subject, jobs in JOBS_BY_SUBJECT.items()
+        for subject, jobs in subjects.items()
     ]
     return "\n\n".join(sections)
 
@@ -79,19 +83,20 @@ def _option_for(parameter: inspect.Parameter) -> dict:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    as_written = argparse.RawDescriptionHelpFormatter
-    parser = argparse.ArgumentParser("chalkline", epilog=_job_list(), formatter_class=as_written)
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
-        about = inspect.getdoc(job)
-        _add_options(commands.add_parser(name, description=about, formatter_class=as_written), job)
+def build_parser(subjects: Subjects = JOBS_BY_SUBJECT) -> argparse.ArgumentParser:
+    as_written = {"formatter_class": argparse.RawDescriptionHelpFormatter}
+    parser = argparse.ArgumentParser("chalkline", epilog=_job_list(subjects), **as_written)
+    commands = parser.add_subparsers(metavar="JOB", required=True)
+    for job in chain(*subjects.values()):
+        command = commands.add_parser(job.__name__, description=inspect.getdoc(job), **as_written)
+        command.set_defaults(job=job)
+        _add_options(command, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    job, data_dir, output = JOBS[options.pop("job")], options.pop("data"), options.pop("output")
+def main(arguments: Sequence[str] | None = None, subjects: Subjects = JOBS_BY_SUBJECT) -> None:
+    options = vars(build_parser(subjects).parse_args(arguments))
+    job, data_dir, output = options.pop("job"), options.pop("data"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("chalkline").setLevel(logging.INFO)
     result = job(build_session(), data_dir, **options)
