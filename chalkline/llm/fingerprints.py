@@ -8,10 +8,10 @@ Weighted Minhash and L1 Sketching" (2010).
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.llm.corpus import WORD, indexes, matches
+from chalkline.llm.corpus import WORD, indexes, matches, read_corpus
 
 SAMPLES = 64
 SAMPLE_DIGITS = 8
@@ -55,6 +55,11 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return F.try_divide(F.size(agreeing), F.size(left))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document."""
+    return fingerprints(read_corpus(spark, data_dir))
+
+
 def _weighted_terms(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each document's distinct words as hashes, counted by the runs in their sorted list."""
     words = docs.select(*keys, matches("text", WORD).alias("words"))
