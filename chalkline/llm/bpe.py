@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.llm.arrays import Ragged, bytes_of, offsets_of, pieces, spans, stack
-from chalkline.llm.corpus import bind, matches, read_corpus
+from chalkline.llm.corpus import bind, limit_batches, matches, read_corpus
 from chalkline.sources import files
 
 # The split pattern that goes with 50k byte-level rank files.
@@ -59,6 +59,7 @@ def encode(
     and digits are those of the JVM's Unicode version. A null or empty text has no tokens. Rows are
     never compared, so null and repeated ids pass through. Other columns are ignored.
     """
+    limit_batches(docs.sparkSession)
     pair_of = _rank_map({rank: _symbols(pair) for rank, pair in _merges(ranks)}, "string")
     symbol_of = _rank_map({rank: _symbols([rank]) for rank in ranks.values()}, "string")
 

@@ -10,9 +10,19 @@ SPACE = r"[\x20\x09-\x0D]"
 NON_SPACE = r"[^\x20\x09-\x0D]"
 WORD = f"{NON_SPACE}+"
 
+# A batch is held several times over outside the JVM's heap, by every task.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 16 * 2**20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python in small batches, unless it has a limit of its own."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """One of ``documents``, ``labels``, ``pages`` and ``embeddings``."""
+    limit_batches(spark)
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
