@@ -6,6 +6,7 @@ import pytest
 
 from chalkline.llm import jaccard_join
 from chalkline.llm.jaccard_join import JoinSettings, drop_near_duplicates, jaccard_components
+from tests.comparing import assert_matches_definition
 from tests.llm.made_up import documents, lowest_reachable, prose, split_words, words
 
 
@@ -84,5 +85,10 @@ def test_one_document_of_each_group_stays_unchanged(spark):
     )
 
 
+def test_the_given_documents_group_as_plain_sql_does(spark, data_root):
+    found = jaccard_join.near_duplicate_documents(spark, f"{data_root}/sf0.01")
+    assert_matches_definition(found, "near_duplicate_documents", f"{data_root}/sf0.01")
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert jaccard_components(documents(spark, [])).collect() == []
