@@ -141,8 +141,10 @@ class _Stripper(HTMLParser):
         self._open: Counter[str] = Counter()
 
     def lines_of(self, html: str) -> list[_Line]:
-        # The standard parser gives up on marked sections that it does not know.
-        self.feed(html.replace("<![", "<!-["))
+        # The standard parser gives up on marked sections that it does not know, and searches the
+        # rest of the page again for every tag or comment that is never closed.
+        closed, end, rest = html.replace("<![", "<!-[").rpartition(">")
+        self.feed(f"{closed}{end}{rest.replace('<', '&lt;')}<!---->")
         self.close()
         self._end_line()
         return self._lines

@@ -29,11 +29,10 @@ SITE_RULES = (
     ("block", "com", "/de/"),
 )
 
-# A word cannot be longer than the part of a host name that holds it (RFC 1035).
-LONGEST_WORD = 63
-
 _LETTERS = r"\p{L}+"
 _TOKEN = r"\p{L}+|\p{N}+"
+# No part of a valid host has more than 63 letters (RFC 1035). A longer run is read as several.
+_NAME = r"\p{L}{1,63}|\p{N}{1,63}"
 _URL = r"://([^/?#]*)([^?#]*)"
 _ADDRESS = ["host", "path"]
 
@@ -67,11 +66,12 @@ def judge_urls(
         )
     )
     addresses = materialize_sized(parsed.select(*_ADDRESS).distinct())
-    ruled = materialize_sized(_apply_rules(addresses, rules))
+    ruled = _apply_rules(addresses, rules).withColumn("address", F.xxhash64(*_ADDRESS))
+    ruled = materialize_sized(ruled)
     hosts = materialize_sized(segment_hosts(addresses.select("host").distinct(), vocabulary))
     path_tokens = F.transform(matches(F.lower("path"), _TOKEN), lambda t: F.concat(F.lit("/"), t))
     tokens = ruled.join(hosts, "host").select(
-        *ruled.columns, F.explode_outer(F.concat("words", path_tokens)).alias("token")
+        "address", "verdict", F.explode(F.concat("words", path_tokens)).alias("token")
     )
     scored = materialize_sized(_naive_bayes(ruled, materialize_sized(tokens)))
     guess = F.when(F.col("block_log_odds") > 0, "block").otherwise("allow")
@@ -84,15 +84,13 @@ def segment_hosts(hosts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add to each distinct ``host`` its ``words``. A join finds the known words inside a name."""
     vocabulary = materialize_sized(vocabulary.where(F.col("count") > 0).select("word", "count"))
     total = vocabulary.agg(F.sum("count")).first()[0] or 1
-    name = F.col("name")
-    lengths = F.sequence(F.lit(1), F.length("rest"))
-    named = hosts.select("host", matches("host", _TOKEN).alias("names"))
+    named = hosts.select("host", matches("host", _NAME).alias("names"))
     parts = (
-        named.select("host", F.explode("names").alias("name"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length(name))))
-        .withColumn("rest", name.substr(F.col("start"), F.lit(LONGEST_WORD)))
-        .withColumn("length", F.explode(lengths))
-        .select(F.xxhash64("host").alias("host_key"), F.left("rest", "length").alias("word"))
+        named.select(F.xxhash64("host").alias("host_key"), "names")
+        .select("host_key", F.explode("names").alias("name"))
+        .withColumn("end", F.explode(F.sequence(F.lit(1), F.length("name"))))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), "end")))
+        .select("host_key", F.right(F.left("name", "end"), "length").alias("word"))
     )
     known = materialize_sized(parts.distinct()).join(vocabulary, "word").groupBy("host_key")
     found = known.agg(F.collect_list(F.struct("word", "count")).alias("found"))
@@ -117,8 +115,7 @@ def segment(name: str, counts: Mapping[str, int], total: int) -> list[str]:
 
     best = [(0.0, 0)]
     for end in range(1, len(name) + 1):
-        starts = range(max(0, end - LONGEST_WORD), end)
-        best.append(max((best[at][0] + log_probability(name[at:end]), at) for at in starts))
+        best.append(max((best[at][0] + log_probability(name[at:end]), at) for at in range(end)))
     words, end = [], len(name)
     while end:
         words.append(name[best[end][1] : end])
@@ -156,12 +153,12 @@ def _naive_bayes(ruled: DataFrame, tokens: DataFrame) -> DataFrame:
     """``ruled`` with the log odds of ``block``, from counts that are smoothed by adding one."""
     tallies = [F.count_if(F.col("verdict") == kind).alias(kind) for kind in ("block", "allow")]
     blocked, allowed = ruled.agg(*tallies).first()
-    seen = tokens.dropna(subset=["verdict", "token"])
+    seen = tokens.dropna(subset=["verdict"])
     counts = materialize_sized(seen.groupBy("token").agg(*tallies))
     smoothed = [F.col(kind) + 1 for kind in ("block", "allow")]
     block_total, allow_total = counts.agg(*map(F.sum, smoothed)).first()
     evidence = F.log(smoothed[0] / (block_total or 1)) - F.log(smoothed[1] / (allow_total or 1))
-    log_odds = math.log((blocked + 1) / (allowed + 1)) + F.zeroifnull(F.sum(evidence))
-    weighed = tokens.join(counts, "token", "left").groupBy(*ruled.columns)
+    weighed = tokens.join(counts, "token").groupBy("address").agg(F.sum(evidence).alias("evidence"))
+    log_odds = math.log((blocked + 1) / (allowed + 1)) + F.zeroifnull("evidence")
     # Rounding keeps the order of summing from deciding a tie.
-    return weighed.agg(F.round(log_odds, 9).alias("block_log_odds"))
+    return ruled.join(weighed, "address", "left").withColumn("block_log_odds", F.round(log_odds, 9))

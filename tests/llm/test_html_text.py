@@ -56,8 +56,10 @@ def test_the_story_is_found(layout):
         ("<![odd[ x ]]><p title='a>b'>text", "text"),
         (f"<ul>{LINKS}</ul>", ""),
         ("<div>" * 50_000 + "deep", "deep"),
+        ("<p>text" + "<!-- <p>never closed" * 50_000, "text"),
+        ("<p>" + "a<b" * 50_000, "a<b" * 50_000),
     ],
-    ids=range(6),
+    ids=range(8),
 )
 def test_details_of_markup(page, text):
     assert extract(page) == text

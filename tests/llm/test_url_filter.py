@@ -20,7 +20,7 @@ def judge(spark, urls, rules, prose=""):
 
 
 def test_the_longest_fitting_rule_decides(spark):
-    long = "a." * 2_000 + "b" * 3_000 + ".org"
+    long = "a." * 30_000 + "b" * 10_000 + ".org"
     cases = {
         "https://M.Example.ORG/es/1?q=/#x": ("m.example.org", "/es/1", "example.org/es/", "block"),
         "http://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", "block"),
