@@ -151,8 +151,9 @@ class _Stripper(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         outer, attributes = self._stack[-1], dict(attrs)
-        if tag == outer.tag and tag in ("a", "li", "p"):
-            self.handle_endtag(tag)
+        is_block = tag != "br" and (tag in _PARAGRAPHS or tag in _REGIONS)
+        if (is_block and outer.tag == "p") or (tag == outer.tag and tag in ("a", "li", "td")):
+            self.handle_endtag(outer.tag)
             outer = self._stack[-1]
         self._border(tag)
         if tag in _VOID:
@@ -214,7 +215,7 @@ def _is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool)
     """An article's own header is part of it, but an article within an article is a comment."""
     if tag in _UNSEEN or tag in _FURNITURE or tag == ("article" if in_article else "header"):
         return True
-    if not attributes or tag in ("html", "body", "main"):
+    if not attributes or tag in ("html", "body", "main", "h1", "h2", "h3"):
         return False
     if "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style") or ""):
         return True

@@ -58,8 +58,9 @@ def test_the_story_is_found(layout):
         ("<div>" * 50_000 + "deep", "deep"),
         ("<p>text" + "<!-- <p>never closed" * 50_000, "text"),
         ("<p>" + "a<b" * 50_000, "a<b" * 50_000),
+        ('<p class="ad">Buy<h2 id="search">Search</h2><p>text', "Search text"),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_details_of_markup(page, text):
     assert extract(page) == text
