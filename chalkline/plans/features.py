@@ -210,7 +210,8 @@ def game_features(
     if team is None and game_day is None:
         table.replace(describe_games(condense(pitches), history, lookback_days).drop(*SCORES))
     else:
-        participants = list_participants(condense(pitches.where(chosen)))
+        games = pitches.where(chosen_games(team, game_day, None if corrected else "game_year"))
+        participants = list_participants(condense(games))
         rows = describe_some_games(participants, history or pitches, lookback_days)
         table.replace_part(rows.drop(*SCORES), chosen)
     built = table.read().where(chosen).drop(PITCH_COUNT)

@@ -55,9 +55,9 @@ def history_of(players: DataFrame, history: DataFrame) -> DataFrame:
     return thinned_join(history, wanted, PLAYER, "left_semi")
 
 
-def chosen_games(team: str | None, game_day: Day | None) -> Column:
+def chosen_games(team: str | None, day: Day | None, season: str | None = None) -> Column:
     """Whether a row's game is one of a team, on a day. Either may be left open."""
-    return optional_match(team, "home_team", "away_team") & between_days(game_day, game_day)
+    return optional_match(team, "home_team", "away_team") & between_days(day, day, season)
 
 
 def attach_form(
