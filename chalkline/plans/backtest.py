@@ -1,6 +1,6 @@
 """Grade past bets on totals at the closing prices, one unit per bet."""
 
-from statistics import NormalDist
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +14,11 @@ from chalkline.plans.labels import read_settled_games
 from chalkline.session import materialize
 from chalkline.sources.warehouse import Warehouse
 
+# The mean of redrawn bets is worked out in standard errors. It is blurred by this many, which lets
+# a sum over finitely many frequencies, this far apart, stand for an integral.
+BLUR = 0.02
+FREQUENCY_STEP = 0.4
+
 
 def grade_bets(games: DataFrame, forecast: str) -> DataFrame:
     """Add ``bet`` and ``profit`` to settled games, backing the side that ``forecast`` is on.
@@ -94,24 +99,45 @@ def totals_backtest(
 def bootstrap_interval(bets: DataFrame, *by: Column | str, confidence: float = 0.95) -> DataFrame:
     """Per group, the mean ``profit`` and the range of that mean when the bets are redrawn.
 
-    The moments of a mean of redrawn bets follow exactly from those of the bets. The Cornish-Fisher
-    expansion turns them into quantiles, skew included. That comes close to endless resampling, for
-    one aggregation instead of thousands of copies of every bet, and with no random error.
+    Nothing is drawn. The characteristic function of a sum of redrawn bets is a power of that of one
+    bet, and the Gil-Pelaez formula turns it into a distribution. That equals endless resampling to
+    within a small blur, however skewed the earnings are. The windows hold a row per distinct price.
     """
-    count, mean = F.count("*"), F.avg("profit")
-    error = F.stddev_pop("profit") / F.sqrt(count)
-    skew = F.zeroifnull(F.skewness("profit")) / F.sqrt(count)
+    earnings = bets.groupBy(*by, "profit").count()
+    keys = earnings.columns[: len(by)]
+    group, profit, count = Window.partitionBy(*keys), F.col("profit"), F.col("bets")
+    mean, error, share, t = F.col("mean_profit"), F.col("error"), F.col("count") / count, F.col("t")
+    facts = [*keys, "bets", "mean_profit", "error", "least", "most"]
+    angle = t * F.zeroifnull(F.try_divide(profit - mean, count * error))
+    # One less the real part keeps its precision where a group has billions of bets.
+    dip, imaginary = F.sum(share * 2 * F.sin(angle / 2) ** 2), F.sum(share * F.sin(angle))
+    log_size = count / 2 * F.log1p(dip * (dip - 2) + imaginary**2) - (BLUR * t) ** 2 / 2
+    spectrum = (
+        earnings.withColumn("bets", F.sum("count").over(group))
+        .withColumns({"least": F.min(profit).over(group), "most": F.max(profit).over(group)})
+        .withColumn("mean_profit", F.round(F.sum(share * profit).over(group), STABLE_DECIMALS))
+        .withColumn("error", F.sqrt(F.sum(share * (profit - mean) ** 2).over(group) / count))
+        .withColumn("t", F.explode(F.sequence(F.lit(0), F.lit(int(5 / BLUR / FREQUENCY_STEP)))))
+        .withColumn("t", (t + 0.5) * FREQUENCY_STEP)
+        .groupBy(*facts, t)
+        .agg(F.exp(log_size).alias("size"), (count * F.atan2(imaginary, 1 - dip)).alias("phase"))
+    )
+    steps, z, tail = int(10 / BLUR), F.col("z"), (1 - confidence) / 2
+    wave = F.col("size") * F.sin(F.col("phase") - t * z) / t
 
     def quantile(probability: float) -> Column:
-        z = NormalDist().inv_cdf(probability)
-        estimate = F.round(mean + error * (z + skew * (z * z - 1) / 6), STABLE_DECIMALS)
-        return F.least(F.greatest(estimate, F.min("profit")), F.max("profit"))
-
-    return bets.groupBy(*by).agg(
-        count.alias("bets"),
-        F.round(mean, STABLE_DECIMALS).alias("mean_profit"),
-        quantile((1 - confidence) / 2).alias("low"),
-        quantile((1 + confidence) / 2).alias("high"),
+        lowest = F.min(F.when(F.col("below") >= probability, z))
+        estimate = F.round(mean + error * lowest, STABLE_DECIMALS)
+        return F.least(F.greatest(estimate, "least"), "most")
+
+    return (
+        spectrum.withColumn("z", F.explode(F.sequence(F.lit(-steps), F.lit(steps))))
+        .withColumn("z", z * BLUR / 2)
+        .groupBy(*facts, z)
+        .agg((0.5 - F.sum(wave) * FREQUENCY_STEP / math.pi).alias("below"))
+        .groupBy(*facts)
+        .agg(quantile(tail).alias("low"), quantile(1 - tail).alias("high"))
+        .drop("error", "least", "most")
     )
 
 

@@ -105,6 +105,13 @@ def test_intervals_of_few_bets_and_long_shots_stay_within_the_earnings(spark):
         assert min(earnings[name]) <= low <= mean <= high <= max(earnings[name])
 
 
+def test_the_interval_of_one_long_shot_has_the_binomial_ends(spark):
+    """Among 100 redrawn bets it is missing 37% of the time, and comes over 3 times under 2%."""
+    bets = [("all", profit) for profit in [500.0, -5.0, *[0.0] * 98]]
+    found = bootstrap_interval(local_table(spark, bets, "name string, profit double"), "name")
+    assert rows(found, "low", "high") == [pytest.approx((0.0, 15.0), abs=0.3)]
+
+
 def test_adjusted_xba_is_the_ridge_solution(spark, data_dir, hot_above, job_log):
     if "sf0.1" not in data_dir:
         hot_above(12)
