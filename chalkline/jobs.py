@@ -4,17 +4,28 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from chalkline.models import contact, pitch_types, selection, strikeouts, totals, upcoming
+from chalkline.models import (
+    contact,
+    live_totals,
+    pitch_types,
+    selection,
+    strikeouts,
+    totals,
+    upcoming,
+)
 from chalkline.plans import (
     backtest,
     batters,
     bookmakers,
     build,
+    closing_lines,
     estimates,
     features,
     feed,
+    fielding,
     form,
     games,
+    hindsight,
     hitting,
     labels,
     leaderboards,
@@ -90,6 +101,7 @@ JOBS_BY_SUBJECT: dict[str, list[Job]] = {
         hitting.contact_quality,
         hitting.xba_calibration,
         hitting.run_expectancy,
+        fielding.fielder_outs_saved,
         ratings.opponent_adjusted_xba,
     ],
     "Pitching": [
@@ -121,6 +133,7 @@ JOBS_BY_SUBJECT: dict[str, list[Job]] = {
         form.batter_form,
         form.bullpen_form,
         form.form_lookback_sweep,
+        hindsight.point_in_time_form,
         estimates.approx_pitcher_form,
         teams.team_run_form,
         starters.starter_rest,
@@ -134,6 +147,7 @@ JOBS_BY_SUBJECT: dict[str, list[Job]] = {
         odds.ingest_odds,
         odds.match_odds_to_games,
         quotes.closing_line_consensus,
+        closing_lines.reconcile_closing_lines,
         quotes.live_quote_context,
         bookmakers.bookmaker_scorecard,
         bookmakers.best_closing_offers,
@@ -149,6 +163,7 @@ JOBS_BY_SUBJECT: dict[str, list[Job]] = {
         selection.select_game_features,
         totals.total_runs_model,
         totals.over_probability_model,
+        live_totals.price_live_totals,
         totals.walk_forward_backtest,
         upcoming.train_pregame_model,
         upcoming.predict_upcoming_games,

@@ -36,6 +36,11 @@ def rmse(actual: Column, predicted: Column) -> Column:
     return F.sqrt(F.avg((actual - predicted) ** 2))
 
 
+def brier(happened: Column, chance: Column) -> Column:
+    """Aggregate: the mean squared difference between a chance and the outcome, 1 or 0."""
+    return F.avg((chance - happened.cast("int")) ** 2)
+
+
 def log_loss(happened: Column, chance: Column) -> Column:
     """Aggregate: the mean natural-log loss, over the rows where ``happened`` is not null."""
     chance = as_chance(chance)

@@ -105,7 +105,8 @@ def summarize(
         totals = weights.groupBy(*keys).agg(F.sum("_weight").alias("_total"))
         positions = running(weights, keys, [median.column], ["_through"], hot=hot)
         medians = median.from_positions(salted_join(positions, totals, keys, hot=hot), keys)
-        groups = rows.groupBy(*keys).agg(*count_by_shuffling(distinct))
+        counts = count_by_shuffling(distinct)
+        groups = rows.groupBy(*keys).agg(*counts) if counts else rows.select(*keys).distinct()
         return groups.join(medians, list(keys), "left").fillna(0, [median.count_column])
 
     return find_hot_keys(df, keys[:1], gathering=True).route(df, gathered, spread)

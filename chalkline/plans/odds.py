@@ -12,6 +12,7 @@ from chalkline.sources.readers import read_pitches, read_table
 from chalkline.sources.tables import KeyedTable
 from chalkline.sources.warehouse import Warehouse
 
+FIXTURE = ["game_date", "home_team", "away_team"]
 LINE_COLUMNS = ["open_ou", "close_ou", "over_price", "under_price"]
 
 
@@ -95,12 +96,18 @@ def ingest_odds(
     return odds_table(store).read().drop("source_file")
 
 
-def _fixture() -> list[Column]:
+def tidy_fixture() -> list[Column]:
     """Date and teams in the form in which they are compared; sheets are typed by hand."""
     teams = [F.lower(F.trim(name)).alias(name) for name in ("home_team", "away_team")]
     return [F.col("game_date"), *teams]
 
 
+def candidate_games(games: DataFrame) -> DataFrame:
+    """Per tidy date and teams, the number of ``candidates`` and the first as ``found_game``."""
+    fixtures = games.select("game_pk", *tidy_fixture()).groupBy(*FIXTURE)
+    return fixtures.agg(F.count("*").alias("candidates"), F.min("game_pk").alias("found_game"))
+
+
 def match_odds_to_games(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None
 ) -> DataFrame:
@@ -109,14 +116,10 @@ def match_odds_to_games(
     A doubleheader is never guessed at. Rows that stay without a game are stored, as they were
     entered, in ``doubtful_odds`` for someone to settle by hand.
     """
-    fixture = ["game_date", "home_team", "away_team"]
     odds = read_table(spark, data_dir, "odds")
-    games = list_games(read_pitches(spark, data_dir)).select("game_pk", *_fixture()).dropna()
-    candidates = games.groupBy(*fixture).agg(
-        F.count("*").alias("candidates"), F.min("game_pk").alias("found_game")
-    )
-    entries = odds.select("odds_id", "game_pk", *_fixture())
-    confirmed = entries.join(games, ["game_pk", *fixture], "left_semi")
+    games = list_games(read_pitches(spark, data_dir)).select("game_pk", *tidy_fixture()).dropna()
+    entries = odds.select("odds_id", "game_pk", *tidy_fixture())
+    confirmed = entries.join(games, ["game_pk", *FIXTURE], "left_semi")
     status = (
         F.when(F.col("is_confirmed"), "confirmed")
         .when(F.isnotnull("game_pk"), "unconfirmed")
@@ -126,7 +129,7 @@ def match_odds_to_games(
     )
     game = F.coalesce("game_pk", F.when(F.col("candidates") == 1, F.col("found_game")))
     matches = materialize(
-        salted_join(entries, candidates, fixture, "left")
+        salted_join(entries, candidate_games(games), FIXTURE, "left")
         .join(confirmed.select("odds_id", F.lit(True).alias("is_confirmed")), "odds_id", "left")
         .fillna(0, ["candidates"])
         .select("odds_id", game.alias("game_pk"), "candidates", status.alias("status"))

@@ -1,6 +1,6 @@
 """Bookmakers' live quotes, looked at after the fact."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.betting import total_label
@@ -61,13 +61,20 @@ def closing_line_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_quote_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every in-play quote the score that had been published by then, and how the bet ended.
 
-    This lets live bets be tested without hindsight. Pitches and quotes are merged into one timeline
-    per game, along which the furthest pitch is carried forward; no quote is paired with each pitch.
-    A pitch published late therefore never turns the score back.
+    This lets live bets be tested without hindsight. A late pitch never turns the score back.
     """
-    pitches = read_pitches(spark, data_dir)
-    quotes = priced_quotes(read_table(spark, data_dir, "odds_quotes")).where("in_play")
-    state = F.struct(playing_order(), "inning", runs_on_board().alias("runs"))
+    return quotes_in_play(read_table(spark, data_dir, "odds_quotes"), read_pitches(spark, data_dir))
+
+
+def quotes_in_play(quotes: DataFrame, pitches: DataFrame, **facts: Column) -> DataFrame:
+    """The priced in-play quotes with the score and further ``facts`` of the furthest known pitch.
+
+    Pitches and quotes are merged into one timeline per game, along which the furthest pitch is
+    carried forward; no quote is paired with each pitch.
+    """
+    quotes = priced_quotes(quotes).where("in_play")
+    further = [fact.alias(name) for name, fact in facts.items()]
+    state = F.struct(playing_order(), "inning", runs_on_board().alias("runs"), *further)
     published = pitches.select("game_pk", F.col("published_at").alias("at"), state.alias("known"))
     quoted = quotes.select("game_pk", F.col("quoted_at").alias("at"), "quote_id", "total_line")
     timeline = published.unionByName(quoted.distinct(), allowMissingColumns=True)
@@ -86,4 +93,5 @@ def live_quote_context(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("known.runs").alias("known_runs"),
         F.col("total_runs").alias("final_runs"),
         total_label("total_runs", "total_line").alias("label"),
+        *[f"known.{name}" for name in facts],
     )

@@ -18,15 +18,11 @@ from chalkline.sources.tables import check_key
 # The sheets' spaced headers, by the name that the odds table gives them.
 SPACED_HEADERS = {"open_ou": "open ou", "close_ou": "close ou"}
 
-# A sheet needs one header out of each of these groups.
-REQUIRED_HEADERS = [
-    ["odds_id"],
-    ["game_date"],
-    ["home_team"],
-    ["away_team"],
-    ["openou", "open ou", "open_ou"],
-    ["closeou", "close ou", "close_ou"],
-]
+Headers = list[list[str]]
+
+# A sheet needs one header out of each of these groups: to give closing lines, and to be stored.
+CLOSING_HEADERS = [["game_date"], ["home_team"], ["away_team"], ["closeou", "close ou", "close_ou"]]
+ENTRY_HEADERS = [["odds_id"], *CLOSING_HEADERS, ["openou", "open ou", "open_ou"]]
 
 
 def read_odds_sheets(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,13 +30,22 @@ def read_odds_sheets(spark: SparkSession, folder: str) -> DataFrame:
 
     Every entry needs an ``odds_id`` of its own, rising in order of entry across all sheets.
     """
-    root = files.qualified(spark, folder)
-    from_csv, from_parquet = (_as_odds(read(spark, root)) for read in (_csv, _parquet))
-    entries = materialize(from_csv.unionByName(from_parquet))
+    entries = _read_sheets(spark, folder, ENTRY_HEADERS)
     check_key(entries, ["odds_id"])
     return entries
 
 
+def read_closing_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`read_odds_sheets` for sheets as they were exported, which need not have ids."""
+    return _read_sheets(spark, folder, CLOSING_HEADERS)
+
+
+def _read_sheets(spark: SparkSession, folder: str, required: Headers) -> DataFrame:
+    root = files.qualified(spark, folder)
+    from_csv, from_parquet = (_as_odds(read(spark, root, required)) for read in (_csv, _parquet))
+    return materialize(from_csv.unionByName(from_parquet))
+
+
 def _header_types() -> dict[str, DataType]:
     """The headers that a sheet can have, lower-cased, and the type of the values under each."""
     types = {field.name: field.dataType for field in schema_of("odds")}
@@ -65,34 +70,34 @@ def _scan(spark: SparkSession, root: str, extension: str, schema: StructType) ->
     return sheets.withColumn("source_file", F.substr(path, F.lit(len(root) + 2)))
 
 
-def _parquet(spark: SparkSession, root: str) -> DataFrame:
+def _parquet(spark: SparkSession, root: str, required: Headers) -> DataFrame:
     """A missing column reads as nulls, so only sheets with an empty one have theirs looked up."""
     schema = StructType([StructField(*field) for field in _header_types().items()])
     sheets = _scan(spark, root, "parquet", schema)
-    filled = F.least(*[F.count(F.coalesce(*spellings)) for spellings in REQUIRED_HEADERS])
+    filled = F.least(*[F.count(F.coalesce(*spellings)) for spellings in required])
     doubtful = sheets.groupBy("source_file").agg(filled.alias("filled")).where("filled = 0")
     for name, _ in doubtful.toLocalIterator():
         headers = {header.lower() for header in spark.read.parquet(f"{root}/{name}").columns}
-        if any(headers.isdisjoint(spellings) for spellings in REQUIRED_HEADERS):
-            raise _missing_headers(name)
+        if any(headers.isdisjoint(spellings) for spellings in required):
+            raise _missing_headers(name, required)
     return sheets
 
 
-def _csv(spark: SparkSession, root: str) -> DataFrame:
+def _csv(spark: SparkSession, root: str, required: Headers) -> DataFrame:
     """Read cells by position, then name them from their own file's header line."""
     commas = _reader(spark, "csv").text(root).agg(F.max(F.regexp_count("value", F.lit(","))))
     cells = [f"cell{position}" for position in range((commas.first()[0] or 0) + 1)]
     lines = _scan(spark, root, "csv", StructType([StructField(c, StringType()) for c in cells]))
     lines = lines.select("source_file", F.array(*cells).alias("cells"))
     lowered = F.transform("cells", lambda cell: F.lower(F.trim(cell)))
-    is_header = F.array_position(lowered, "odds_id") > 0
+    is_header = F.array_position(lowered, "game_date") > 0
 
     headers = lines.groupBy("source_file").agg(F.max(F.when(is_header, lowered)).alias("header"))
     headers = materialize(headers)
-    present = [F.arrays_overlap("header", F.lit(spellings)) for spellings in REQUIRED_HEADERS]
+    present = [F.arrays_overlap("header", F.lit(spellings)) for spellings in required]
     faulty = headers.where(~F.least(*[found.eqNullSafe(True) for found in present])).first()
     if faulty:
-        raise _missing_headers(faulty.source_file)
+        raise _missing_headers(faulty.source_file, required)
 
     def cell_under(header: str) -> Column:
         return F.get("cells", F.array_position("header", header).cast("int") - 1).alias(header)
@@ -102,6 +107,6 @@ def _csv(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("source_file", *map(cell_under, _header_types()))
 
 
-def _missing_headers(sheet: str) -> SchemaError:
-    needed = ", ".join(" or ".join(spellings) for spellings in REQUIRED_HEADERS)
+def _missing_headers(sheet: str, required: Headers) -> SchemaError:
+    needed = ", ".join(" or ".join(spellings) for spellings in required)
     return SchemaError(f"{sheet} needs the columns {needed}")
