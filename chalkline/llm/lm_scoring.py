@@ -5,7 +5,7 @@ from them, stay distributed tables: blocks of documents look up just the entries
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,11 +20,18 @@ from chalkline.llm.context_tree import gram_scores
 from chalkline.llm.corpus import in_fold, read_corpus
 from chalkline.session import materialize_sized
 
-DEPTH = 4
+# With fewer bytes of context, the tree predicts held-out text no better than the unigram does.
+DEPTH = 5
 
 # This byte, which UTF-8 never uses, ends a text and fills the context before it.
 _END = b"\xff"
+
+# What a row of the counts is about.
+_WORD, _GRAM, _SIZE = range(3)
+
+# A task sums its counts up whenever this many are new, and hands them on once as many are distinct.
 _MERGE_AT = 1_000_000
+_ROWS_PER_BATCH = 100_000
 
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long,"
@@ -49,11 +56,12 @@ def score_documents(
     held_out = in_fold(7, 2) if held_out is None else F.coalesce(held_out, F.lit(True))
     texts = docs.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), "text")
     counts = materialize_sized(_count(texts, depth))
-    is_word, trained = F.col("is_word"), F.col("trained")
+    kind, trained = F.col("kind"), F.col("count")
+    is_word = kind == _WORD
     tokens, vocabulary, total_bytes = counts.agg(
         F.zeroifnull(F.sum(F.when(is_word, trained))),
-        F.count_if(is_word & (trained > 0)),
-        F.sum(F.when(~is_word, F.col("seen"))),
+        F.count_if(is_word),
+        F.sum(F.when(kind == _SIZE, F.col("count"))),
     ).first()
     count = block_count(docs.sparkSession, total_bytes)
     blocks = Blocks(texts, F.xxhash64("doc_id", "text"), count)
@@ -62,14 +70,16 @@ def score_documents(
     def spread(grams: pa.Array) -> pa.Array:
         return pa.array((grams.to_numpy().view(np.uint64) * GOLDEN).view(np.int64))
 
-    grams = counts.where(~is_word).select(F.col("key").alias("gram"), trained.alias("count"))
+    grams = counts.where(kind == _GRAM).select(F.col("key").alias("gram"), "count")
     model = gram_scores(grams, depth, count).select(spread("gram"), "score")
-    table = model.union(counts.where(is_word & (trained > 0)).select("key", trained))
+    table = model.union(counts.where(is_word).select("key", trained))
 
     def keys_in(block: pa.Table) -> np.ndarray:
-        words, _ = _tally(block["text"], _tokens)
-        own_grams, _ = _tally(block["text"], lambda piece: _grams(piece, depth))
-        return _distinct(np.concatenate([words, own_grams * GOLDEN]))
+        parts = [
+            _distinct([_tokens(piece).values, _grams(piece, depth).values * GOLDEN])
+            for piece in pieces(block["text"])
+        ]
+        return _distinct(parts)
 
     def scored(block: pa.Table, values: np.ndarray) -> pa.Table:
         keys, parts = pd.Index(keys_in(block)), []
@@ -103,43 +113,63 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _count(texts: DataFrame, depth: int) -> DataFrame:
-    """Per word and per gram, how often it is ``seen`` in all texts and ``trained`` on."""
-    readers = {True: _tokens, False: lambda piece: _grams(piece, depth)}
+    """How often each word and gram occurs in training, and in one more row the size of all texts.
+
+    A gram that only held-out texts have is listed with the count 0, so that it gets a score too.
+    """
 
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallies = words, grams, size = _Tally(_WORD), _Tally(_GRAM), _Tally(_SIZE)
         for batch in batches:
             for held_out in (False, True):
-                some = batch["text"].filter(pc.equal(batch["held_out"], held_out))
-                for is_word, reader in readers.items():
-                    keys, seen = _tally(some, reader)
-                    columns = [keys.view(np.int64), np.full(len(keys), is_word), seen]
-                    yield pa.record_batch(
-                        [*columns, seen * (not held_out)], ["key", "is_word", "seen", "trained"]
-                    )
-
-    partial = texts.mapInArrow(partial_counts, "key long, is_word boolean, seen long, trained long")
-    sums = [F.sum(name).alias(name) for name in ("seen", "trained")]
-    return partial.groupBy("key", "is_word").agg(*sums)
-
-
-def _tally(texts: pa.Array, reader: Callable[[pa.Array], Ragged]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values that ``reader`` finds in the texts, and their counts."""
-
-    def merged(parts: list) -> tuple[np.ndarray, np.ndarray]:
-        values, counts = map(np.concatenate, zip(*parts, strict=True))
-        distinct, at = np.unique(values, return_inverse=True)
-        return distinct, np.bincount(at, counts).astype(np.int64)
-
-    parts = []
-    for piece in pieces(texts):
-        parts.append(np.unique(reader(piece).values, return_counts=True))
-        if sum(len(values) for values, _ in parts[1:]) > _MERGE_AT:
-            parts = [merged(parts)]
-    return merged(parts)
-
-
-def _distinct(keys: np.ndarray) -> np.ndarray:
-    return Ragged(keys, np.array([0, len(keys)])).distinct().values
+                for piece in pieces(batch["text"].filter(pc.equal(batch["held_out"], held_out))):
+                    keys, seen = np.unique(_grams(piece, depth).values, return_counts=True)
+                    yield from grams.add(keys, seen * (not held_out))
+                    yield from size.add(np.zeros(1, np.uint64), seen.sum(keepdims=True))
+                    if not held_out:
+                        yield from words.add(*np.unique(_tokens(piece).values, return_counts=True))
+        for tally in tallies:
+            yield from tally.drain()
+
+    partial = texts.mapInArrow(partial_counts, "key long, kind byte, count long")
+    return partial.groupBy("key", "kind").agg(F.sum("count").alias("count"))
+
+
+class _Tally:
+    """Counts of one kind that a task adds up before the shuffle, in bounded memory."""
+
+    def __init__(self, kind: int):
+        self._kind = kind
+        self._parts: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> list[pa.RecordBatch]:
+        """Take in the counts of ascending ``keys``, and return the rows that no longer fit."""
+        self._parts.append((keys, counts))
+        if sum(len(new) for new, _ in self._parts[1:]) > _MERGE_AT:
+            self._parts = [self._summed()]
+        return self.drain() if len(self._parts[0][0]) > _MERGE_AT else []
+
+    def drain(self) -> list[pa.RecordBatch]:
+        if not self._parts:
+            return []
+        (keys, counts), self._parts = self._summed(), []
+        kinds = np.full(len(keys), self._kind, np.int8)
+        rows = pa.table({"key": keys.view(np.int64), "kind": kinds, "count": counts})
+        return rows.to_batches(_ROWS_PER_BATCH)
+
+    def _summed(self) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = map(np.concatenate, zip(*self._parts, strict=True))
+        # A stable sort only has to merge the parts, which are in order already.
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        starts = np.flatnonzero(~Ragged(keys, np.array([0, len(keys)])).repeats())
+        return keys[starts], np.add.reduceat(counts[order], starts)
+
+
+def _distinct(parts: list[np.ndarray]) -> np.ndarray:
+    keys = np.concatenate(parts)
+    keys.sort()
+    return keys[~Ragged(keys, np.array([0, len(keys)])).repeats()]
 
 
 def _framed(texts: pa.Array, before: bytes) -> pa.Array:

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chalkline.llm.lm_scoring import DEPTH, score_documents
+from chalkline.llm import lm_scoring
+from chalkline.llm.lm_scoring import DEPTH, language_model_scores, score_documents
 from tests.llm.made_up import documents, prose, split_words
 
 
@@ -43,7 +44,9 @@ def is_held_out(doc_id):
     return doc_id is None or zlib.crc32(str(doc_id).encode()) % 7 == 2
 
 
-def test_scores_equal_a_sequential_tree_and_a_plain_unigram(spark):
+@pytest.mark.parametrize("counts_held", [50, 1_000_000])
+def test_scores_equal_a_sequential_tree_and_a_plain_unigram(spark, monkeypatch, counts_held):
+    monkeypatch.setattr(lm_scoring, "_MERGE_AT", counts_held)
     rng = random.Random(2)
     texts = [prose(rng, rng.randint(1, 40)) for _ in range(45)]
     texts += [None, "", " \n", "  BA\tco \r\n Di ", "É é \x00 😀", "a b", "z" * 70]
@@ -78,3 +81,9 @@ def test_with_nothing_to_learn_from_every_byte_of_a_long_text_costs_eight_bits(s
 
 def test_an_empty_table_gives_no_rows(spark):
     assert score_documents(documents(spark, [])).collect() == []
+
+
+def test_the_tree_predicts_held_out_documents_better_than_the_unigram(spark, data_root):
+    held_out = language_model_scores(spark, f"{data_root}/sf0.1").where("held_out")
+    gain = F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")
+    assert held_out.agg(gain).first()[0] > 0.1
