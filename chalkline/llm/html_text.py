@@ -6,8 +6,11 @@ lines. The main text starts where that sum surges and ends where it dives to zer
 from Chen, "General Web Page Content Extraction Based on the Line-Block Distribution" (2010).
 """
 
+import math
 import re
 from collections import Counter
+from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import groupby
 from typing import NamedTuple
@@ -25,6 +28,11 @@ SURGE_SHARE = 0.4
 
 _MOSTLY_LINKS = 0.7
 
+# A title's region is the story, not just its lead, if it has two lines of this length and this share
+# of the text in the fullest region.
+_PARAGRAPH_CHARS = 80
+_STORY_SHARE = 0.2
+
 # HTML elements by what they do to the text around and inside them.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _PARAGRAPHS = set(
@@ -46,12 +54,32 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _DESCRIPTIVE_CLASS = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 
 
+@dataclass(eq=False)
+class _Region:
+    """A part of the page, from its ``first`` to its ``last`` element.
+
+    Regions are of one ``kind`` if their tags and classes agree all the way up to the page. That
+    says little unless they are ``named``, by a class or by being a section.
+    """
+
+    kind: int = 0
+    named: bool = False
+    first: int = 0
+    last: float = math.inf
+
+    def part(self, tag: str, classes: str | None, first: int) -> "_Region":
+        return _Region(hash((self.kind, tag, classes)), bool(classes) or tag == "section", first)
+
+    def holds(self, other: "_Region") -> bool:
+        return self.first <= other.first <= self.last
+
+
 class _Context(NamedTuple):
-    """What holds for the text inside an open element. Regions and articles are numbered from 1."""
+    """What holds for the text inside an open element. Articles are numbered from 1."""
 
     tag: str = ""
     dropped_by: str = ""
-    region: int = 0
+    region: _Region | None = None
     article: int = 0
     in_main: bool = False
     in_link: bool = False
@@ -61,7 +89,7 @@ class _Context(NamedTuple):
 class _Line(NamedTuple):
     text: str = ""
     weight: int = 0
-    context: _Context = _Context(region=-1)
+    context: _Context = _Context()
 
 
 def main_text(html: Column | str) -> Column:
@@ -89,24 +117,67 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract(html: str) -> str:
-    """One page's lines from each surge to the next dive.
+    """One page's lines from each surge to the next dive, as far as they belong to the story.
 
-    Text in the same region as the longest line surges however short it is, since a picture or a
-    list of links may have cut it off from the rest.
+    The title, and text in the story's own region, stay however short they are, since a picture or a
+    list of links may have cut them off from the rest. Another surge counts if it lies inside that
+    region, in one of its kind, or between it and the title. Else it is a comment or a sidebar.
     """
-    margin = [_Line()] * (WINDOW_LINES - 1)
-    lines = margin + _marked_part(_Stripper().lines_of(html))
-    weights = [line.weight for line in lines]
-    windows = [sum(weights[at : at + WINDOW_LINES]) for at in range(len(lines))]
+    lines = _marked_part(_Stripper().lines_of(html))
+    if not any(line.weight for line in lines):
+        return ""
+    story = _story_region(lines)
+    own = [at for at, line in enumerate(lines) if line.context.region is story]
+    has_title = any(lines[at].context.in_title for at in own)
+    start = own[0] if has_title else _title_before(lines, own[0])
+
+    def continues(region: _Region) -> bool:
+        return story.holds(region) or (region.kind == story.kind and (story.named or not has_title))
+
+    kept = []
+    for run, surges in _runs([line.weight for line in lines]):
+        regions = {lines[at].context.region for at in run if lines[at].text}
+        belongs = start < run.start < own[0] or any(map(continues, regions))
+        if story in regions or start in run or (surges and belongs):
+            kept += [lines[at].text for at in run]
+    return " ".join(filter(None, kept))
+
+
+def _runs(weights: list[int]) -> Iterator[tuple[range, bool]]:
+    """The lines between each two dives of the window sums, and whether the sums surge there."""
+    margin = WINDOW_LINES - 1
+    padded = [0] * margin + weights
+    windows = [sum(padded[at : at + WINDOW_LINES]) for at in range(len(padded))]
     surge = SURGE_SHARE * max(windows)
-    kept, main_region = [], max(lines, key=lambda line: line.weight).context.region
-    for has_text, run in groupby(range(len(lines)), lambda at: windows[at] > 0):
-        starts = list(run)
-        span = lines[starts[0] + len(margin) : starts[-1] + 1]
-        surges = max(windows[at] for at in starts) >= surge
-        if has_text and (surges or any(line.context.region == main_region for line in span)):
-            kept += span
-    return " ".join(line.text for line in kept if line.text)
+    for has_text, run in groupby(range(len(windows)), lambda at: windows[at] > 0):
+        if has_text:
+            ends = list(run)
+            yield range(ends[0], ends[-1] - margin + 1), max(windows[at] for at in ends) >= surge
+
+
+def _story_region(lines: list[_Line]) -> _Region:
+    """The fullest region that has a title and paragraphs of its own, or else the fullest of all."""
+    weights, paragraphs, titled = Counter(), Counter(), set()
+    for line in lines:
+        region = line.context.region
+        weights[region] += line.weight
+        if line.context.in_title:
+            titled.add(region)
+        elif line.weight >= _PARAGRAPH_CHARS:
+            paragraphs[region] += 1
+    least = _STORY_SHARE * max(weights.values())
+    stories = {region for region in titled if paragraphs[region] > 1 and weights[region] >= least}
+    return max(weights, key=lambda region: (region in stories, weights[region]))
+
+
+def _title_before(lines: list[_Line], start: int) -> int:
+    """The last title above ``start``, or ``start`` itself. One above a menu names the site."""
+    links = 0
+    for at in range(start - 1, -1, -1):
+        if lines[at].context.in_title:
+            return at if links < WINDOW_LINES else start
+        links += bool(lines[at].text and not lines[at].weight)
+    return start
 
 
 def _marked_part(lines: list[_Line]) -> list[_Line]:
@@ -137,7 +208,7 @@ class _Stripper(HTMLParser):
         self._linked = 0
         self._elements = 0
         self._gap: list[bool] = []
-        self._stack = [_Context()]
+        self._stack = [_Context(region=_Region())]
         self._open: Counter[str] = Counter()
 
     def lines_of(self, html: str) -> list[_Line]:
@@ -165,12 +236,14 @@ class _Stripper(HTMLParser):
         # Some sites wrap the whole page in a form, or in an element named after its sidebar.
         is_wrapped = is_main or (is_article and outer.dropped_by == "form")
         dropped_by = "" if is_wrapped and outer.dropped_by not in _UNSEEN else outer.dropped_by
-        opens_region = not outer.article and (is_article or tag in _REGIONS or tag == "td")
+        region = outer.region
+        if not outer.article and (is_article or tag in _REGIONS or tag == "td"):
+            region = region.part(tag, attributes.get("class"), self._elements)
         self._stack.append(
             _Context(
                 tag,
                 dropped_by or (tag if _is_furniture(tag, attributes, outer.article > 0) else ""),
-                region=self._elements if opens_region else outer.region,
+                region,
                 article=outer.article or (self._elements if is_article else 0),
                 in_main=outer.in_main or is_main,
                 in_link=outer.in_link or (tag == "a" and "href" in attributes),
@@ -180,10 +253,12 @@ class _Stripper(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self._border(tag)
-        if self._open[tag]:
-            while (closed := self._stack.pop().tag) != tag:
-                self._open[closed] -= 1
-            self._open[tag] -= 1
+        still_open = max(self._open[tag] - 1, 0)
+        while self._open[tag] > still_open:
+            closed = self._stack.pop()
+            self._open[closed.tag] -= 1
+            if closed.region is not self._stack[-1].region:
+                closed.region.last = self._elements
 
     def handle_data(self, data: str) -> None:
         context = self._stack[-1]

@@ -11,7 +11,8 @@ from tests.llm.made_up import documents
 
 FIRST = "The first paragraph tells at some length what happened, and to whom it happened. " * 3
 SECOND = "The second paragraph goes on to say why, which takes quite a few more words. " * 3
-STORY = f"<h1>Title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p><p>End.</p>"
+BODY = f"<p>{FIRST}</p><p>Short.</p><p>{SECOND}</p><p>End.</p>"
+STORY = f"<h1>Title</h1>{BODY}"
 TEXT = f"Title {FIRST}Short. {SECOND}End."
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(8))
 
@@ -39,6 +40,20 @@ LAYOUTS = {
         <tr><td><ul>{LINKS}</ul></td><td>Small print</td></tr></table>""",
     "a picture before the end": STORY.replace("<p>End", "<div><img src=a></div><p>End"),
     "a div for each paragraph": re.sub("<(/?)(p|h1)>", r"<\1div>", f"<div>{STORY}</div>"),
+    "long comments without hints": f"""<div>{STORY}</div><div><div><b>Kim</b><p>{FIRST * 4}</p>
+        </div><div><b>Lou</b><p>{SECOND * 2}</p></div></div>""",
+    "a long notice and sidebar without hints": f"""<div><p>{SECOND * 2}</p></div><div>{STORY}</div>
+        <div><p>{FIRST}</p><p>{FIRST}</p></div>""",
+    "a title apart from the body": f"""<div class="a"><h1>Title</h1></div>
+        <div class="b">{BODY}</div><div class="c"><div><p>{FIRST}</p></div></div>""",
+    "a lead beside the title": f"""<div class="a"><h1>Title</h1><p>{FIRST}</p></div>
+        <div class="a"><p>Short.</p><p>{SECOND}</p><p>End.</p></div>""",
+    "the site's name as a heading": f"""<div><h1>Site</h1></div><div><ul>{LINKS}</ul></div>
+        <div><h2>Title</h2>{BODY}</div>""",
+    "a story in sections": f"""<section><h1>Title</h1><p>{FIRST}</p></section>
+        <section><p>Short.</p><p>{SECOND}</p><p>End.</p></section><div><p>{SECOND}</p></div>""",
+    "a story that goes on in an inner part": f"""<div><h1>Title</h1><p>{FIRST}</p><p>Short.</p>
+        <div><div><p>{SECOND}</p><p>End.</p></div></div></div><div><p>{SECOND}</p></div>""",
 }
 
 
