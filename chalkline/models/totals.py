@@ -29,19 +29,20 @@ BETS_SCHEMA = """
 
 
 def total_runs_model(
-    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, corrected: bool = False
 ) -> DataFrame:
     """Learn total runs from earlier seasons and predict every game of the latest.
 
     The model is saved as ``total_runs`` and the saved copy does the scoring. The log sets its error
-    beside that of ``baseline``, the mean of the training games.
+    beside that of ``baseline``, the mean of the training games. ``corrected`` takes games and form
+    from the stored pitches with all revisions merged in.
     """
-    games = materialize(read_labelled_games(spark, data_dir))
+    store = Warehouse(spark, warehouse)
+    games = materialize(read_labelled_games(store, data_dir, corrected))
     training, test = hold_out_latest_season(games, F.year("game_date"))
     fitted = fit_linear(training, "total_runs", feature_names(), LINES)
     if fitted is None:
         return local_table(spark, [], TOTALS_SCHEMA)
-    store = Warehouse(spark, warehouse)
     fitted.save(store, "total_runs")
     model = LinearModel.load(store, "total_runs")
     predictions = test.select(
@@ -55,15 +56,17 @@ def total_runs_model(
 
 
 def over_probability_model(
-    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, corrected: bool = False
 ) -> DataFrame:
     """Learn the chance of going over the closing line, and give it for the latest season's games.
 
     Pushes teach nothing and are not trained on, but they are scored. The model is saved as
     ``over_probability``; the log sets its loss beside that of the training share of overs.
+    ``corrected`` is as in :func:`total_runs_model`.
     """
     went_over = F.when(F.col("label") != "push", F.col("label") == "over")
-    games = materialize(read_labelled_games(spark, data_dir))
+    store = Warehouse(spark, warehouse)
+    games = materialize(read_labelled_games(store, data_dir, corrected))
     training, test = hold_out_latest_season(games, F.year("game_date"))
     training = training.withColumn("went_over", went_over.cast("int")).dropna(subset=["went_over"])
     fitted = fit_linear(
@@ -71,7 +74,6 @@ def over_probability_model(
     )
     if fitted is None:
         return local_table(spark, [], OVERS_SCHEMA)
-    store = Warehouse(spark, warehouse)
     fitted.save(store, "over_probability")
     model = LinearModel.load(store, "over_probability")
     predictions = test.dropna(subset=["label"]).select(
@@ -105,9 +107,9 @@ def walk_forward_backtest(
     in ``walk_forward_returns``. A later run skips a stored season unless it, or the seasons that it
     was trained on, have gained or lost games.
     """
-    games = materialize(read_labelled_games(spark, data_dir))
-    games = games.withColumn("season", F.year("game_date"))
     store = Warehouse(spark, warehouse)
+    games = materialize(read_labelled_games(store, data_dir))
+    games = games.withColumn("season", F.year("game_date"))
     table = store.keyed_table("walk_forward_bets", ["game_pk"], "season")
     finished = set()
     if table.exists():

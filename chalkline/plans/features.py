@@ -157,9 +157,9 @@ def describe_games(
     return _assemble(list_participants(plays), past, lookback_days, all_played=history is None)
 
 
-def build_scored_features(pitches: DataFrame) -> DataFrame:
+def build_scored_features(pitches: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Every game's header and features, followed by its final score."""
-    return describe_games(condense(pitches)).drop(PITCH_COUNT)
+    return describe_games(condense(pitches), history).drop(PITCH_COUNT)
 
 
 def build_features(pitches: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:

@@ -36,10 +36,10 @@ def read_settled_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return settle(score_games(read_pitches(spark, data_dir)), read_lines(spark, data_dir))
 
 
-def read_labelled_games(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_labelled_games(store: Warehouse, data_dir: str, corrected: bool = False) -> DataFrame:
     """The rows of ``label_totals`` and their prices, computed from the inputs and not stored."""
-    lines = read_lines(spark, data_dir)
-    return settle(build_scored_features(read_pitches(spark, data_dir)), lines)
+    games = build_scored_features(*choose_pitches(store, data_dir, corrected))
+    return settle(games, read_lines(store.spark, data_dir))
 
 
 def label_table(store: Warehouse) -> KeyedTable:
@@ -122,7 +122,7 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     With under three games, or without any variation, there is no coefficient.
     """
     features, targets = feature_names(), ["total_runs", "margin"]
-    games = read_labelled_games(spark, data_dir)
+    games = read_labelled_games(Warehouse(spark), data_dir)
     pairs = (
         games.withColumn("margin", F.col("total_runs") - F.col("close_ou"))
         .unpivot(targets, features, "feature", "x")

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from chalkline.models.totals import total_runs_model
 from chalkline.plans import update
 from chalkline.plans.batters import batter_table
 from chalkline.plans.features import game_features
@@ -90,6 +91,19 @@ def test_corrections_reach_the_features_only_when_asked_for(spark, data):
         assert rows(features, "away1") == [(xba,)]
 
 
+def test_a_withdrawn_game_is_not_learnt_from_when_corrections_are_asked_for(spark, inbox):
+    scores = [{"post_home_score": runs, "post_away_score": 0} for runs in (2, 4, 18)]
+    earlier = [pitch(game, MAY_1, **score) for game, score in enumerate(scores, 1)]
+    data = deliver(
+        inbox,
+        pitches=[*earlier, pitch(4, "2019-05-01", **scores[0])],
+        pitch_revisions=[revision(1, earlier[-1], withdrawn=True)],
+        odds=[{"odds_id": 1, "source_file": "a.csv", "game_pk": 4, "closeou": 8.5}],
+    )
+    for corrected, mean in [(False, 8.0), (True, 3.0)]:
+        assert rows(total_runs_model(spark, data, corrected=corrected), "baseline") == [(mean,)]
+
+
 def test_a_player_from_a_later_release_reaches_the_batter_table(spark, data, warehouse):
     assert (2,) not in rows(batter_table(spark, data, warehouse=warehouse), "batter")
     register_append(spark, data, warehouse=warehouse)
