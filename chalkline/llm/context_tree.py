@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.llm.arrays import GOLDEN
+
 _CUT_DEPTH = 2
 _SUMS = ("zeros", "ones", "log_weighted")
 
@@ -34,8 +36,13 @@ class _Level(NamedTuple):
     own: np.ndarray
 
 
+def gram_keys(grams: np.ndarray) -> np.ndarray:
+    """One key for each gram, spread evenly over the unsigned 64-bit numbers."""
+    return grams.view(np.uint64) * GOLDEN
+
+
 def gram_scores(grams: DataFrame, depth: int, shards: int) -> DataFrame:
-    """For each distinct ``gram``, the log10 probability of its last byte, as ``score``.
+    """Per distinct ``gram``, its ``key`` and, as ``score``, the log10 probability of its last byte.
 
     ``count`` says how often a gram occurs in training, which may be never.
     """
@@ -68,9 +75,9 @@ def gram_scores(grams: DataFrame, depth: int, shards: int) -> DataFrame:
                 estimate = (np.where(bits, ones, zeros) + 0.5) / (zeros + ones + 1)
                 chance = own * estimate + (1 - own) * chance
             score += np.log10(chance)
-        return pa.table({"gram": table["gram"], "score": score})
+        return pa.table({"key": gram_keys(table["gram"].to_numpy()).view(np.int64), "score": score})
 
-    return groups.applyInArrow(scored, "gram long, score double")
+    return groups.applyInArrow(scored, "key long, score double")
 
 
 def _paths(table: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, list]]:

@@ -14,9 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.llm.arrays import GOLDEN, Ragged, bytes_of, eight_bytes, is_space, pieces, words_of
+from chalkline.llm.arrays import Ragged, bytes_of, eight_bytes, is_space, pieces, words_of
 from chalkline.llm.blocks import Blocks, block_count
-from chalkline.llm.context_tree import gram_scores
+from chalkline.llm.context_tree import gram_keys, gram_scores
 from chalkline.llm.corpus import in_fold, read_corpus
 from chalkline.session import materialize_sized
 
@@ -66,17 +66,13 @@ def score_documents(
     count = block_count(docs.sparkSession, total_bytes)
     blocks = Blocks(texts, F.xxhash64("doc_id", "text"), count)
 
-    @F.arrow_udf("long")
-    def spread(grams: pa.Array) -> pa.Array:
-        return pa.array((grams.to_numpy().view(np.uint64) * GOLDEN).view(np.int64))
-
     grams = counts.where(kind == _GRAM).select(F.col("key").alias("gram"), "count")
-    model = gram_scores(grams, depth, count).select(spread("gram"), "score")
+    model = gram_scores(grams, depth, count)
     table = model.union(counts.where(is_word).select("key", trained))
 
     def keys_in(block: pa.Table) -> np.ndarray:
         parts = [
-            _distinct([_tokens(piece).values, _grams(piece, depth).values * GOLDEN])
+            _distinct([_tokens(piece).values, gram_keys(_grams(piece, depth).values)])
             for piece in pieces(block["text"])
         ]
         return _distinct(parts)
@@ -86,7 +82,7 @@ def score_documents(
         for piece in pieces(block["text"]):
             words, own_grams = _tokens(piece), _grams(piece, depth)
             seen = values[keys.get_indexer(words.values)]
-            score = own_grams.sums(values[keys.get_indexer(own_grams.values * GOLDEN)])
+            score = own_grams.sums(values[keys.get_indexer(gram_keys(own_grams.values))])
             unigram = words.counts(seen > 0), words.sums(np.log10(seen + 1))
             parts.append((words.sizes, *unigram, score, own_grams.sizes))
         figures = map(np.concatenate, zip(*parts, strict=True))
