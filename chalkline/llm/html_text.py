@@ -28,8 +28,8 @@ SURGE_SHARE = 0.4
 
 _MOSTLY_LINKS = 0.7
 
-# A title's region is the story, not just its lead, if it has two lines of this length and this share
-# of the text in the fullest region.
+# A title's region is the story, not just its lead, if it has two lines of this length and this
+# share of the text in the fullest region.
 _PARAGRAPH_CHARS = 80
 _STORY_SHARE = 0.2
 
