@@ -78,8 +78,9 @@ def attach_form(
     if not all_played:
         history = history.unionByName(rows.select(*keys, "game_date"), allowMissingColumns=True)
     form = trailing_summary(history, keys, MEDIAN_XBA, [lookback_days], counts, hot=hot)
-    player_day = [*keys, "game_date"]
-    return salted_join(rows, form.drop(LOOKBACK), player_day, hot=hot if all_played else None)
+    # Both sides grow with the feed, however small their compressed files make them look.
+    form = form.drop(LOOKBACK).hint("merge")
+    return salted_join(rows, form, [*keys, "game_date"], hot=hot if all_played else None)
 
 
 def pitches_before(pitches: DataFrame, days: DataFrame, role: str, lookback_days: int) -> DataFrame:

@@ -2,9 +2,12 @@
 
 Late pitches and corrections make a back-test better informed than any bettor was. The feed is not
 replayed card by card: every version of a pitch gets the span of time in which it was on record.
+
+Cards and revisions compress so well that Spark takes them, and all that is made of them, for small
+enough to broadcast. They grow with the feed, so their joins ask for a merge.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.dates import Day, between_days, lookback_bounds
@@ -12,6 +15,7 @@ from chalkline.functions.pitch import PITCH_KEY
 from chalkline.operators.ordering import running
 from chalkline.operators.skew import find_hot_keys, salted_join, thinned_join
 from chalkline.operators.summaries import summarize
+from chalkline.operators.trailing import days_before
 from chalkline.plans.feed import MEDIAN_XBA
 from chalkline.plans.form import (
     LOOKBACK_DAYS,
@@ -28,6 +32,7 @@ from chalkline.sources.readers import read_pitches, read_table
 from chalkline.sources.warehouse import Warehouse
 
 SLOT = ["game_pk", "side", "slot"]
+MOMENT = [*PLAYER, "as_of", "posted_at"]
 
 
 def pitch_versions(pitches: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -38,7 +43,7 @@ def pitch_versions(pitches: DataFrame, revisions: DataFrame) -> DataFrame:
     columns = [*PITCH_KEY, *REVISED_COLUMNS, "until"]
     first_revised = revisions.groupBy(*PITCH_KEY).agg(F.min("revised_at").alias("until"))
     published = pitches.select(*PITCH_KEY, *REVISED_COLUMNS, "published_at")
-    originals = thinned_join(published, first_revised, PITCH_KEY, "left")
+    originals = thinned_join(published, first_revised.hint("merge"), PITCH_KEY, "left")
     marked = revisions.distinct().withColumn("until", F.col("revised_at"))
     newest_first = [F.desc(name) for name in REVISION_ORDER]
     later = running(marked, PITCH_KEY, newest_first, ["until"], F.min, inclusive=False)
@@ -47,23 +52,57 @@ def pitch_versions(pitches: DataFrame, revisions: DataFrame) -> DataFrame:
     )
 
 
+def _was_on_record(since: Column, until: Column) -> Column:
+    posted_at = F.col("posted_at")
+    return (since <= posted_at) & (until.isNull() | (posted_at < until))
+
+
 def known_history(asked: DataFrame, versions: DataFrame) -> DataFrame:
     """Under each row of ``asked``, its player's recent pitches as they stood at ``posted_at``."""
     reach = F.sequence(*lookback_bounds("as_of", LOOKBACK_DAYS), F.expr("INTERVAL 1 DAY"))
     days = asked.withColumn("game_date", F.explode(reach))
-    pairs = salted_join(versions.distinct(), days, [*PLAYER, "game_date"])
-    return pairs.where("since <= posted_at AND (until IS NULL OR posted_at < until)")
+    pairs = salted_join(versions.distinct(), days.hint("merge"), [*PLAYER, "game_date"])
+    return pairs.where(_was_on_record(F.col("since"), F.col("until")))
+
+
+def _known_form(slots: DataFrame, contact: DataFrame) -> DataFrame:
+    """For each ``MOMENT`` in ``slots``, the count and median of the xBA that was on record.
+
+    An ordinary player's versions are gathered per day and pooled by a window over days, so they are
+    shuffled once however many cards look back on them. A hot player's are never gathered.
+    """
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        alike = rows.repartition(*PLAYER).groupBy(*rows.drop("since").columns)
+        distinct = alike.agg(F.min("since").alias("since"))
+        version = F.when(F.isnotnull("xba"), F.struct("xba", "since", "until"))
+        daily = distinct.groupBy(*PLAYER, "game_date").agg(
+            F.collect_list(version).alias("versions"), F.collect_list("posted_at").alias("postings")
+        )
+        recent = F.flatten(F.collect_list("versions").over(days_before(PLAYER, LOOKBACK_DAYS)))
+        pooled = daily.withColumns({"versions": recent, "as_of": F.col("game_date")})
+        moments = pooled.withColumn("posted_at", F.explode("postings"))
+        known = F.filter("versions", lambda one: _was_on_record(one["since"], one["until"]))
+        return MEDIAN_XBA.from_array(moments.select(*MOMENT, known["xba"].alias("known")), "known")
+
+    def spread(rows: DataFrame) -> DataFrame:
+        asked = rows.where(F.isnull("xba")).withColumnRenamed("game_date", "as_of")
+        versions = rows.where(F.isnotnull("xba")).drop("posted_at")
+        pooled = materialize(known_history(asked.select(*MOMENT).distinct(), versions))
+        return summarize(pooled, MOMENT, MEDIAN_XBA, {})
+
+    postings = slots.select(*PLAYER, "game_date", "posted_at")
+    both = contact.unionByName(postings, allowMissingColumns=True)
+    return find_hot_keys(both, PLAYER).route(both, gathered, spread)
 
 
 def _both_forms(slots: DataFrame, versions: DataFrame) -> DataFrame:
     history = player_history(versions, "since", "until").dropna(subset=["xba"])
     contact = materialize(history_of(slots, history))
-    moment = [*PLAYER, "as_of", "posted_at"]
-    pooled = materialize(known_history(slots.select(*moment).distinct(), contact))
     names = {"xba_count": "known_count", "xba": "known_xba"}
-    known = summarize(pooled, moment, MEDIAN_XBA, {}).withColumnsRenamed(names)
+    known = _known_form(slots, contact).withColumnsRenamed(names).hint("merge")
     final = attach_form(slots, contact.where(F.isnull("until")), PLAYER, LOOKBACK_DAYS)
-    return salted_join(final, known, moment, "left", find_hot_keys(slots, moment)).select(
+    return salted_join(final, known, MOMENT, "left", find_hot_keys(slots, MOMENT)).select(
         *SLOT,
         "player",
         "posted_at",

@@ -10,7 +10,7 @@ from chalkline.plans.closing_lines import reconcile_closing_lines
 from chalkline.plans.hindsight import point_in_time_form
 from chalkline.sources.schemas import SchemaError
 from chalkline.sources.warehouse import Warehouse
-from tests.comparing import rows
+from tests.comparing import assert_matches_definition, rows
 from tests.made_up import deliver, noon, pitch
 
 MAY_1, MAY_9, MAY_10, MAY_11 = (f"2019-05-{day:02d}" for day in (1, 9, 10, 11))
@@ -44,6 +44,13 @@ def test_late_pitches_and_corrections_count_only_in_hindsight(spark, inbox, ware
     assert rows(lookback, "card_game", "side", "xba") == [(9, "home", 0.3)]
 
 
+def test_cards_are_neither_broadcast_nor_paired_with_every_pitch(spark, odd_data, stored_plans):
+    assert_matches_definition(point_in_time_form(spark, odd_data), "point_in_time_form", odd_data)
+    steps = [step for plan in stored_plans for step in plan.splitlines()]
+    assert [step for step in steps if "BroadcastHashJoin" in step and "LeftSemi" not in step] == []
+    assert [step for step in steps if "Join" in step and "since#" in step] == []
+
+
 def test_exported_sheets_are_settled_against_the_market(spark, inbox, tmp_path, warehouse):
     times = {"starts_at": noon(MAY_1), "quoted_at": noon(MAY_1) - timedelta(hours=1)}
     quote = {"quote_id": 1, "game_pk": 1, "bookmaker": "north", "total_line": 8.5, **times}
