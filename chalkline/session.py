@@ -1,7 +1,8 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
 import tempfile
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 import pyarrow as pa
@@ -11,6 +12,9 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Whole pitches take some thirty times more room in memory than in Parquet.
+SPLIT_SETTING, SMALL_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes", 16 * 2**20
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -57,6 +61,21 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/chalkline-{uuid4().hex}"
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, scan files in pieces whose wide rows a task can sort without spilling."""
+    usual = spark.conf.get(SPLIT_SETTING)
+    sizes = getattr(spark.sparkContext._jvm, "org.apache.spark.network.util.JavaUtils")
+    if sizes.byteStringAsBytes(usual) <= SMALL_SPLIT_BYTES:
+        yield
+        return
+    spark.conf.set(SPLIT_SETTING, SMALL_SPLIT_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(SPLIT_SETTING, usual)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)

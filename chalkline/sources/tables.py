@@ -12,7 +12,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.session import materialize
+from chalkline.operators.membership import might_repeat
+from chalkline.session import materialize, small_splits
 from chalkline.sources import catalog, files
 
 # How finely a new table is partitioned: by date (year, month, week or day), or into buckets of ids.
@@ -20,6 +21,9 @@ from chalkline.sources import catalog, files
 PERIOD_SETTING, DEFAULT_PERIOD = "spark.chalkline.tablePeriod", "month"
 BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.chalkline.tableBuckets", "16"
 
+# From this many columns on, a pass over the keys costs less than a shuffle of the rows.
+WIDE_COLUMNS = 20
+
 _PARTITION = "table_part"
 _WHOLE = "all"
 
@@ -156,17 +160,32 @@ class AppendTable(Table):
     """A partitioned table whose rows never change and whose keys are stored once."""
 
     def append_new(self, rows: DataFrame) -> None:
-        """Append one copy of each row whose key is not stored yet. Rows with one key are copies."""
+        """Append one copy of each row whose key is not stored yet. Rows with one key are copies.
+
+        Wide rows are shuffled only if their key may be repeated or stored; the others go straight
+        from their scan into the table. ``rows`` must be the same each time that it is read.
+        """
         identity = list(dict.fromkeys([self.partition_by, *self.key]))
-        # The values travel as one struct. On rows as wide as the feed's, that is several times
-        # faster than a distinct over all columns.
-        values = F.expr(f"struct({', '.join(rows.drop(*identity).columns)})")
-        new = rows.groupBy(*identity).agg(F.first(values).alias("_row")).select(*identity, "_row.*")
-        columns = rows.columns
-        if self.exists():
-            stored = self.near(rows)
-            new, columns = new.join(stored, identity, "left_anti"), stored.columns
-        self._write(new.selectExpr(*columns), replaced=())
+        stored = self.near(rows) if self.exists() else None
+        if len(rows.columns) < WIDE_COLUMNS:
+            self._write(_new_rows(rows, identity, stored), replaced=())
+            return
+        keys = rows.select(*identity)
+        doubtful = might_repeat(keys if stored is None else keys.union(stored.select(*identity)))
+        checked = _new_rows(rows.where(doubtful), identity, stored)
+        with small_splits(self.spark):
+            self._write(checked.union(rows.where(~doubtful).select(*checked.columns)), replaced=())
+
+
+def _new_rows(rows: DataFrame, identity: list[str], stored: DataFrame | None) -> DataFrame:
+    """One row for each ``identity`` that is not among the ``stored`` rows, in their columns."""
+    # The values travel as one struct. On rows as wide as the feed's, that is several times
+    # faster than a distinct over all columns.
+    values = F.expr(f"struct({', '.join(rows.drop(*identity).columns)})")
+    new = rows.groupBy(*identity).agg(F.first(values).alias("_row")).select(*identity, "_row.*")
+    if stored is None:
+        return new.selectExpr(*rows.columns)
+    return new.join(stored, identity, "left_anti").selectExpr(*stored.columns)
 
 
 class KeyedTable(Table):

@@ -77,6 +77,27 @@ def stored_plans(monkeypatch) -> list[str]:
     return plans
 
 
+@pytest.fixture
+def shuffled_bytes(spark):
+    """Runs a job, and gives its result with the number of bytes that it shuffled meanwhile."""
+    context = spark.sparkContext._jsc.sc()
+
+    def by_stage(after: int = -1) -> Iterator[tuple[int, int]]:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        stages = newest_first.iterator()
+        while stages.hasNext() and (stage := stages.next()).stageId() > after:
+            yield stage.stageId(), stage.shuffleWriteBytes()
+
+    def run(job, *arguments, **options):
+        last_stage, _ = next(by_stage(), (-1, 0))
+        result = job(*arguments, **options)
+        return result, sum(size for _, size in by_stage(last_stage))
+
+    return run
+
+
 @pytest.fixture
 def job_log(caplog):
     caplog.set_level(logging.INFO, "chalkline")

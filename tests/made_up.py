@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from datetime import date, datetime, time, timezone
 from pathlib import Path
+from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -42,6 +43,11 @@ def pitch(game: int, day: date | str, at_bat: int = 1, number: int = 1, **values
     }
 
 
+def noise(seed: int, length: int) -> str:
+    """Made-up text that a shuffle cannot compress, so that its bytes show wherever it goes."""
+    return Random(seed).randbytes(length // 2).hex()
+
+
 def player(key_mlbam: int | None, name: str = "Ana Ruiz", **values) -> dict:
     first, last = name.split(" ", 1)
     return {"key_mlbam": key_mlbam, "name_first": first, "name_last": last, **values}
