@@ -14,7 +14,7 @@ from chalkline.functions.pitch import (
 from chalkline.plans.batters import BATTER_DAY, summarize_batter_days
 from chalkline.plans.odds import lines_by_game, normalize_odds
 from chalkline.plans.pitch_store import pitch_table
-from chalkline.session import materialize
+from chalkline.session import materialize, small_splits
 from chalkline.sources.readers import read_stream, read_table
 from chalkline.sources.warehouse import Warehouse
 from chalkline.streaming.runner import log_and_recall, maintain
@@ -34,7 +34,9 @@ def stream_pitch_ingest(
     """
     table = pitch_table(Warehouse(spark, warehouse))
     pitches = read_stream(spark, data_dir, "pitches", files_per_batch)
-    stored = maintain(table, pitches, table.append_new, poll_seconds)
+    # A batch is cut into tasks before the table sees it.
+    with small_splits(spark):
+        stored = maintain(table, pitches, table.append_new, poll_seconds)
     shown = ["game_date", "batter", "pitcher", "events", XBA, "published_at"]
     return stored.select(*PITCH_KEY, *shown, is_late().alias("is_late"))
 

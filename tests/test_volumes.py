@@ -2,11 +2,14 @@
 
 import pytest
 
+from chalkline import session
 from chalkline.operators import membership
 from chalkline.plans.pitch_store import pitch_store_load
 from chalkline.session import SPLIT_SETTING
 from chalkline.sources.readers import read_pitches
-from tests.comparing import assert_same_table
+from chalkline.sources.tables import AppendTable
+from chalkline.streaming.pitches import stream_pitch_ingest
+from tests.comparing import assert_matches_definition, assert_same_table
 from tests.made_up import deliver, noise, pitch
 
 PITCHES, TEXT_BYTES = 1_000, 4_000
@@ -39,3 +42,21 @@ def test_a_load_is_exact_with_null_keys_and_a_full_filter(spark, inbox, monkeypa
     feed = [pitch(game, "2019-05-01") for game in [None, *range(400)]]
     stored = pitch_store_load(spark, deliver(inbox, pitches=feed + feed[::2]))
     assert_same_table(stored.toArrow(), read_pitches(spark, inbox).distinct().toArrow())
+
+
+def test_a_stream_is_read_in_small_pieces_and_shuffles_only_repeats(
+    spark, inbox, shuffled_bytes, monkeypatch
+):
+    tasks, append = [], AppendTable.append_new
+
+    def count_tasks(table, batch):
+        tasks.append(batch.rdd.getNumPartitions())
+        append(table, batch)
+
+    monkeypatch.setattr(AppendTable, "append_new", count_tasks)
+    monkeypatch.setattr(session, "SMALL_SPLIT_BYTES", FEED_BYTES // 4)
+    data = deliver(inbox, pitches=heavy_feed("des"))
+    stored, shuffled = shuffled_bytes(stream_pitch_ingest, spark, data)
+    assert_matches_definition(stored, "stream_pitch_ingest", data)
+    assert 0 < shuffled < FEED_BYTES / 5
+    assert min(tasks) >= 4
