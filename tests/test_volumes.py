@@ -4,6 +4,7 @@ import pytest
 
 from chalkline import session
 from chalkline.operators import membership
+from chalkline.plans.build import INPUTS, build_all_tables
 from chalkline.plans.pitch_store import pitch_store_load
 from chalkline.session import SPLIT_SETTING
 from chalkline.sources.readers import read_pitches
@@ -60,3 +61,10 @@ def test_a_stream_is_read_in_small_pieces_and_shuffles_only_repeats(
     assert_matches_definition(stored, "stream_pitch_ingest", data)
     assert 0 < shuffled < FEED_BYTES / 5
     assert min(tasks) >= 4
+
+
+def test_a_build_shuffles_no_whole_pitches_but_repeats(spark, inbox, shuffled_bytes):
+    data = deliver(inbox, **{**dict.fromkeys(INPUTS, []), "pitches": heavy_feed("des")})
+    counts, shuffled = shuffled_bytes(build_all_tables, spark, data)
+    assert_matches_definition(counts, "build_all_tables", data)
+    assert 0 < shuffled < FEED_BYTES / 5
