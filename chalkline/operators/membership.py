@@ -14,6 +14,9 @@ from chalkline.session import materialize
 KEYS_PER_WORD = 3
 MOST_WORDS = 2**20
 
+# Up to this many keys are broadcast as they are.
+FEW_KEYS = 50_000
+
 
 def might_match(df: DataFrame, wanted: DataFrame) -> Column:
     """True for every row of ``df`` that agrees with a row of ``wanted``, and for a few others.
@@ -37,3 +40,18 @@ def might_repeat(keys: DataFrame) -> Column:
     """True for every row whose key occurs more than once in ``keys``, and for a few others."""
     counts = keys.groupBy(*keys.columns).agg(F.count("*").alias("_rows"))
     return might_match(keys, materialize(counts.where("_rows > 1").drop("_rows")))
+
+
+def are_few(keys: DataFrame) -> bool:
+    """Whether ``keys`` can be broadcast, by their number and not by the planner's estimate."""
+    return keys.count() <= FEW_KEYS
+
+
+def keep_keys(df: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A semi-join on all columns of ``wanted``, which shuffles little more than its result."""
+    if are_few(wanted):
+        found = df.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    else:
+        likely = df.where(might_match(df, wanted))
+        found = likely.join(wanted.hint("merge"), wanted.columns, "left_semi")
+    return found.select(*df.columns)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.dates import Day, between_days
 from chalkline.functions.pitch import PITCH_KEY, XBA
+from chalkline.operators.membership import keep_keys, might_repeat
 from chalkline.operators.ordering import latest_per_key
 from chalkline.plans.feed import distinct_pitches
 from chalkline.session import materialize
@@ -77,14 +78,16 @@ def load_revisable(table: KeyedTable, pitches: DataFrame) -> None:
         "withdrawn": F.lit(False),
     }
     dated = pitches.withColumn("played_on", F.col("game_date"))
-    rows = distinct_pitches(dated, *REVISED_COLUMNS, *GAME_COLUMNS).withColumns(unrevised)
+    columns, doubtful = [*REVISED_COLUMNS, *GAME_COLUMNS], might_repeat(dated.select(*PITCH_KEY))
+    single = dated.where(~doubtful).select(*PITCH_KEY, *columns)
+    rows = single.union(distinct_pitches(dated.where(doubtful), *columns)).withColumns(unrevised)
     if table.exists():
         stored, from_feed = table.read(), F.isnotnull("played_on")
         new = materialize(rows.join(stored.where(from_feed), PITCH_KEY, "left_anti"))
         awaited = stored.where(~from_feed).drop(*GAME_COLUMNS)
         completed = awaited.join(new.select(*PITCH_KEY, *GAME_COLUMNS), PITCH_KEY)
         rows = new.join(awaited, PITCH_KEY, "left_anti").unionByName(completed)
-    table.merge(rows)
+    table.merge(rows, from_scan=True)
 
 
 def _stored_versions(table: KeyedTable, revisions: DataFrame) -> DataFrame:
@@ -93,7 +96,7 @@ def _stored_versions(table: KeyedTable, revisions: DataFrame) -> DataFrame:
     Most lie under the date that their revision gives. The other partitions are searched only if
     some revision moves its pitch or adds one.
     """
-    found = materialize(table.near(revisions).join(revisions, PITCH_KEY, "left_semi"))
+    found = materialize(keep_keys(table.near(revisions), revisions.select(*PITCH_KEY)))
     elsewhere = materialize(revisions.select(*PITCH_KEY).join(found, PITCH_KEY, "left_anti"))
     return found if elsewhere.isEmpty() else found.unionByName(table.matching(elsewhere))
 

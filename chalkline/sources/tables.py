@@ -7,12 +7,14 @@ valid. Each table takes one writer at a time.
 """
 
 from collections.abc import Callable, Collection, Sequence
+from functools import reduce
+from operator import or_
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.operators.membership import might_repeat
+from chalkline.operators.membership import keep_keys, might_match, might_repeat
 from chalkline.session import materialize, small_splits
 from chalkline.sources import catalog, files
 
@@ -24,6 +26,9 @@ BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.chalkline.tableBuckets", "16"
 # From this many columns on, a pass over the keys costs less than a shuffle of the rows.
 WIDE_COLUMNS = 20
 
+# Partitions whose files hold fewer rows than this on average are compacted when next rewritten.
+FEWEST_ROWS_PER_FILE = 10_000
+
 _PARTITION = "table_part"
 _WHOLE = "all"
 
@@ -92,8 +97,7 @@ class Table:
 
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The stored rows that agree with a row of ``wanted`` in all of its columns."""
-        stored = self.near(wanted)
-        return stored.join(wanted.distinct(), wanted.columns, "left_semi").select(*stored.columns)
+        return keep_keys(self.near(wanted), wanted.distinct())
 
     def register(self) -> None:
         """Point the table's name in the catalog at its current folders."""
@@ -201,13 +205,19 @@ class KeyedTable(Table):
         self._write(self._gathered(rows), self._folders_by_part(), check)
         return self.read()
 
-    def merge(self, rows: DataFrame) -> None:
-        """Insert ``rows``, one per key, in place of any stored rows with their keys."""
-        if not self.exists():
+    def merge(self, rows: DataFrame, *, from_scan: bool = False) -> None:
+        """Insert ``rows``, one per key, in place of any stored rows with their keys.
+
+        With ``from_scan``, a new table is filled by the tasks that read the rows, with no shuffle.
+        """
+        if self.exists():
+            rows = materialize(rows)
+            self._rewrite(rows, self._holding(rows.select(*self.key)), F.lit(False))
+        elif from_scan:
+            with small_splits(self.spark):
+                self._write(rows, replaced=())
+        else:
             self.replace(rows)
-            return
-        rows = materialize(rows)
-        self._rewrite(rows, self._holding(rows.select(*self.key)), lambda stored: stored)
 
     def replace_part(self, rows: DataFrame, part: Column | DataFrame) -> None:
         """Make ``rows`` the new content of one part of the table, which has all their stored keys.
@@ -218,33 +228,45 @@ class KeyedTable(Table):
         if not self.exists():
             self.replace(rows)
         elif isinstance(part, Column):
-            outside = ~part.eqNullSafe(True)
-            self._rewrite(materialize(rows), self.read().where(part), lambda df: df.where(outside))
+            self._rewrite(materialize(rows), self.read().where(part), part)
         else:
             values = materialize(part.distinct())
-            self._rewrite(
-                materialize(rows),
-                self._holding(values),
-                lambda stored: stored.join(values, values.columns, "left_anti"),
-            )
+            self._rewrite(materialize(rows), self._holding(values), values)
 
     def _holding(self, values: DataFrame) -> DataFrame:
         """Rows that lie in every partition where stored rows match ``values``."""
         return values if self.partition_by in values.columns else self.matching(values)
 
-    def _rewrite(
-        self, rows: DataFrame, outgoing: DataFrame, staying: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Write the partitions of ``rows`` and ``outgoing`` anew, with the rows that stay."""
+    def _rewrite(self, rows: DataFrame, outgoing: DataFrame, part: Column | DataFrame) -> None:
+        """Write the partitions of ``rows`` and ``outgoing`` anew, with ``rows`` for ``part``.
+
+        Rows that surely stay are copied without a shuffle, unless their files want compacting.
+        """
         touched = [_WHOLE]
         if self.partition_by:
             both = rows.select(self.partition_by).union(outgoing.select(self.partition_by))
             touched = [row[0] for row in both.selectExpr(self._partitioning()).distinct().collect()]
-        if touched:
-            stored = self.read(self.folders(touched))
-            kept = staying(stored).join(rows, self.key, "left_anti")
-            merged = kept.unionByName(rows.select(*stored.columns)).select(*stored.columns)
-            self._write(self._gathered(merged), touched)
+        if not touched:
+            return
+        stored, leaving = self.read(self.folders(touched)), [rows.select(*self.key)]
+        is_scattered = stored.count() <= FEWEST_ROWS_PER_FILE * len(stored.inputFiles())
+        if isinstance(part, Column):
+            stored = stored.where(~part.eqNullSafe(True))
+        else:
+            leaving.append(part)
+
+        def merged(kept: DataFrame) -> DataFrame:
+            for keys in leaving:
+                kept = kept.join(keys, keys.columns, "left_anti")
+            whole = kept.unionByName(rows.select(*stored.columns)).select(*stored.columns)
+            return self._gathered(whole)
+
+        if is_scattered:
+            self._write(merged(stored), touched)
+            return
+        doubtful = reduce(or_, [might_match(stored, keys) for keys in leaving])
+        with small_splits(self.spark):
+            self._write(stored.where(~doubtful).union(merged(stored.where(doubtful))), touched)
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """A partition's rows side by side, for few files. Spark splits large partitions."""

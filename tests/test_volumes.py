@@ -1,17 +1,19 @@
 """Loads and merges shuffle the rows that need it, and not the whole feed."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from chalkline import session
 from chalkline.operators import membership
 from chalkline.plans.build import INPUTS, build_all_tables
-from chalkline.plans.pitch_store import pitch_store_load
-from chalkline.session import SPLIT_SETTING
+from chalkline.plans.pitch_store import pitch_store_load, pitch_store_upsert
+from chalkline.session import SPLIT_SETTING, local_table
+from chalkline.sources import tables
 from chalkline.sources.readers import read_pitches
-from chalkline.sources.tables import AppendTable
+from chalkline.sources.tables import AppendTable, KeyedTable
 from chalkline.streaming.pitches import stream_pitch_ingest
-from tests.comparing import assert_matches_definition, assert_same_table
-from tests.made_up import deliver, noise, pitch
+from tests.comparing import assert_matches_definition, assert_same_table, rows
+from tests.made_up import deliver, noise, noon, pitch
 
 PITCHES, TEXT_BYTES = 1_000, 4_000
 FEED_BYTES = PITCHES * TEXT_BYTES
@@ -68,3 +70,45 @@ def test_a_build_shuffles_no_whole_pitches_but_repeats(spark, inbox, shuffled_by
     counts, shuffled = shuffled_bytes(build_all_tables, spark, data)
     assert_matches_definition(counts, "build_all_tables", data)
     assert 0 < shuffled < FEED_BYTES / 5
+
+
+@pytest.fixture
+def many_keys(spark, monkeypatch):
+    """Treats small tables as large ones: no keys are broadcast and no files are compacted."""
+    monkeypatch.setattr(tables, "FEWEST_ROWS_PER_FILE", 0)
+    monkeypatch.setattr(membership, "FEW_KEYS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("words", [1, 1_000])
+def test_keys_are_kept_as_by_a_join(spark, many_keys, monkeypatch, words):
+    monkeypatch.setattr(membership, "MOST_WORDS", words)
+    df = local_table(spark, [("a", key) for key in [None, *range(300)] * 2], "note string, id long")
+    keys = local_table(spark, [(key,) for key in [None, 3, *range(0, 400, 3)]], "id int")
+    assert rows(membership.keep_keys(df, keys)) == rows(df.join(keys, "id", "semi"), "note", "id")
+
+
+@pytest.mark.parametrize("partition_by", [None, "id"])
+def test_rows_that_stay_are_copied_and_all_others_replaced(
+    spark, warehouse, many_keys, partition_by
+):
+    def notes(note, ids):
+        return local_table(spark, [(note, key) for key in ids], "note string, id int")
+
+    table = KeyedTable(spark, warehouse, ["id"], partition_by)
+    table.merge(notes(None, [None, 1, 2]).union(notes("old", [3, 4])), from_scan=True)
+    table.replace_part(notes("new", [2, 3]), notes("old", [0]).select("note"))
+    assert set(rows(table.read())) == {(None, None), (None, 1), ("new", 2), ("new", 3)}
+    table.replace_part(notes("newer", [3]), F.col("note") == "new")
+    assert rows(table.read()) == [(None, None), (None, 1), ("newer", 3)]
+
+
+def test_a_merge_shuffles_only_repeats_and_revised_pitches(spark, inbox, many_keys, shuffled_bytes):
+    revised = {"revised_at": noon("2019-05-02"), "withdrawn": False}
+    revisions = [pitch(game, "2019-05-01", revision_id=game, **revised) for game in (1, 2, 99)]
+    data = deliver(inbox, pitches=heavy_feed("events"), pitch_revisions=revisions)
+    stored, shuffled = shuffled_bytes(pitch_store_upsert, spark, data)
+    assert_matches_definition(stored, "pitch_store_upsert", data)
+    assert 0 < shuffled < FEED_BYTES / 5
