@@ -20,6 +20,7 @@ from chalkline.functions.pitch import (
     playing_order,
     team_on,
 )
+from chalkline.operators.membership import are_few
 from chalkline.operators.pruning import on_days_of
 from chalkline.operators.skew import find_hot_keys, salted_join, thinned_join
 from chalkline.operators.trailing import LOOKBACK, trailing_distinct, trailing_summary
@@ -52,7 +53,8 @@ def pitches_in_reach(pitches: DataFrame, days: DataFrame, lookback_days: int) ->
 def history_of(players: DataFrame, history: DataFrame) -> DataFrame:
     """The rows of :func:`player_history` that belong to one of ``players``."""
     wanted = materialize(players.select(*PLAYER).distinct())
-    return thinned_join(history, wanted, PLAYER, "left_semi")
+    strategy = "broadcast" if are_few(wanted) else "merge"
+    return thinned_join(history, wanted.hint(strategy), PLAYER, "left_semi")
 
 
 def chosen_games(team: str | None, day: Day | None, season: str | None = None) -> Column:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.numbers import has_moved
-from chalkline.functions.pitch import PITCH_KEY
+from chalkline.functions.pitch import PITCH_KEY, XBA
+from chalkline.operators.membership import keep_keys, might_match
 from chalkline.operators.skew import salted_join
 from chalkline.plans import pitch_store, register
 from chalkline.plans.batters import BATTER_DAY, build_batter_table, stored_batter_table
@@ -24,6 +25,7 @@ from chalkline.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 _RECORD = "progress/carried_changes"
+_PLATE_APPEARANCE = ["game_pk", "at_bat_number"]
 _DERIVED = {
     "batter_table": stored_batter_table,
     "game_features": feature_table,
@@ -52,6 +54,28 @@ def count_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Da
     )
 
 
+def count_rare_changes(
+    before: DataFrame, after: DataFrame, key: Sequence[str], block: Sequence[str]
+) -> DataFrame:
+    """:func:`count_changes` for large tables that mostly agree, and hold no row twice.
+
+    ``block`` is a part of the key. Rows are paired only in the blocks whose size or 64-bit checksum
+    differs between the tables.
+    """
+
+    def checksums(table: DataFrame, sign: int) -> DataFrame:
+        # A hash skips nulls, so it must be told where they are.
+        digest = F.xxhash64(*before.columns, *map(F.isnull, before.columns))
+        return table.select(*block, digest.alias("_digest"), F.lit(sign).alias("_sign"))
+
+    differs = (F.bit_xor("_digest") != 0) | (F.sum("_sign") != 0)
+    blocks = checksums(before, -1).union(checksums(after, 1)).groupBy(*block)
+    changed = blocks.agg(differs.alias("_differs")).where("_differs").select(*block)
+    doubtful = might_match(after, materialize(changed))
+    counts = count_changes(before.where(doubtful), after.where(doubtful), key)
+    return counts.withColumn("row_count", F.lit(after.count()).cast("long"))
+
+
 def _versions_of(store: Warehouse, revisions: DataFrame) -> DataFrame:
     """Every date, batter and pitcher that the revised pitches have ever had."""
     games = feature_table(store).read(folders_as_built(store, "game_features"))
@@ -59,7 +83,7 @@ def _versions_of(store: Warehouse, revisions: DataFrame) -> DataFrame:
     earlier = pitch_store.revision_table(store).near(revisions)
     columns = [*PITCH_KEY, "game_date", "batter", "pitcher"]
     versions = originals.select(*columns).union(earlier.select(*columns))
-    return materialize(versions.join(revisions, PITCH_KEY, "left_semi"))
+    return materialize(keep_keys(versions, revisions.select(*PITCH_KEY)))
 
 
 def _refresh_batters(
@@ -71,8 +95,8 @@ def _refresh_batters(
         days = revised.read().select(*BATTER_DAY).distinct()
         stale = stale.union(days.join(batters, "batter", "left_semi"))
     stale = materialize(stale.distinct())
-    nearby = pitch_store.on_record(revised.near(stale))
-    pitches = salted_join(nearby, stale, BATTER_DAY, "left_semi")
+    nearby = pitch_store.on_record(revised.near(stale)).select(*PITCH_KEY, *BATTER_DAY, XBA)
+    pitches = salted_join(nearby.where(might_match(nearby, stale)), stale, BATTER_DAY, "left_semi")
     rows = build_batter_table(materialize(pitches), stints, register.register_table(store).read())
     stored_batter_table(store).replace_part(rows, stale)
 
@@ -134,7 +158,7 @@ def update_all_tables(
     loaded = register.clean_register(spark, data_dir)
     counts = {
         "register_load": count_changes(loaded, store.read("register"), register.KEY),
-        "pitch_store_load": count_changes(published, revised, PITCH_KEY),
+        "pitch_store_load": count_rare_changes(published, revised, PITCH_KEY, _PLATE_APPEARANCE),
     }
     for job, open_table in _DERIVED.items():
         table = open_table(store)

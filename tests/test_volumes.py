@@ -7,6 +7,7 @@ from chalkline import session
 from chalkline.operators import membership
 from chalkline.plans.build import INPUTS, build_all_tables
 from chalkline.plans.pitch_store import pitch_store_load, pitch_store_upsert
+from chalkline.plans.update import count_changes, count_rare_changes, update_all_tables
 from chalkline.session import SPLIT_SETTING, local_table
 from chalkline.sources import tables
 from chalkline.sources.readers import read_pitches
@@ -112,3 +113,36 @@ def test_a_merge_shuffles_only_repeats_and_revised_pitches(spark, inbox, many_ke
     stored, shuffled = shuffled_bytes(pitch_store_upsert, spark, data)
     assert_matches_definition(stored, "pitch_store_upsert", data)
     assert 0 < shuffled < FEED_BYTES / 5
+
+
+def test_an_update_pairs_only_the_pitches_near_a_change(spark, inbox, many_keys, shuffled_bytes):
+    revision = pitch(1, "2019-05-01", revision_id=1, revised_at=noon("2019-05-02"), withdrawn=False)
+    empty = dict.fromkeys(["player_register", "register_updates", "batting_stints", "odds"], [])
+    data = deliver(inbox, pitches=heavy_feed("events"), pitch_revisions=[revision], **empty)
+    counts, shuffled = shuffled_bytes(lambda: rows(update_all_tables(spark, data)))
+    assert ("pitch_store_load", PITCHES, 0, 1, 0) in counts
+    assert 0 < shuffled < FEED_BYTES / 5
+
+
+def test_checksums_hide_no_change(spark):
+    def table(*changing):
+        steady = [(game, 1, "x", "y", 0.5) for game in range(10, 200)]
+        columns = "g int, n int, a string, b string, x double"
+        return local_table(spark, [*steady, *changing], columns)
+
+    before = table(
+        (1, 1, "x", None, 0.5),
+        (2, 1, "x", "y", 0.1),
+        (2, 2, "x", "y", 0.2),
+        (3, 1, "x", "y", 0.5),
+        (4, 1, "x", "y", 0.5),
+    )
+    after = table(
+        (1, 1, None, "x", 0.5),
+        (2, 1, "x", "y", 0.2),
+        (2, 2, "x", "y", 0.1),
+        (3, 1, "x", "y", 0.5 + 1e-12),
+        (4, 2, "x", "y", 0.5),
+    )
+    counts = count_rare_changes(before, after, ["g", "n"], ["g"])
+    assert rows(counts) == rows(count_changes(before, after, ["g", "n"])) == [(195, 1, 3, 1)]
