@@ -15,6 +15,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Whole pitches take some thirty times more room in memory than in Parquet.
 SPLIT_SETTING, SMALL_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes", 16 * 2**20
 
+# Every open file takes memory. A task that reaches this many sorts the rest of its rows instead.
+OPEN_FILES_SETTING, MOST_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 48
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -63,7 +66,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def small_splits(spark: SparkSession) -> Iterator[None]:
-    """Meanwhile, scan files in pieces whose wide rows a task can sort without spilling."""
+    """Meanwhile, scan files in pieces whose wide rows a task can write with little memory."""
     usual = spark.conf.get(SPLIT_SETTING)
     sizes = getattr(spark.sparkContext._jvm, "org.apache.spark.network.util.JavaUtils")
     if sizes.byteStringAsBytes(usual) <= SMALL_SPLIT_BYTES:
@@ -76,6 +79,20 @@ def small_splits(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SPLIT_SETTING, usual)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, let a task keep a file open for each partition, so that it need not sort."""
+    usual = spark.conf.get(OPEN_FILES_SETTING)
+    if int(usual) > 0:
+        yield
+        return
+    spark.conf.set(OPEN_FILES_SETTING, MOST_OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FILES_SETTING, usual)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.operators.membership import keep_keys, might_match, might_repeat
-from chalkline.session import materialize, small_splits
+from chalkline.session import materialize, small_splits, unsorted_writes
 from chalkline.sources import catalog, files
 
 # How finely a new table is partitioned: by date (year, month, week or day), or into buckets of ids.
@@ -132,14 +132,17 @@ class Table:
         rows: DataFrame,
         replaced: Collection[str],
         check: Callable[[DataFrame], object] | None = None,
+        *,
+        sort: bool = True,
     ) -> None:
         """Write a new folder, then publish it in place of the ``replaced`` partitions."""
         folder, partitioning = uuid4().hex, self._partitioning()
         target, columns = f"{self.path}/{folder}", rows.schema.toNullable().toDDL()
         if partitioning:
             placed = rows.withColumn(_PARTITION, F.expr(partitioning))
-            ordered = placed.sortWithinPartitions(_PARTITION, self.partition_by)
-            ordered.write.partitionBy(_PARTITION).parquet(target)
+            if sort:
+                placed = placed.sortWithinPartitions(_PARTITION, self.partition_by)
+            placed.write.partitionBy(_PARTITION).parquet(target)
             names = [name for name in files.list_names(self.spark, target) if "=" in name]
             written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
         else:
@@ -156,6 +159,15 @@ class Table:
         if self.name:
             self.register()
 
+    def _write_as_scanned(self, rows: DataFrame, replaced: Collection[str]) -> None:
+        """:meth:`_write` for rows that go from a scan to their files in the order they come.
+
+        A task reads whole row groups, however large, so a sort could spill every row to disk.
+        """
+        # A stream's batch has a session of its own, whose settings are the ones that count.
+        with small_splits(self.spark), unsorted_writes(rows.sparkSession):
+            self._write(rows, replaced, sort=False)
+
     def _folders_by_part(self) -> dict[str, list[str]]:
         return self._description()["folders"] if self.exists() else {}
 
@@ -177,8 +189,8 @@ class AppendTable(Table):
         keys = rows.select(*identity)
         doubtful = might_repeat(keys if stored is None else keys.union(stored.select(*identity)))
         checked = _new_rows(rows.where(doubtful), identity, stored)
-        with small_splits(self.spark):
-            self._write(checked.union(rows.where(~doubtful).select(*checked.columns)), replaced=())
+        single = rows.where(~doubtful).select(*checked.columns)
+        self._write_as_scanned(checked.union(single), replaced=())
 
 
 def _new_rows(rows: DataFrame, identity: list[str], stored: DataFrame | None) -> DataFrame:
@@ -214,8 +226,7 @@ class KeyedTable(Table):
             rows = materialize(rows)
             self._rewrite(rows, self._holding(rows.select(*self.key)), F.lit(False))
         elif from_scan:
-            with small_splits(self.spark):
-                self._write(rows, replaced=())
+            self._write_as_scanned(rows, replaced=())
         else:
             self.replace(rows)
 
@@ -265,8 +276,8 @@ class KeyedTable(Table):
             self._write(merged(stored), touched)
             return
         doubtful = reduce(or_, [might_match(stored, keys) for keys in leaving])
-        with small_splits(self.spark):
-            self._write(stored.where(~doubtful).union(merged(stored.where(doubtful))), touched)
+        staying = stored.where(~doubtful)
+        self._write_as_scanned(staying.union(merged(stored.where(doubtful))), touched)
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """A partition's rows side by side, for few files. Spark splits large partitions."""

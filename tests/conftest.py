@@ -77,9 +77,8 @@ def stored_plans(monkeypatch) -> list[str]:
     return plans
 
 
-@pytest.fixture
-def shuffled_bytes(spark):
-    """Runs a job, and gives its result with the number of bytes that it shuffled meanwhile."""
+def metered(spark: SparkSession, metric: str):
+    """A function that runs a job, and gives its result with the sum of its stages' ``metric``."""
     context = spark.sparkContext._jsc.sc()
 
     def by_stage(after: int = -1) -> Iterator[tuple[int, int]]:
@@ -88,7 +87,7 @@ def shuffled_bytes(spark):
         newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None)
         stages = newest_first.iterator()
         while stages.hasNext() and (stage := stages.next()).stageId() > after:
-            yield stage.stageId(), stage.shuffleWriteBytes()
+            yield stage.stageId(), getattr(stage, metric)()
 
     def run(job, *arguments, **options):
         last_stage, _ = next(by_stage(), (-1, 0))
@@ -98,6 +97,22 @@ def shuffled_bytes(spark):
     return run
 
 
+@pytest.fixture
+def shuffled_bytes(spark):
+    """Runs a job, and gives its result with the number of bytes that it shuffled meanwhile."""
+    return metered(spark, "shuffleWriteBytes")
+
+
+@pytest.fixture
+def spilled_bytes(spark):
+    """Runs a job whose sorts hold just 100 rows, and gives its result with the bytes spilled."""
+    setting = "spark.shuffle.spill.numElementsForceSpillThreshold"
+    conf = spark.sparkContext._jsc.sc().env().conf()
+    conf.set(setting, "100")
+    yield metered(spark, "diskBytesSpilled")
+    conf.remove(setting)
+
+
 @pytest.fixture
 def job_log(caplog):
     caplog.set_level(logging.INFO, "chalkline")

@@ -1,9 +1,12 @@
 """Loads and merges shuffle the rows that need it, and not the whole feed."""
 
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
 from chalkline import session
+from chalkline.functions.pitch import PITCH_KEY
 from chalkline.operators import membership
 from chalkline.plans.build import INPUTS, build_all_tables
 from chalkline.plans.pitch_store import pitch_store_load, pitch_store_upsert
@@ -124,6 +127,48 @@ def test_an_update_pairs_only_the_pitches_near_a_change(spark, inbox, many_keys,
     assert 0 < shuffled < FEED_BYTES / 5
 
 
+def mixed_feed(column: str) -> list[dict]:
+    """The pitches of :func:`heavy_feed` over five months, which take turns row by row."""
+    feed = [
+        pitch(game, f"2019-0{4 + game % 5}-01", at_bat, **{column: noise(number, TEXT_BYTES)})
+        for number, (at_bat, game) in enumerate(product(range(PITCHES // 10), range(10)))
+    ]
+    return feed + feed[::100]
+
+
+@pytest.mark.parametrize("job", [build_all_tables, stream_pitch_ingest])
+def test_storing_more_pitches_than_a_sort_holds_does_not_spill_them(
+    spark, inbox, spilled_bytes, job
+):
+    data = deliver(inbox, **{**dict.fromkeys(INPUTS, []), "pitches": mixed_feed("des")})
+    result, spilled = spilled_bytes(job, spark, data)
+    assert_matches_definition(result, job.__name__, data)
+    assert spilled < FEED_BYTES / 5
+
+
+def test_a_merge_does_not_spill_the_pitches_that_it_copies(spark, inbox, many_keys, spilled_bytes):
+    revised = {"revised_at": noon("2019-09-01"), "withdrawn": False}
+    revisions = [pitch(n, f"2019-0{4 + n}-01", revision_id=n, **revised) for n in range(5)]
+    data = deliver(inbox, pitches=mixed_feed("events"), pitch_revisions=revisions)
+    stored, spilled = spilled_bytes(pitch_store_upsert, spark, data)
+    assert_matches_definition(stored, "pitch_store_upsert", data)
+    assert spilled < FEED_BYTES / 5
+
+
+@pytest.mark.parametrize("open_files", [2, 10])
+def test_pitches_reach_their_months_however_few_files_may_be_open(
+    spark, inbox, warehouse, monkeypatch, open_files
+):
+    monkeypatch.setattr(session, "MOST_OPEN_FILES", open_files)
+    feed = read_pitches(spark, deliver(inbox, pitches=mixed_feed("des")))
+    table = AppendTable(spark, warehouse, PITCH_KEY, "game_date")
+    table.append_new(feed)
+    assert_same_table(table.read().toArrow(), feed.distinct().toArrow())
+    in_may, played = table.read(table.folders(["2019-05-01"])), feed.where("month(game_date) = 5")
+    assert set(rows(in_may, *PITCH_KEY)) == set(rows(played, *PITCH_KEY))
+    assert spark.conf.get(session.OPEN_FILES_SETTING) == "0"
+
+
 def test_checksums_hide_no_change(spark):
     def table(*changing):
         steady = [(game, 1, "x", "y", 0.5) for game in range(10, 200)]
