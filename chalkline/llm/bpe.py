@@ -1,8 +1,10 @@
 """Byte-level BPE encoding and decoding, with the merges done by Spark's higher-order functions.
 
-Nothing is shuffled. Each batch of documents becomes one row that lists its distinct words, the
-merges are folded over each word's bytes in the order of their ranks, and the documents are put
-together again from the encoded words. The map from ranks to merges is a literal in the plan.
+Nothing is shuffled. Each batch of documents becomes a row for each of its distinct words, followed
+by a row for each document. The merges are folded over each word's bytes in the order of their
+ranks, and the documents are put together again from the encoded words. No row holds more than one
+word or document, so the JVM never keeps a batch's tokens as objects. The map from ranks to merges
+is a literal in the plan.
 
 During the fold a word is a string with one character per token, which makes a merge a single
 ``replace``. Spark interprets lambdas, where that is ten times faster than splicing arrays.
@@ -12,7 +14,7 @@ import base64
 import json
 import os
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -20,17 +22,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.llm.arrays import Ragged, bytes_of, offsets_of, pieces, spans, stack
-from chalkline.llm.corpus import bind, limit_batches, matches, read_corpus
+from chalkline.llm.arrays import Ragged, bytes_of, offsets_of, spans
+from chalkline.llm.corpus import limit_batches, matches, read_corpus
 from chalkline.sources import files
 
 # The split pattern that goes with 50k byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
-# More words in a batch mean fewer repeated folds, and about 100 bytes of memory each.
+# More words in a batch mean fewer repeated folds, and more memory in the Python workers.
 WORDS_PER_BATCH = 2_000_000
 
+# Rows leave Python in pieces of so many bytes of distinct words, or so many words of documents.
+_PIECE_SIZE = 2**16
+
 # Token 0 is this code point. From here on there are a million characters and no surrogates.
 _FIRST_SYMBOL = 0x10000
 _RANK_BITS = 20
@@ -63,31 +68,19 @@ def encode(
     pair_of = _rank_map({rank: _symbols(pair) for rank, pair in _merges(ranks)}, "string")
     symbol_of = _rank_map({rank: _symbols([rank]) for rank in ranks.values()}, "string")
 
-    def token_ids(word: Column) -> Column:
-        merged = F.aggregate(
-            word["ranks"],
-            word["symbols"],
-            lambda symbols, rank: F.replace(symbols, pair_of[rank], symbol_of[rank]),
-        )
-        return F.transform(F.split(merged, ""), lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL)
-
-    def documents(encoded: Column) -> Column:
-        def spelled_out(doc: Column) -> Column:
-            ids = F.flatten(F.transform(doc["words"], lambda word: encoded[word]))
-            return F.struct(doc["kept"].alias("kept"), ids.alias("token_ids"))
-
-        return F.transform("docs", spelled_out)
-
+    merged = F.aggregate(
+        "ranks", "symbols", lambda symbols, rank: F.replace(symbols, pair_of[rank], symbol_of[rank])
+    )
     words = matches("text", f"(?U){pattern}")
     split = docs.select(F.struct(*keep).alias("kept"), words.alias("words"))
     kept = split.select("kept").schema.toNullable().toDDL()
-    packed = split.mapInArrow(
-        _Packer(ranks).pack,
-        "words array<struct<symbols string, ranks array<int>>>,"
-        f" docs array<struct<{kept}, words array<int>>>",
+    listed = split.mapInArrow(
+        _WordLister(ranks).rows, f"symbols string, ranks array<int>, {kept}, words array<int>"
     )
-    rows = packed.select(F.inline(bind(F.transform("words", token_ids), documents)))
-    return rows.select("kept.*", "token_ids")
+    # Documents follow their words within a task, so nothing here may reorder or drop rows.
+    folded = listed.select(merged.alias("symbols"), "kept", "words")
+    encoded = folded.mapInArrow(_spell_out, f"{kept}, token_ids array<int>")
+    return encoded.select("kept.*", "token_ids")
 
 
 def decode(token_ids: Column | str, ranks: Mapping[bytes, int]) -> Column:
@@ -138,7 +131,7 @@ def _merges(ranks: Mapping[bytes, int]) -> Iterator[tuple[int, list[int]]]:
             yield rank, [ranks[part] for part in parts]
 
 
-class _Packer:
+class _WordLister:
     """Lists a batch's distinct words, each with the ranks of the tokens that occur inside it.
 
     No other merge can apply to the word, so the fold tries about twenty instead of all.
@@ -152,22 +145,34 @@ class _Packer:
         alphabet = _symbols([ranks[bytes([value])] for value in range(256)])
         self._alphabet = np.frombuffer(alphabet.encode(), np.uint32)
 
-    def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each batch, a row per distinct word, then one per document with its word numbers."""
         for batch in batches:
-            for span in spans(batch["words"].value_lengths().to_numpy(), WORDS_PER_BATCH):
-                yield self._one_row(batch[span])
+            for span in spans(_sizes(batch["words"]), WORDS_PER_BATCH):
+                yield from self._words_then_documents(batch[span])
+            # A worker outlives its task, and Arrow would keep what it has freed.
+            pa.default_memory_pool().release_unused()
+
+    def _words_then_documents(self, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        ints = pa.list_(pa.int32())
+        types = {"symbols": pa.string(), "ranks": ints, "kept": docs["kept"].type, "words": ints}
+
+        def padded(count: int, **given: pa.Array) -> pa.RecordBatch:
+            nulls = {name: pa.nulls(count, kind) for name, kind in types.items()}
+            return pa.record_batch(nulls | given)
 
-    def _one_row(self, docs: pa.RecordBatch) -> pa.RecordBatch:
         numbered = docs["words"].flatten().dictionary_encode()
-        data, offsets = bytes_of(numbered.dictionary)
-        buffers = map(pa.py_buffer, [(4 * offsets).astype(np.int32), self._alphabet[data]])
-        symbols = pa.StringArray.from_buffers(len(numbered.dictionary), *buffers)
-        ranks = stack([self._ranks_inside(bytes_of(some)) for some in pieces(numbered.dictionary)])
-        texts = _lists(numbered.indices, offsets_of(docs["words"].value_lengths().to_numpy()))
-        words = pa.StructArray.from_arrays([symbols, _lists(*ranks)], ["symbols", "ranks"])
-        rows = pa.StructArray.from_arrays([docs["kept"], texts], ["kept", "words"])
-        columns = [_lists(column, [0, len(column)]) for column in (words, rows)]
-        return pa.record_batch(columns, ["words", "docs"])
+        for span in spans(bytes_of(numbered.dictionary).sizes, _PIECE_SIZE):
+            data, offsets = words = bytes_of(numbered.dictionary[span])
+            buffers = map(pa.py_buffer, [(4 * offsets).astype(np.int32), self._alphabet[data]])
+            symbols = pa.StringArray.from_buffers(len(words.sizes), *buffers)
+            ranks = _lists(*self._ranks_inside(words))
+            # Spark takes quadratic time to hand a run of null arrays to Python.
+            empty = _lists(numbered.indices[:0], np.zeros(len(offsets), np.int32))
+            yield padded(len(symbols), symbols=symbols, ranks=ranks, words=empty)
+        texts = _lists(numbered.indices, offsets_of(_sizes(docs["words"])))
+        for span in spans(_sizes(texts), _PIECE_SIZE):
+            yield padded(len(texts[span]), kept=docs["kept"][span], words=texts[span])
 
     def _ranks_inside(self, words: Ragged) -> Ragged:
         """Walk the tree of token prefixes from every byte of every word at once."""
@@ -185,5 +190,40 @@ class _Packer:
         return Ragged((keys % 2**_RANK_BITS).astype(np.int32), offsets)
 
 
+def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put each run of documents together from the run of merged words before it."""
+    runs = (run for batch in batches for run in _runs(batch))
+    ids_of = pa.array([], pa.list_(pa.int32()))
+    for are_documents, alike in groupby(runs, lambda run: run["kept"][0].is_valid):
+        if not are_documents:
+            ids_of = pa.concat_arrays([_token_ids(run["symbols"]) for run in alike])
+            continue
+        for run in alike:
+            for span in spans(_sizes(run["words"]), _PIECE_SIZE):
+                words = ids_of.take(run["words"][span].flatten())
+                offsets = words.offsets.to_numpy()[offsets_of(_sizes(run["words"][span]))]
+                token_ids = _lists(words.values, offsets)
+                yield pa.record_batch({"kept": run["kept"][span], "token_ids": token_ids})
+        pa.default_memory_pool().release_unused()
+
+
+def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch wherever words give way to documents, or documents to words."""
+    is_document = batch["kept"].is_valid().to_numpy(zero_copy_only=False)
+    borders = np.flatnonzero(np.diff(is_document.astype(np.int8), prepend=-1, append=-1))
+    return (batch[start:end] for start, end in pairwise(borders.tolist()))
+
+
+def _token_ids(symbols: pa.Array) -> pa.Array:
+    """The ids that strings of symbols stand for. A symbol has four bytes in UTF-8 and UTF-32."""
+    data, offsets = bytes_of(symbols)
+    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<i4")
+    return _lists(points - _FIRST_SYMBOL, offsets // 4)
+
+
+def _sizes(lists: pa.Array) -> np.ndarray:
+    return lists.value_lengths().to_numpy()
+
+
 def _lists(values: pa.Array | np.ndarray, offsets: Sequence[int]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

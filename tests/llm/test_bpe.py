@@ -5,6 +5,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from chalkline.llm import bpe
 from chalkline.session import local_table
@@ -58,6 +59,41 @@ def test_tables_without_rows_or_without_words(spark):
     assert bpe.encode(documents(spark, [(1, None)]), SMALL).collect() == [(1, [])]
 
 
+def test_rows_do_not_grow_with_the_number_of_documents(spark, monkeypatch):
+    frame, steps = type(spark.range(0)), []
+    map_in_arrow = frame.mapInArrow
+
+    def watched(*arguments):
+        steps.append(map_in_arrow(*arguments))
+        return steps[-1]
+
+    def widest_row(count):
+        steps.clear()
+        text = F.repeat(F.format_string("ab %04d ", "id"), 20)
+        bpe.encode(spark.range(count, numPartitions=1).withColumn("text", text), SMALL, ["id"])
+        return max(step.agg(F.max(F.length(F.to_json(F.struct("*"))))).first()[0] for step in steps)
+
+    monkeypatch.setattr(frame, "mapInArrow", watched)
+    assert widest_row(1_000) < 2 * widest_row(10)
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7, 10_000])
+def test_documents_find_their_words_wherever_batches_are_cut(spark, monkeypatch, batch_rows):
+    monkeypatch.setattr(bpe, "WORDS_PER_BATCH", 12)
+    monkeypatch.setattr(bpe, "_PIECE_SIZE", 5)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    rng = random.Random(5)
+    lengths = rng.choices([0, 5, 60], k=60)
+    texts = [None, *("".join(rng.choices("ab é", k=length)) for length in lengths), ""]
+    rows = [(n, text, [str(n)], {"n": n}) for n, text in enumerate(texts)]
+    schema = "doc_id long not null, text string, words array<string>, kept map<string, int>"
+    docs = local_table(session, rows, schema).coalesce(1)
+    expected = standard_encoder(SMALL)
+    found = bpe.encode(docs, SMALL, docs.columns).collect()
+    assert found == [(*row, expected(row[1] or "")) for row in rows]
+
+
 def test_unknown_ids_decode_to_the_replacement_character(spark):
     ids = local_table(spark, [([256, 999, None, -1],), (None,)], "ids array<int>")
     decoded = [row[0] for row in ids.select(bpe.decode("ids", SMALL)).collect()]
